@@ -68,7 +68,7 @@ def hours_from(first: datetime, n_hours: int) -> Column:
 
 def load_delay() -> Column:
     """Seconds from a fact's event to its load, negative if it was loaded first."""
-    return F.expr("timestampdiff(MICROSECOND, event_time, load_time) / 1e6")
+    return F.expr("double(CAST(CAST(load_time - event_time AS INTERVAL SECOND) AS DECIMAL(18, 6)))")
 
 
 def days_late() -> Column:

@@ -35,5 +35,6 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int) -> DataFra
     if not saved.figures["n_rows"]:
         return saved.rows.drop("profile").withColumn("cluster_id", F.lit(0))
     vectors = saved.rows.withColumn("profile", array_to_vector("profile"))
-    k_means = KMeans(k=n_clusters, seed=seed, featuresCol="profile", predictionCol="cluster_id", tol=1e-3)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, featuresCol="profile", predictionCol="cluster_id", tol=1e-3, solver="row")
     return k_means.fit(vectors).transform(vectors).drop("profile")

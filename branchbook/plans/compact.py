@@ -33,7 +33,8 @@ def append_loads(table: PartitionedTable, facts: DataFrame) -> None:
 def files_per_hour(table: PartitionedTable) -> DataFrame:
     """``n_files`` and ``n_bytes`` of each stored hour. The files are listed but not opened."""
     listing = [("path", "STRING"), ("modificationTime", "TIMESTAMP_LTZ"), ("length", "BIGINT"), ("content", "BINARY")]
-    files = read_files(table.spark, [table.path], [*listing, (HOUR, "TIMESTAMP")], "binaryFile")
+    paths = [table.path] if table.folders() else []
+    files = read_files(table.spark, paths, [*listing, (HOUR, "TIMESTAMP")], "binaryFile")
     return files.groupBy(HOUR).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS n_bytes"))
 
 

@@ -143,7 +143,9 @@ class PartitionedTable:
     def rebuild(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make the given partitions hold exactly these rows; one that gets none leaves the table."""
         written = Observation()
-        self.overwrite(rows.observe(written, F.collect_set(self.partition_column).alias("partitions")))
+        # Observed after the shuffle: Spark discards a stage that turns out empty, observation and all.
+        balanced = rows.select(names_of(self.columns)).hint("rebalance", self.partition_column)
+        self.overwrite(balanced.observe(written, F.collect_set(self.partition_column).alias("partitions")), balance=False)
         for partition in sorted((self.folders().keys() & set(partitions)) - set(written.get["partitions"])):
             self._overwrite_with_nothing(partition)
 
