@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from branchbook.functions.amounts import finite_notional
 from branchbook.models.smoothing import smoothed_means
 from branchbook.operators.forest import Forest
-from branchbook.sources.scratch import Measured
+from branchbook.sources.checkpoints import Measured
 
 # Amounts differ much between places, so a handful of facts already says a lot about a node.
 _HALF_TRUST = 6

@@ -14,7 +14,7 @@ from branchbook.functions.times import days_late
 from branchbook.models.smoothing import smoothed_means
 from branchbook.operators.forest import Forest
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 # Late facts are rare, so a node needs many facts before its own rate beats its branch's.
 _HALF_TRUST = 200
@@ -44,7 +44,7 @@ class LatenessModel:
         cases = _with_inputs(labelled, late_rates).groupBy("value", *_feature_columns()).count()
         # One late and one punctual case keep the fit defined on a history that lacks either.
         prior = history.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(_FEATURES), "1L")
-        cases = save(cases.union(prior)).rows
+        cases = checkpoint(cases.union(prior)).rows
         training = cases.select("value", "count", array_to_vector(F.array(cases.columns[1:-1])).alias("features"))
         model = LogisticRegression(labelCol="value", weightCol="count", regParam=1e-4, tol=1e-4).fit(training)
         return cls(late_rates, model.intercept, tuple(map(float, model.coefficients)))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 
 def activity_profiles(facts: DataFrame, keys: Measured, min_rows: int) -> DataFrame:
@@ -31,7 +31,7 @@ def activity_profiles(facts: DataFrame, keys: Measured, min_rows: int) -> DataFr
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Replace each profile by the ``cluster_id`` that k-means gives it."""
-    saved = save(profiles)
+    saved = checkpoint(profiles)
     if not saved.figures["n_rows"]:
         return saved.rows.drop("profile").withColumn("cluster_id", F.lit(0))
     vectors = saved.rows.withColumn("profile", array_to_vector("profile"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.operators.forest import Forest, climb
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 # A branch's estimate leans on its parent's as much as on this many well-observed nodes of its own.
 _PARENT_WEIGHT = 2
@@ -24,7 +24,7 @@ def smoothed_means(observations: DataFrame, forest: Forest, half_trust: int) ->
         F.expr(f"sum(value) / (count(value) + {half_trust}) AS evidence"),
     )
     own = forest.reached.rows.select("pk", "fk").join(own, "pk", "left").fillna(0, ["trust", "evidence"])
-    own = save(own, overall="try_divide(sum(evidence), sum(trust))")
+    own = checkpoint(own, overall="try_divide(sum(evidence), sum(trust))")
     subtrees = forest.roll_up(own.rows, {"trust": F.sum, "evidence": F.sum})
     blend = f"""named_struct('own_part', evidence / (trust + {_PARENT_WEIGHT}),
                              'parent_share', {_PARENT_WEIGHT} / (trust + {_PARENT_WEIGHT})) AS blend"""

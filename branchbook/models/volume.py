@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, hours_from, is_weekend, midnight, time_literal
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 # An hour is unusual beyond this many Poisson standard deviations from the usual count.
 _TOLERATED_DEVIATIONS = 4
@@ -29,7 +29,7 @@ def judge_hours(facts: DataFrame, roots: Measured, end: datetime, n_hours: int)
     """Each active root's hours before ``end`` with their usual count and a verdict: normal, low or high."""
     start = end - timedelta(hours=n_hours)
     watched = facts.where(f"event_time >= {time_literal(start)} AND event_time < {time_literal(end)}")
-    volumes = save(hourly_volumes(watched, roots))
+    volumes = checkpoint(hourly_volumes(watched, roots))
     alike = Window.partitionBy("root_pk", F.hour(HOUR), is_weekend(HOUR))
     verdict = f"""CASE WHEN pow(n_rows - usual_rows, 2) <= {_TOLERATED_DEVIATIONS**2} * (usual_rows + 1) THEN 'normal'
                        WHEN n_rows < usual_rows THEN 'low' ELSE 'high' END AS verdict"""
@@ -45,7 +45,7 @@ def forecast(facts: DataFrame, roots: Measured, first_day: date, n_hours: int) -
     """
     start = midnight(first_day)
     is_past = f"{HOUR} < {time_literal(start)}"
-    volumes = save(hourly_volumes(facts, roots), feed_days=f"collect_set(IF({is_past}, date({HOUR}), NULL))")
+    volumes = checkpoint(hourly_volumes(facts, roots), feed_days=f"collect_set(IF({is_past}, date({HOUR}), NULL))")
     past = volumes.rows.where(is_past)
     learning = _every_hour(past, volumes, start - timedelta(days=_LEARNING_DAYS), 24 * _LEARNING_DAYS)
     quartiles = "percentile(n_rows, array(0.25, 0.5, 0.75))"

@@ -5,27 +5,37 @@ Each covers the reached nodes only: the roots and everything below them.
 
 from __future__ import annotations
 
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions import folds
 from branchbook.operators.forest import climb
+from branchbook.operators.lookup import attach
 from branchbook.operators.running import with_running_sum
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
+
+
+def places_of(nodes: DataFrame) -> Measured:
+    """``pk`` and ``location`` of each node: what the facts are joined to."""
+    return climb(nodes).reached.select("pk", "location")
+
+
+def roots_of(nodes: DataFrame) -> Measured:
+    """``pk`` and ``root_pk`` of each node."""
+    return climb(nodes.select("pk", "fk")).reached.select("pk", "root_pk")
 
 
 def paths(nodes: DataFrame) -> DataFrame:
     """Each node's root, depth, and the keys and locations from the root down to itself."""
     start = nodes.selectExpr("pk", "fk", "array(pk) AS pk_path", "array(location) AS location_path")
-    forest = climb(start, folds={"pk_path": F.concat, "location_path": F.concat})
+    forest = climb(start, folds={"pk_path": folds.from_the_top, "location_path": folds.from_the_top})
     return forest.reached.rows.select("pk", "root_pk", "depth", "pk_path", "location_path")
 
 
 def closure(nodes: DataFrame) -> DataFrame:
     """Each node paired with itself and every node above it, and the steps between them."""
     start = nodes.selectExpr("pk", "fk", "array(pk) AS pk_path")
-    return pairs_on_paths(climb(start, folds={"pk_path": F.concat}).reached.rows)
+    return pairs_on_paths(climb(start, folds={"pk_path": folds.from_the_top}).reached.rows)
 
 
 def pairs_on_paths(nodes: DataFrame) -> DataFrame:
@@ -37,38 +47,33 @@ def pairs_on_paths(nodes: DataFrame) -> DataFrame:
 def top_level_names(nodes: DataFrame, n_levels: int) -> Measured:
     """Each node with the locations of its path's first levels as ``level_0``, ...; null below the node."""
     start = nodes.selectExpr("pk", "fk", "location", "array(location) AS names")
-    forest = climb(start, folds={"names": lambda upper, lower: F.slice(F.concat(upper, lower), 1, n_levels)})
+    forest = climb(start, folds={"names": lambda names: f"slice({folds.from_the_top(names)}, 1, {n_levels})"})
     names = [f"get(names, {level}) AS level_{level}" for level in range(n_levels)]
     return forest.reached.select("pk", "location", "depth", "root_pk", *names)
 
 
 def inherited_locations(nodes: DataFrame) -> DataFrame:
     """Each node's nearest named ancestor, itself included; null if nothing up to the root is named."""
-    source = """IF(trim(location) != '',
-                   named_struct('location', location, 'pk', pk, 'distance', 0),
-                   named_struct('location', NULL, 'pk', NULL, 'distance', 1)) AS source"""
-    forest = climb(nodes.selectExpr("pk", "fk", source), folds={"source": _nearest_named})
-    return forest.reached.rows.selectExpr(
-        "pk", "source.location", "source.pk AS source_pk", "IF(source.pk IS NULL, NULL, source.distance) AS distance"
+    start = nodes.selectExpr("pk", "fk", "location", "IF(trim(location) != '', pk, NULL) AS source_pk")
+    reached = climb(start, folds={"source_pk": folds.nearest}).reached
+    named = reached.where("source_pk <=> pk")
+    unnamed = reached.rows.where("NOT source_pk <=> pk").select("pk", "source_pk", "depth")
+    heirs = attach(unnamed, named.select("source_pk", "location", "depth AS source_depth"), ["source_pk"], "left")
+    return named.rows.selectExpr("pk", "location", "source_pk", "0 AS distance").union(
+        heirs.selectExpr("pk", "location", "source_pk", "depth - source_depth AS distance")
     )
 
 
-def _nearest_named(upper: Column, lower: Column) -> Column:
-    """A stretch without a name takes the one above, which is farther off by the stretch's length."""
-    farther = F.struct(upper["location"], upper["pk"], (upper["distance"] + lower["distance"]).alias("distance"))
-    return F.when(lower["pk"].isNotNull(), lower).otherwise(farther)
-
-
-def with_child_counts(reached: Measured) -> DataFrame:
+def with_child_counts(reached: Measured) -> Measured:
     """Add ``n_children`` to reached nodes."""
     counts = reached.narrow(lambda rows: rows.groupBy(F.expr("fk AS pk")).agg(F.expr("count(*) AS n_children")))
-    return reached.rows.join(counts.for_join(), "pk", "left").fillna(0, "n_children")
+    return reached.narrow(lambda rows: rows.join(counts.for_join(), "pk", "left").fillna(0, "n_children"))
 
 
 def subtree_sizes(nodes: DataFrame) -> DataFrame:
     """The children, descendants, leaves and height below each node."""
-    forest = climb(nodes.select("pk", "fk"))
-    own = save(with_child_counts(forest.reached).select("pk", "depth", "n_children"))
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
+    own = checkpoint(with_child_counts(forest.reached).rows.select("pk", "depth", "n_children"))
     below = forest.roll_up(
         own.rows.selectExpr("pk", "1L AS n_nodes", "IF(n_children = 0, 1L, 0L) AS n_leaves", "depth AS deepest"),
         {"n_nodes": F.sum, "n_leaves": F.sum, "deepest": F.max},
@@ -84,10 +89,10 @@ def intervals(nodes: DataFrame) -> DataFrame:
     No traversal is needed. A node comes one place after its parent plus the sizes of its earlier
     siblings' subtrees, and its number is the sum of these offsets along its path.
     """
-    forest = climb(nodes.select("pk", "fk"))
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
     sizes = forest.roll_up(forest.reached.rows.selectExpr("pk", "1L AS size"), {"size": F.sum})
     siblings = sizes.join(forest.reached.select("pk", "fk").for_join(), "pk")
     siblings = with_running_sum(siblings, "through", value="size", group="fk", order="pk")
-    offsets = siblings.selectExpr("pk", "fk", "size", "through - size + 1 AS first_pos")
-    numbered = climb(offsets, folds={"first_pos": add}).reached.rows
+    offsets = checkpoint(siblings.selectExpr("pk", "fk", "size", "through - size + 1 AS first_pos"))
+    numbered = climb(offsets, folds={"first_pos": folds.summed}).reached.rows
     return numbered.selectExpr("pk", "first_pos", "first_pos + size - 1 AS last_pos")

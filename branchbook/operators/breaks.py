@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from branchbook.functions import folds
 from branchbook.operators.forest import Forest, climb
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 
 def unreached(nodes: DataFrame) -> DataFrame:
@@ -16,27 +16,27 @@ def unreached(nodes: DataFrame) -> DataFrame:
     The cause is ``missing_parent``, with the absent key, or ``on_cycle`` or ``below_cycle``, with the
     smallest key on that cycle.
     """
-    forest = climb(nodes.selectExpr("*", "pk AS lowest"), folds={"lowest": F.least})
-    orphans = forest.orphaned.rows.selectExpr(*nodes.columns, "'missing_parent' AS cause", "above AS break_key")
+    forest = climb(nodes.selectExpr("*", "pk AS lowest"), folds={"lowest": folds.smallest})
+    orphans = forest.orphaned.rows.selectExpr(*nodes.columns, "'missing_parent' AS cause", "missing_pk AS break_key")
     while not _are_whole_cycles(cycles := _landing_nodes(forest)):
         forest = forest.extend()
-    looping = attach(forest.open.rows, cycles.select("pk AS above", "lowest AS break_key"), ["above"])
-    looping = looping.join(cycles.select("pk", "pk AS cycle_pk").for_join(), "pk", "left")
-    cause = "IF(cycle_pk IS NULL, 'below_cycle', 'on_cycle') AS cause"
+    looping = attach(forest.looping.rows, cycles.select("pk AS next_pk", "lowest AS break_key"), ["next_pk"])
+    looping = looping.join(cycles.select("pk", "true AS is_on_cycle").for_join(), "pk", "left")
+    cause = "IF(is_on_cycle, 'on_cycle', 'below_cycle') AS cause"
     return orphans.unionByName(looping.selectExpr(*nodes.columns, cause, "break_key"))
 
 
 def _landing_nodes(forest: Forest) -> Measured:
-    """The nodes that open stretches lead to. Once stretches are long enough, exactly those on cycles."""
-    targets = forest.open.narrow(lambda rows: rows.selectExpr("above AS pk").distinct())
-    return save(forest.open.rows.select("pk", "above", "lowest").join(targets.for_join(), "pk", "left_semi"))
+    """The nodes that endless chains have got to. Once they have been followed far enough, those on cycles."""
+    targets = forest.looping.select("next_pk AS pk").distinct()
+    return checkpoint(forest.looping.rows.select("pk", "next_pk", "lowest").join(targets.for_join(), "pk", "left_semi"))
 
 
 def _are_whole_cycles(landing: Measured) -> bool:
     """Whether each landing node is led to by another one that saw the same lowest key.
 
-    The jump then permutes these nodes, so all lie on cycles, and the stretches that cover a cycle
-    agree on its smallest key.
+    ``next_pk`` then permutes these nodes, so all lie on cycles, and the chains that cover a cycle agree on
+    its smallest key.
     """
-    arrivals = landing.select("above AS pk", "lowest").for_join()
+    arrivals = landing.select("next_pk AS pk", "lowest").for_join()
     return landing.rows.join(arrivals, ["pk", "lowest"], "left_anti").isEmpty()

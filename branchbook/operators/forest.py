@@ -1,8 +1,12 @@
 """Following every node's parent chain to its end, in a logarithmic number of passes.
 
-Each node holds a *stretch*: the chain from itself up to ``top``, ``steps`` long, with ``above`` the
-parent of ``top``. Splicing a stretch to the one that starts at its ``above`` doubles it (pointer
-jumping), so a chain of any length ends after log(length) passes, and cycles need no depth limit.
+Walking a tree from its roots costs one Spark job per level. Here all nodes walk up at once. Each holds a
+*stretch*: the chain from itself up to ``_top``, ``_steps`` long, with ``_above`` the parent of ``_top``. A
+*hop* joins a stretch to the one that starts at its ``_above``. Since that one has grown just as much, every
+pass multiplies the length (pointer jumping), and neither long chains nor cycles need a depth limit.
+
+While the stretches to hop to fit a broadcast, a pass makes many hops without any shuffle, and an ordinary
+tree takes a single pass. Beyond that a pass is one salted shuffle join.
 """
 
 from __future__ import annotations
@@ -14,135 +18,189 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions.folds import Fold
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import Measured, row_bytes, save
+from branchbook.sources.checkpoints import Measured, checkpoint, measure
 
-# Combines the values of an upper and a lower stretch. It must be associative.
-Fold = Callable[[Column, Column], Column]
 # Combines partial results in an aggregation, as ``F.sum`` does.
 Merge = Callable[[str], Column]
 
-# Splices cost no shuffle while the stretches fit a broadcast, so one pass then makes several.
-_SPLICES_PER_BROADCAST = 4
+_HOPS_IN_FIRST_PASS = 22
+_HOPS_IN_LATER_PASSES = 5
+# All hops of a pass become one JVM method, which is no longer compiled if it reads many more columns.
+_COLUMNS_PER_PASS = 80
 
 
 @dataclass(frozen=True)
-class Forest:
-    """The stretches of all nodes after some passes.
+class _Pass:
+    """The stretches that one pass lengthened. Those that have not ended hold ``span`` nodes."""
 
-    ``latest`` holds those that the last pass worked on and ``ended`` those that ended earlier. None
-    holds more than ``span`` nodes. ``jumps`` keeps, per pass, the ancestors that each node jumped to.
-    """
+    stretches: Measured
+    span: int
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The stretches of all nodes, as ``climb`` leaves them."""
 
-    latest: Measured
     by: tuple[str, ...]
     folds: Mapping[str, Fold]
-    span: int = 1
-    ended: tuple[Measured, ...] = ()
-    jumps: tuple[Measured, ...] = ()
-
-    @cached_property
-    def stretches(self) -> Measured:
-        """Every node with its stretch."""
-        return reduce(Measured.union, self.ended, self.latest)
+    keep_hops: bool
+    passes: tuple[_Pass, ...] = ()
 
     @cached_property
     def reached(self) -> Measured:
         """The nodes on or below a root, with ``root_pk`` and ``depth``."""
-        names = {"top": "root_pk", "steps": "depth"}
-        return self.stretches.narrow(lambda rows: rows.where("above IS NULL").drop("above").withColumnsRenamed(names))
+        names = {"_top": "root_pk", "_steps": "depth"}
+        ended = self._stretches.where("_above IS NULL")
+        return ended.narrow(lambda rows: rows.drop("_above").withColumnsRenamed(names))
 
     @property
     def orphaned(self) -> Measured:
-        """The stretches that end at a missing parent, which is their ``above``."""
-        return self.stretches.where(f"above IS NOT NULL AND NOT ({_is_open(self.span)})")
+        """The nodes whose chain ends at a key that no node has, with that key as ``missing_pk``."""
+        ended = self._stretches.where(f"_above IS NOT NULL AND NOT ({_is_open(self._span)})")
+        return ended.select("* EXCEPT (_top, _steps, _above)", "_above AS missing_pk")
 
     @property
-    def open(self) -> Measured:
-        """The stretches that have not ended. After ``climb``, those on or below a cycle."""
-        return Measured(self.latest.rows.where(_is_open(self.span)), self.latest.figures["open_bytes"])
+    def looping(self) -> Measured:
+        """The nodes on or below a cycle, each with the ``next_pk`` beyond the part of its chain folded so far."""
+        return self._open.select("* EXCEPT (_top, _steps, _above)", "_above AS next_pk")
 
-    def extend(self) -> Forest:
-        """One more pass over the open stretches."""
-        lower = self.open
-        upper = self.stretches.select(
-            *self.by, "pk AS _joint", *[f"{name} AS _upper_{name}" for name in ("top", "steps", "above", *self.folds)]
-        )
-        n_splices = _SPLICES_PER_BROADCAST if upper.is_small else 1
-        joint = [*self.by, "_joint"]
-        if lower.is_small and not upper.is_small:
-            wanted = lower.select(*self.by, "above AS _joint").for_join()
-            upper = save(upper.rows.join(wanted, joint, "left_semi"))
-
-        rows = lower.rows.selectExpr("*", "above AS _joint")
-        changes = self._splice()
-        hops = [f"_hop_{number}" for number in range(n_splices)]
-        for hop in hops:
-            rows = attach(rows, upper, joint, "left").withColumns({**changes, hop: F.expr("above")})
-            rows = rows.drop(*[name for name in upper.rows.columns if name not in joint])
-
-        span = self.span * (n_splices + 1)
-        saved = _save_stretches(rows.drop("_joint"), span)
-        ended = self.latest.rows.where(f"NOT ({_is_open(self.span)})")
-        return replace(
-            self,
-            latest=replace(saved, rows=saved.rows.drop(*hops)),
-            span=span,
-            ended=(*self.ended, Measured(ended, self.latest.n_bytes - lower.n_bytes)),
-            jumps=(*self.jumps, saved.select(*self.by, "pk", f"array({', '.join(hops)}) AS _hops")),
-        )
+    @property
+    def keys(self) -> Measured:
+        """The key of every node, and whether it ``is_reached``."""
+        return self._stretches.select(*self._node, "_above IS NULL AS is_reached")
 
-    def _splice(self) -> dict[str, Column]:
-        """The columns of a stretch joined to its upper one; unchanged where there is none."""
-        changes = {
-            "top": F.expr("coalesce(_upper_top, top)"),
-            "steps": F.expr("coalesce(steps + _upper_steps + 1, steps)"),
-            "above": F.expr("IF(_upper_top IS NULL, above, _upper_above)"),
-            "_joint": F.expr("_upper_above"),
-        }
-        for name, fold in self.folds.items():
-            folded = fold(F.col(f"_upper_{name}"), F.col(name))
-            changes[name] = F.when(F.expr("_upper_top IS NULL"), F.col(name)).otherwise(folded)
-        return changes
+    def extend(self) -> Forest:
+        """One more pass over the stretches that have not ended."""
+        return self._lengthen(self._open, self._stretches)
 
     def roll_up(self, own: DataFrame, merges: Mapping[str, Merge], per: Sequence[str] = ()) -> DataFrame:
-        """Merge each node's own figures into those of its whole subtree, separately for each ``per`` value.
+        """Merge each reached node's own figures into those of its whole subtree, apart for each ``per`` value.
 
-        Any distance is a sum of at most one jump from each pass, so passing the figures along every
-        pass's jumps brings them to each ancestor exactly once. They are merged after each pass: the
-        ancestor and descendant pairs are never listed. Only the rows of reached nodes are meaningful.
+        Any distance is a sum of at most one hop from each pass, so sending the figures along the hops of
+        every pass brings them to each ancestor exactly once. They are merged after each pass, so even a
+        long chain never lists its ancestor and descendant pairs.
         """
-        node = [*self.by, "pk"]
+        if not self.keep_hops:
+            raise ValueError("rolling up needs a forest climbed with keep_hops=True")
         merged = [merge(name).alias(name) for name, merge in merges.items()]
-        receivers = F.expr("explode(coalesce(array_append(_hops, pk), array(pk)))")
-        for jump in self.jumps:
-            sent = own.join(jump.for_join(), node, "left").withColumn("pk", receivers)
-            own = sent.where("pk IS NOT NULL").groupBy(*node, *per).agg(*merged)
+        # Newest pass first: it knows which of its nodes are cut off, and drops them before they send anything.
+        for done in reversed(self.passes):
+            sends = "_above IS NULL" if done is self.passes[-1] else f"_above IS NULL OR {_is_open(done.span)}"
+            routes = done.stretches.select(*self._node, f"IF({sends}, _visited, array()) AS _receivers")
+            routed = own.join(routes.for_join(), self._node, "inner" if done is self.passes[0] else "left")
+            sent = routed.withColumn("pk", F.expr("explode(coalesce(_receivers, array(pk)))"))
+            own = sent.groupBy(*self._node, *per).agg(*merged)
         return own
 
+    @property
+    def _node(self) -> list[str]:
+        return [*self.by, "pk"]
+
+    @property
+    def _span(self) -> int:
+        return self.passes[-1].span if self.passes else 1
 
-def climb(nodes: DataFrame, folds: Mapping[str, Fold] | None = None, by: Sequence[str] = ()) -> Forest:
+    @cached_property
+    def _stretches(self) -> Measured:
+        """Every node once, with the stretch from the last pass that it took part in."""
+        *earlier, latest = self.passes
+        ended = [done.stretches.where(f"NOT ({_is_open(done.span)})") for done in earlier]
+        together = reduce(Measured.union, ended, latest.stretches)
+        return Measured(together.rows.drop("_visited"), self.passes[0].stretches.max_rows, together.variable_bytes)
+
+    @property
+    def _open(self) -> Measured:
+        latest = self.passes[-1].stretches
+        rows = latest.rows.where(_is_open(self._span)).drop("_visited")
+        return Measured(rows, latest.figures["n_open"], latest.variable_bytes)
+
+    def _lengthen(self, lower: Measured, everything: Measured) -> Forest:
+        """One pass: let the ``lower`` stretches hop along those of all nodes."""
+        upper = everything.select(*self._node, "_top", "_steps", "_above", *self.folds)
+        if not upper.fits_broadcast or (self.passes and not upper.is_tiny):
+            # Only nodes that some stretch leads to can be hopped to, and they dwindle with every pass.
+            targets = lower.select(*self.by, "_above AS pk").distinct()
+            upper = checkpoint(upper.rows.join(targets.for_join(), self._node, "left_semi"))
+
+        if upper.fits_broadcast:
+            n_hops = self._hops_per_broadcast()
+            rows = self._hop_by_broadcast(lower.rows, upper, n_hops)
+        else:
+            n_hops, rows = 1, self._hop_by_shuffle(lower.rows, upper)
+
+        span = self._span * (n_hops + 1)
+        stretches = checkpoint(
+            rows,
+            n_open=f"count_if({_is_open(span)})",
+            ended_at_last_hop=f"bool_or(_steps = IF(_above IS NULL, {span - 1}, {span - 2}))",
+        )
+        return replace(self, passes=(*self.passes, _Pass(stretches, span)))
+
+    def _hops_per_broadcast(self) -> int:
+        affordable = max(_COLUMNS_PER_PASS // (3 + len(self.by) + len(self.folds)), 1)
+        return min(affordable, _HOPS_IN_LATER_PASSES if self.passes else _HOPS_IN_FIRST_PASS)
+
+    def _hop_by_broadcast(self, lower: DataFrame, upper: Measured, n_hops: int) -> DataFrame:
+        """All hops in one statement, which Spark plans once and serves from one broadcast."""
+        joins = [
+            f"LEFT JOIN {{upper}} hop{number} ON hop{number}.pk = hop{number - 1}._above"
+            + "".join(f" AND hop{number}.{name} = hop0.{name}" for name in self.by)
+            for number in range(1, n_hops + 1)
+        ]
+        statement = f"SELECT {', '.join(self._spliced(lower, n_hops))} FROM {{lower}} hop0 {' '.join(joins)}"
+        return lower.sparkSession.sql(statement, lower=lower, upper=F.broadcast(upper.rows))
+
+    def _hop_by_shuffle(self, lower: DataFrame, upper: Measured) -> DataFrame:
+        hops = upper.select(*self.by, "pk AS _above", "struct(*) AS hop1")
+        return attach(lower, hops, [*self.by, "_above"], "left").alias("hop0").selectExpr(*self._spliced(lower, 1))
+
+    def _spliced(self, lower: DataFrame, n_hops: int) -> list[str]:
+        """The columns of stretch ``hop0`` joined end to end with those of ``hop1``, ... that exist."""
+        hops = [f"hop{number}" for number in range(n_hops + 1)]
+
+        def each(name: str) -> list[str]:
+            return [f"{hop}.{name}" for hop in hops]
+
+        def at_last_hop(values: Sequence[str]) -> str:
+            cases = [f"WHEN {following}.pk IS NULL THEN {value}" for value, following in zip(values, hops[1:])]
+            return f"CASE {' '.join(cases)} ELSE {values[-1]} END"
+
+        # Before the first pass a stretch is a single node, which spares reading two columns.
+        tops, steps = (each("_top"), each("_steps")) if self.passes else (each("pk"), ["0"] * len(hops))
+        spliced = {
+            "_top": f"coalesce({', '.join(reversed(tops))})",
+            "_steps": at_last_hop([f"{number * self._span} + {own}" for number, own in enumerate(steps)]),
+            "_above": at_last_hop(each("_above")),
+            **{name: fold(each(name)) for name, fold in self.folds.items()},
+        }
+        columns = [f"{spliced.get(name, f'hop0.`{name}`')} AS `{name}`" for name in lower.columns]
+        visited = f"array_compact(array({', '.join(each('pk'))})) AS _visited"
+        return [*columns, visited] if self.keep_hops else columns
+
+
+def climb(
+    nodes: DataFrame | Measured,
+    folds: Mapping[str, Fold] | None = None,
+    by: Sequence[str] = (),
+    keep_hops: bool = False,
+) -> Forest:
     """Follow ``fk`` upward from every ``pk`` until only chains that run into a cycle are left.
 
-    Keys must be unique within each tree; the non-null ``by`` columns tell several trees apart. Each
-    column named in ``folds`` is combined along the chain, and all others stay the node's own.
+    Keys must be unique within each tree; the non-null ``by`` columns tell several trees apart. Each column
+    named in ``folds`` is combined along the chain, and all others stay the node's own. ``keep_hops`` allows
+    ``roll_up``. The nodes are read more than once, so checkpoint them if they are costly to compute.
     """
-    start = nodes.selectExpr("*", "pk AS top", "0 AS steps", "fk AS above")
-    forest = Forest(_save_stretches(start, span=1), tuple(by), folds or {}).extend()
-    while forest.open.n_bytes and forest.latest.figures["ended_at_limit"]:
+    measured = nodes if isinstance(nodes, Measured) else measure(nodes)
+    start = measured.select("*", "pk AS _top", "0 AS _steps", "fk AS _above")
+    forest = Forest(tuple(by), folds or {}, keep_hops)._lengthen(start, start)
+    # A longer chain that ends passes through a node whose end only the very last hop found. Without such a
+    # node, every open stretch runs into a cycle.
+    while all(forest.passes[-1].stretches.figures[figure] for figure in ("n_open", "ended_at_last_hop")):
         forest = forest.extend()
     return forest
 
 
 def _is_open(span: int) -> str:
-    return f"above IS NOT NULL AND steps = {span - 1}"
-
-
-def _save_stretches(stretches: DataFrame, span: int) -> Measured:
-    # A longer chain that ends passes through a node whose end was found by the very last splice.
-    # If no such node exists, every open stretch runs into a cycle.
-    return save(
-        stretches,
-        open_bytes=f"coalesce(sum(IF({_is_open(span)}, {row_bytes(stretches)}, 0)), 0)",
-        ended_at_limit=f"bool_or(steps = IF(above IS NULL, {span - 1}, {span - 2}))",
-    )
+    return f"_above IS NOT NULL AND _steps = {span - 1}"

@@ -1,9 +1,9 @@
 """The levels of a raw tree, in which a key may repeat and have several parents.
 
 Level 0 holds the rows without a parent, and each further level the rows whose parent is a key of the
-level before. Walking level by level would take one Spark job per level. Instead, chains of keys with a
-single parent are climbed at once to their *anchor*, a root or a key with several parents, and only
-the few links between anchors are walked step by step.
+level before. A key with several parents, a *junction*, can lie on several levels, and so does everything
+below it. All other keys are climbed at once to their root or nearest junction. Only the few links between
+junctions are then walked step by step.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.errors import TreeCycleError
+from branchbook.functions import folds
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 
 def roots(tree: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def roots(tree: DataFrame) -> DataFrame:
 
 def children(tree: DataFrame, level: DataFrame) -> DataFrame:
     """The rows of the level after the given one."""
-    parents = save(level.selectExpr("pk AS fk").distinct())
+    parents = checkpoint(level.selectExpr("pk AS fk").distinct())
     return attach(tree, parents, ["fk"], "left_semi").select(tree.columns)
 
 
@@ -35,39 +36,51 @@ def levels(tree: DataFrame) -> Measured:
 
     Raises ``TreeCycleError`` if a root reaches a cycle.
     """
-    parents = tree.groupBy("pk").agg(
-        F.expr("count(fk) > 0 AND (count(fk) < count(*) OR min(fk) < max(fk)) AS several"), F.expr("min(fk) AS fk")
+    columns = [f"`{name}`" for name in tree.columns]
+    per_key = tree.groupBy("pk").agg(
+        F.expr("min(fk) AS fk"),
+        F.expr("count(fk) > 0 AND (count(fk) < count(*) OR min(fk) < max(fk)) AS is_junction"),
+        F.expr("count(*) > 1 AS repeats"),
     )
-    links = save(parents, any_several="bool_or(several)")
-    anchored = climb(links.rows.selectExpr("pk", "IF(several, NULL, fk) AS fk")).reached
-    if not links.figures["any_several"]:
-        return save(attach(tree, anchored.select("pk", "depth")).select(*tree.columns, "depth"))
+    keys = checkpoint(per_key, any_repeats="bool_or(repeats)", n_junctions="count_if(is_junction)")
+    if not keys.figures["any_repeats"]:
+        return climb(tree).reached.select(*columns, "depth")
 
-    parent_anchors = anchored.select("pk AS fk", "root_pk AS anchor", "depth + 1 AS distance")
-    below = save(attach(tree.where("fk IS NOT NULL"), parent_anchors, ["fk"]))
-    entries = attach(below.rows, links.where("several").select("pk"), how="left_semi")
-    depths = _anchor_depths(roots(tree), save(entries.select("anchor", "pk", "distance").distinct()))
-    lower_levels = attach(below.rows, depths, ["anchor"]).withColumn("depth", F.expr("depth + distance"))
-    return save(roots(tree).withColumn("depth", F.lit(0)).unionByName(lower_levels.drop("anchor", "distance")))
+    placed = _place_below_junctions(tree, keys)
+    junctions = Measured(keys.rows.where("is_junction").select("pk"), keys.figures["n_junctions"], 0)
+    entrances = attach(placed.rows, junctions, how="left_semi").select("pk", "_junction", "_distance").distinct()
+    rows = attach(placed.rows, _junction_depths(entrances), ["_junction"], "left")
+    rows = rows.where("_junction IS NULL OR depth IS NOT NULL")
+    return checkpoint(rows.selectExpr(*columns, "coalesce(depth, 0) + _distance AS depth"))
 
 
-def _anchor_depths(root_rows: DataFrame, entries: Measured) -> Measured:
-    """Every ``depth`` of every ``anchor``. An entry says that anchor ``pk`` lies ``distance`` below ``anchor``.
+def _place_below_junctions(tree: DataFrame, keys: Measured) -> Measured:
+    """Each row's ``_distance`` below the nearest ``_junction``, or below its root where that is null."""
+    links = keys.select("pk", "IF(is_junction, NULL, fk) AS fk", "IF(is_junction, pk, NULL) AS _junction")
+    climbed = climb(links, folds={"_junction": folds.nearest}).reached
+    placed = attach(tree, climbed.select("pk AS fk", "_junction", "depth + 1 AS _distance"), ["fk"], "left")
+    return checkpoint(placed.where("fk IS NULL OR _distance IS NOT NULL").fillna(0, "_distance"))
 
-    Cycles are caught by Brent's method: at steps 1, 2, 4, ... each walk is marked with the anchor it
+
+def _junction_depths(entrances: DataFrame) -> Measured:
+    """Every ``depth`` of every ``_junction`` that a root reaches, from the placed rows of the junctions.
+
+    Cycles are caught by Brent's method: at steps 1, 2, 4, ... each walk is marked with the junction it
     stands on, merging walks keep the greater mark, and a walk that meets its mark has gone in a circle.
     """
-    frontier = depths = save(root_rows.selectExpr("pk AS anchor", "0 AS depth", "pk AS mark").distinct())
+    links = checkpoint(entrances, any_nested="bool_or(_junction IS NOT NULL)")
+    frontier = links.where("_junction IS NULL").select("pk AS _junction", "_distance AS depth", "pk AS mark")
+    depths, goes_on = frontier, links.figures["any_nested"]
     for step in count(1):
-        mark = "anchor" if step.bit_count() == 1 else "mark"
-        walks = entries.rows.join(frontier.for_join(), "anchor")
-        walks = walks.selectExpr("pk AS anchor", "depth + distance AS depth", f"{mark} AS mark")
-        frontier = save(
-            walks.groupBy("anchor", "depth").agg(F.expr("max(mark) AS mark")),
-            on_cycle="min(IF(anchor = mark, anchor, NULL))",
+        if not goes_on:
+            return depths.select("_junction", "depth").distinct()
+        mark = "_junction" if step.bit_count() == 1 else "mark"
+        walks = attach(links.rows, frontier, ["_junction"])
+        walks = walks.selectExpr("pk AS _junction", "depth + _distance AS depth", f"{mark} AS mark")
+        frontier = checkpoint(
+            walks.groupBy("_junction", "depth").agg(F.expr("max(mark) AS mark")),
+            on_cycle="min(IF(_junction = mark, _junction, NULL))",
         )
         if frontier.figures["on_cycle"] is not None:
             raise TreeCycleError(f"key {frontier.figures['on_cycle']} lies on a cycle that a root reaches")
-        if not frontier.figures["n_rows"]:
-            return depths.narrow(lambda rows: rows.select("anchor", "depth").distinct())
-        depths = depths.union(frontier)
+        depths, goes_on = depths.union(frontier), frontier.max_rows > 0

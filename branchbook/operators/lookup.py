@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.session import shuffle_width
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 
 # The share of rows inspected to find hot keys. It shapes the plan and never the result.
 _PROFILE_SHARE = 0.01
@@ -17,18 +17,12 @@ _PROFILE_SHARE = 0.01
 def attach(rows: DataFrame, lookup: Measured, on: Sequence[str] = ("pk",), how: str = "inner") -> DataFrame:
     """Join the rows (inner, left, semi or anti) to a lookup table that has few rows per key.
 
-    A lookup measured to be small is broadcast. Beyond that both sides are shuffled, with each hot
-    key salted over a number of tasks in proportion to its share of the rows.
+    A lookup measured to fit is broadcast, and the rows stay where they are. Beyond that both sides are
+    shuffled, with each hot key salted over a number of tasks in proportion to its share of the rows.
     """
-    on = list(on)
-    if lookup.is_small:
-        return rows.join(F.broadcast(lookup.rows), on, how)
-    salts = F.broadcast(_hot_key_salts(rows, on))
-    salted = rows.join(salts, on, "left").withColumn("_salt", salt(rows, F.expr("coalesce(_n_salts, 1)")))
-    copied = lookup.rows.join(salts, on, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
-    )
-    return salted.drop("_n_salts").join(copied.drop("_n_salts"), [*on, "_salt"], how).drop("_salt")
+    if lookup.fits_broadcast:
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    return _salted_join(rows, lookup.rows, list(on), how)
 
 
 def salt(rows: DataFrame, n_salts: Column) -> Column:
@@ -40,9 +34,20 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
 
 
-def _hot_key_salts(rows: DataFrame, on: list[str]) -> DataFrame:
-    """``_n_salts`` for each key with over half a shuffle partition's share: at most two keys per partition."""
-    halves = 2 * shuffle_width(rows.sparkSession)
-    counts = save(rows.select(on).sample(_PROFILE_SHARE, seed=0).groupBy(on).count(), total="sum(count)")
-    n_salts = f"ceil(count * {halves} / {counts.figures['total'] or 1}) AS _n_salts"
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    width = shuffle_width(rows.sparkSession)
+    hot_keys = F.broadcast(_hot_keys(rows, on, width))
+    # A null key has no partner, so an outer join may send its rows to any task.
+    has_null = " OR ".join(f"`{key}` IS NULL" for key in on)
+    row_salt = salt(rows, F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
+    every_salt = F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
+    salted = rows.join(hot_keys, on, "left").withColumn("_salt", row_salt).drop("_n_salts")
+    copied = lookup.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_n_salts")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: list[str], width: int) -> DataFrame:
+    """``_n_salts`` for each key with over half a shuffle partition's share: fewer than ``2 * width`` rows."""
+    counts = checkpoint(rows.select(on).sample(_PROFILE_SHARE, seed=0).groupBy(on).count(), total="sum(count)")
+    n_salts = f"ceil(count * {2 * width} / {counts.figures['total'] or 1}) AS _n_salts"
     return counts.rows.selectExpr(*on, n_salts).where("_n_salts > 1")

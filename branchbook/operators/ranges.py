@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.forest import Merge
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 _BLOCK_GROWTH = 32
 _BLOCK = ["_size", "_block"]
@@ -38,7 +38,7 @@ def merge_over_ranges(
     sees only the figures with its own values of the ``on`` columns.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    per_block = save(_blocks_of_slots(figures, period).groupBy(*on, *_BLOCK).agg(*merged))
+    per_block = checkpoint(_blocks_of_slots(figures, period).groupBy(*on, *_BLOCK).agg(*merged))
     covered = attach(_blocks_of_ranges(requests, period), per_block, [*on, *_BLOCK], "left")
     return covered.groupBy(requests.columns).agg(*merged)
 

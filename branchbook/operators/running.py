@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 
 def with_running_sum(rows: DataFrame, name: str, value: str, group: str, order: str) -> DataFrame:
@@ -14,7 +14,7 @@ def with_running_sum(rows: DataFrame, name: str, value: str, group: str, order:
     A window would sort a whole group in one task. Here rows are cut into evenly sized sorted blocks,
     summed within each block, and a group that spans blocks carries its earlier total into the next.
     """
-    blocks = save(rows.repartitionByRange(group, order).withColumn("_block", F.spark_partition_id())).rows
+    blocks = checkpoint(rows.repartitionByRange(group, order).withColumn("_block", F.spark_partition_id())).rows
     earlier_blocks = Window.partitionBy("_group").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a block can continue from an earlier one: at most one row per block.
     carried = (

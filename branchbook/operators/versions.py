@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.times import moment, time_literal, time_literals
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.sources.scratch import Measured
+from branchbook.sources.checkpoints import Measured
 from branchbook.sources.tables import distinct_values
 
 

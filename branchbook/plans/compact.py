@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.times import HOUR, day_of
 from branchbook.operators.lookup import salt
 from branchbook.session import shuffle_width
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.tables import PartitionedTable, read_files
 
 TARGET_FILE_BYTES = 128 << 20
@@ -41,7 +41,7 @@ def files_per_hour(table: PartitionedTable) -> DataFrame:
 def compact(table: PartitionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[datetime]:
     """Rewrite the hours that have more files than their size needs, and return them. No row changes."""
     sizes = files_per_hour(table).selectExpr("*", f"ceil(n_bytes / {file_bytes}) AS n_needed")
-    fragmented = save(sizes.where("n_files > n_needed"), hours=f"collect_set({HOUR})", stored_bytes="sum(n_bytes)")
+    fragmented = checkpoint(sizes.where("n_files > n_needed"), hours=f"collect_set({HOUR})", stored_bytes="sum(n_bytes)")
     hours = sorted(fragmented.figures["hours"])
     if hours:
         rows = table.read_partitions(hours)

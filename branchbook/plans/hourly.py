@@ -18,7 +18,7 @@ from branchbook.operators.rules import add_hour, keep_period, require_values
 from branchbook.sources.files import is_complete, list_names
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import PartitionedTable, WholeTable
 
 _RUN_FOLDER = "%Y%m%dT%H%M%S%f"
@@ -59,7 +59,7 @@ class HourlyPublisher:
         if previous is not None and previous >= run_time:
             return []
         is_due = f"event_time <= {time_literal(run_time.date())}"
-        pending = save(self._pending(lines, previous, run_time), hours=f"collect_set(IF({is_due}, {HOUR}, NULL))")
+        pending = checkpoint(self._pending(lines, previous, run_time), hours=f"collect_set(IF({is_due}, {HOUR}, NULL))")
         hours = sorted(pending.figures["hours"])
 
         published = self.validated.read_partitions(hours).where(f"run_time <= {time_literal(previous)}")

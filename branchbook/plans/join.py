@@ -17,7 +17,7 @@ from branchbook.operators.levels import levels
 from branchbook.operators.lookup import attach
 from branchbook.plans.tasks import Input, Step, Task, require_columns
 from branchbook.sources.schemas import Columns, has_column
-from branchbook.sources.scratch import Measured
+from branchbook.sources.checkpoints import Measured
 from branchbook.sources.tables import PartitionedTable, WholeTable
 
 

@@ -15,7 +15,7 @@ from branchbook.functions.times import HOUR, ONE_HOUR, DateRange, is_among, time
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import keep_period
 from branchbook.operators.versions import compare_trees
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import PartitionedTable, distinct_values
 
 
@@ -39,7 +39,7 @@ def follow_tree_change(table: PartitionedTable, facts: DataFrame, old: DataFrame
 
     Only keys that are renamed, or that just one tree reaches, matter. An hour left empty is removed.
     """
-    keys = save(compare_trees(old, new, "location").rows)
+    keys = checkpoint(compare_trees(old, new, "location").rows)
     hours = _hours_with_keys(facts, keys.where("in_old != in_new OR NOT old_location <=> new_location"))
     places = keys.where("in_new").select("pk", "new_location AS location")
     table.rebuild(hours, attach(_in_hours(facts, hours), places))

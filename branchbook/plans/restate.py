@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, time_literal
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.snapshots import SnapshotTable
 from branchbook.sources.tables import PartitionedTable, distinct_values
 
@@ -25,7 +25,7 @@ def overwrite_deliveries(table: PartitionedTable | SnapshotTable, deliveries: Da
 def newest_deliveries(deliveries: DataFrame) -> Measured:
     """Each hour with the ``load_time`` of its newest delivery; the hours are also the figure ``hours``."""
     newest = deliveries.groupBy(HOUR).agg(F.expr("max(load_time) AS load_time"))
-    return save(newest, hours=f"collect_set({HOUR})")
+    return checkpoint(newest, hours=f"collect_set({HOUR})")
 
 
 def replace_claimed_hours(table: PartitionedTable, claims: DataFrame) -> list[datetime]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.times import time_literal
 from branchbook.operators.ancestry import pairs_on_paths
 from branchbook.operators.forest import climb
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.staging import staged
 from branchbook.sources.tables import WholeTable, no_rows
 
@@ -82,8 +82,8 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def update_closure(table: WholeTable, nodes: DataFrame) -> DataFrame:
     """Bring the stored pairs in line with a new tree, and return the changes that were applied."""
-    changes = save(closure_changes(table.read(), nodes))
+    changes = checkpoint(closure_changes(table.read(), nodes))
     unchanged = table.read().join(changes.for_join(), ["ancestor_pk", "pk"], "left_anti")
     written = changes.rows.where("new_distance IS NOT NULL").selectExpr("ancestor_pk", "pk", "new_distance AS distance")
-    table.replace(save(unchanged.unionByName(written)).rows)
+    table.replace(checkpoint(unchanged.unionByName(written)).rows)
     return changes.rows

@@ -20,7 +20,7 @@ from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset
 from branchbook.sources.exports import read_export
 from branchbook.sources.lines import write_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, VALID_FACT
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 EXPORT_RANGES = (
     DateRange(date(2010, 1, 7), date(2010, 1, 8)),
@@ -155,7 +155,7 @@ def hourly_rerun(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for run_time in RUN_TIMES:
         publisher.run(data["fact_lines"], places, run_time)
-        counts.append(save(publisher.stored_counts().select(moment(run_time).alias("run_time"), "*")).rows)
+        counts.append(checkpoint(publisher.stored_counts().select(moment(run_time).alias("run_time"), "*")).rows)
     return reduce(DataFrame.union, counts)
 
 

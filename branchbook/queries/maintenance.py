@@ -18,7 +18,7 @@ from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean, places
 from branchbook.session import concurrently
 from branchbook.sources.exports import read_export, write_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT, TREE, VALID_FACT
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.snapshots import SnapshotTable
 
 BACKFILL_RANGE = DateRange(date(2024, 2, 5), date(2024, 2, 8))
@@ -106,7 +106,7 @@ def clear_emptied_hours(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.hourly_table("facts", VALID_FACT)
     table.overwrite(data.clean_facts())
-    before = save(table.read().groupBy(HOUR).agg(F.expr("count(*) AS n_before")))
+    before = checkpoint(table.read().groupBy(HOUR).agg(F.expr("count(*) AS n_before")))
     claims = validate(data["restated_facts"], [("event_time", "TIMESTAMP")], RUN_DATE, HISTORY)
     claimed = restate.replace_claimed_hours(table, claims)
     after = table.read().groupBy(HOUR).agg(F.expr("count(*) AS n_after"))

@@ -14,7 +14,7 @@ from branchbook.queries import shared_sql as sql
 from branchbook.queries.dataset import RUN_DATE, Dataset
 from branchbook.sources.exports import read_export, write_export
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 FIRST_WEEK_OF_FEBRUARY = DateRange(date(2024, 2, 1), date(2024, 2, 8))
 
@@ -79,7 +79,7 @@ LEVELS_DIFFERENCE_SQL = f"WITH RECURSIVE {sql.TREE_LEVELS} SELECT pk FROM tree_r
 
 def enrich_level(spark: SparkSession, folder: str) -> DataFrame:
     """The clean facts booked directly below a root, with their locations."""
-    level = save(tree_children(spark, folder).drop("fk"))
+    level = checkpoint(tree_children(spark, folder).drop("fk"))
     return attach(Dataset(spark, folder).clean_facts().drop("load_time"), level)
 
 

@@ -12,7 +12,7 @@ from branchbook.functions.fields import field_value
 from branchbook.functions.times import DateRange, day_of, time_literal
 from branchbook.sources.lines import diagnose_lines, parse_lines
 from branchbook.sources.schemas import RAW_FACT
-from branchbook.sources.scratch import Measured
+from branchbook.sources.checkpoints import Measured
 
 
 def judge_lines(lines: DataFrame, run_date: date, period: DateRange) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.times import HOUR, ONE_HOUR, DateRange, day_of, load_delay
 from branchbook.operators.lookup import attach
 from branchbook.plans.restate import newest_deliveries
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.tables import hour_rows
 
 # The rank of an approximate percentile is off by at most one in this many values.
@@ -21,7 +21,7 @@ def repeats(facts: DataFrame) -> DataFrame:
     """Each key and event time that several facts share, with how many amounts and loads they have."""
     fact = ["pk", "event_time"]
     # Distinct counts multiply the rows shuffled, so they are taken for the repeated facts only.
-    repeated = save(facts.groupBy(fact).count().where("count > 1").select(fact))
+    repeated = checkpoint(facts.groupBy(fact).count().where("count > 1").select(fact))
     return (
         attach(facts.select(*fact, "notional", "load_time"), repeated, fact, "left_semi")
         .groupBy(fact)

@@ -15,7 +15,7 @@ from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.operators.ranges import covered_hours, merge_over_ranges, slot_of
 from branchbook.reports.totals import SUMS
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 ACTIVITY_SUMMARY = ((HOUR, "TIMESTAMP"), ("n_rows", "BIGINT"), ("keys", "BINARY"))
 
@@ -28,7 +28,7 @@ def subtree_answers(requests: DataFrame, facts: DataFrame, nodes: DataFrame, per
     forest = climb(nodes.select("pk", "fk"))
     own = facts.groupBy("pk", slot_of(HOUR, period)).agg(*rows_and_total())
     asked = forest.stretches.rows.join(requests.select("pk").distinct(), "pk", "left_semi")
-    asked = save(asked.selectExpr("pk", "above IS NULL AS is_reached"))
+    asked = checkpoint(asked.selectExpr("pk", "above IS NULL AS is_reached"))
     subtrees = forest.roll_up(own, SUMS, per=["slot"]).join(asked.for_join(), "pk", "left_semi")
     status = """CASE WHEN is_reached IS NULL THEN 'unknown_node' WHEN NOT is_reached THEN 'cut_off'
                      WHEN from_date <= to_date THEN 'ok' ELSE 'bad_range' END AS status"""
@@ -48,7 +48,7 @@ def staleness(requests: DataFrame, facts: DataFrame, period: DateRange) -> DataF
     """
     next_midnight = "CAST(date_add(event_time - INTERVAL 1 MICROSECOND, 1) AS TIMESTAMP_NTZ)"
     cells = facts.groupBy(HOUR, F.expr(f"greatest(load_time, {next_midnight}) AS published_at"))
-    cells = save(cells.agg(F.expr("count(*) AS n"))).rows
+    cells = checkpoint(cells.agg(F.expr("count(*) AS n"))).rows
     covered = covered_hours(requests, cells.select(HOUR).distinct(), period).join(cells, HOUR)
     return (
         requests.join(covered, "request_id", "left")

@@ -11,12 +11,12 @@ from branchbook.operators.breaks import unreached
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.operators.versions import compare_trees
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 
 
 def audit(tree: DataFrame) -> DataFrame:
     """Each key's breaches of the join's assumptions: one row per key, one parent each, parents that exist."""
-    distinct_rows = save(tree.groupBy("pk", "fk", "location").agg(F.expr("count(*) AS n")))
+    distinct_rows = checkpoint(tree.groupBy("pk", "fk", "location").agg(F.expr("count(*) AS n")))
     keys = distinct_rows.narrow(lambda rows: rows.selectExpr("pk AS fk", "true AS has_parent").distinct())
     issues = {
         "repeated_row": "max(n) > 1",
@@ -67,7 +67,7 @@ def unmatched(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def break_costs(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each missing parent and each cycle, with the nodes and facts that it keeps out of the join."""
-    cut_off = save(unreached(nodes.select("pk", "fk")))
+    cut_off = checkpoint(unreached(nodes.select("pk", "fk")))
     per_key = facts.groupBy("pk").agg(*rows_and_total())
     return (
         cut_off.rows.join(per_key, "pk", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_LIMIT_SETTING = "spark.branchbook.broadcastLimit"
+
+_DEFAULT_BROADCAST_LIMIT = 256 << 20
+# Building, sending and probing a broadcast takes several times its measured size.
+_HEAP_PER_BROADCAST_BYTE = 32
+
 _override_lock = Lock()
 _override_users: Counter[tuple[SparkSession, str]] = Counter()
 _overridden: dict[tuple[SparkSession, str], str | None] = {}
@@ -35,6 +42,32 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def auto_broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which Spark broadcasts a side of any join; negative if the session forbids broadcasts."""
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured bytes up to which a table is broadcast to spare far more rows a shuffle.
+
+    Unless ``BROADCAST_LIMIT_SETTING`` names a size, it is 256 MB, or less where heaps are small.
+    """
+    if auto_broadcast_limit(spark) < 0:
+        return -1
+    heaps = ["spark.driver.memory"]
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        heaps.append("spark.executor.memory")
+    smallest_heap = min(_size_setting(spark, heap, "1g", plain_unit="m") for heap in heaps)
+    default = min(_DEFAULT_BROADCAST_LIMIT, smallest_heap // _HEAP_PER_BROADCAST_BYTE)
+    return _size_setting(spark, BROADCAST_LIMIT_SETTING, str(default))
+
+
+def _size_setting(spark: SparkSession, key: str, default: str, plain_unit: str = "b") -> int:
+    """A setting such as ``10m`` or ``8GB`` in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", spark.conf.get(key, default).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or plain_unit)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. The last thread to leave gives the caller's values back."""

@@ -1,22 +1,17 @@
-"""Checkpoints and working folders, kept in the cluster's shared folder so that they outlive executors."""
+"""The cluster's shared folder, where checkpoints and working tables outlive any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from typing import Any
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql import SparkSession
 
 from branchbook.errors import SharedFolderError
 from branchbook.sources.files import make_folder
 
-# The most a broadcast may hold, in measured, uncompressed bytes.
-BROADCAST_BYTES = 64 << 20
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session that names no such folder gets a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise SharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="branchbook-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
+                raise SharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="branchbook-"))
     return context.getCheckpointDir()
 
 
@@ -38,67 +34,3 @@ def new_folder(spark: SparkSession, label: str) -> str:
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
     make_folder(spark, path)
     return path
-
-
-@dataclass(frozen=True)
-class Measured:
-    """Checkpointed rows with an upper bound on their size, and figures taken while they were written."""
-
-    rows: DataFrame
-    n_bytes: int
-    figures: Mapping[str, Any] = field(default_factory=dict)
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows are proven to fit a broadcast, in a session that allows broadcasts."""
-        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.n_bytes <= BROADCAST_BYTES and not threshold.startswith("-")
-
-    def for_join(self) -> DataFrame:
-        """The rows as one side of a join: broadcast if small, else left to a shuffle."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
-    def narrow(self, change: Callable[[DataFrame], DataFrame]) -> Measured:
-        """Apply a change that cannot make the rows larger, keeping the bound."""
-        return Measured(change(self.rows), self.n_bytes)
-
-    def select(self, *expressions: str) -> Measured:
-        """Keep or rename columns."""
-        return self.narrow(lambda rows: rows.selectExpr(*expressions))
-
-    def where(self, condition: str | Column) -> Measured:
-        """Keep some rows."""
-        return self.narrow(lambda rows: rows.where(condition))
-
-    def union(self, other: Measured) -> Measured:
-        """The rows of both."""
-        return Measured(self.rows.unionByName(other.rows), self.n_bytes + other.n_bytes)
-
-
-def save(rows: DataFrame, **figures: str) -> Measured:
-    """Checkpoint the rows. Their size and the given SQL aggregates are measured in the same pass."""
-    shared_folder(rows.sparkSession)
-    figures = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes(rows)}), 0)", **figures}
-    observation = Observation()
-    saved = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in figures.items()]).checkpoint()
-    observed = observation.get
-    return Measured(saved, observed["n_bytes"], observed)
-
-
-def row_bytes(rows: DataFrame) -> str:
-    """SQL for the bytes that one row takes in memory."""
-    return " + ".join(["8L", *[_value_bytes(f"`{column.name}`", column.dataType) for column in rows.schema]])
-
-
-def _value_bytes(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, StructType):
-        return " + ".join(["16", *[_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in data_type]])
-    if isinstance(data_type, ArrayType):
-        item = _value_bytes("item", data_type.elementType)
-        return f"coalesce(aggregate({value}, 24L, (so_far, item) -> so_far + {item}), 8)"
-    if isinstance(data_type, MapType):
-        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        return _value_bytes(f"map_entries({value})", ArrayType(entry))
-    return "8"

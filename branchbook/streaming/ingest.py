@@ -15,7 +15,7 @@ from branchbook.operators.rules import validate
 from branchbook.plans.refresh import refresh_arrivals
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT, names_of
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import PartitionedTable
 from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, append_files, read_so_far
 
@@ -100,7 +100,7 @@ class RepeatFilter(StreamJob):
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
         fact = names_of(VALID_FACT)
-        batch = save(facts.select(fact).distinct(), hours=f"collect_set({HOUR})")
+        batch = checkpoint(facts.select(fact).distinct(), hours=f"collect_set({HOUR})")
         hours = batch.figures["hours"]
         stored = self.table.read_partitions({hour.date() for hour in hours})
         earlier = stored.where(f"batch_id < {batch_id}").where(is_among(HOUR, hours))

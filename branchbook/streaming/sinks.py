@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.sources.files import WRITE_OPTIONS, exists
 from branchbook.sources.schemas import Columns, names_of
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.staging import staged
 from branchbook.sources.tables import Partition, PartitionedTable, WholeTable, no_rows, partitioned_writer
 
@@ -40,7 +40,7 @@ class StreamJob:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> list[Partition]:
         """Replace the partitions that the changes touch by ``combine(stored, changes)``, and return them."""
-        saved = save(changes, touched=f"collect_set({table.partition_column})")
+        saved = checkpoint(changes, touched=f"collect_set({table.partition_column})")
         touched = saved.figures["touched"]
         stage = WholeTable(self.spark, f"{self.folder}/progress/staged", table.columns)
         table.overwrite(staged(stage, batch_id, lambda: combine(table.read_partitions(touched), saved.rows)))

@@ -13,7 +13,7 @@ from branchbook.functions.amounts import finite_notional, rows_and_total
 from branchbook.functions.times import HOUR, day_of, days_late
 from branchbook.operators.forest import Merge
 from branchbook.sources.schemas import RAW_FACT
-from branchbook.sources.scratch import Measured
+from branchbook.sources.checkpoints import Measured
 from branchbook.sources.tables import Partition, PartitionedTable
 from branchbook.streaming.sinks import BUCKET, StreamJob, append_files, bucket_of, read_so_far
 

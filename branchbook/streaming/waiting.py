@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.sources.schemas import RAW_FACT, names_of
-from branchbook.sources.scratch import Measured, save
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.staging import staged
 from branchbook.sources.tables import PartitionedTable, WholeTable
 from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, read_so_far
@@ -55,7 +55,7 @@ class WaitingFacts(StreamJob):
         def judge() -> DataFrame:
             arrived = attach(batch.where("dump_time IS NULL").select(_FACT), self.reached, how="left_anti")
             pending = arrived.unionByName(self.waiting.read_partitions(reopened).select(_FACT))
-            return attach(pending, save(read_so_far(self.released_keys).drop("batch_id")), how="left")
+            return attach(pending, checkpoint(read_so_far(self.released_keys).drop("batch_id")), how="left")
 
         stage = WholeTable(self.spark, f"{self.folder}/progress/staged", (*RAW_FACT, *_RELEASE))
         judged = staged(stage, batch_id, judge).withColumn("batch_id", F.lit(batch_id))

@@ -10,7 +10,7 @@ from branchbook.operators.lookup import attach
 from branchbook.operators.running import with_running_sum
 from branchbook.session import overriding
 from branchbook.sources import scratch
-from branchbook.sources.scratch import save
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.tables import PartitionedTable
 from tests.building import data_files
 from tests.comparing import assert_rows, physical_plan, rows_of
@@ -28,12 +28,12 @@ def skewed(spark, size=60_000):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, no_broadcast, how):
     rows, nodes = skewed(spark, 9_000), spark.range(500).selectExpr("id % 400 AS pk", "id AS name")
-    assert_rows(attach(rows, save(nodes), how=how), rows_of(rows.join(nodes, "pk", how)))
+    assert_rows(attach(rows, checkpoint(nodes), how=how), rows_of(rows.join(nodes, "pk", how)))
 
 
 def test_salted_join_splits_the_hot_key(spark, no_broadcast):
     with overriding(spark, NO_COALESCING):
-        joined = attach(skewed(spark), save(spark.range(500).toDF("pk"))).withColumn("task", F.spark_partition_id())
+        joined = attach(skewed(spark), checkpoint(spark.range(500).toDF("pk"))).withColumn("task", F.spark_partition_id())
         per_task = [count for _, count in rows_of(joined.where("pk = 0").groupBy("task").count())]
     assert sum(per_task) == 20_000
     assert max(per_task) <= 10_000
@@ -41,8 +41,8 @@ def test_salted_join_splits_the_hot_key(spark, no_broadcast):
 
 def test_only_a_lookup_measured_to_be_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
-    short = save(spark.range(500).selectExpr("id AS pk", "array('a') AS names"))
-    long = save(spark.range(500).selectExpr("id AS pk", "array(repeat('a', 1000)) AS names"))
+    short = checkpoint(spark.range(500).selectExpr("id AS pk", "array('a') AS names"))
+    long = checkpoint(spark.range(500).selectExpr("id AS pk", "array(repeat('a', 1000)) AS names"))
     assert "_salt" not in physical_plan(attach(skewed(spark), short))
     assert "_salt" in physical_plan(attach(skewed(spark), long))
 

@@ -131,7 +131,7 @@ def test_staged_update_is_computed_once(spark, tmp_path):
 def test_checkpoints_and_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = len(list(Path(shared).glob("*/rdd-*")))
-    saved = save(spark.range(3).selectExpr("id", "repeat('x', 1000) AS text"), highest="max(id)")
+    saved = checkpoint(spark.range(3).selectExpr("id", "repeat('x', 1000) AS text"), highest="max(id)")
     assert (saved.figures["n_rows"], saved.figures["highest"]) == (3, 2)
     assert 3000 < saved.n_bytes < 4000
     assert before or list(Path(shared).glob("*/rdd-*"))
