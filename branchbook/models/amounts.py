@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from branchbook.functions.amounts import finite_notional
 from branchbook.models.smoothing import smoothed_means
-from branchbook.operators.forest import Forest
 from branchbook.sources.checkpoints import Measured
 
 # Amounts differ much between places, so a handful of facts already says a lot about a node.
 _HALF_TRUST = 6
 
 
-def typical_amounts(history: DataFrame, forest: Forest) -> Measured:
+def typical_amounts(history: DataFrame, nodes: DataFrame) -> Measured:
     """Each reached node's ``estimate``: a smoothed geometric mean of positive amounts, which outliers barely move."""
     logarithms = history.where(finite_notional() > 0).selectExpr("pk", "ln(notional) AS value")
-    return smoothed_means(logarithms, forest, _HALF_TRUST).select("pk", "exp(mean) AS estimate")
+    return smoothed_means(logarithms, nodes, _HALF_TRUST).select("pk", "exp(mean) AS estimate")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from branchbook.functions.amounts import finite_notional
 from branchbook.functions.times import days_late
 from branchbook.models.smoothing import smoothed_means
-from branchbook.operators.forest import Forest
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint
 
@@ -37,10 +36,10 @@ class LatenessModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, history: DataFrame, forest: Forest) -> LatenessModel:
+    def fit(cls, history: DataFrame, nodes: DataFrame) -> LatenessModel:
         """Learn from clean facts. They are counted per case first, so the solver never passes over them."""
         labelled = history.select("pk", "notional", "event_time", (days_late() > 0).cast("double").alias("value"))
-        late_rates = smoothed_means(labelled, forest, _HALF_TRUST).select("pk", "mean AS late_rate")
+        late_rates = smoothed_means(labelled, nodes, _HALF_TRUST).select("pk", "mean AS late_rate")
         cases = _with_inputs(labelled, late_rates).groupBy("value", *_feature_columns()).count()
         # One late and one punctual case keep the fit defined on a history that lacks either.
         prior = history.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(_FEATURES), "1L")

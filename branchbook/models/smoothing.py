@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchbook.operators.forest import Forest, climb
+from branchbook.operators.forest import climb
 from branchbook.sources.checkpoints import Measured, checkpoint
 
 # A branch's estimate leans on its parent's as much as on this many well-observed nodes of its own.
 _PARENT_WEIGHT = 2
 
 
-def smoothed_means(observations: DataFrame, forest: Forest, half_trust: int) -> Measured:
+def smoothed_means(observations: DataFrame, nodes: DataFrame, half_trust: int) -> Measured:
     """Each reached node's estimated ``mean`` of ``value``; null if nothing at all is observed.
 
     A node's own mean is blended with that of its branch, in equal parts at ``half_trust`` observations.
     A branch's mean is that of the nodes in its subtree, blended with the parent branch's, and so on up to
     the mean of all nodes. No node weighs more than one, so a hot key does not speak for its neighbours.
     """
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
     own = observations.groupBy("pk").agg(
         F.expr(f"count(value) / (count(value) + {half_trust}) AS trust"),
         F.expr(f"sum(value) / (count(value) + {half_trust}) AS evidence"),
@@ -34,9 +37,10 @@ def smoothed_means(observations: DataFrame, forest: Forest, half_trust: int) ->
     return branches.narrow(lambda rows: rows.select("pk", mean.alias("mean")))
 
 
-def _compose(upper: Column, lower: Column) -> Column:
-    """Two blends in a row are again one: ``own_part + parent_share * <the mean above>``."""
-    return F.struct(
-        (lower["own_part"] + lower["parent_share"] * upper["own_part"]).alias("own_part"),
-        (lower["parent_share"] * upper["parent_share"]).alias("parent_share"),
-    )
+def _compose(blends: Sequence[str]) -> str:
+    """Blends in a row are again one: ``own_part + parent_share * <the mean above>``."""
+    shares = [f"coalesce({blend}.parent_share, 1)" for blend in blends]
+    own_part = "0"
+    for blend, share in zip(reversed(blends), reversed(shares)):
+        own_part = f"coalesce({blend}.own_part, 0) + {share} * ({own_part})"
+    return f"named_struct('own_part', {own_part}, 'parent_share', {' * '.join(shares)})"

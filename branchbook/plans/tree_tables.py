@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions import folds
 from branchbook.functions.times import time_literal
 from branchbook.operators.ancestry import pairs_on_paths
 from branchbook.operators.forest import climb
@@ -70,7 +70,7 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     start = nodes.join(old_links, "pk", "left").selectExpr(
         "pk", "fk", "array(pk) AS pk_path", "NOT struct(fk) <=> old_link AS relinked"
     )
-    reached = climb(start, folds={"pk_path": F.concat, "relinked": or_}).reached
+    reached = climb(start, folds={"pk_path": folds.from_the_top, "relinked": folds.any_true}).reached
     old = pairs.join(reached.where("NOT relinked").select("pk").for_join(), "pk", "left_anti")
     new = pairs_on_paths(reached.rows.where("relinked"))
     return (

@@ -9,13 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from branchbook.functions.times import DateRange
-from branchbook.operators.forest import Forest, climb
+from branchbook.operators.ancestry import places_of, roots_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import require_values, validate
 from branchbook.operators.versions import TreeVersions
+from branchbook.sources.checkpoints import Measured
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, Columns
-from branchbook.sources.scratch import Measured, new_folder
+from branchbook.sources.scratch import new_folder
 from branchbook.sources.tables import PartitionedTable, WholeTable
 
 RUN_DATE = date(2024, 2, 10)
@@ -39,11 +40,6 @@ def clean(facts: DataFrame) -> DataFrame:
     return validate(facts, RAW_FACT, RUN_DATE, HISTORY)
 
 
-def places_of(nodes: DataFrame) -> Measured:
-    """``pk`` and ``location`` of the nodes that a root reaches."""
-    return climb(nodes).reached.select("pk", "location")
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A folder with one ``<name>.parquet`` for each of ``TABLES``, and a working folder for one query."""
@@ -64,13 +60,9 @@ class Dataset:
     def tree_versions(self) -> TreeVersions:
         return TreeVersions(self["nodes"], self["node_dumps"])
 
-    def forest(self) -> Forest:
-        """The links of the tree, climbed."""
-        return climb(self["nodes"].select("pk", "fk"))
-
     def roots(self) -> Measured:
         """``pk`` and ``root_pk`` of the nodes that a root reaches."""
-        return self.forest().reached.select("pk", "root_pk")
+        return roots_of(self["nodes"])
 
     def reached_facts(self) -> DataFrame:
         """The clean facts whose key a root reaches."""

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import rows_and_total
 from branchbook.functions.times import HOUR, DateRange, day_of, is_among, moment
+from branchbook.operators.ancestry import places_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import validate
 from branchbook.plans import compact, refresh, restate
 from branchbook.queries import shared_sql as sql
-from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean, places_of
+from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
 from branchbook.session import concurrently
 from branchbook.sources.exports import read_export, write_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT, TREE, VALID_FACT

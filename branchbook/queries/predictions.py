@@ -51,7 +51,7 @@ def predict_late_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Each joined fact from the cutoff on, whether it was ``late``, and the ``risk`` of that learned before."""
     data = Dataset(spark, folder)
     facts = data.clean_facts()
-    model = LatenessModel.fit(facts.where(_IS_PAST), data.forest())
+    model = LatenessModel.fit(facts.where(_IS_PAST), data["nodes"])
     recent = facts.where(f"NOT {_IS_PAST}")
     return model.score(recent.select("pk", "notional", "event_time", (days_late() > 0).alias("late")))
 
@@ -61,7 +61,7 @@ def expected_notional(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     facts = data.clean_facts().select("pk", "notional", "event_time")
     wanted = facts.where(~F.expr(_IS_PAST) | finite_notional().isNull())
-    return attach(wanted, typical_amounts(facts.where(_IS_PAST), data.forest()))
+    return attach(wanted, typical_amounts(facts.where(_IS_PAST), data["nodes"]))
 
 
 def cluster_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,9 @@ _SKETCH_BITS = 14
 
 def subtree_answers(requests: DataFrame, facts: DataFrame, nodes: DataFrame, period: DateRange) -> DataFrame:
     """Each request's ``status`` and, if that is ``ok``, the facts on or below its node in its range."""
-    forest = climb(nodes.select("pk", "fk"))
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
     own = facts.groupBy("pk", slot_of(HOUR, period)).agg(*rows_and_total())
-    asked = forest.stretches.rows.join(requests.select("pk").distinct(), "pk", "left_semi")
-    asked = checkpoint(asked.selectExpr("pk", "above IS NULL AS is_reached"))
+    asked = checkpoint(forest.keys.rows.join(requests.select("pk").distinct(), "pk", "left_semi"))
     subtrees = forest.roll_up(own, SUMS, per=["slot"]).join(asked.for_join(), "pk", "left_semi")
     status = """CASE WHEN is_reached IS NULL THEN 'unknown_node' WHEN NOT is_reached THEN 'cut_off'
                      WHEN from_date <= to_date THEN 'ok' ELSE 'bad_range' END AS status"""

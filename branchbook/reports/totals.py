@@ -22,7 +22,7 @@ _SKETCH_SIZE = 1600
 
 def subtree_totals(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every reached node, its own facts and those of its whole subtree."""
-    forest = climb(nodes)
+    forest = climb(nodes, keep_hops=True)
     own = facts.groupBy("pk").agg(*rows_and_total())
     figures = ["own_rows", "own_total", "subtree_rows", "subtree_total"]
     return (
@@ -35,9 +35,8 @@ def subtree_totals(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def daily_subtree_totals(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every reached node and day with facts in its subtree, that day's and the running total."""
-    forest = climb(nodes.select("pk", "fk"))
-    days = forest.roll_up(_per_key_and_day(facts), SUMS, per=["event_day"])
-    return days.join(forest.reached.select("pk").for_join(), "pk", "left_semi").selectExpr(
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
+    return forest.roll_up(_per_key_and_day(facts), SUMS, per=["event_day"]).selectExpr(
         "*", "sum(total) OVER (PARTITION BY pk ORDER BY event_day ROWS UNBOUNDED PRECEDING) AS running_total"
     )
 
@@ -84,7 +83,7 @@ def subtree_quantiles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Each key's amounts go into one sketch of bounded size, and sketches, not facts, travel up the tree.
     """
-    forest = climb(nodes.select("pk", "fk"))
+    forest = climb(nodes.select("pk", "fk"), keep_hops=True)
     values = facts.select("pk", finite_notional().alias("value")).where("value IS NOT NULL")
     own = values.groupBy("pk").agg(F.kll_sketch_agg_float("value", _SKETCH_SIZE).alias("sketch"))
     merged = forest.roll_up(own, {"sketch": lambda name: F.kll_merge_agg_float(name, _SKETCH_SIZE)})
@@ -94,7 +93,6 @@ def subtree_quantiles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
             "kll_sketch_get_n_float(sketch) AS n_values",
             "CAST(kll_sketch_get_quantile_float(sketch, array(0.5D, 0.95D, 0.99D)) AS ARRAY<DOUBLE>) AS p",
         )
-        .join(forest.reached.select("pk").for_join(), "pk", "left_semi")
         .selectExpr("pk", "n_values", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )
 

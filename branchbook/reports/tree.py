@@ -44,7 +44,7 @@ def shape(nodes: DataFrame) -> DataFrame:
     """Per root and depth, the nodes, leaves and widest node. A ragged level mixes leaves and parents."""
     return (
         with_child_counts(climb(nodes.select("pk", "fk")).reached)
-        .groupBy("root_pk", "depth")
+        .rows.groupBy("root_pk", "depth")
         .agg(
             F.expr("count(*) AS n_nodes"),
             F.expr("count_if(n_children = 0) AS n_leaves"),
@@ -56,7 +56,7 @@ def shape(nodes: DataFrame) -> DataFrame:
 
 def unmatched(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The facts that the join drops, per key: ``unknown_key`` if the tree lacks it, else ``cut_off``."""
-    known = climb(nodes.select("pk", "fk")).stretches.select("pk", "above IS NULL AS is_reached")
+    known = climb(nodes.select("pk", "fk")).keys
     per_key = facts.groupBy("pk").agg(
         *rows_and_total(), F.expr("min(event_time) AS first_event"), F.expr("max(event_time) AS last_event")
     )

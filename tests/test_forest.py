@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from branchbook.functions import folds
 from branchbook.operators.ancestry import intervals
 from branchbook.operators.breaks import unreached
 from branchbook.operators.forest import climb
@@ -55,7 +56,8 @@ def expected_breaks(parents):
 def test_paths_and_subtree_sums_of_a_random_forest(spark, either_join, seed):
     parents = random_parents(seed)
     paths = reached_paths(parents)
-    forest = climb(frame(spark, parents.items(), LINKS).withColumn("path", F.array("pk")), folds={"path": F.concat})
+    nodes = frame(spark, parents.items(), LINKS).withColumn("path", F.array("pk"))
+    forest = climb(nodes, folds={"path": folds.from_the_top}, keep_hops=True)
     found = forest.reached.rows.select("pk", "root_pk", "depth", "path")
     assert_rows(found, [(key, path[-1], len(path) - 1, path[::-1]) for key, path in paths.items()])
 
@@ -65,19 +67,19 @@ def test_paths_and_subtree_sums_of_a_random_forest(spark, either_join, seed):
     assert_rows(forest.roll_up(found.selectExpr("pk", "pk * pk AS n"), {"n": F.sum}), sums.items())
 
 
-@pytest.mark.parametrize("length", [1, 4, 5, 6, 24, 25, 26])
+@pytest.mark.parametrize("length", [1, 4, 5, 6, 22, 23, 24, 25, 26, 137, 138, 139])
 @pytest.mark.parametrize("end", [None, -1])
 def test_chain_that_ends_at_the_edge_of_a_pass(spark, length, end):
     forest = climb(frame(spark, [*chain(range(length), above=end), (-7, -7)], LINKS))
     ended = forest.reached if end is None else forest.orphaned
     assert_rows(ended.rows.select("pk"), [(key,) for key in range(length)])
-    assert_rows(forest.open.rows.select("pk"), [(-7,)])
+    assert_rows(forest.looping.rows.select("pk"), [(-7,)])
 
 
 def test_long_chain_takes_few_passes_and_no_quadratic_work(spark):
     size = 50_000
-    forest = climb(spark.range(size).selectExpr("id AS pk", "nullif(id - 1, -1) AS fk"))
-    assert len(forest.jumps) <= 16
+    forest = climb(spark.range(size).selectExpr("id AS pk", "nullif(id - 1, -1) AS fk"), keep_hops=True)
+    assert len(forest.passes) <= 16
     assert forest.reached.rows.where("depth = pk AND root_pk = 0").count() == size
     sizes = forest.roll_up(forest.reached.rows.selectExpr("pk", "1L AS n"), {"n": F.sum})
     assert sizes.where(f"n = {size} - pk").count() == size

@@ -8,14 +8,14 @@ from math import nan
 import pytest
 
 from branchbook.functions.times import DateRange
-from branchbook.operators.ancestry import closure
+from branchbook.operators.ancestry import closure, places_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import add_hour
 from branchbook.plans import compact, refresh, restate, tree_tables
 from branchbook.plans.export import serve_requests
 from branchbook.plans.hourly import HourlyPublisher
 from branchbook.plans.quarantine import quarantine
-from branchbook.queries.dataset import HISTORY, Dataset, places_of
+from branchbook.queries.dataset import HISTORY, Dataset
 from branchbook.sources.exports import read_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT
 from branchbook.sources.tables import PartitionedTable, WholeTable

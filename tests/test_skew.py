@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from branchbook.operators.lookup import attach
 from branchbook.operators.running import with_running_sum
-from branchbook.session import overriding
-from branchbook.sources import scratch
+from branchbook.session import BROADCAST_LIMIT_SETTING, overriding
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.tables import PartitionedTable
 from tests.building import data_files
@@ -39,12 +38,12 @@ def test_salted_join_splits_the_hot_key(spark, no_broadcast):
     assert max(per_task) <= 10_000
 
 
-def test_only_a_lookup_measured_to_be_small_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
+def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
     short = checkpoint(spark.range(500).selectExpr("id AS pk", "array('a') AS names"))
     long = checkpoint(spark.range(500).selectExpr("id AS pk", "array(repeat('a', 1000)) AS names"))
-    assert "_salt" not in physical_plan(attach(skewed(spark), short))
-    assert "_salt" in physical_plan(attach(skewed(spark), long))
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        assert "_salt" not in physical_plan(attach(skewed(spark), short))
+        assert "_salt" in physical_plan(attach(skewed(spark), long))
 
 
 def test_running_sum_across_blocks_equals_a_window(spark):

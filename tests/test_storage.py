@@ -13,10 +13,11 @@ import pytest
 from branchbook.errors import SharedFolderError
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.session import concurrently, overriding
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export, write_export
 from branchbook.sources.files import list_names
 from branchbook.sources.schemas import JOINED_FACT, TREE, VALID_FACT
-from branchbook.sources.scratch import new_folder, save, shared_folder
+from branchbook.sources.scratch import new_folder, shared_folder
 from branchbook.sources.snapshots import SnapshotTable
 from branchbook.sources.staging import staged
 from branchbook.sources.tables import PartitionedTable, WholeTable
@@ -133,7 +134,7 @@ def test_checkpoints_and_working_folders_lie_in_the_shared_folder(spark):
     before = len(list(Path(shared).glob("*/rdd-*")))
     saved = checkpoint(spark.range(3).selectExpr("id", "repeat('x', 1000) AS text"), highest="max(id)")
     assert (saved.figures["n_rows"], saved.figures["highest"]) == (3, 2)
-    assert 3000 < saved.n_bytes < 4000
+    assert 3000 < saved.max_bytes < 4000
     assert before or list(Path(shared).glob("*/rdd-*"))
     assert new_folder(spark, "test").removeprefix("file:").startswith(shared)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from branchbook.operators.ancestry import places_of
 from branchbook.queries import streams
-from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean, places_of
+from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
 from branchbook.streaming.arrivals import Replay, read_arrivals, run_available
 from branchbook.streaming.ingest import FactJoiner, LineValidator, RepeatFilter
 from branchbook.streaming.summaries import FeedSilences, HourlyTotals, LateFacts, LatestFacts
