@@ -1,38 +1,6 @@
-"""Run the tasks of a TOML task file: ``python -m branchbook tasks.toml --run-date 2024-02-10``."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-import tomllib
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
-from pathlib import Path
-
-from branchbook.plans.runner import check_tasks, run_tasks
-from branchbook.plans.tasks import Task
-from branchbook.session import build_session
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="branchbook", description="Validate, join and export facts.")
-    parser.add_argument("task_file", type=Path, help="TOML file with a list of tasks and optional Spark settings")
-    parser.add_argument(
-        "--run-date",
-        type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="events after the midnight that starts this day are held back (default: today, UTC)",
-    )
-    parser.add_argument("--progress", help="this run's own folder; start again with the same one to resume")
-    options = parser.parse_args(arguments)
-
-    content = tomllib.loads(options.task_file.read_text(encoding="utf-8"))
-    tasks = [Task.from_mapping(task) for task in content["tasks"]]
-    check_tasks(tasks)
-    run_tasks(build_session(content.get("spark")), tasks, options.run_date, options.progress)
+"""``python -m branchbook``."""
 
+from branchbook.cli import main
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("branchbook").setLevel(logging.INFO)
     main()

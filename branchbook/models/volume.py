@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, hours_from, is_weekend, midnight, time_literal
+from branchbook.operators.lookup import merge_attached
 from branchbook.sources.checkpoints import Measured, checkpoint
 
 # An hour is unusual beyond this many Poisson standard deviations from the usual count.
@@ -21,8 +22,7 @@ _LEARNING_DAYS = 28
 
 def hourly_volumes(facts: DataFrame, roots: Measured) -> DataFrame:
     """``n_rows`` of each root in each hour in which it has facts."""
-    per_key = facts.groupBy("pk", HOUR).count().join(roots.for_join(), "pk")
-    return per_key.groupBy("root_pk", HOUR).agg(F.expr("sum(count) AS n_rows"))
+    return merge_attached(facts.selectExpr("pk", HOUR, "1L AS n_rows"), roots, ["root_pk", HOUR], {"n_rows": F.sum})
 
 
 def judge_hours(facts: DataFrame, roots: Measured, end: datetime, n_hours: int) -> DataFrame:

@@ -11,20 +11,18 @@ tree takes a single pass. Beyond that a pass is one salted shuffle join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.folds import Fold
+from branchbook.functions.merges import Merges, merge_by
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint, measure
 
-# Combines partial results in an aggregation, as ``F.sum`` does.
-Merge = Callable[[str], Column]
-
 _HOPS_IN_FIRST_PASS = 22
 _HOPS_IN_LATER_PASSES = 5
 # All hops of a pass become one JVM method, which is no longer compiled if it reads many more columns.
@@ -75,7 +73,7 @@ class Forest:
         """One more pass over the stretches that have not ended."""
         return self._lengthen(self._open, self._stretches)
 
-    def roll_up(self, own: DataFrame, merges: Mapping[str, Merge], per: Sequence[str] = ()) -> DataFrame:
+    def roll_up(self, own: DataFrame, merges: Merges, per: Sequence[str] = ()) -> DataFrame:
         """Merge each reached node's own figures into those of its whole subtree, apart for each ``per`` value.
 
         Any distance is a sum of at most one hop from each pass, so sending the figures along the hops of
@@ -84,14 +82,13 @@ class Forest:
         """
         if not self.keep_hops:
             raise ValueError("rolling up needs a forest climbed with keep_hops=True")
-        merged = [merge(name).alias(name) for name, merge in merges.items()]
         # Newest pass first: it knows which of its nodes are cut off, and drops them before they send anything.
         for done in reversed(self.passes):
             sends = "_above IS NULL" if done is self.passes[-1] else f"_above IS NULL OR {_is_open(done.span)}"
             routes = done.stretches.select(*self._node, f"IF({sends}, _visited, array()) AS _receivers")
             routed = own.join(routes.for_join(), self._node, "inner" if done is self.passes[0] else "left")
             sent = routed.withColumn("pk", F.expr("explode(coalesce(_receivers, array(pk)))"))
-            own = sent.groupBy(*self._node, *per).agg(*merged)
+            own = merge_by(sent, [*self._node, *per], merges)
         return own
 
     @property
@@ -119,7 +116,7 @@ class Forest:
     def _lengthen(self, lower: Measured, everything: Measured) -> Forest:
         """One pass: let the ``lower`` stretches hop along those of all nodes."""
         upper = everything.select(*self._node, "_top", "_steps", "_above", *self.folds)
-        if not upper.fits_broadcast or (self.passes and not upper.is_tiny):
+        if not upper.is_tiny:
             # Only nodes that some stretch leads to can be hopped to, and they dwindle with every pass.
             targets = lower.select(*self.by, "_above AS pk").distinct()
             upper = checkpoint(upper.rows.join(targets.for_join(), self._node, "left_semi"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions.merges import Merges, merge_by
 from branchbook.session import shuffle_width
 from branchbook.sources.checkpoints import Measured, checkpoint
 
@@ -25,6 +26,18 @@ def attach(rows: DataFrame, lookup: Measured, on: Sequence[str] = ("pk",), how:
     return _salted_join(rows, lookup.rows, list(on), how)
 
 
+def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], merges: Merges) -> DataFrame:
+    """Merge the figures of many rows into groups formed from their own columns and those of their ``pk``.
+
+    With the lookup broadcast, only each task's groups are shuffled. Beyond that the figures are first merged
+    per key, so a hot key enters the join as a few rows.
+    """
+    if lookup.fits_broadcast:
+        return merge_by(attach(figures, lookup), group, merges)
+    per_key = merge_by(figures, ["pk", *[name for name in group if name in figures.columns]], merges)
+    return merge_by(per_key.join(lookup.rows, "pk"), group, merges)
+
+
 def salt(rows: DataFrame, n_salts: Column) -> Column:
     """An evenly spread number below ``n_salts``.
 

@@ -8,14 +8,14 @@ is, and nothing is subtracted, which would lose precision and is impossible for
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions.merges import Merges, merge_by
 from branchbook.functions.times import HOUR, DateRange
-from branchbook.operators.forest import Merge
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import checkpoint
 
@@ -30,23 +30,22 @@ def slot_of(hour_column: str, period: DateRange) -> Column:
 
 
 def merge_over_ranges(
-    requests: DataFrame, figures: DataFrame, merges: Mapping[str, Merge], period: DateRange, on: Sequence[str] = ()
+    requests: DataFrame, figures: DataFrame, merges: Merges, period: DateRange, on: Sequence[str] = ()
 ) -> DataFrame:
     """Add to each distinct request the merged figures of the slots it covers; null if there are none.
 
     Requests have ``from_date`` and ``to_date``; figures have a ``slot`` inside the period. A request
     sees only the figures with its own values of the ``on`` columns.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    per_block = checkpoint(_blocks_of_slots(figures, period).groupBy(*on, *_BLOCK).agg(*merged))
+    per_block = checkpoint(merge_by(_blocks_of_slots(figures, period), [*on, *_BLOCK], merges))
     covered = attach(_blocks_of_ranges(requests, period), per_block, [*on, *_BLOCK], "left")
-    return covered.groupBy(requests.columns).agg(*merged)
+    return merge_by(covered, requests.columns, merges)
 
 
 def covered_hours(requests: DataFrame, hours: DataFrame, period: DateRange) -> DataFrame:
-    """``request_id`` with each of the given hours of the period that the request covers."""
+    """Each request once for each of the given hours of the period that it covers."""
     blocks = _blocks_of_slots(hours.select(HOUR, slot_of(HOUR, period)), period)
-    return _blocks_of_ranges(requests, period).join(blocks, _BLOCK).select("request_id", HOUR)
+    return _blocks_of_ranges(requests, period).join(blocks, _BLOCK).select(*requests.columns, HOUR)
 
 
 def _n_slots(period: DateRange) -> int:

@@ -1,4 +1,8 @@
-"""Repeatable random samples of a fixed size per stratum."""
+"""Repeatable random samples of a fixed size per stratum.
+
+All randomness comes from hashes of the rows' values, so a sample depends on the seed but not on file layout
+or task retries.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +11,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchbook.functions.hashes import row_hash
+from branchbook.operators.lookup import attach
+from branchbook.sources.checkpoints import checkpoint
+
+_BUCKETS_PER_DRAW = 50
+
 
 def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """``size`` rows of each stratum, or all if it has fewer, each row equally likely.
+    """``size`` rows of each stratum, or all if it has fewer, with the stratum's size as ``n_stratum``.
+
+    Every row is equally likely, each copy of a repeated row included. A first pass counts the rows in hash
+    buckets and draws how many each bucket gives. The second shuffles only the rows of those few buckets.
+    The ``strata`` columns must not be null.
+    """
+    bucket = [*strata, "_bucket"]
+    bucketed = rows.selectExpr("*", f"pmod({row_hash(rows.columns, seed)}, {size * _BUCKETS_PER_DRAW}) AS _bucket")
+    counts = _count_copies(bucketed.select(bucket))
+    counts = counts.withColumn("n_stratum", F.sum("_copies").over(Window.partitionBy(*strata)))
+    shares = _draw(counts, strata, size, seed).groupBy(*bucket, "n_stratum").agg(F.expr("count(*) AS _share"))
+
+    candidates = _count_copies(attach(bucketed, checkpoint(shares), bucket))
+    return _draw(candidates, bucket, size, seed).where("_place <= _share").select(*rows.columns, "n_stratum")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.expr("count(*) AS _copies"))
+
+
+def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The first ``size`` of each group's ``_copies`` in a random order, numbered by ``_place``.
 
-    Every row gets an exponential priority from a hash of its values and the lowest are kept, so the
-    draw depends on the seed but not on file layout or task retries. Copies of a row each have their own
-    chance: the lowest priorities among n copies are built directly as sums of spacings (Renyi, 1953),
-    which keeps a row with millions of copies as cheap as any other.
+    Each copy has an exponential priority. The lowest among n copies are built directly as sums of spacings
+    (Renyi, 1953), so a row with millions of copies is as cheap as any other.
     """
-    values = [f"`{name}`" for name in rows.columns]
-    # Null flags keep rows apart that the hash, which skips nulls, would confuse.
-    hashed = f"xxhash64({seed}L, copy, {', '.join(f'{value}, {value} IS NULL' for value in values)})"
-    spacing = f"-ln((shiftrightunsigned({hashed}, 11) + 1) / {2**53}D) / (_copies - copy + 1)"
-    candidates = (
-        rows.groupBy(values)
-        .agg(F.expr("count(*) AS _copies"))
-        .selectExpr("*", f"explode(sequence(1L, least(_copies, {size}))) AS _rank")
-        .selectExpr(*values, f"aggregate(sequence(1L, _rank), 0D, (so_far, copy) -> so_far + {spacing}) AS _priority")
+    uniform = f"(shiftrightunsigned({row_hash([*rows.columns, '_copy'], seed)}, 11) + 1) / {2**53}D"
+    spacing = F.expr(f"-ln({uniform}) / (_copies - _copy + 1)")
+    return (
+        rows.selectExpr("*", f"explode(sequence(1L, least(_copies, {size}))) AS _copy")
+        .withColumn("_priority", F.sum(spacing).over(Window.partitionBy(rows.columns).orderBy("_copy")))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy("_priority")))
+        .where(f"_place <= {size}")
     )
-    # Spark applies a rank limit inside each task before the shuffle, so no stratum is gathered whole.
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("_priority"))
-    return candidates.withColumn("_place", place).where(f"_place <= {size}").select(values)

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.times import moment, time_literal, time_literals
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.sources.checkpoints import Measured
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import distinct_values
 
 
@@ -93,13 +93,31 @@ def changes(versions: TreeVersions) -> DataFrame:
     )
 
 
+def spells(versions: TreeVersions, *columns: str) -> Measured:
+    """Each key's longest runs of versions, ``first_version`` through ``last_version``, that reach it unchanged.
+
+    Only the given columns count as a change. They may include ``root_pk`` and ``depth``.
+    """
+    node = ["pk", *columns]
+    # Consecutive versions keep the same distance to their row number.
+    run = F.col("version") - F.row_number().over(Window.partitionBy(node).orderBy("version"))
+    reached = climb(versions.stacked(), by=["version"]).reached.rows.withColumn("run", run)
+    ends = [F.expr("min(version) AS first_version"), F.expr("max(version) AS last_version")]
+    return checkpoint(reached.groupBy(*node, "run").agg(*ends).drop("run"))
+
+
 def locate_as_of(facts: DataFrame, versions: TreeVersions) -> DataFrame:
-    """Join each fact to the tree in force at its event time; a fact that this tree does not reach is dropped."""
-    reached = climb(versions.stacked(), by=["version"]).reached
-    places = reached.select("version", "pk", "location", "root_pk", "depth")
-    located = attach(facts.withColumn("version", versions.version_at("event_time")), places, ["version", "pk"])
-    dump_time = versions.dump_time_of("version").alias("dump_time")
-    return located.select(*facts.columns, dump_time, "location", "root_pk", "depth")
+    """Join each fact to the tree in force at its event time; a fact that this tree does not reach is dropped.
+
+    Facts meet one row per change of their node, not one per version, so the table they are joined to stays
+    about as small as a single tree.
+    """
+    places = spells(versions, "location", "root_pk", "depth")
+    return (
+        attach(facts.withColumn("version", versions.version_at("event_time")), places)
+        .where("version BETWEEN first_version AND last_version")
+        .select(*facts.columns, versions.dump_time_of("version").alias("dump_time"), "location", "root_pk", "depth")
+    )
 
 
 def compare_trees(old: DataFrame, new: DataFrame, column: str) -> Measured:

@@ -20,14 +20,17 @@ _ROWS_PER_WRITER = 5_000_000
 
 def append_loads(table: PartitionedTable, facts: DataFrame) -> None:
     """Add facts in one write without touching stored files, keeping each day's loads in files of their own."""
-    load_day = day_of("load_time")
+    facts = facts.withColumn("load_day", day_of("load_time"))
     # Each day gets writer tasks to itself, as many as its size calls for.
-    n_writers, writer = 0, F.when(load_day.isNull(), 0)
-    for day, n_rows in facts.groupBy(load_day).count().collect():
+    n_writers, cases = 0, []
+    for day, n_rows in facts.groupBy("load_day").count().collect():
         n_own = ceil(n_rows / _ROWS_PER_WRITER)
-        writer = writer.when(load_day == day, salt(facts, F.lit(n_own)) + n_writers)
+        cases.append(f"WHEN DATE '{day}' THEN {n_writers} + _salt % {n_own}")
         n_writers += n_own
-    table.append(facts.withColumn("_writer", writer.cast("int")).repartitionById(max(n_writers, 1), "_writer"))
+    if cases:
+        salted = facts.withColumn("_salt", salt(facts, F.lit(n_writers)))
+        writers = salted.selectExpr("*", f"int(CASE load_day {' '.join(cases)} END) AS _writer")
+        table.append(writers.repartitionById(n_writers, "_writer"))
 
 
 def files_per_hour(table: PartitionedTable) -> DataFrame:
@@ -41,11 +44,11 @@ def files_per_hour(table: PartitionedTable) -> DataFrame:
 def compact(table: PartitionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[datetime]:
     """Rewrite the hours that have more files than their size needs, and return them. No row changes."""
     sizes = files_per_hour(table).selectExpr("*", f"ceil(n_bytes / {file_bytes}) AS n_needed")
-    fragmented = checkpoint(sizes.where("n_files > n_needed"), hours=f"collect_set({HOUR})", stored_bytes="sum(n_bytes)")
+    fragmented = checkpoint(sizes.where("n_files > n_needed"), hours=f"collect_set({HOUR})", n_bytes="sum(n_bytes)")
     hours = sorted(fragmented.figures["hours"])
     if hours:
         rows = table.read_partitions(hours)
         parts = rows.join(fragmented.for_join(), HOUR).withColumn("_part", salt(rows, F.col("n_needed")))
-        n_tasks = max(shuffle_width(table.spark), fragmented.figures["stored_bytes"] // file_bytes)
+        n_tasks = max(shuffle_width(table.spark), fragmented.figures["n_bytes"] // file_bytes)
         table.overwrite(parts.repartition(n_tasks, HOUR, "_part"), balance=False)
     return hours

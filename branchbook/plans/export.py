@@ -10,8 +10,8 @@ from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.lookup import attach
 from branchbook.operators.ranges import covered_hours
 from branchbook.plans.tasks import Step, Task, require_columns
-from branchbook.sources.exports import write_export
 from branchbook.sources.checkpoints import checkpoint
+from branchbook.sources.exports import write_export
 from branchbook.sources.tables import PartitionedTable, hour_rows
 
 
@@ -35,5 +35,6 @@ def serve_requests(table: PartitionedTable, period: DateRange, requests: DataFra
     gets nothing.
     """
     stored = hour_rows(table.spark, table.hours_in(period))
-    wanted = checkpoint(covered_hours(requests, stored, period), hours=f"collect_set({HOUR})")
+    covered = covered_hours(requests, stored, period).select("request_id", HOUR)
+    wanted = checkpoint(covered, hours=f"collect_set({HOUR})")
     write_export(attach(table.read_partitions(wanted.figures["hours"]), wanted, [HOUR]), target, "request_id", HOUR)

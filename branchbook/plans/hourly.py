@@ -1,27 +1,33 @@
 """The hourly run over a growing feed: publish everything up to the last midnight, late rows included.
 
-A run parses only the lines that arrived since the last finished run. Valid facts that are not yet due
-wait in a small table for a later day, and only the hours that gain a fact are written.
+A run leaves the tables as validating and joining the whole feed would, but parses only the lines that arrived
+since the last finished run. Valid facts that are not yet due wait in a small table for a later day. Only the
+hours that gain a fact are written, unless the tree has changed.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchbook.functions.hashes import checksum
 from branchbook.functions.times import HOUR, DateRange, moment, time_literal
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import add_hour, keep_period, require_values
-from branchbook.sources.files import is_complete, list_names
-from branchbook.sources.lines import parse_lines
-from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT
+from branchbook.plans.join import join_partners
 from branchbook.sources.checkpoints import Measured, checkpoint
+from branchbook.sources.files import is_complete, list_names, make_folder
+from branchbook.sources.lines import parse_lines, read_deliveries, read_lines
+from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, VALID_FACT
 from branchbook.sources.tables import PartitionedTable, WholeTable
 
-_RUN_FOLDER = "%Y%m%dT%H%M%S%f"
+_RUN_NAME = "%Y%m%dT%H%M%S%f"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -46,11 +52,11 @@ class HourlyPublisher:
         """The time of the newest run that finished."""
         for name in reversed(list_names(self.spark, f"{self.folder}/held")):
             if is_complete(self.spark, f"{self.folder}/held/{name}"):
-                return datetime.strptime(name, _RUN_FOLDER)
+                return datetime.strptime(name, _RUN_NAME)
         return None
 
     def run(self, lines: DataFrame, places: Measured, run_time: datetime) -> list[datetime]:
-        """Validate, then join, what the feed held at ``run_time``. Returns the hours written.
+        """Validate, then join, what the feed held at ``run_time``. Returns the hours that gained a fact.
 
         ``lines`` has ``raw_line`` and ``load_time``. Repeating a finished run does nothing; after a run
         that failed, the next one does the work of both.
@@ -65,9 +71,17 @@ class HourlyPublisher:
         published = self.validated.read_partitions(hours).where(f"run_time <= {time_literal(previous)}")
         due = pending.rows.where(is_due).withColumn("run_time", moment(run_time))
         self.validated.overwrite(published.unionByName(due))
-        self.joined.overwrite(attach(self.validated.read_partitions(hours), places))
+
+        self._note_tree(places, run_time)
+        if len(self._trees_since(previous)) == 1:
+            self.joined.overwrite(attach(self.validated.read_partitions(hours), places))
+        else:
+            _log.info("the tree has changed: joining all hours again")
+            self.joined.rebuild(self.joined.folders(), attach(self.validated.read(), places))
+
         # Written last: its completion is what marks the run as finished.
         self._held(run_time).replace(pending.rows.where(f"NOT {is_due}"))
+        _log.info("run of %s: %d hours gained facts", run_time, len(hours))
         return hours
 
     def stored_counts(self) -> DataFrame:
@@ -88,4 +102,25 @@ class HourlyPublisher:
         return facts if previous is None else facts.unionByName(self._held(previous).read())
 
     def _held(self, run_time: datetime) -> WholeTable:
-        return WholeTable(self.spark, f"{self.folder}/held/{run_time.strftime(_RUN_FOLDER)}", VALID_FACT)
+        return WholeTable(self.spark, f"{self.folder}/held/{run_time.strftime(_RUN_NAME)}", VALID_FACT)
+
+    def _note_tree(self, places: Measured, run_time: datetime) -> None:
+        """Record which tree a run joins with before it does, so that a run that then fails counts too."""
+        ((tree,),) = places.rows.selectExpr(checksum(places.rows.columns)).collect()
+        make_folder(self.spark, f"{self.folder}/trees/{run_time.strftime(_RUN_NAME)}_{tree}")
+
+    def _trees_since(self, run_time: datetime | None) -> set[str]:
+        """The checksums of the trees that this run and all later ones joined with."""
+        noted = [name.split("_") for name in list_names(self.spark, f"{self.folder}/trees")]
+        return {tree for run, tree in noted if run_time is None or run >= run_time.strftime(_RUN_NAME)}
+
+
+def publish_files(
+    spark: SparkSession, fact_path: str, tree_path: str, target: str, period: DateRange, run_time: datetime
+) -> list[datetime]:
+    """Make one hourly run over raw CSV files. Returns the hours that gained a fact.
+
+    A fact file must not change once it is there, and its modification time must be when it appeared.
+    """
+    places = join_partners(require_values(parse_lines(read_lines(spark, tree_path), TREE), TREE))
+    return HourlyPublisher(spark, target, period).run(read_deliveries(spark, fact_path), places, run_time)

@@ -11,6 +11,7 @@ from branchbook.functions import folds
 from branchbook.functions.times import time_literal
 from branchbook.operators.ancestry import pairs_on_paths
 from branchbook.operators.forest import climb
+from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.staging import staged
 from branchbook.sources.tables import WholeTable, no_rows
@@ -64,14 +65,15 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Only nodes with a changed link somewhere on their chain have their pairs listed and compared.
     """
-    old_links = pairs.where("distance <= 1").groupBy("pk").agg(
-        F.expr("struct(max(ancestor_pk) FILTER (WHERE distance = 1) AS fk) AS old_link")
-    )
+    old_link = F.expr("struct(max(ancestor_pk) FILTER (WHERE distance = 1) AS fk) AS old_link")
+    old_links = pairs.where("distance <= 1").groupBy("pk").agg(old_link)
     start = nodes.join(old_links, "pk", "left").selectExpr(
         "pk", "fk", "array(pk) AS pk_path", "NOT struct(fk) <=> old_link AS relinked"
     )
     reached = climb(start, folds={"pk_path": folds.from_the_top, "relinked": folds.any_true}).reached
-    old = pairs.join(reached.where("NOT relinked").select("pk").for_join(), "pk", "left_anti")
+    unmoved = reached.where("NOT relinked").select("pk").for_join()
+    moved_or_gone = checkpoint(pairs.where("distance = 0").select("pk").join(unmoved, "pk", "left_anti"))
+    old = attach(pairs, moved_or_gone, how="left_semi")
     new = pairs_on_paths(reached.rows.where("relinked"))
     return (
         old.withColumnRenamed("distance", "old_distance")
@@ -83,7 +85,7 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def update_closure(table: WholeTable, nodes: DataFrame) -> DataFrame:
     """Bring the stored pairs in line with a new tree, and return the changes that were applied."""
     changes = checkpoint(closure_changes(table.read(), nodes))
-    unchanged = table.read().join(changes.for_join(), ["ancestor_pk", "pk"], "left_anti")
+    unchanged = attach(table.read(), changes.select("ancestor_pk", "pk"), ["ancestor_pk", "pk"], "left_anti")
     written = changes.rows.where("new_distance IS NOT NULL").selectExpr("ancestor_pk", "pk", "new_distance AS distance")
     table.replace(checkpoint(unchanged.unionByName(written)).rows)
     return changes.rows

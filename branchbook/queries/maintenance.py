@@ -16,10 +16,11 @@ from branchbook.operators.rules import validate
 from branchbook.plans import compact, refresh, restate
 from branchbook.queries import shared_sql as sql
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
+from branchbook.reports.stored import audit_hours
 from branchbook.session import concurrently
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export, write_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT, TREE, VALID_FACT
-from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.snapshots import SnapshotTable
 
 BACKFILL_RANGE = DateRange(date(2024, 2, 5), date(2024, 2, 8))
@@ -40,6 +41,21 @@ WITH RECURSIVE {sql.JOINED}
 SELECT {sql.JOINED_COLUMNS}, max(load_time) OVER (PARTITION BY partition_time) > '2024-02-10' AS rebuilt FROM joined"""
 
 
+def audit_stored_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the joined table at the run date's midnight, then check each hour against the source as it is now."""
+    data = Dataset(spark, folder)
+    table, joined = data.hourly_table("joined", JOINED_FACT), attach(data.clean_facts(), data.places())
+    table.overwrite(joined.where(F.col("load_time") <= moment(RUN_DATE)))
+    return audit_hours(table.read(), joined)
+
+
+AUDIT_STORED_HOURS_SQL = f"""
+WITH RECURSIVE {sql.JOINED}
+SELECT partition_time, count(*) FILTER (load_time <= '2024-02-10') AS n_stored, count(*) AS n_expected,
+    CASE n_stored WHEN 0 THEN 'missing' WHEN n_expected THEN 'current' ELSE 'stale' END AS status
+FROM joined GROUP BY partition_time"""
+
+
 def backfill_range(spark: SparkSession, folder: str) -> DataFrame:
     """Join three days of the stored table again with the newest tree, leaving all other hours alone."""
     data = Dataset(spark, folder)

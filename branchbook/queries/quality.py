@@ -20,7 +20,8 @@ def scan_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(Dataset(spark, folder)["fact_lines"].select("line_id", "raw_line"), RAW_FACT)
 
 
-SCAN_FACT_CSV_SQL = f"WITH {sql.FACT_LINES} SELECT line_id, pk, notional, event_time FROM judged_lines WHERE fault IS NULL"
+SCAN_FACT_CSV_SQL = f"""
+WITH {sql.FACT_LINES} SELECT line_id, pk, notional, event_time FROM judged_lines WHERE fault IS NULL"""
 
 
 def quarantine_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +129,23 @@ SELECT break_key, CASE WHEN cause = 'missing_parent' THEN cause ELSE 'cycle' END
 FROM unreached LEFT JOIN clean USING (pk) GROUP BY break_key, kind"""
 
 
+def tree_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes and facts that each delivery of the tree brings into the join or cuts off, to catch a bad one."""
+    data = Dataset(spark, folder)
+    return tree.delivery_impact(data.clean_facts(), data.tree_versions())
+
+
+TREE_DELIVERY_IMPACT_SQL = f"""
+WITH RECURSIVE {sql.CLEAN}, {sql.VERSIONS},
+effects AS (
+    SELECT coalesce(n.dump_time, o.next_time) AS dump_time, coalesce(n.pk, o.pk) AS pk,
+        CASE WHEN o.pk IS NULL THEN 'gained' ELSE 'lost' END AS effect
+    FROM version_reached o FULL JOIN version_reached n ON o.pk = n.pk AND o.version + 1 = n.version
+    WHERE o.pk IS NULL OR n.pk IS NULL)
+SELECT dump_time, effect, count(DISTINCT pk) AS n_nodes, count(event_time) AS n_rows, {sql.TOTAL} AS total
+FROM effects LEFT JOIN clean USING (pk) WHERE dump_time IS NOT NULL GROUP BY ALL"""
+
+
 def repeated_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Facts delivered more than once; more than one amount marks a conflict."""
     return loads.repeats(Dataset(spark, folder).clean_facts())
@@ -181,7 +199,8 @@ HOURS_TOUCHED_BY_LOAD_SQL = f"""
 WITH {sql.CLEAN},
 cells AS (SELECT load_time, partition_time, count(*) AS n FROM clean GROUP BY ALL),
 compared AS (
-    SELECT *, (SELECT sum(n) FROM cells e WHERE e.partition_time = c.partition_time AND e.load_time < c.load_time) AS older
+    SELECT *, (SELECT sum(n) FROM cells e
+               WHERE e.partition_time = c.partition_time AND e.load_time < c.load_time) AS older
     FROM cells c)
 SELECT load_time, sum(n)::BIGINT AS n_rows, count(*) AS n_hours, min(partition_time) AS oldest_hour,
     count(older) AS n_reopened, sum(n + coalesce(older, 0))::BIGINT AS n_rewritten

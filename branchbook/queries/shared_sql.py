@@ -21,7 +21,8 @@ def _reached(name: str, table: str) -> str:
     SELECT pk, fk, location, pk AS root_pk, 0 AS depth, [pk] AS pk_path, [location] AS location_path
     FROM {table} WHERE fk IS NULL
     UNION ALL
-    SELECT n.pk, n.fk, n.location, root_pk, depth + 1, list_append(pk_path, n.pk), list_append(location_path, n.location)
+    SELECT n.pk, n.fk, n.location, root_pk, depth + 1,
+        list_append(pk_path, n.pk), list_append(location_path, n.location)
     FROM {table} n JOIN {name} parent ON n.fk = parent.pk)"""
 
 
@@ -64,7 +65,8 @@ VERSIONS = """versions AS (
     WINDOW in_order AS (ORDER BY dump_time NULLS FIRST)),
 version_nodes AS (
     SELECT v.*, pk, fk, location
-    FROM (FROM nodes UNION ALL BY NAME FROM node_dumps) n JOIN versions v ON n.dump_time IS NOT DISTINCT FROM v.dump_time),
+    FROM (FROM nodes UNION ALL BY NAME FROM node_dumps) n
+    JOIN versions v ON n.dump_time IS NOT DISTINCT FROM v.dump_time),
 version_reached AS (
     SELECT *, pk AS root_pk, 0 AS depth FROM version_nodes WHERE fk IS NULL
     UNION ALL
@@ -98,7 +100,8 @@ typed_lines AS (
              THEN TRY_CAST(trim(text_b, ' ') AS FLOAT) END AS notional,
         CASE WHEN t.year > '0000' AND abs(shift) <= 18 * 60
              THEN TRY_CAST(t.year || coalesce(nullif(t.day, ''), '-01-01') || ' '
-                           || coalesce(nullif(t.clock, ''), '00:00:00') AS TIMESTAMP) - to_minutes(shift) END AS event_time
+                           || coalesce(nullif(t.clock, ''), '00:00:00') AS TIMESTAMP) - to_minutes(shift)
+        END AS event_time
     FROM time_parts),
 judged_lines AS (
     SELECT *, CASE WHEN trim(raw_line, ' ') = '' THEN 'blank'
@@ -122,4 +125,5 @@ TREE_LEVELS = f"""{TREE_ROWS},
 tree_levels AS (
     SELECT *, 0 AS depth FROM tree_rows WHERE fk IS NULL
     UNION ALL
-    SELECT r.*, depth + 1 FROM tree_rows r JOIN (SELECT DISTINCT pk, depth FROM tree_levels) parent ON r.fk = parent.pk)"""
+    SELECT r.*, depth + 1
+    FROM tree_rows r JOIN (SELECT DISTINCT pk, depth FROM tree_levels) parent ON r.fk = parent.pk)"""

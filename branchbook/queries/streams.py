@@ -137,7 +137,8 @@ def stream_late_facts(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_LATE_FACTS_SQL = f"""
 WITH {sql.CLEAN}
 SELECT event_day,
-    greatest((epoch_us(load_time) - epoch_us(event_day::TIMESTAMP) - 1) // (24 * 3600 * 1000000::BIGINT), 0)::INT AS days_late,
+    greatest((epoch_us(load_time) - epoch_us(event_day::TIMESTAMP) - 1) // (24 * 3600 * 1000000::BIGINT), 0)::INT
+        AS days_late,
     count(*) AS n_rows, {sql.TOTAL} AS total, max(load_time) AS last_load
 FROM clean GROUP BY ALL"""
 

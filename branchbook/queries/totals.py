@@ -132,7 +132,8 @@ def subtree_request_totals(spark: SparkSession, folder: str) -> DataFrame:
 SUBTREE_REQUEST_TOTALS_SQL = f"""
 WITH RECURSIVE {sql.CLEAN}, {sql.REACHED}, {sql.PAIRS},
 hours AS (
-    SELECT ancestor_pk, partition_time, count(*) AS n, {sql.TOTAL} AS amount FROM pairs JOIN clean USING (pk) GROUP BY ALL),
+    SELECT ancestor_pk, partition_time, count(*) AS n, {sql.TOTAL} AS amount
+    FROM pairs JOIN clean USING (pk) GROUP BY ALL),
 judged AS (
     SELECT *, CASE WHEN pk IS NULL OR pk NOT IN (SELECT pk FROM nodes) THEN 'unknown_node'
                    WHEN pk NOT IN (SELECT pk FROM reached) THEN 'cut_off'

@@ -70,8 +70,8 @@ def restatement_differences(facts: DataFrame, restated: DataFrame) -> DataFrame:
     fact = ["pk", "notional", "event_time", HOUR]
     old = facts.join(newest, HOUR, "left_semi").selectExpr(*fact, "false AS is_new")
     new = restated.join(newest, [HOUR, "load_time"], "left_semi").selectExpr(*fact, "true AS is_new")
-    counts = old.union(new).groupBy(fact).agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
-    return counts.where("n_old != n_new")
+    counts = [F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")]
+    return old.union(new).groupBy(fact).agg(*counts).where("n_old != n_new")
 
 
 def load_delays(facts: DataFrame) -> DataFrame:
@@ -100,4 +100,5 @@ def hot_keys(facts: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_candidates}) AS top"),
         F.expr("sum(n) AS n_all"),
     )
-    return merged.selectExpr("inline(top) AS (pk, approx_rows)", "n_all").where(f"approx_rows >= {0.75 * share} * n_all")
+    candidates = merged.selectExpr("inline(top) AS (pk, approx_rows)", "n_all")
+    return candidates.where(f"approx_rows >= {0.75 * share} * n_all")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import rows_and_total
+from branchbook.functions.merges import SUMS
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.operators.ranges import covered_hours, merge_over_ranges, slot_of
-from branchbook.reports.totals import SUMS
 from branchbook.sources.checkpoints import checkpoint
+from branchbook.sources.tables import hour_rows
 
 ACTIVITY_SUMMARY = ((HOUR, "TIMESTAMP"), ("n_rows", "BIGINT"), ("keys", "BINARY"))
 
@@ -46,19 +47,20 @@ def staleness(requests: DataFrame, facts: DataFrame, period: DateRange) -> DataF
     A fact is published once it is loaded and the first midnight at or after its event has passed.
     """
     next_midnight = "CAST(date_add(event_time - INTERVAL 1 MICROSECOND, 1) AS TIMESTAMP_NTZ)"
-    cells = facts.groupBy(HOUR, F.expr(f"greatest(load_time, {next_midnight}) AS published_at"))
-    cells = checkpoint(cells.agg(F.expr("count(*) AS n"))).rows
-    covered = covered_hours(requests, cells.select(HOUR).distinct(), period).join(cells, HOUR)
-    return (
-        requests.join(covered, "request_id", "left")
+    publications = facts.groupBy(HOUR, F.expr(f"greatest(load_time, {next_midnight}) AS published_at")).count()
+    publications = checkpoint(publications, hours=f"collect_set({HOUR})")
+    hours = hour_rows(facts.sparkSession, publications.figures["hours"])
+    counts = (
+        attach(publications.rows, checkpoint(covered_hours(requests, hours, period)), [HOUR])
         .groupBy("request_id")
         .agg(
-            F.expr("sum(IF(published_at <= requested_at, n, 0)) AS n_served"),
-            F.expr("coalesce(sum(n), 0) AS n_now"),
+            F.expr("sum(IF(published_at <= requested_at, count, 0)) AS n_served"),
+            F.expr("sum(count) AS n_now"),
             F.expr(f"count(DISTINCT IF(published_at > requested_at, {HOUR}, NULL)) AS n_stale_hours"),
         )
-        .selectExpr("*", "n_now > n_served AS stale")
     )
+    answers = requests.select("request_id").join(counts, "request_id", "left").fillna(0)
+    return answers.selectExpr("*", "n_now > n_served AS stale")
 
 
 def summarize_activity(facts: DataFrame) -> DataFrame:

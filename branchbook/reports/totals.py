@@ -1,6 +1,6 @@
 """Totals and quantiles of clean facts along the tree.
 
-Facts are always summed per key before they meet the tree, so a hot key enters every join as a few rows.
+Facts are summed per key before they meet the tree, so a hot key enters a join as a few rows.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import finite_notional, rows_and_total, summed_rows_and_total
+from branchbook.functions.merges import SUMS
 from branchbook.functions.times import HOUR, day_of
+from branchbook.operators.ancestry import roots_of
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.operators.sampling import sample_per_stratum
 
-SUMS = {"n_rows": F.sum, "total": F.sum}
-
 # A KLL sketch of this size misplaces a quantile by about 0.2% of the values at 99% confidence.
 _SKETCH_SIZE = 1600
 
@@ -44,23 +44,30 @@ def daily_subtree_totals(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 def root_totals(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Totals and active keys per root and over all roots (null), by ``hour``, ``day`` and ``all`` time.
 
-    A key has one root, so once there is a row per key and period, distinct keys are a plain count.
+    A key has one root, so distinct keys add up like the other figures if each is counted in the first of its
+    hours in a period.
     """
-    grains = f"""stack(3, 'hour', {HOUR}, 'day', CAST(CAST({HOUR} AS DATE) AS TIMESTAMP_NTZ), 'all', NULL)
-                 AS (grain, period_start)"""
-    per_key = (
-        facts.groupBy("pk", HOUR)
-        .agg(*rows_and_total())
-        .selectExpr("pk", "n_rows", "total", grains)
-        .groupBy("pk", "grain", "period_start")
-        .agg(*summed_rows_and_total())
+    # The window holds one row per hour for a key, however many facts it has.
+    per_key = facts.groupBy("pk", HOUR).agg(*rows_and_total())
+    per_key = per_key.withColumn("previous", F.lag(HOUR).over(Window.partitionBy("pk").orderBy(HOUR)))
+    hours = (
+        per_key.join(roots_of(nodes).for_join(), "pk")
+        .groupBy("root_pk", HOUR)
+        .agg(
+            *summed_rows_and_total(),
+            F.expr("count(*) AS n_keys"),
+            F.expr(f"count_if(previous IS NULL OR date(previous) < date({HOUR})) AS n_new_that_day"),
+            F.expr("count_if(previous IS NULL) AS n_new_ever"),
+        )
     )
-    roots = climb(nodes.select("pk", "fk")).reached.select("pk", "root_pk")
+    grains = f"""stack(3, 'hour', {HOUR}, n_keys,
+                          'day', CAST(date({HOUR}) AS TIMESTAMP_NTZ), n_new_that_day,
+                          'all', NULL, n_new_ever) AS (grain, period_start, n_locations)"""
     period = ["grain", "period_start"]
     return (
-        per_key.join(roots.for_join(), "pk")
+        hours.selectExpr("root_pk", "n_rows", "total", grains)
         .groupingSets([["root_pk", *period], period], "root_pk", *period)
-        .agg(*summed_rows_and_total(), F.expr("count(*) AS n_locations"))
+        .agg(*summed_rows_and_total(), F.expr("sum(n_locations) AS n_locations"))
     )
 
 
@@ -87,25 +94,20 @@ def subtree_quantiles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     values = facts.select("pk", finite_notional().alias("value")).where("value IS NOT NULL")
     own = values.groupBy("pk").agg(F.kll_sketch_agg_float("value", _SKETCH_SIZE).alias("sketch"))
     merged = forest.roll_up(own, {"sketch": lambda name: F.kll_merge_agg_float(name, _SKETCH_SIZE)})
-    return (
-        merged.selectExpr(
-            "pk",
-            "kll_sketch_get_n_float(sketch) AS n_values",
-            "CAST(kll_sketch_get_quantile_float(sketch, array(0.5D, 0.95D, 0.99D)) AS ARRAY<DOUBLE>) AS p",
-        )
-        .selectExpr("pk", "n_values", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
+    quantiles = merged.selectExpr(
+        "pk",
+        "kll_sketch_get_n_float(sketch) AS n_values",
+        "CAST(kll_sketch_get_quantile_float(sketch, array(0.5D, 0.95D, 0.99D)) AS ARRAY<DOUBLE>) AS p",
     )
+    return quantiles.selectExpr("pk", "n_values", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
 
 
 def preview(facts: DataFrame, nodes: DataFrame, size: int, seed: int) -> DataFrame:
     """A repeatable random sample of joined facts for each root and day, with the number it was drawn from."""
-    reached = climb(nodes).reached
-    roots, stratum = reached.select("pk", "root_pk"), ["root_pk", "event_day"]
+    reached, stratum = climb(nodes).reached, ["root_pk", "event_day"]
     facts = facts.select("pk", "notional", "event_time", day_of("event_time").alias("event_day"))
-    sizes = facts.groupBy("pk", "event_day").count().join(roots.for_join(), "pk")
     return (
-        sample_per_stratum(attach(facts, roots), stratum, size, seed)
-        .join(sizes.groupBy(stratum).agg(F.expr("sum(count) AS n_stratum")), stratum)
+        sample_per_stratum(attach(facts, reached.select("pk", "root_pk")), stratum, size, seed)
         .join(reached.select("pk", "location").for_join(), "pk")
         .select(*stratum, "n_stratum", "pk", "notional", "event_time", "location")
     )

@@ -10,7 +10,7 @@ from branchbook.operators.ancestry import with_child_counts
 from branchbook.operators.breaks import unreached
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.operators.versions import compare_trees
+from branchbook.operators.versions import TreeVersions, compare_trees, spells
 from branchbook.sources.checkpoints import checkpoint
 
 
@@ -90,3 +90,17 @@ def transfers(facts: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("old_root_pk", "new_root_pk")
         .agg(F.expr("count(*) AS n_keys"), *summed_rows_and_total())
     )
+
+
+def delivery_impact(facts: DataFrame, versions: TreeVersions) -> DataFrame:
+    """The nodes and facts that the join has ``gained`` or ``lost`` with each dump, against the version before it."""
+    per_key = facts.groupBy("pk").agg(*rows_and_total())
+    ends = "stack(2, first_version, 'gained', last_version + 1, 'lost') AS (version, effect)"
+    return (
+        spells(versions)
+        .rows.selectExpr("pk", ends)
+        .where(f"version BETWEEN 1 AND {len(versions.dump_times)}")
+        .join(per_key, "pk", "left")
+        .groupBy(versions.dump_time_of("version").alias("dump_time"), "effect")
+        .agg(F.expr("count(*) AS n_nodes"), *summed_rows_and_total())
+    )

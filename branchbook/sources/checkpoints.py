@@ -73,21 +73,21 @@ def checkpoint(rows: DataFrame, **figures: str) -> Measured:
     """Write the rows to the shared folder. Their size and the given SQL aggregates are taken on the way."""
     shared_folder(rows.sparkSession)
     observation = Observation()
-    aggregates = [*_size_aggregates(rows), *[f"{sql} AS {name}" for name, sql in figures.items()]]
-    saved = rows.observe(observation, *map(F.expr, aggregates)).checkpoint()
+    saved = rows.observe(observation, *_aggregates(rows, figures)).checkpoint()
     observed = observation.get
     return Measured(saved, observed["n_rows"], observed["variable_bytes"], observed)
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, **figures: str) -> Measured:
     """Size up rows that are cheap to read again, such as a stored table, without copying them."""
-    ((n_rows, variable_bytes),) = rows.selectExpr(*_size_aggregates(rows)).collect()
-    return Measured(rows, n_rows, variable_bytes)
+    (found,) = rows.select(_aggregates(rows, figures)).collect()
+    return Measured(rows, found.n_rows, found.variable_bytes, found.asDict())
 
 
-def _size_aggregates(rows: DataFrame) -> list[str]:
+def _aggregates(rows: DataFrame, figures: Mapping[str, str]) -> list[Column]:
     per_row = " + ".join(["0L", *_variable_terms("", rows.schema)])
-    return ["count(*) AS n_rows", f"coalesce(sum({per_row}), 0) AS variable_bytes"]
+    sizes = {"n_rows": "count(*)", "variable_bytes": f"coalesce(sum({per_row}), 0)"}
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in {**sizes, **figures}.items()]
 
 
 def _fixed_bytes(data_type: DataType) -> int:

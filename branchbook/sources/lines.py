@@ -15,6 +15,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("raw_line")
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` of a folder with its ``file_name`` and, as ``load_time``, the file's modification time.
+
+    A filter on either of these skips whole files without opening them.
+    """
+    since_epoch = "INTERVAL 1 MILLISECOND * unix_millis(_metadata.file_modification_time)"
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_name", f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS load_time", "value AS raw_line"
+    )
+
+
 def write_lines(lines: DataFrame, path: str) -> str:
     """Restore archived ``raw_line`` values as a new folder of plain files, and return its path."""
     lines.select("raw_line").write.options(**WRITE_OPTIONS).text(path)

@@ -39,15 +39,19 @@ def read_files(
     """The declared columns, in order, from the files under the given paths."""
     if not paths:
         return no_rows(spark, columns)
-    # Left alone, Spark starts one listing task per folder however few cores there are.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with overriding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with _listing_per_core(spark):
         rows = spark.read.load(list(paths), file_format, to_struct(columns), **options)
     return rows.selectExpr(*[f"`{name}`" for name in names_of(columns)])
 
 
+def _listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Left alone, Spark starts one listing task per folder however few cores there are."""
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    return overriding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
+
+
 def balanced_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for rebalancing. Opening small files costs more than filling them, so little data still uses all cores."""
+    """Settings for rebalancing. Opening small files costs more than filling them, so even few rows use all cores."""
     settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     return overriding(spark, settings)
 
@@ -145,19 +149,20 @@ class PartitionedTable:
         written = Observation()
         # Observed after the shuffle: Spark discards a stage that turns out empty, observation and all.
         balanced = rows.select(names_of(self.columns)).hint("rebalance", self.partition_column)
-        self.overwrite(balanced.observe(written, F.collect_set(self.partition_column).alias("partitions")), balance=False)
-        for partition in sorted((self.folders().keys() & set(partitions)) - set(written.get["partitions"])):
-            self._overwrite_with_nothing(partition)
+        observed = balanced.observe(written, F.collect_set(self.partition_column).alias("partitions"))
+        self.overwrite(observed, balance=False)
+        if emptied := (self.folders().keys() & set(partitions)) - set(written.get["partitions"]):
+            self._overwrite_with_nothing(sorted(emptied))
 
-    def _overwrite_with_nothing(self, partition: Partition) -> None:
+    def _overwrite_with_nothing(self, partitions: Sequence[Partition]) -> None:
         """A dynamic overwrite cannot see a partition without rows; a static one can name it."""
-        nulls = ", ".join(["NULL"] * (len(self.columns) - 1))
-        with overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_column}` = '{partition}') "
-                f"SELECT {nulls} WHERE false",
-                table=self.spark.read.schema(to_struct(self.columns)).parquet(self.path),
-            )
+        nothing = f"SELECT {', '.join(['NULL'] * (len(self.columns) - 1))} WHERE false"
+        static = overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
+        with static, _listing_per_core(self.spark):
+            table = self.spark.read.schema(to_struct(self.columns)).parquet(self.path)
+            for partition in partitions:
+                named = f"PARTITION (`{self.partition_column}` = '{partition}')"
+                self.spark.sql(f"INSERT OVERWRITE {{table}} {named} {nothing}", table=table)
 
     def _is_in(self, partitions: Sequence[Partition]) -> Column:
         if partitions and isinstance(partitions[0], datetime):

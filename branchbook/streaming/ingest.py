@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.functions.times import HOUR, DateRange, day_of, is_among
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import validate
 from branchbook.plans.refresh import refresh_arrivals
+from branchbook.sources.checkpoints import Measured, measure
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT, names_of
-from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import PartitionedTable
 from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, append_files, read_so_far
 
@@ -40,7 +41,7 @@ class LineValidator(StreamJob):
 
 @dataclass(frozen=True)
 class FactJoiner(StreamJob):
-    """Joins each batch of clean facts to their places and adds them to the hours they fall in."""
+    """Joins each batch of clean facts to their places and adds them, as new files, to the hours they fall in."""
 
     places: Measured
 
@@ -62,8 +63,8 @@ class FactJoiner(StreamJob):
 class HourRebuilder(StreamJob):
     """Rebuilds from the source every hour that a batch of clean facts touches.
 
-    It writes more than ``FactJoiner``, but its hours never need compacting and batch jobs may rewrite
-    them too. ``source`` returns all clean facts that have arrived.
+    It writes more than ``FactJoiner``, but its hours keep few files and batch jobs may rewrite them too.
+    ``source`` returns all clean facts that have arrived.
     """
 
     places: Measured
@@ -100,15 +101,16 @@ class RepeatFilter(StreamJob):
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
         fact = names_of(VALID_FACT)
-        batch = checkpoint(facts.select(fact).distinct(), hours=f"collect_set({HOUR})")
-        hours = batch.figures["hours"]
+        key = "xxhash64(pk, event_time)"
+        batch = measure(facts.select(fact), hours=f"collect_set({HOUR})")
+        hours, keys = batch.figures["hours"], batch.select(f"{key} AS key")
         stored = self.table.read_partitions({hour.date() for hour in hours})
         earlier = stored.where(f"batch_id < {batch_id}").where(is_among(HOUR, hours))
-        whole_fact = f"struct({', '.join(fact)}) AS fact"
-        arrived = batch.select(whole_fact)
-        # Narrowing the stored rows to the batch's facts first spares them a shuffle if the batch is small.
-        known = arrived.narrow(lambda _: earlier.selectExpr(whole_fact).join(arrived.for_join(), "fact", "left_semi"))
-        new = arrived.rows.join(known.for_join(), "fact", "left_anti").select("fact.*")
+        if keys.fits_broadcast:
+            # A few late facts then do not make whole stored hours go through the shuffle.
+            earlier = earlier.join(F.broadcast(keys.rows), F.expr(f"{key} = key"), "left_semi")
+        both = batch.rows.selectExpr("*", "true AS is_new").union(earlier.selectExpr(*fact, "false"))
+        new = both.groupBy(fact).agg(F.expr("bool_and(is_new) AS is_new")).where("is_new")
         add_batch(self.table, new.withColumn("event_day", day_of("event_time")), batch_id)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.functions.amounts import finite_notional, rows_and_total
+from branchbook.functions.merges import SUMS, Merges, merge_by
 from branchbook.functions.times import HOUR, day_of, days_late
-from branchbook.operators.forest import Merge
-from branchbook.sources.schemas import RAW_FACT
+from branchbook.operators.lookup import merge_attached
 from branchbook.sources.checkpoints import Measured
+from branchbook.sources.schemas import RAW_FACT
 from branchbook.sources.tables import Partition, PartitionedTable
 from branchbook.streaming.sinks import BUCKET, StreamJob, append_files, bucket_of, read_so_far
 
@@ -26,26 +26,23 @@ _EVENT_DAY = ("event_day", "DATE")
 class _RootHourJob(StreamJob):
     """Keeps figures per root and hour. ``roots`` gives each reached ``pk`` its ``root_pk``.
 
-    A streaming aggregation would have to join every fact to the tree first. Reducing each batch to one
-    row per key and hour before the join keeps hot keys out of it, and the table itself is the state.
+    A streaming aggregation would have to join every fact to the tree first, and could do nothing about hot
+    keys once the tree outgrows a broadcast. So each batch is summed up on its own, and the table is the state.
     """
 
     roots: Measured
 
     def _add_figures(
-        self,
-        table: PartitionedTable,
-        per_key: DataFrame,
-        merges: Mapping[str, Merge],
-        partition: Column,
-        batch_id: int,
+        self, table: PartitionedTable, figures: DataFrame, merges: Merges, partition: Column, batch_id: int
     ) -> list[Partition]:
-        def merge(rows: DataFrame) -> DataFrame:
-            merged = [function(name).alias(name) for name, function in merges.items()]
-            return rows.groupBy("root_pk", HOUR).agg(*merged).select("*", partition)
+        """Merge the figures of a batch's facts into the table, and return the partitions that changed."""
+        group = ["root_pk", HOUR]
 
-        changes = merge(per_key.join(self.roots.for_join(), "pk"))
-        return self._merge_batch(table, changes, batch_id, lambda stored, new: merge(stored.unionByName(new)))
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return merge_by(stored.unionByName(new), [*group, table.partition_column], merges)
+
+        changes = merge_attached(figures, self.roots, group, merges).select("*", partition)
+        return self._merge_batch(table, changes, batch_id, combine)
 
 
 @dataclass(frozen=True)
@@ -60,9 +57,10 @@ class HourlyTotals(_RootHourJob):
         return self._each_batch(facts.select("pk", "notional", HOUR), self.process)
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
-        per_key = facts.groupBy("pk", HOUR).agg(*rows_and_total(), F.max(finite_notional()).alias("max_notional"))
-        merges = {"n_rows": F.sum, "total": F.sum, "max_notional": F.max}
-        self._add_figures(self.table, per_key, merges, day_of(HOUR).alias("event_day"), batch_id)
+        amounts = facts.select("pk", HOUR, finite_notional().alias("max_notional"))
+        figures = amounts.selectExpr("*", "1L AS n_rows", "coalesce(double(max_notional), 0D) AS total")
+        merges = {**SUMS, "max_notional": F.max}
+        self._add_figures(self.table, figures, merges, day_of(HOUR).alias("event_day"), batch_id)
 
     def read(self) -> DataFrame:
         return read_so_far(self.table).drop("event_day")
@@ -90,12 +88,11 @@ class FeedSilences(_RootHourJob):
         return self._each_batch(facts.select("pk", "event_time", HOUR), self.process)
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
-        per_key = facts.groupBy("pk", HOUR).agg(F.expr("min(event_time) AS first"), F.expr("max(event_time) AS last"))
+        figures = facts.selectExpr("pk", HOUR, "event_time AS first", "event_time AS last")
         bucket = bucket_of("root_pk", self.n_buckets)
-        touched = self._add_figures(self.spans, per_key, {"first": F.min, "last": F.max}, bucket, batch_id)
-        gaps = self.spans.read_partitions(touched).selectExpr(
-            "root_pk", "bucket", "last AS silent_from", "lead(first) OVER (PARTITION BY root_pk ORDER BY first) AS silent_to"
-        )
+        touched = self._add_figures(self.spans, figures, {"first": F.min, "last": F.max}, bucket, batch_id)
+        silent_to = "lead(first) OVER (PARTITION BY root_pk ORDER BY first) AS silent_to"
+        gaps = self.spans.read_partitions(touched).selectExpr("root_pk", "bucket", "last AS silent_from", silent_to)
         self.table.rebuild(touched, gaps.where("silent_to > silent_from + INTERVAL 1 HOUR"))
 
     def read(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from math import inf, nan
 from pathlib import Path
 
@@ -28,7 +28,8 @@ _ARROW_TYPES = {
 
 LOCATIONS = (
     *(None, "", "  ", "\t", " padded ", "plain", "Plain", "café", "café", "\U0001f333", "x" * 5000),
-    *("a,b", 'say "hi"', '"', '""', "back\\slash", "ends\\", 'a,\\"', "\\\\,", "#hash", "null", "two\nlines", "cr\r\nlf"),
+    *("a,b", 'say "hi"', '"', '""', "back\\slash", "ends\\", 'a,\\"', "\\\\,", "#hash", "null"),
+    *("two\nlines", "cr\r\nlf"),
 )
 AMOUNTS = (None, nan, inf, -inf, 0.0, -0.0, 0.1, 2.5, 2.5, -7.25, 1000.0, 16777216.0, 1e-7)
 EVENT_TIMES = (
@@ -43,9 +44,13 @@ LOAD_TIMES = (
     *(at("2024-02-09"), at("2024-02-09 01:00"), at("2024-02-10"), at("2024-02-10 05:00")),
 )
 KEY_TEXTS = ("1", "2", "3", "5", "8", "+4", "007", '"2"', "-3", "", '""', " 1", "1.0", "x", "9223372036854775808", "١")
-AMOUNT_TEXTS = ("1.5", "-2", ".5", "5.", "1e3", " 2.5 ", '" 3 "', "NaN", "", '""', " ", "nan", "1.5f", "Infinity", '"1,5"')
+AMOUNT_TEXTS = (
+    *("1.5", "-2", ".5", "5.", "1e3", " 2.5 ", '" 3 "', "NaN", "", '""'),
+    *(" ", "nan", "1.5f", "Infinity", '"1,5"'),
+)
 TIME_TEXTS = (
-    *("2010-01-07T05:50:00.000Z", "2010-03-10 06:40:00", "2024-02-08T01:30:00.123456+02:00", "2024-02-08T12:00:00-00:30"),
+    *("2010-01-07T05:50:00.000Z", "2010-03-10 06:40:00"),
+    *("2024-02-08T01:30:00.123456+02:00", "2024-02-08T12:00:00-00:30"),
     *("2024-02-09", "2024-02-10", "2011", ' 2010-01-08 ', '"2010-03-14T00:30:00"', "2024-02-10T00:00:00.000001"),
     *("2010-01-01T00:00:00+00:01", "2080-09-12T00:00:00.000Z", "", "   ", "NaN  ", "3030387", "2023-02-29", "2024-1-5"),
     *("01-01-2024T07:30:00.000Z", "2024-02-01T24:00:00", "2024-02-01T10:00", "2024-02-01T10:00:00+18:01", "soon"),
@@ -135,7 +140,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 def _dumps(draw: random.Random, nodes: list[tuple]) -> list[tuple]:
     """Each dump alters the first tree afresh, so that changes are undone and removed nodes return."""
     rows = []
-    for number, dump_time in enumerate((at("2010-01-08 01:00"), at("2024-02-01"), at("2024-02-06 06:00"), at("2024-02-09"))):
+    for number, dump_time in enumerate(map(at, ("2010-01-08 01:00", "2024-02-01", "2024-02-06 06:00", "2024-02-09"))):
         for pk, fk, location in nodes + [(404, 2, "found"), (777, 404, None)][:number]:
             if pk != 99 and (pk < 10 or draw.random() > 0.03):
                 moved = draw.choice([None, 1, 2, 20, 405]) if draw.random() < 0.06 else fk
@@ -148,11 +153,13 @@ def _fact_lines(draw: random.Random) -> list[tuple]:
     lines = [",".join(map(draw.choice, (KEY_TEXTS, AMOUNT_TEXTS, TIME_TEXTS))) for _ in range(1200)]
     lines += ["", "   ", "\t", ",", ",,", ",,,", "pk,notional,event_time", "1,2.0", "1;2;2011", "1,2.0,2011,extra"]
     lines += ['"1,2.0,2011', '"1"x,2.0,2011', '1,"2.0" ,2011', '1,"2""0",2011', '1,2.0,"2011\\"', "1,2.0,2011" * 2000]
-    return [(n, draw.choice(["a.csv", "A.csv", "b.csv "]), draw.choice(LOAD_TIMES), line) for n, line in enumerate(lines)]
+    files = ["a.csv", "A.csv", "b.csv "]
+    return [(n, draw.choice(files), draw.choice(LOAD_TIMES), line) for n, line in enumerate(lines)]
 
 
 _NODE_LINES = (
-    *("1,,NORTH", "2,,", "3,1, padded ", "3,1, padded ", "3,2,second parent", '4,3,"a,b"', '"5","4","say \\"hi\\" \\\\"'),
+    *("1,,NORTH", "2,,", "3,1, padded ", "3,1, padded ", "3,2,second parent"),
+    *('4,3,"a,b"', '"5","4","say \\"hi\\" \\\\"'),
     *("5,1,also higher up", "7,5,café", "7,,also a root", '8,7,5" tall', "-3,8,back\\slash", '9,8,""', "9,8,  "),
     *("20,404,orphan", "21,20,below orphan", "30,31,cycle", "31,30,cycle", "32,32,own parent", "4,30,unreached parent"),
     *("", "  ", "pk,fk,location", ",1,no key", "40,none,bad parent", "41,1", "42,1,a,b", '43,1,"open', " 44,1,spaced"),

@@ -63,7 +63,7 @@ def either_join(request: pytest.FixtureRequest) -> None:
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--exhaustive", action="store_true", help="also run every query on empty tables and without broadcasts")
+    parser.addoption("--exhaustive", action="store_true", help="also run the further sweeps over all queries")
 
 
 def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:

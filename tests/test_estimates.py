@@ -16,6 +16,7 @@ from branchbook.operators.ranges import merge_over_ranges, slot_of
 from branchbook.operators.sampling import sample_per_stratum
 from branchbook.queries import quality, totals
 from branchbook.queries import shared_sql as sql
+from branchbook.reports.loads import hot_keys
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -72,13 +73,14 @@ def assert_hot_keys(found, counts):
 
 
 def test_hot_keys(spark, folder):
-    assert_hot_keys(rows_of(quality.approx_hot_keys(spark, folder)), Counter(pk for (pk,) in select(folder, "pk", "clean")))
+    counts = Counter(pk for (pk,) in select(folder, "pk", "clean"))
+    assert_hot_keys(rows_of(quality.approx_hot_keys(spark, folder)), counts)
 
 
 def test_hot_keys_among_more_keys_than_the_sketch_holds(spark):
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN bigint(sqrt(id % 250000)) ELSE id END AS pk"
     facts = spark.range(600_000, numPartitions=8).selectExpr(key)
-    assert_hot_keys(rows_of(quality.loads.hot_keys(facts, 0.001)), Counter(pk for (pk,) in rows_of(facts)))
+    assert_hot_keys(rows_of(hot_keys(facts, 0.001)), Counter(pk for (pk,) in rows_of(facts)))
 
 
 def test_active_locations(spark, folder):
@@ -110,12 +112,21 @@ def test_sample_depends_on_the_seed_but_not_the_layout(spark):
 def test_each_copy_of_a_row_has_the_same_chance_as_a_single_row(spark):
     value = "CASE WHEN id % 100 < 40 THEN NULL WHEN id % 100 < 45 THEN -1 ELSE id END AS value"
     rows = spark.range(100_000).selectExpr("id DIV 100 AS stratum", value)
-    drawn = Counter(value for _, value in rows_of(sample_per_stratum(rows, ["stratum"], 10, seed=3)))
+    drawn = Counter(value for _, value, _ in rows_of(sample_per_stratum(rows, ["stratum"], 10, seed=3)))
     assert drawn.total() == 10_000
     assert drawn[None] == pytest.approx(4000, abs=200)
     assert drawn[-1] == pytest.approx(500, abs=90)
 
 
+def test_sample_of_strata_with_many_rows_per_bucket_is_even(spark):
+    rows = spark.range(400_000).selectExpr("id % 200 AS stratum", "IF(id % 3 = 0, -1, id) AS value")
+    drawn = rows_of(sample_per_stratum(rows, ["stratum"], 5, seed=4))
+    assert Counter((stratum, size) for stratum, _, size in drawn) == {(stratum, 2000): 5 for stratum in range(200)}
+    single = [value for _, value, _ in drawn if value >= 0]
+    assert len(set(single)) == len(single) == pytest.approx(667, abs=60)
+    assert sum(value < 200_000 for value in single) == pytest.approx(333, abs=60)
+
+
 @pytest.mark.parametrize("n_days", [0, 15, 16, 511, 512, 1500])
 def test_sums_over_random_ranges(spark, n_days):
     draw, first = random.Random(n_days), date(2020, 1, 1)

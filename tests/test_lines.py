@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from decimal import Decimal
 from math import inf, nan
 
-from branchbook.sources.lines import diagnose_lines, parse_lines, read_lines
+from branchbook.sources.lines import diagnose_lines, parse_lines, read_deliveries, read_lines
 from branchbook.sources.schemas import RAW_FACT, TREE
 from tests.building import at, frame
 from tests.comparing import assert_rows, rows_of
@@ -36,7 +37,8 @@ def test_integers(spark):
 
 
 def test_amounts(spark):
-    readable = {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "5.": 5.0, "+25E-1": 2.5, "NaN": nan, "16777217": 16777216.0, "1e99": inf}
+    readable = {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "5.": 5.0, "+25E-1": 2.5, "NaN": nan}
+    readable |= {"16777217": 16777216.0, "1e99": inf}
     unreadable = [" ", "nan", "-NaN", "Infinity", "inf", "1.5f", "1d", "0x1p3", ".", "1e", "1.2.3", '"1,5"', "\t1"]
     assert_readings(spark, "FLOAT", readable | dict.fromkeys(unreadable, UNREADABLE))
 
@@ -55,16 +57,16 @@ def test_times(spark):
     unreadable = [
         *("   ", "NaN", "3030387", "20240", "0000", "2024-02", "2024-1-5", "2023-02-29", "2010-13-41T07:30:00.000Z"),
         *("01-01-2024T07:30:00.000Z", "2024-02-01Z", "2024-02-01T10:00", "2024-02-01T24:00:00", "2024-02-01T10:00:60"),
-        *("2024-02-01T10:00:00.", "2024-02-01T10:00:00.1234567", "2024-02-01T10:00:00+18:01", "2024-02-01T10:00:00+0200"),
-        *("2024-02-01t10:00:00", "2024-02-01T10:00:00 UTC", "now"),
+        *("2024-02-01T10:00:00.", "2024-02-01T10:00:00.1234567", "2024-02-01T10:00:00+18:01"),
+        *("2024-02-01T10:00:00+0200", "2024-02-01t10:00:00", "2024-02-01T10:00:00 UTC", "now"),
     ]
     assert_readings(spark, "timestamp", readable | dict.fromkeys(unreadable, UNREADABLE))
 
 
 def test_text_keeps_everything_but_its_quoting(spark):
     long_text = 'a\\"' * 50_000
-    readings = {" a ": " a ", '"a,b"': "a,b", '"\\"a\\\\"': '"a\\', '"a\\n"': "a\\n", 'a"b\\': 'a"b\\', '""': None, '" "': " "}
-    assert_readings(spark, "STRING", readings | {f'"{long_text}"': 'a"' * 50_000})
+    readings = {" a ": " a ", '"a,b"': "a,b", '"\\"a\\\\"': '"a\\', '"a\\n"': "a\\n", 'a"b\\': 'a"b\\'}
+    assert_readings(spark, "STRING", readings | {'""': None, '" "': " ", f'"{long_text}"': 'a"' * 50_000})
 
 
 def test_other_declared_types(spark):
@@ -91,3 +93,12 @@ def test_same_lines_survive_whichever_columns_are_read(spark, tmp_path):
 
 def test_unreadable_parent_never_makes_a_root(spark):
     assert_rows(parse_lines(lines(spark, ["1,,a", "2,none,b", "3, ,c"]), TREE), [(1, None, "a")])
+
+
+def test_filter_on_the_time_of_delivery_opens_no_other_file(spark, tmp_path):
+    # The older file only claims to be compressed, so opening it would fail.
+    for name, arrival in {"old.csv.gz": "2024-03-10 05:00Z", "new.csv": "2024-03-10 06:30:00.250Z"}.items():
+        (tmp_path / name).write_text("1,1.0,2011")
+        os.utime(tmp_path / name, (at(arrival).timestamp(),) * 2)
+    arrived = read_deliveries(spark, str(tmp_path)).where("load_time > TIMESTAMP_NTZ '2024-03-10 05:00'")
+    assert_rows(arrived, [("new.csv", at("2024-03-10 06:30:00.250"), "1,1.0,2011")])

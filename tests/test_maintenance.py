@@ -16,6 +16,7 @@ from branchbook.plans.export import serve_requests
 from branchbook.plans.hourly import HourlyPublisher
 from branchbook.plans.quarantine import quarantine
 from branchbook.queries.dataset import HISTORY, Dataset
+from branchbook.reports.stored import audit_hours
 from branchbook.sources.exports import read_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT
 from branchbook.sources.tables import PartitionedTable, WholeTable
@@ -76,7 +77,11 @@ def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, join
 
 def test_claim_without_a_keyed_row_removes_the_hour(spark, loaded):
     before = data_files(loaded.path)
-    claims = [(8, 1.0, at(TWO), at("2024-02-11")), (None, 1.0, at(TWO), at("2024-02-12")), (9, 1.0, at(THREE), at(THREE))]
+    claims = [
+        (8, 1.0, at(TWO), at("2024-02-11")),
+        (None, 1.0, at(TWO), at("2024-02-12")),
+        (9, 1.0, at(THREE), at(THREE)),
+    ]
     for _ in range(2):
         restate.replace_claimed_hours(loaded, add_hour(frame(spark, claims, "facts")))
         assert_rows(loaded.read().select("pk"), [(1,), (9,)])
@@ -97,7 +102,8 @@ def test_corrections_merge_in_any_order(spark, loaded, order):
 
 
 def test_compaction_merges_only_fragmented_hours(spark, loaded):
-    compact.append_loads(loaded, clean_facts(spark, *[(2, 2.0, TWO, f"2024-02-0{day} 0{n}:00") for day in "234" for n in "12"]))
+    loads = [(2, 2.0, TWO, f"2024-02-0{day} 0{n}:00") for day in "234" for n in "12"]
+    compact.append_loads(loaded, clean_facts(spark, *loads))
     before, rows = data_files(loaded.path), rows_of(loaded.read())
     assert len(before[TWO]) == 4
     assert (compact.compact(loaded), compact.compact(loaded)) == ([at(TWO)], [])
@@ -106,7 +112,8 @@ def test_compaction_merges_only_fragmented_hours(spark, loaded):
 
 
 def test_compaction_leaves_a_large_hour_several_files(spark, loaded):
-    compact.append_loads(loaded, clean_facts(spark, *[(pk, 2.0, TWO, f"2024-02-{pk % 20 + 1:02}") for pk in range(400)]))
+    loads = [(pk, 2.0, TWO, f"2024-02-{pk % 20 + 1:02}") for pk in range(400)]
+    compact.append_loads(loaded, clean_facts(spark, *loads))
     compact.compact(loaded, file_bytes=6000)
     assert 1 < len(data_files(loaded.path)[TWO]) < 10
     assert loaded.read().count() == 403
@@ -125,7 +132,8 @@ def test_serving_requests_again_doubles_nothing(spark, joined, tmp_path):
 def test_quarantine_rerun_doubles_nothing_and_releases_what_became_valid(spark, tmp_path):
     # Made-up lines: one corrupted, one that lies in the future until 6 February.
     lines = frame(spark, [(1, "a", at("2024-02-01"), "x,,"), (2, "b", at("2024-02-02"), "1,,2024-02-06")], "fact_lines")
-    for day, expected in [(3, [(1, "bad_pk"), (2, "future")]), (4, [(1, "bad_pk"), (2, "future")]), (6, [(1, "bad_pk")])]:
+    both = [(1, "bad_pk"), (2, "future")]
+    for day, expected in [(3, both), (4, both), (6, [(1, "bad_pk")])]:
         table = quarantine(lines, str(tmp_path), date(2024, 2, day), HISTORY)
         assert_rows(table.read().select("line_id", "reason"), expected)
 
@@ -158,6 +166,26 @@ def test_hourly_run_makes_up_for_one_that_failed_between_its_tables(spark, place
         assert_rows(table.read().select("notional"), [(1.0,), (2.0,), (4.0,)])
 
 
+def test_hourly_run_with_a_changed_tree_joins_old_hours_again(spark, places, tmp_path):
+    publisher = HourlyPublisher(spark, str(tmp_path), HISTORY)
+    publisher.run(hourly_feed(spark), places, at("2024-02-02 04:00"))
+    before = data_files(publisher.joined.path)
+    publisher.run(hourly_feed(spark), places, at("2024-02-02 06:00"))
+    assert untouched(publisher.joined, before) == [ONE]
+
+    renamed = places.where("pk > 1").select("pk", "upper(location) AS location")
+    assert publisher.run(hourly_feed(spark), renamed, at("2024-02-02 07:00")) == []
+    assert_rows(publisher.joined.read().select("notional", "location"), [(2.0, "TWO"), (4.0, "TWO")])
+
+
+def test_audit_tells_a_changed_value_from_the_same_rows_in_another_order(spark):
+    same = [(1, None, ONE), (1, None, ONE), (2, nan, ONE)]
+    stored = clean_facts(spark, *same, (2, 2.0, TWO), (2, 2.0, TWO), (3, 3.0, THREE))
+    expected = clean_facts(spark, *same[::-1], (2, 2.5, TWO), (2, 2.5, TWO), (4, 4.0, "2024-02-04"))
+    statuses = [(ONE, 3, 3, "current"), (TWO, 2, 2, "stale"), (THREE, 1, 0, "surplus"), ("2024-02-04", 0, 1, "missing")]
+    assert_rows(audit_hours(stored, expected), [(at(hour), *rest) for hour, *rest in statuses])
+
+
 def test_merging_the_newest_dump_again_changes_nothing(spark, tmp_path):
     history = WholeTable(spark, str(tmp_path / "history"), tree_tables.HISTORY)
     for first_name in ("stale", "a"):
@@ -169,7 +197,8 @@ def test_merging_the_newest_dump_again_changes_nothing(spark, tmp_path):
 
 
 def test_updated_closure_equals_a_fresh_one(spark, awkward, tmp_path):
-    trees, table = Dataset(spark, awkward).tree_versions(), WholeTable(spark, str(tmp_path / "pairs"), tree_tables.CLOSURE)
+    trees = Dataset(spark, awkward).tree_versions()
+    table = WholeTable(spark, str(tmp_path / "pairs"), tree_tables.CLOSURE)
     table.replace(closure(trees.first))
     tree_tables.update_closure(table, trees.newest_dump())
     assert_rows(table.read(), rows_of(closure(trees.newest_dump())))

@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 
 from branchbook.models.amounts import typical_amounts
-from branchbook.operators.forest import climb
 from branchbook.queries import predictions
 from branchbook.queries import shared_sql as sql
 from tests.building import at, awkward_tables, clean_facts, frame, write_tables
@@ -46,7 +45,8 @@ def no_past(tmp_path_factory):
 
 def test_forecast_beats_the_weekly_mean(spark, delivered):
     folder = f"{delivered}/sf0.01"
-    last_week = select(folder, f"SELECT root_pk, count(*) FROM joined WHERE event_time >= '2024-02-01' AND NOT {IS_RECENT} GROUP BY ALL")
+    in_last_week = f"event_time >= '2024-02-01' AND NOT {IS_RECENT}"
+    last_week = select(folder, f"SELECT root_pk, count(*) FROM joined WHERE {in_last_week} GROUP BY ALL")
     baseline = defaultdict(float, {root: count / 168 for root, count in last_week})
     found = rows_of(predictions.forecast_hourly_volume(spark, folder))
     error = sum(abs(actual - forecast) for _, _, actual, forecast in found)
@@ -55,11 +55,13 @@ def test_forecast_beats_the_weekly_mean(spark, delivered):
 
 def test_forecast_covers_every_hour_and_ignores_the_future(spark, awkward, other_future, no_past):
     facts = Counter(select(awkward, "SELECT root_pk, partition_time FROM joined"))
-    hours = [(root, CUTOFF + timedelta(hours=n)) for root in {root for root, hour in facts if hour < CUTOFF} for n in range(48)]
+    roots = {root for root, hour in facts if hour < CUTOFF}
+    hours = [(root, CUTOFF + timedelta(hours=n)) for root in roots for n in range(48)]
     found = predictions.forecast_hourly_volume(spark, awkward)
     assert_rows(found.drop("forecast_rows"), [(*hour, facts[hour]) for hour in hours])
     assert all(0 <= forecast < float("inf") for *_, forecast in rows_of(found))
-    assert_rows(predictions.forecast_hourly_volume(spark, other_future).drop("actual_rows"), rows_of(found.drop("actual_rows")))
+    other = predictions.forecast_hourly_volume(spark, other_future)
+    assert_rows(other.drop("actual_rows"), rows_of(found.drop("actual_rows")))
     assert predictions.forecast_hourly_volume(spark, no_past).isEmpty()
 
 
@@ -72,7 +74,8 @@ def test_late_facts_get_the_higher_risk(spark, delivered):
 def test_risk_is_a_probability_that_ignores_the_scored_facts_loads(spark, awkward, tmp_path):
     found = predictions.predict_late_facts(spark, awkward)
     late = "load_time > event_day + INTERVAL 1 DAY"
-    assert_rows(found.drop("risk"), select(awkward, f"SELECT pk, notional, event_time, {late} FROM joined WHERE {IS_RECENT}"))
+    recent = select(awkward, f"SELECT pk, notional, event_time, {late} FROM joined WHERE {IS_RECENT}")
+    assert_rows(found.drop("risk"), recent)
     assert all(0 <= risk <= 1 for *_, risk in rows_of(found))
 
     tables = awkward_tables()
@@ -88,9 +91,12 @@ def test_without_a_past_risk_is_even_and_no_amount_is_expected(spark, no_past):
 
 def test_expected_amounts_beat_the_overall_median(spark, delivered):
     folder = f"{delivered}/sf0.01"
-    overall = median(n for (n,) in select(folder, f"SELECT notional FROM joined WHERE NOT {IS_RECENT}") if is_positive(n))
-    found = [(n, estimate) for _, n, _, estimate in rows_of(predictions.expected_notional(spark, folder)) if is_positive(n)]
-    assert fmean(abs(log(estimate / n)) for n, estimate in found) <= 0.8 * fmean(abs(log(overall / n)) for n, _ in found)
+    past = select(folder, f"SELECT notional FROM joined WHERE NOT {IS_RECENT}")
+    overall = median(n for (n,) in past if is_positive(n))
+    estimated = rows_of(predictions.expected_notional(spark, folder))
+    found = [(n, estimate) for _, n, _, estimate in estimated if is_positive(n)]
+    error = fmean(abs(log(estimate / n)) for n, estimate in found)
+    assert error <= 0.8 * fmean(abs(log(overall / n)) for n, _ in found)
 
 
 def test_expected_amounts_are_positive_and_ignore_the_future(spark, awkward, other_future):
@@ -99,14 +105,15 @@ def test_expected_amounts_are_positive_and_ignore_the_future(spark, awkward, oth
     assert_rows(found.drop("estimate"), select(awkward, wanted))
     estimates = dict(rows_of(found.select("pk", "estimate")))
     assert all(map(is_positive, estimates.values()))
-    assert dict(rows_of(predictions.expected_notional(spark, other_future).select("pk", "estimate"))) == pytest.approx(estimates)
+    other = predictions.expected_notional(spark, other_future)
+    assert dict(rows_of(other.select("pk", "estimate"))) == pytest.approx(estimates)
 
 
 def test_node_without_history_takes_after_its_branch(spark):
     links = [(1, None), (2, 1), (3, 1), *[(pk, pk // 100) for pk in (*range(200, 230), *range(300, 330))]]
     history = [(pk, 10.0 if pk < 300 else 1000.0, "2024-02-01") for pk, _ in links if pk % 100 > 3] * 20
-    forest = climb(frame(spark, links, "pk BIGINT, fk BIGINT"))
-    estimates = dict(rows_of(typical_amounts(clean_facts(spark, *history), forest).rows))
+    nodes = frame(spark, links, "pk BIGINT, fk BIGINT")
+    estimates = dict(rows_of(typical_amounts(clean_facts(spark, *history), nodes).rows))
     assert [estimates[pk] for pk in (200, 1, 300)] == pytest.approx([10, 100, 1000], rel=0.3)
 
 
@@ -134,4 +141,5 @@ def test_fewer_profiles_than_clusters(spark, request, tables):
     folder = request.getfixturevalue(tables)
     found = predictions.cluster_activity_profiles(spark, folder)
     assert found.dtypes == [("pk", "bigint"), ("n_rows", "bigint"), ("peak_hour", "int"), ("cluster_id", "int")]
-    assert_rows(found.drop("cluster_id"), [(pk, int(n.sum()), int(n.argmax())) for pk, n in profiles_of(folder).items()])
+    expected = [(pk, int(counts.sum()), int(counts.argmax())) for pk, counts in profiles_of(folder).items()]
+    assert_rows(found.drop("cluster_id"), expected)

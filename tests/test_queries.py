@@ -4,39 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from branchbook.queries import batch, maintenance, predictions, quality, steps, streams, totals, trees
+from branchbook.queries.catalogue import QUERIES, STATEMENTS
 from tests.comparing import assert_matches_sql
 
-STATED = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in (steps, batch, maintenance, quality, trees, totals, streams, predictions)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-}
+pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
 
 def check(spark, name, folder):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, folder), folder, statement)
+    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward, name):
     check(spark, name, awkward)
 
 
-@pytest.mark.parametrize("name", STATED)
 def test_on_delivered_tables(spark, delivered, name):
     check(spark, name, f"{delivered}/sf0.001")
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
 def test_without_broadcasts(spark, awkward, no_broadcast, name):
     check(spark, name, awkward)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from branchbook.operators.lookup import attach
+from branchbook.operators.lookup import attach, merge_attached
 from branchbook.operators.running import with_running_sum
 from branchbook.session import BROADCAST_LIMIT_SETTING, overriding
 from branchbook.sources.checkpoints import checkpoint
@@ -32,12 +32,20 @@ def test_salted_join_equals_the_plain_one(spark, no_broadcast, how):
 
 def test_salted_join_splits_the_hot_key(spark, no_broadcast):
     with overriding(spark, NO_COALESCING):
-        joined = attach(skewed(spark), checkpoint(spark.range(500).toDF("pk"))).withColumn("task", F.spark_partition_id())
-        per_task = [count for _, count in rows_of(joined.where("pk = 0").groupBy("task").count())]
+        joined = attach(skewed(spark), checkpoint(spark.range(500).toDF("pk")))
+        tasks = joined.withColumn("task", F.spark_partition_id())
+        per_task = [count for _, count in rows_of(tasks.where("pk = 0").groupBy("task").count())]
     assert sum(per_task) == 20_000
     assert max(per_task) <= 10_000
 
 
+def test_figures_merged_through_a_lookup_equal_a_plain_aggregation(spark, either_join):
+    rows = skewed(spark, 9_000).selectExpr("*", "n % 2 AS parity", "n AS highest")
+    nodes = spark.range(400).selectExpr("id AS pk", "id % 7 AS root_pk")
+    found = merge_attached(rows, checkpoint(nodes), ["root_pk", "parity"], {"n": F.sum, "highest": F.max})
+    assert_rows(found, rows_of(rows.join(nodes, "pk").groupBy("root_pk", "parity").agg(F.sum("n"), F.max("highest"))))
+
+
 def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
     short = checkpoint(spark.range(500).selectExpr("id AS pk", "array('a') AS names"))
     long = checkpoint(spark.range(500).selectExpr("id AS pk", "array(repeat('a', 1000)) AS names"))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from branchbook.__main__ import main
+from branchbook.cli import main
 from branchbook.errors import InputError, TreeCycleError, UnknownJobError
 from branchbook.functions.times import DateRange
 from branchbook.plans.runner import check_tasks, run_tasks
 from branchbook.plans.tasks import Input, Task
+from branchbook.queries.catalogue import QUERIES, STATEMENTS
 from branchbook.session import overriding
-from tests.building import data_files
+from tests.building import at, data_files
+from tests.comparing import assert_matches_sql, assert_rows
 
 RUN_DATE = date(2024, 2, 10)
 EVERYTHING = DateRange(date(2010, 1, 1), RUN_DATE)
@@ -30,7 +33,15 @@ EXPORTED = {
     "2024-01-03 01:00:00": "6,1333.0,2024-01-03T01:10:00.000Z,CALIFORNIA",
     "2024-02-09 03:00:00": "7,2750.0,2024-02-09T03:30:00.000Z,LOS_ANGELES",
 }
-BAD_TIMES = ["2080-09-12T00:00:00.000Z", "3030387  ", "   ", "NaN  ", "2010-13-41T07:30:00.000Z", "01-01-2024T07:30:00.000Z"]
+# In the future, a number, blank, not a number, out of bounds and day first.
+BAD_TIMES = [
+    "2080-09-12T00:00:00.000Z",
+    "3030387  ",
+    "   ",
+    "NaN  ",
+    "2010-13-41T07:30:00.000Z",
+    "01-01-2024T07:30:00.000Z",
+]
 FACT_LINES = [line.rpartition(",")[0] for line in EXPORTED.values()] + [f"1,1.0,{time}" for time in BAD_TIMES]
 
 
@@ -152,10 +163,34 @@ def test_task_without_a_job_cannot_be_read():
         Task.from_mapping({"inputs": [], "target": "out", "from_date": "2024-01-01", "to_date": "2024-01-02"})
 
 
-def test_command_line_runs_the_example_task_file(spark, tmp_path):
+@pytest.fixture
+def command_line(spark):
+    """The commands set the session's time zone, which the other tests need back."""
+    with overriding(spark, {"spark.sql.session.timeZone": "UTC"}):
+        yield lambda *arguments: main(list(map(str, arguments)))
+
+
+def test_command_line_runs_the_example_task_file(command_line, tmp_path):
     write_feeds(tmp_path)
     example = (Path(__file__).parents[1] / "examples/tasks.toml").read_text()
     (tmp_path / "tasks.toml").write_text(example.replace('"data/', f'"{tmp_path}/'))
-    with overriding(spark, {"spark.sql.session.timeZone": "UTC"}):
-        main([str(tmp_path / "tasks.toml"), "--run-date", "2024-02-10"])
+    command_line("run", tmp_path / "tasks.toml", "--run-date", "2024-02-10")
     assert exported_lines(tmp_path / "exports/0") == list(EXPORTED.items())[1:2]
+
+
+def test_command_line_publishes_each_file_once_it_has_arrived(spark, command_line, tmp_path):
+    write_feeds(tmp_path)
+    (tmp_path / "raw/facts/late.csv").write_text("7,1.0,2010-01-07T05:55:00Z")
+    for name, arrival in {"feed.csv": "2024-02-09 05:00Z", "late.csv": "2024-02-09 05:00:01Z"}.items():
+        os.utime(tmp_path / "raw/facts" / name, (at(arrival).timestamp(),) * 2)
+    folders = [tmp_path / "raw/facts", tmp_path / "raw/tree", tmp_path / "published"]
+    for run_time, keys in [("2024-02-09 06:00+01:00", "123456"), ("2024-02-10", "12345677")]:
+        command_line("publish", *folders, "--from-date", "2010-01-01", "--run-time", run_time)
+        assert_rows(spark.read.parquet(f"{tmp_path}/published/joined").select("pk"), [(int(key),) for key in keys])
+
+
+def test_command_line_lists_and_runs_queries(spark, command_line, awkward, tmp_path, capsys):
+    command_line("list")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    command_line("query", "missing_hours", awkward, "--output", tmp_path / "result")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), awkward, STATEMENTS["missing_hours"])
