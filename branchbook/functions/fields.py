@@ -61,7 +61,7 @@ def field_value(text: Column, data_type: DataType) -> Column:
 def _utc_time(text: Column) -> Column:
     """A well-spelled time, moved to UTC if it ends in an offset."""
     # The cast ignores any zone, but is much faster when it has none to look up.
-    wall_clock = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
-    has_offset = (F.length(text) > len("yyyy-MM-ddTHH:mm:ss")) & F.substring(text, -6, 1).isin("+", "-")
+    wall_clock = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
+    has_offset = (F.octet_length(text) > len("yyyy-MM-ddTHH:mm:ss")) & F.substring(text, -6, 1).isin("+", "-")
     shifted = F.convert_timezone(F.substring(text, -6, 6), F.lit("UTC"), wall_clock)
     return F.when(has_offset, shifted).otherwise(wall_clock)

@@ -8,8 +8,6 @@ junctions are then walked step by step.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +46,18 @@ def levels(tree: DataFrame) -> Measured:
 
     placed = _place_below_junctions(tree, keys)
     junctions = Measured(keys.rows.where("is_junction").select("pk"), keys.figures["n_junctions"], 0)
-    entrances = attach(placed.rows, junctions, how="left_semi").select("pk", "_junction", "_distance").distinct()
-    rows = attach(placed.rows, _junction_depths(entrances), ["_junction"], "left")
+    entrances = attach(placed, junctions, how="left_semi").select("pk", "_junction", "_distance").distinct()
+    rows = attach(placed, _junction_depths(entrances), ["_junction"], "left")
     rows = rows.where("_junction IS NULL OR depth IS NOT NULL")
     return checkpoint(rows.selectExpr(*columns, "coalesce(depth, 0) + _distance AS depth"))
 
 
-def _place_below_junctions(tree: DataFrame, keys: Measured) -> Measured:
+def _place_below_junctions(tree: DataFrame, keys: Measured) -> DataFrame:
     """Each row's ``_distance`` below the nearest ``_junction``, or below its root where that is null."""
     links = keys.select("pk", "IF(is_junction, NULL, fk) AS fk", "IF(is_junction, pk, NULL) AS _junction")
     climbed = climb(links, folds={"_junction": folds.nearest}).reached
     placed = attach(tree, climbed.select("pk AS fk", "_junction", "depth + 1 AS _distance"), ["fk"], "left")
-    return checkpoint(placed.where("fk IS NULL OR _distance IS NOT NULL").fillna(0, "_distance"))
+    return placed.where("fk IS NULL OR _distance IS NOT NULL").fillna(0, "_distance")
 
 
 def _junction_depths(entrances: DataFrame) -> Measured:
@@ -70,10 +68,11 @@ def _junction_depths(entrances: DataFrame) -> Measured:
     """
     links = checkpoint(entrances, any_nested="bool_or(_junction IS NOT NULL)")
     frontier = links.where("_junction IS NULL").select("pk AS _junction", "_distance AS depth", "pk AS mark")
-    depths, goes_on = frontier, links.figures["any_nested"]
-    for step in count(1):
-        if not goes_on:
-            return depths.select("_junction", "depth").distinct()
+    if not links.figures["any_nested"]:
+        return frontier.select("_junction", "depth")
+
+    depths, step = frontier, 1
+    while frontier.max_rows:
         mark = "_junction" if step.bit_count() == 1 else "mark"
         walks = attach(links.rows, frontier, ["_junction"])
         walks = walks.selectExpr("pk AS _junction", "depth + _distance AS depth", f"{mark} AS mark")
@@ -83,4 +82,5 @@ def _junction_depths(entrances: DataFrame) -> Measured:
         )
         if frontier.figures["on_cycle"] is not None:
             raise TreeCycleError(f"key {frontier.figures['on_cycle']} lies on a cycle that a root reaches")
-        depths, goes_on = depths.union(frontier), frontier.max_rows > 0
+        depths, step = depths.union(frontier), step + 1
+    return depths.select("_junction", "depth").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.merges import Merges, merge_by
-from branchbook.session import shuffle_width
+from branchbook.session import broadcast_limit, shuffle_width
 from branchbook.sources.checkpoints import Measured, checkpoint
 
 # The share of rows inspected to find hot keys. It shapes the plan and never the result.
@@ -23,7 +23,7 @@ def attach(rows: DataFrame, lookup: Measured, on: Sequence[str] = ("pk",), how:
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(rows, lookup.rows, list(on), how)
+    return _salted_join(rows, lookup, list(on), how)
 
 
 def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], merges: Merges) -> DataFrame:
@@ -47,7 +47,7 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Measured, on: list[str], how: str) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
     hot_keys = F.broadcast(_hot_keys(rows, on, width))
     # A null key has no partner, so an outer join may send its rows to any task.
@@ -55,7 +55,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     row_salt = salt(rows, F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
     every_salt = F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
     salted = rows.join(hot_keys, on, "left").withColumn("_salt", row_salt).drop("_n_salts")
-    copied = lookup.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_n_salts")
+    copied = lookup.rows.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_n_salts")
+    if lookup.max_bytes <= width * broadcast_limit(rows.sparkSession):
+        # Each task can hold its part of the lookup, which spares the rows a sort.
+        copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

@@ -22,10 +22,10 @@ def check(task: Task) -> None:
 
 
 def steps(spark: SparkSession, task: Task, run_date: date) -> list[Step]:
-    """One step, which reads only the requested hours."""
+    """One step, which reads only the requested hours and shuffles nothing."""
     (source,) = task.inputs
     table = PartitionedTable(spark, source.path, source.columns, task.hour_column)
-    return [lambda: write_export(table.read_range(task.period), task.target, task.hour_column)]
+    return [lambda: write_export(table.read_range(task.period), task.target, task.hour_column, balance=False)]
 
 
 def serve_requests(table: PartitionedTable, period: DateRange, requests: DataFrame, target: str) -> None:
@@ -37,4 +37,5 @@ def serve_requests(table: PartitionedTable, period: DateRange, requests: DataFra
     stored = hour_rows(table.spark, table.hours_in(period))
     covered = covered_hours(requests, stored, period).select("request_id", HOUR)
     wanted = checkpoint(covered, hours=f"collect_set({HOUR})")
-    write_export(attach(table.read_partitions(wanted.figures["hours"]), wanted, [HOUR]), target, "request_id", HOUR)
+    rows = attach(table.read_partitions(wanted.figures["hours"]), wanted, [HOUR])
+    write_export(rows, target, "request_id", HOUR, balance=not wanted.fits_broadcast)

@@ -18,7 +18,7 @@ from branchbook.functions.hashes import checksum
 from branchbook.functions.times import HOUR, DateRange, moment, time_literal
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import add_hour, keep_period, require_values
-from branchbook.plans.join import join_partners
+from branchbook.plans.join import join_partners, join_stored_hours
 from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.files import is_complete, list_names, make_folder
 from branchbook.sources.lines import parse_lines, read_deliveries, read_lines
@@ -74,7 +74,7 @@ class HourlyPublisher:
 
         self._note_tree(places, run_time)
         if len(self._trees_since(previous)) == 1:
-            self.joined.overwrite(attach(self.validated.read_partitions(hours), places))
+            join_stored_hours(self.validated, hours, places, self.joined)
         else:
             _log.info("the tree has changed: joining all hours again")
             self.joined.rebuild(self.joined.folders(), attach(self.validated.read(), places))

@@ -6,6 +6,7 @@ in every hour that they share.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import cache, partial
 from math import ceil
@@ -39,12 +40,19 @@ def steps(spark: SparkSession, task: Task, run_date: date) -> list[Step]:
     target = PartitionedTable(spark, task.target, (*facts.columns, *_attached_columns(tree)), task.hour_column)
     places = cache(lambda: join_partners(WholeTable(spark, tree.path, tree.columns).read()))
 
-    def join_hours(part: list[datetime]) -> None:
-        target.overwrite(attach(source.read_partitions(part), places()))
+    def join_part(part: list[datetime]) -> None:
+        join_stored_hours(source, part, places(), target)
 
     hours = source.hours_in(task.period)
     size = ceil(len(hours) / task.n_steps)
-    return [partial(join_hours, hours[number * size : (number + 1) * size]) for number in range(task.n_steps)]
+    return [partial(join_part, hours[number * size : (number + 1) * size]) for number in range(task.n_steps)]
+
+
+def join_stored_hours(
+    source: PartitionedTable, hours: Collection[datetime], places: Measured, target: PartitionedTable
+) -> None:
+    """Join some hours of one hourly table into another. While the places fit a broadcast, no fact is shuffled."""
+    target.overwrite(attach(source.read_partitions(hours), places), balance=not places.fits_broadcast)
 
 
 def join_partners(tree: DataFrame) -> Measured:

@@ -40,6 +40,10 @@ class Task:
     hour_column: str = HOUR
     n_steps: int = 1
 
+    def __post_init__(self) -> None:
+        if self.n_steps < 1:
+            raise ValueError(f"a task has at least one step, not {self.n_steps}")
+
     @classmethod
     def from_mapping(cls, task: Mapping[str, Any]) -> Task:
         """A task from its form in a task file. A missing key raises ``KeyError``."""

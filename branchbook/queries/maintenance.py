@@ -199,7 +199,7 @@ def export_during_refresh(spark: SparkSession, folder: str) -> DataFrame:
     concurrently(
         spark,
         partial(restate.overwrite_deliveries, table, attach(clean(data["restated_facts"]), places)),
-        lambda: write_export(table.read_range(HISTORY, version), f"{data.work}/export", HOUR),
+        lambda: write_export(table.read_range(HISTORY, version), f"{data.work}/export", HOUR, balance=False),
     )
     return read_export(spark, f"{data.work}/export", JOINED_FACT)
 

@@ -14,6 +14,7 @@ from branchbook.queries import shared_sql as sql
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
 from branchbook.streaming.arrivals import Replay, run_available
 from branchbook.streaming.ingest import FactJoiner, HourRebuilder, LineValidator, RepeatFilter
+from branchbook.streaming.sinks import StreamJob
 from branchbook.streaming.summaries import FeedSilences, HourlyTotals, LateFacts, LatestFacts
 from branchbook.streaming.waiting import WaitingFacts
 
@@ -28,6 +29,12 @@ def _waves(replay: Replay) -> Iterator[DataFrame]:
     return map(replay.deliver, range(len(WAVE_CUTOFFS) + 1))
 
 
+def _run_on_facts(data: Dataset, job: StreamJob) -> DataFrame:
+    for facts in _waves(_replay(data, "facts")):
+        run_available(data.spark, job.writer(clean(facts)))
+    return job.read()
+
+
 def stream_validate_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Validate raw fact lines as their files arrive, and return the hourly table they were added to."""
     data = Dataset(spark, folder)
@@ -44,10 +51,7 @@ WITH {sql.FACT_LINES} SELECT line_id, pk, notional, event_time, partition_time F
 def stream_refresh_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the joined hourly table current by adding each batch to the hours it touches."""
     data = Dataset(spark, folder)
-    job = FactJoiner(spark, data.work, data.places())
-    for facts in _waves(_replay(data, "facts")):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, FactJoiner(spark, data.work, data.places()))
 
 
 STREAM_REFRESH_HOURS_SQL = f"WITH RECURSIVE {sql.JOINED} SELECT {sql.JOINED_COLUMNS} FROM joined"
@@ -69,10 +73,7 @@ REFRESH_LATE_PARTITIONS_SQL = STREAM_REFRESH_HOURS_SQL
 def stream_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each distinct fact on once, although the source sends some again days later."""
     data = Dataset(spark, folder)
-    job = RepeatFilter(spark, data.work)
-    for facts in _waves(_replay(data, "facts")):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, RepeatFilter(spark, data.work))
 
 
 STREAM_DROP_REPEATS_SQL = f"WITH {sql.CLEAN} SELECT DISTINCT pk, notional, event_time, partition_time FROM clean"
@@ -81,10 +82,7 @@ STREAM_DROP_REPEATS_SQL = f"WITH {sql.CLEAN} SELECT DISTINCT pk, notional, event
 def stream_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep live totals per root and hour, revising old hours when late facts come."""
     data = Dataset(spark, folder)
-    job = HourlyTotals(spark, data.work, data.roots())
-    for facts in _waves(_replay(data, "facts")):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, HourlyTotals(spark, data.work, data.roots()))
 
 
 STREAM_HOURLY_TOTALS_SQL = f"""
@@ -97,10 +95,7 @@ FROM joined GROUP BY ALL"""
 def stream_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Track when a root's feed was silent for over an hour, withdrawing silences that late facts disprove."""
     data = Dataset(spark, folder)
-    job = FeedSilences(spark, data.work, data.roots())
-    for facts in _waves(_replay(data, "facts")):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, FeedSilences(spark, data.work, data.roots()))
 
 
 STREAM_FEED_SILENCES_SQL = f"""
@@ -112,10 +107,7 @@ FROM joined QUALIFY silent_to > silent_from + INTERVAL 1 HOUR"""
 def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest fact of every location, although facts come out of order."""
     data = Dataset(spark, folder)
-    job = LatestFacts(spark, data.work, data.places())
-    for facts in _waves(_replay(data, "facts")):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, LatestFacts(spark, data.work, data.places()))
 
 
 STREAM_LATEST_PER_KEY_SQL = f"""

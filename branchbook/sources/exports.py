@@ -21,9 +21,9 @@ EXPORT_FORMAT = {
 }
 
 
-def write_export(rows: DataFrame, path: str, *folders: str) -> None:
+def write_export(rows: DataFrame, path: str, *folders: str, balance: bool = True) -> None:
     """Write CSV under one folder level per given column. Writing a folder again replaces it."""
-    with partitioned_writer(rows, *folders) as writer:
+    with partitioned_writer(rows, *folders, balance=balance) as writer:
         writer.options(**EXPORT_FORMAT).csv(path)
 
 

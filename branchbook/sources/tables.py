@@ -60,7 +60,8 @@ def balanced_writes(spark: SparkSession) -> AbstractContextManager[None]:
 def partitioned_writer(rows: DataFrame, *folders: str, balance: bool = True) -> Iterator[DataFrameWriter]:
     """A writer that replaces only the folders it has rows for.
 
-    Rebalancing gives a quiet folder one file and splits a busy one over as many tasks as its size needs.
+    Rebalancing gives a quiet folder one file and splits a busy one over as many tasks as its size needs. Rows
+    that come unshuffled from a table with the same folders are already laid out so, and need no ``balance``.
     """
     with balanced_writes(rows.sparkSession):
         writer = (rows.hint("rebalance", *folders) if balance else rows).write

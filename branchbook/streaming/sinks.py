@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,12 +21,23 @@ BUCKET = ("bucket", "INT")
 
 
 @dataclass(frozen=True)
-class StreamJob:
-    """A streaming job that keeps its tables and its progress in one folder."""
+class StreamJob(ABC):
+    """A streaming job that keeps its tables and its progress in one folder.
+
+    A job that writes its batches itself does so in ``process``, which is safe to repeat for the last batch.
+    """
 
     spark: SparkSession
     folder: str
 
+    @abstractmethod
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job wired to its input, ready to be started with any trigger."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result so far."""
+
     def _table(self, name: str, columns: Columns, partition_column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", columns, partition_column)
 
