@@ -1,16 +1,28 @@
-"""Hashes of rows and of whole groups of rows, as SQL."""
+"""Hashes of rows and of whole groups of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> str:
-    """A 64-bit hash of the columns. Null flags keep rows apart that Spark's hash, which skips nulls, would confuse."""
+    """SQL for a hash of the columns. Null flags keep rows apart that Spark's hash, which skips nulls, would confuse."""
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
     return f"xxhash64({seed}L, {values})"
 
 
 def checksum(columns: Sequence[str]) -> str:
-    """An aggregate that tells groups of rows apart, whatever their order and counting repeats."""
+    """SQL for an aggregate that tells groups of rows apart, whatever their order and counting repeats."""
     return f"coalesce(sum(CAST({row_hash(columns)} AS DECIMAL(28))), 0)"
+
+
+def scatter(rows: DataFrame) -> Column:
+    """An evenly spread number from which to take a salt.
+
+    Hashing the partition number with the values splits even exact copies. Unlike a random number, it is
+    the same when a lost task runs again, so no row is dropped or doubled.
+    """
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)

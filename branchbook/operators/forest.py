@@ -23,10 +23,9 @@ from branchbook.functions.merges import Merges, merge_by
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint, measure
 
-_HOPS_IN_FIRST_PASS = 22
-_HOPS_IN_LATER_PASSES = 5
-# All hops of a pass become one JVM method, which is no longer compiled if it reads many more columns.
-_COLUMNS_PER_PASS = 80
+# Hops in a pass that is served by a broadcast. The first tries to finish an ordinary tree on its own.
+_HOPS_IN_LONG_PASS = 22
+_HOPS_IN_SHORT_PASS = 7
 
 
 @dataclass(frozen=True)
@@ -122,7 +121,7 @@ class Forest:
             upper = checkpoint(upper.rows.join(targets.for_join(), self._node, "left_semi"))
 
         if upper.fits_broadcast:
-            n_hops = self._hops_per_broadcast()
+            n_hops = self._hops_per_broadcast(lower)
             rows = self._hop_by_broadcast(lower.rows, upper, n_hops)
         else:
             n_hops, rows = 1, self._hop_by_shuffle(lower.rows, upper)
@@ -135,9 +134,11 @@ class Forest:
         )
         return replace(self, passes=(*self.passes, _Pass(stretches, span)))
 
-    def _hops_per_broadcast(self) -> int:
-        affordable = max(_COLUMNS_PER_PASS // (3 + len(self.by) + len(self.folds)), 1)
-        return min(affordable, _HOPS_IN_LATER_PASSES if self.passes else _HOPS_IN_FIRST_PASS)
+    def _hops_per_broadcast(self, lower: Measured) -> int:
+        # All hops of a pass become one JVM method. If each reads more than the links, many hops make it too long
+        # to be compiled, which only a tiny tree can afford.
+        is_affordable = lower.is_tiny or not (self.by or self.folds)
+        return _HOPS_IN_LONG_PASS if is_affordable and not self.passes else _HOPS_IN_SHORT_PASS
 
     def _hop_by_broadcast(self, lower: DataFrame, upper: Measured, n_hops: int) -> DataFrame:
         """All hops in one statement, which Spark plans once and serves from one broadcast."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions.hashes import scatter
 from branchbook.functions.merges import Merges, merge_by
 from branchbook.session import broadcast_limit, shuffle_width
 from branchbook.sources.checkpoints import Measured, checkpoint
@@ -38,21 +39,12 @@ def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], m
     return merge_by(per_key.join(lookup.rows, "pk"), group, merges)
 
 
-def salt(rows: DataFrame, n_salts: Column) -> Column:
-    """An evenly spread number below ``n_salts``.
-
-    Hashing the partition number with the values splits even exact copies. Unlike a random salt, it is
-    the same when a lost task runs again, so no row is dropped or doubled.
-    """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
-
-
 def _salted_join(rows: DataFrame, lookup: Measured, on: list[str], how: str) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
     hot_keys = F.broadcast(_hot_keys(rows, on, width))
     # A null key has no partner, so an outer join may send its rows to any task.
     has_null = " OR ".join(f"`{key}` IS NULL" for key in on)
-    row_salt = salt(rows, F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
+    row_salt = F.pmod(scatter(rows), F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
     every_salt = F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
     salted = rows.join(hot_keys, on, "left").withColumn("_salt", row_salt).drop("_n_salts")
     copied = lookup.rows.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_n_salts")

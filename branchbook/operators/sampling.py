@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.hashes import row_hash
@@ -47,9 +47,12 @@ def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFr
     """
     uniform = f"(shiftrightunsigned({row_hash([*rows.columns, '_copy'], seed)}, 11) + 1) / {2**53}D"
     spacing = F.expr(f"-ln({uniform}) / (_copies - _copy + 1)")
-    return (
-        rows.selectExpr("*", f"explode(sequence(1L, least(_copies, {size}))) AS _copy")
-        .withColumn("_priority", F.sum(spacing).over(Window.partitionBy(rows.columns).orderBy("_copy")))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy("_priority")))
-        .where(f"_place <= {size}")
-    )
+
+    def lowest(copies: DataFrame, priority: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_priority"))
+        return copies.withColumn("_priority", priority).withColumn("_place", place).where(f"_place <= {size}")
+
+    # A row has no copy among the lowest unless its first copy is among the lowest first copies.
+    leaders = lowest(rows.selectExpr("*", "1L AS _copy"), spacing)
+    copies = leaders.withColumn("_copy", F.expr(f"explode(sequence(1L, least(_copies, {size})))"))
+    return lowest(copies, F.sum(spacing).over(Window.partitionBy(rows.columns).orderBy("_copy")))

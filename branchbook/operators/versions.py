@@ -118,15 +118,3 @@ def locate_as_of(facts: DataFrame, versions: TreeVersions) -> DataFrame:
         .where("version BETWEEN first_version AND last_version")
         .select(*facts.columns, versions.dump_time_of("version").alias("dump_time"), "location", "root_pk", "depth")
     )
-
-
-def compare_trees(old: DataFrame, new: DataFrame, column: str) -> Measured:
-    """Every key that either tree reaches: ``in_old``, ``in_new``, ``old_<column>`` and ``new_<column>``."""
-    both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    sides = [
-        F.expr("bool_or(NOT is_new) AS in_old"),
-        F.expr("bool_or(is_new) AS in_new"),
-        F.expr(f"max({column}) FILTER (WHERE NOT is_new) AS old_{column}"),
-        F.expr(f"max({column}) FILTER (WHERE is_new) AS new_{column}"),
-    ]
-    return climb(both, by=["is_new"]).reached.narrow(lambda rows: rows.groupBy("pk").agg(*sides))

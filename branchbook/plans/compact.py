@@ -8,8 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchbook.functions.times import HOUR, day_of
-from branchbook.operators.lookup import salt
+from branchbook.functions.hashes import scatter
+from branchbook.functions.times import HOUR, day_of, time_literal
 from branchbook.session import shuffle_width
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.tables import PartitionedTable, read_files
@@ -22,15 +22,13 @@ def append_loads(table: PartitionedTable, facts: DataFrame) -> None:
     """Add facts in one write without touching stored files, keeping each day's loads in files of their own."""
     facts = facts.withColumn("load_day", day_of("load_time"))
     # Each day gets writer tasks to itself, as many as its size calls for.
-    n_writers, cases = 0, []
+    n_writers, cases = 0, ["WHEN load_day IS NULL THEN 0"]
     for day, n_rows in facts.groupBy("load_day").count().collect():
         n_own = ceil(n_rows / _ROWS_PER_WRITER)
-        cases.append(f"WHEN DATE '{day}' THEN {n_writers} + _salt % {n_own}")
+        cases.append(f"WHEN load_day = date({time_literal(day)}) THEN {n_writers} + pmod(_scatter, {n_own})")
         n_writers += n_own
-    if cases:
-        salted = facts.withColumn("_salt", salt(facts, F.lit(n_writers)))
-        writers = salted.selectExpr("*", f"int(CASE load_day {' '.join(cases)} END) AS _writer")
-        table.append(writers.repartitionById(n_writers, "_writer"))
+    writers = facts.withColumn("_scatter", scatter(facts)).selectExpr("*", f"int(CASE {' '.join(cases)} END) AS _task")
+    table.append(writers.repartitionById(max(n_writers, 1), "_task"))
 
 
 def files_per_hour(table: PartitionedTable) -> DataFrame:
@@ -48,7 +46,7 @@ def compact(table: PartitionedTable, file_bytes: int = TARGET_FILE_BYTES) -> lis
     hours = sorted(fragmented.figures["hours"])
     if hours:
         rows = table.read_partitions(hours)
-        parts = rows.join(fragmented.for_join(), HOUR).withColumn("_part", salt(rows, F.col("n_needed")))
+        parts = rows.join(fragmented.for_join(), HOUR).withColumn("_part", F.pmod(scatter(rows), "n_needed"))
         n_tasks = max(shuffle_width(table.spark), fragmented.figures["n_bytes"] // file_bytes)
         table.overwrite(parts.repartition(n_tasks, HOUR, "_part"), balance=False)
     return hours

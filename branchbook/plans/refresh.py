@@ -10,11 +10,12 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from branchbook.functions.merges import merge_by
 from branchbook.functions.times import HOUR, ONE_HOUR, DateRange, is_among, time_literal
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import keep_period
-from branchbook.operators.versions import compare_trees
 from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.tables import PartitionedTable, distinct_values
 
@@ -34,15 +35,15 @@ def backfill(table: PartitionedTable, facts: DataFrame, places: Measured, period
     table.overwrite(attach(keep_period(facts, period), places))
 
 
-def follow_tree_change(table: PartitionedTable, facts: DataFrame, old: DataFrame, new: DataFrame) -> list[datetime]:
-    """Turn a table joined with the old tree into one joined with the new, and return the hours rebuilt.
+def follow_tree_change(table: PartitionedTable, facts: DataFrame, old: Measured, new: Measured) -> list[datetime]:
+    """Turn a table joined with the ``old`` places into one joined with the ``new``, and return the hours rebuilt.
 
     Only keys that are renamed, or that just one tree reaches, matter. An hour left empty is removed.
     """
-    keys = checkpoint(compare_trees(old, new, "location").rows)
-    hours = _hours_with_keys(facts, keys.where("in_old != in_new OR NOT old_location <=> new_location"))
-    places = keys.where("in_new").select("pk", "new_location AS location")
-    table.rebuild(hours, attach(_in_hours(facts, hours), places))
+    both = old.rows.selectExpr("*", "-1 AS _change").unionByName(new.rows.selectExpr("*", "1 AS _change"))
+    changed = merge_by(both, new.rows.columns, {"_change": F.sum}).where("_change != 0")
+    hours = _hours_with_keys(facts, checkpoint(changed.select("pk")))
+    table.rebuild(hours, attach(_in_hours(facts, hours), new))
     return hours
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from branchbook.plans.tasks import Input, Task
 from branchbook.plans.validate import store_valid_rows
 from branchbook.queries import shared_sql as sql
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset
+from branchbook.session import concurrently
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export
 from branchbook.sources.lines import write_lines
@@ -94,8 +95,11 @@ FROM clean WHERE notional IS NOT NULL AND load_time <= TIMESTAMP '2024-02-10'"""
 def attach_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean facts and the tree, run the join job on them, and return the joined hourly table."""
     data = Dataset(spark, folder)
-    store_valid_rows(data["facts"], RAW_FACT, f"{data.work}/validated/facts", RUN_DATE, HISTORY)
-    store_valid_rows(data["nodes"], TREE, f"{data.work}/validated/tree", RUN_DATE, HISTORY)
+    concurrently(
+        spark,
+        partial(store_valid_rows, data["facts"], RAW_FACT, f"{data.work}/validated/facts", RUN_DATE, HISTORY),
+        partial(store_valid_rows, data["nodes"], TREE, f"{data.work}/validated/tree", RUN_DATE, HISTORY),
+    )
     run_tasks(spark, [_join_task(data)], RUN_DATE)
     return data.hourly_table("joined", JOINED_FACT).read()
 
@@ -106,7 +110,7 @@ ATTACH_LOCATIONS_SQL = f"WITH RECURSIVE {sql.JOINED} SELECT {sql.JOINED_COLUMNS}
 def retrieve_range(spark: SparkSession, folder: str) -> DataFrame:
     """Export one day from the stored joined table and read the CSV back."""
     data = Dataset(spark, folder)
-    data.store_joined()
+    data.store_joined(data.places())
     task = _export_task(data, 0)
     run_tasks(spark, [task], RUN_DATE)
     return read_export(spark, task.target, JOINED_FACT)
@@ -171,7 +175,7 @@ GROUP BY ALL"""
 def serve_export_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Export each user request from the stored joined table to its own folder, and read all back."""
     data = Dataset(spark, folder)
-    serve_requests(data.store_joined(), HISTORY, data["export_requests"], f"{data.work}/exports")
+    serve_requests(data.store_joined(data.places()), HISTORY, data["export_requests"], f"{data.work}/exports")
     return read_export(spark, f"{data.work}/exports", [("request_id", "BIGINT"), *JOINED_FACT])
 
 

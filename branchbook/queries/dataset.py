@@ -51,6 +51,7 @@ class Dataset:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def clean_facts(self) -> DataFrame:
+        """The typed facts that pass validation, each with its hour."""
         return clean(self["facts"])
 
     def tree_rows(self) -> DataFrame:
@@ -58,6 +59,7 @@ class Dataset:
         return require_values(parse_lines(self["node_lines"].select("raw_line"), TREE), TREE)
 
     def tree_versions(self) -> TreeVersions:
+        """The first tree and its later deliveries."""
         return TreeVersions(self["nodes"], self["node_dumps"])
 
     def roots(self) -> Measured:
@@ -69,21 +71,28 @@ class Dataset:
         return attach(self.clean_facts(), self.roots().select("pk"), how="left_semi")
 
     def places(self) -> Measured:
+        """``pk`` and ``location`` of the nodes that a root reaches."""
         return places_of(self["nodes"])
 
+    def newest_places(self) -> Measured:
+        """The places of the tree that was delivered last."""
+        return places_of(self.tree_versions().newest_dump())
+
     @cached_property
     def work(self) -> str:
         """Where the query stores its tables."""
         return new_folder(self.spark, "query")
 
     def hourly_table(self, name: str, columns: Columns) -> PartitionedTable:
+        """A table by hour in the working folder."""
         return PartitionedTable(self.spark, f"{self.work}/{name}", columns)
 
     def whole_table(self, name: str, columns: Columns) -> WholeTable:
+        """An unpartitioned table in the working folder."""
         return WholeTable(self.spark, f"{self.work}/{name}", columns)
 
-    def store_joined(self) -> PartitionedTable:
-        """Store all clean facts that the tree reaches by hour, with their locations."""
+    def store_joined(self, places: Measured) -> PartitionedTable:
+        """Store all clean facts that have a place by hour, with their locations."""
         table = self.hourly_table("joined", JOINED_FACT)
-        table.overwrite(attach(self.clean_facts().drop("load_time"), self.places()))
+        table.overwrite(attach(self.clean_facts(), places))
         return table

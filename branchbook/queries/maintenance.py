@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import rows_and_total
 from branchbook.functions.times import HOUR, DateRange, day_of, is_among, moment
-from branchbook.operators.ancestry import places_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import validate
 from branchbook.plans import compact, refresh, restate
@@ -59,8 +58,9 @@ FROM joined GROUP BY partition_time"""
 def backfill_range(spark: SparkSession, folder: str) -> DataFrame:
     """Join three days of the stored table again with the newest tree, leaving all other hours alone."""
     data = Dataset(spark, folder)
-    table, places = concurrently(spark, data.store_joined, lambda: places_of(data.tree_versions().newest_dump()))
-    refresh.backfill(table, data.clean_facts(), places, BACKFILL_RANGE)
+    old, new = concurrently(spark, data.places, data.newest_places)
+    table = data.store_joined(old)
+    refresh.backfill(table, data.clean_facts(), new, BACKFILL_RANGE)
     return table.read()
 
 
@@ -75,8 +75,9 @@ SELECT {sql.JOINED_COLUMNS} FROM joined ANTI JOIN again USING (partition_time)""
 def refresh_after_tree_change(spark: SparkSession, folder: str) -> DataFrame:
     """Move the stored joined table to the newest tree by rebuilding only the hours that it changes."""
     data = Dataset(spark, folder)
-    table = data.store_joined()
-    rebuilt = refresh.follow_tree_change(table, data.clean_facts(), data["nodes"], data.tree_versions().newest_dump())
+    old, new = concurrently(spark, data.places, data.newest_places)
+    table = data.store_joined(old)
+    rebuilt = refresh.follow_tree_change(table, data.clean_facts(), old, new)
     return table.read().withColumn("rebuilt", is_among(HOUR, rebuilt))
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import rows_and_total, summed_rows_and_total
-from branchbook.operators.ancestry import with_child_counts
+from branchbook.operators.ancestry import roots_of, with_child_counts
 from branchbook.operators.breaks import unreached
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.operators.versions import TreeVersions, compare_trees, spells
+from branchbook.operators.versions import TreeVersions, spells
+from branchbook.session import concurrently
 from branchbook.sources.checkpoints import checkpoint
 
 
@@ -82,11 +83,13 @@ def break_costs(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def transfers(facts: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """The facts that a new tree moves from one root to another; a null root is outside the join."""
-    keys = compare_trees(old.select("pk", "fk"), new.select("pk", "fk"), "root_pk")
+    old_roots, new_roots = concurrently(facts.sparkSession, lambda: roots_of(old), lambda: roots_of(new))
     return (
         facts.groupBy("pk")
         .agg(*rows_and_total())
-        .join(keys.where("NOT old_root_pk <=> new_root_pk").for_join(), "pk")
+        .join(old_roots.select("pk", "root_pk AS old_root_pk").for_join(), "pk", "left")
+        .join(new_roots.select("pk", "root_pk AS new_root_pk").for_join(), "pk", "left")
+        .where("NOT old_root_pk <=> new_root_pk")
         .groupBy("old_root_pk", "new_root_pk")
         .agg(F.expr("count(*) AS n_keys"), *summed_rows_and_total())
     )

@@ -51,8 +51,12 @@ def _listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def balanced_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for rebalancing. Opening small files costs more than filling them, so even few rows use all cores."""
-    settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    """Settings that spread a write over all cores even if it is small, since its cost is then in creating files."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.openCostInBytes": "512k",
+    }
     return overriding(spark, settings)
 
 

@@ -14,10 +14,10 @@ from branchbook.functions.times import HOUR, DateRange, day_of, is_among
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import validate
 from branchbook.plans.refresh import refresh_arrivals
-from branchbook.sources.checkpoints import Measured, measure
+from branchbook.sources.checkpoints import Measured
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT, names_of
-from branchbook.sources.tables import PartitionedTable
+from branchbook.sources.tables import PartitionedTable, distinct_values
 from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, append_files, read_so_far
 
 
@@ -101,17 +101,23 @@ class RepeatFilter(StreamJob):
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
         fact = names_of(VALID_FACT)
-        key = "xxhash64(pk, event_time)"
-        batch = measure(facts.select(fact), hours=f"collect_set({HOUR})")
-        hours, keys = batch.figures["hours"], batch.select(f"{key} AS key")
-        stored = self.table.read_partitions({hour.date() for hour in hours})
-        earlier = stored.where(f"batch_id < {batch_id}").where(is_among(HOUR, hours))
-        if keys.fits_broadcast:
-            # A few late facts then do not make whole stored hours go through the shuffle.
-            earlier = earlier.join(F.broadcast(keys.rows), F.expr(f"{key} = key"), "left_semi")
-        both = batch.rows.selectExpr("*", "true AS is_new").union(earlier.selectExpr(*fact, "false"))
+        earlier = self._possible_originals(facts, batch_id).selectExpr(*fact, "false AS is_new")
+        both = earlier.union(facts.selectExpr(*fact, "true AS is_new"))
         new = both.groupBy(fact).agg(F.expr("bool_and(is_new) AS is_new")).where("is_new")
         add_batch(self.table, new.withColumn("event_day", day_of("event_time")), batch_id)
 
+    def _possible_originals(self, facts: DataFrame, batch_id: int) -> DataFrame:
+        """The facts of earlier batches that these may repeat."""
+        counts = dict(facts.groupBy(HOUR).count().collect())
+        stored = self.table.read_partitions({hour.date() for hour in counts})
+        earlier = stored.where(f"batch_id < {batch_id}").where(is_among(HOUR, counts))
+
+        # A few late facts should not send the whole hours that they reopen through the shuffle.
+        reopened, key = distinct_values(earlier, HOUR), F.xxhash64("pk", "event_time")
+        late = facts.where(is_among(HOUR, reopened)).select(key.alias("late_key"))
+        if Measured(late, max_rows=sum(counts[hour] for hour in reopened), variable_bytes=0).fits_broadcast:
+            return earlier.join(F.broadcast(late), key == F.col("late_key"), "left_semi")
+        return earlier
+
     def read(self) -> DataFrame:
         return read_so_far(self.table).select(names_of(VALID_FACT))

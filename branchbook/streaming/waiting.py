@@ -46,8 +46,8 @@ class WaitingFacts(StreamJob):
         return self._each_batch(facts.select(_FACT).unionByName(dumps, allowMissingColumns=True), self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dumps = batch.where("dump_time IS NOT NULL").select("dump_time", "pk", "fk", "location")
-        if not dumps.isEmpty():
+        dumps = checkpoint(batch.where("dump_time IS NOT NULL").select("dump_time", "pk", "fk", "location"))
+        if dumps.max_rows:
             add_batch(self.released_keys, self._newly_reached(dumps, batch_id), batch_id)
         # Facts that already wait are looked at again only in a batch that releases a key.
         reopened = self.waiting.folders() if batch_id in self.released_keys.folders() else {}
@@ -62,7 +62,7 @@ class WaitingFacts(StreamJob):
         self.released.overwrite(judged.where("released_at IS NOT NULL"), balance=False)
         self.waiting.rebuild(reopened, judged.where("released_at IS NULL"))
 
-    def _newly_reached(self, dumps: DataFrame, batch_id: int) -> DataFrame:
+    def _newly_reached(self, dumps: Measured, batch_id: int) -> DataFrame:
         """The keys that these dumps are the first to reach, each with the earliest such dump."""
         earlier = read_so_far(self.released_keys).where(f"batch_id < {batch_id}")
         return (

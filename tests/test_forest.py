@@ -67,7 +67,7 @@ def test_paths_and_subtree_sums_of_a_random_forest(spark, either_join, seed):
     assert_rows(forest.roll_up(found.selectExpr("pk", "pk * pk AS n"), {"n": F.sum}), sums.items())
 
 
-@pytest.mark.parametrize("length", [1, 4, 5, 6, 22, 23, 24, 25, 26, 137, 138, 139])
+@pytest.mark.parametrize("length", [1, 4, 5, 6, 22, 23, 24, 25, 26, 183, 184, 185])
 @pytest.mark.parametrize("end", [None, -1])
 def test_chain_that_ends_at_the_edge_of_a_pass(spark, length, end):
     forest = climb(frame(spark, [*chain(range(length), above=end), (-7, -7)], LINKS))
@@ -79,7 +79,7 @@ def test_chain_that_ends_at_the_edge_of_a_pass(spark, length, end):
 def test_long_chain_takes_few_passes_and_no_quadratic_work(spark):
     size = 50_000
     forest = climb(spark.range(size).selectExpr("id AS pk", "nullif(id - 1, -1) AS fk"), keep_hops=True)
-    assert len(forest.passes) <= 16
+    assert len(forest.passes) <= 5
     assert forest.reached.rows.where("depth = pk AND root_pk = 0").count() == size
     sizes = forest.roll_up(forest.reached.rows.selectExpr("pk", "1L AS n"), {"n": F.sum})
     assert sizes.where(f"n = {size} - pk").count() == size

@@ -67,9 +67,9 @@ def test_backfill_keeps_an_hour_for_which_it_has_no_row(spark, joined):
     assert untouched(joined, before) == [THREE]
 
 
-def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, joined):
+def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, joined, places):
     before, new = data_files(joined.path), [(7, None, "above"), (1, 7, "root"), (2, 1, None), (3, 404, "three")]
-    trees = frame(spark, NODES, "nodes"), frame(spark, new, "nodes")
+    trees = places, places_of(frame(spark, new, "nodes"))
     assert refresh.follow_tree_change(joined, clean_facts(spark, *FACTS), *trees) == [at(TWO), at(THREE)]
     assert_rows(joined.read().select("pk", "location"), [(1, "root"), (2, None)])
     assert (sorted(joined.folders()), untouched(joined, before)) == ([at(ONE), at(TWO)], [ONE])
