@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from branchbook.functions.folds import Fold
 from branchbook.functions.merges import Merges, merge_by
 from branchbook.operators.lookup import attach
-from branchbook.sources.checkpoints import Measured, checkpoint, measure
+from branchbook.sources.checkpoints import Measured, checkpoint, checkpoint_as_table, measure
 
 # Hops in a pass that is served by a broadcast. The first tries to finish an ordinary tree on its own.
 _HOPS_IN_LONG_PASS = 22
@@ -127,7 +127,8 @@ class Forest:
             n_hops, rows = 1, self._hop_by_shuffle(lower.rows, upper)
 
         span = self._span * (n_hops + 1)
-        stretches = checkpoint(
+        save = checkpoint_as_table if self.passes else checkpoint
+        stretches = save(
             rows,
             n_open=f"count_if({_is_open(span)})",
             ended_at_last_hop=f"bool_or(_steps = IF(_above IS NULL, {span - 1}, {span - 2}))",

@@ -101,7 +101,8 @@ def spells(versions: TreeVersions, *columns: str) -> Measured:
     node = ["pk", *columns]
     # Consecutive versions keep the same distance to their row number.
     run = F.col("version") - F.row_number().over(Window.partitionBy(node).orderBy("version"))
-    reached = climb(versions.stacked(), by=["version"]).reached.rows.withColumn("run", run)
+    nodes = versions.stacked() if "location" in columns else versions.stacked().drop("location")
+    reached = climb(nodes, by=["version"]).reached.rows.withColumn("run", run)
     ends = [F.expr("min(version) AS first_version"), F.expr("max(version) AS last_version")]
     return checkpoint(reached.groupBy(*node, "run").agg(*ends).drop("run"))
 

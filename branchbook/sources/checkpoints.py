@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from branchbook.session import auto_broadcast_limit, broadcast_limit
-from branchbook.sources.scratch import shared_folder
+from branchbook.sources.files import WRITE_OPTIONS
+from branchbook.sources.scratch import new_folder, shared_folder
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,22 @@ class Measured:
 def checkpoint(rows: DataFrame, **figures: str) -> Measured:
     """Write the rows to the shared folder. Their size and the given SQL aggregates are taken on the way."""
     shared_folder(rows.sparkSession)
-    observation = Observation()
-    saved = rows.observe(observation, *_aggregates(rows, figures)).checkpoint()
-    observed = observation.get
-    return Measured(saved, observed["n_rows"], observed["variable_bytes"], observed)
+    return _save_observed(rows, figures, lambda observed: observed.checkpoint())
+
+
+def checkpoint_as_table(rows: DataFrame, **figures: str) -> Measured:
+    """Like ``checkpoint``, for a loop that joins its result to itself.
+
+    A checkpoint keeps Spark's size estimate for the plan behind it, and joins multiply estimates. Such a loop would
+    soon have the planner working on numbers with millions of digits. A table starts again from its real size.
+    """
+
+    def save(observed: DataFrame) -> DataFrame:
+        path = new_folder(rows.sparkSession, "table")
+        observed.write.mode("append").options(**WRITE_OPTIONS).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _save_observed(rows, figures, save)
 
 
 def measure(rows: DataFrame, **figures: str) -> Measured:
@@ -84,6 +97,13 @@ def measure(rows: DataFrame, **figures: str) -> Measured:
     return Measured(rows, found.n_rows, found.variable_bytes, found.asDict())
 
 
+def _save_observed(rows: DataFrame, figures: Mapping[str, str], save: Callable[[DataFrame], DataFrame]) -> Measured:
+    observation = Observation()
+    saved = save(rows.observe(observation, *_aggregates(rows, figures)))
+    found = observation.get
+    return Measured(saved, found["n_rows"], found["variable_bytes"], found)
+
+
 def _aggregates(rows: DataFrame, figures: Mapping[str, str]) -> list[Column]:
     per_row = " + ".join(["0L", *_variable_terms("", rows.schema)])
     sizes = {"n_rows": "count(*)", "variable_bytes": f"coalesce(sum({per_row}), 0)"}

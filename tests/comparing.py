@@ -59,8 +59,8 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
-def physical_plan(rows: DataFrame) -> str:
-    """The text of the physical plan."""
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text of the plan."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

@@ -13,7 +13,7 @@ from branchbook.operators.ancestry import intervals
 from branchbook.operators.breaks import unreached
 from branchbook.operators.forest import climb
 from tests.building import chain, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 LINKS = "pk BIGINT, fk BIGINT"
 
@@ -80,6 +80,8 @@ def test_long_chain_takes_few_passes_and_no_quadratic_work(spark):
     size = 50_000
     forest = climb(spark.range(size).selectExpr("id AS pk", "nullif(id - 1, -1) AS fk"), keep_hops=True)
     assert len(forest.passes) <= 5
+    # Spark prints an exponent only for an estimate beyond all its units.
+    assert "E+" not in physical_plan(forest.passes[-1].stretches.rows, "cost")
     assert forest.reached.rows.where("depth = pk AND root_pk = 0").count() == size
     sizes = forest.roll_up(forest.reached.rows.selectExpr("pk", "1L AS n"), {"n": F.sum})
     assert sizes.where(f"n = {size} - pk").count() == size
