@@ -55,7 +55,7 @@ def balanced_writes(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.files.openCostInBytes": "128k",
     }
     return overriding(spark, settings)
 
