@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.hashes import scatter
@@ -15,16 +16,35 @@ from branchbook.sources.checkpoints import Measured, checkpoint
 # The share of rows inspected to find hot keys. It shapes the plan and never the result.
 _PROFILE_SHARE = 0.01
 
+HotKeys = Callable[[], DataFrame]
 
-def attach(rows: DataFrame, lookup: Measured, on: Sequence[str] = ("pk",), how: str = "inner") -> DataFrame:
+
+def attach(
+    rows: DataFrame,
+    lookup: Measured,
+    on: Sequence[str] = ("pk",),
+    how: str = "inner",
+    spread_by: Sequence[str] = ("event_time",),
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """Join the rows (inner, left, semi or anti) to a lookup table that has few rows per key.
 
     A lookup measured to fit is broadcast, and the rows stay where they are. Beyond that both sides are
     shuffled, with each hot key salted over a number of tasks in proportion to its share of the rows.
+
+    The salt comes from the ``spread_by`` columns, so that filters and column pruning still reach the scan. Rows
+    equal in all of these share a salt, and are left to Spark's own splitting of skewed joins. Rows without such
+    columns are salted from all they have. A job that joins in several steps passes one ``profile_keys`` to all.
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    spread = F.xxhash64(*spread_by) if set(spread_by) <= set(map(str.lower, rows.columns)) else scatter(rows)
+    return _salted_join(rows, lookup, list(on), how, spread, (hot_keys or profile_keys(rows, on))())
+
+
+def profile_keys(rows: DataFrame, on: Sequence[str] = ("pk",)) -> HotKeys:
+    """The hot keys of the rows, looked for once and only if a join needs them."""
+    return cache(lambda: _hot_keys(rows, list(on), shuffle_width(rows.sparkSession)))
 
 
 def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], merges: Merges) -> DataFrame:
@@ -39,12 +59,14 @@ def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], m
     return merge_by(per_key.join(lookup.rows, "pk"), group, merges)
 
 
-def _salted_join(rows: DataFrame, lookup: Measured, on: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: Measured, on: list[str], how: str, spread: Column, hot_keys: DataFrame
+) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
-    hot_keys = F.broadcast(_hot_keys(rows, on, width))
+    hot_keys = F.broadcast(hot_keys)
     # A null key has no partner, so an outer join may send its rows to any task.
     has_null = " OR ".join(f"`{key}` IS NULL" for key in on)
-    row_salt = F.pmod(scatter(rows), F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
+    row_salt = F.pmod(spread, F.expr(f"IF({has_null}, {2 * width}, coalesce(_n_salts, 1))"))
     every_salt = F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
     salted = rows.join(hot_keys, on, "left").withColumn("_salt", row_salt).drop("_n_salts")
     copied = lookup.rows.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_n_salts")

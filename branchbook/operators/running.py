@@ -1,29 +1,48 @@
-"""Running sums over groups too large for one task."""
+"""Running sums and maxima over groups too large for one task.
+
+A window would sort a whole group in one task. Here rows are cut into evenly sized sorted blocks and accumulated
+within each block, and a group that spans blocks carries its earlier result into the next.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.sources.checkpoints import checkpoint
 
 
 def with_running_sum(rows: DataFrame, name: str, value: str, group: str, order: str) -> DataFrame:
-    """Add the sum of ``value`` through each row of its group. ``order`` must be unique within a group.
+    """Add the sum of ``value`` through each row of its group. ``order`` must be unique within a group."""
+    return _with_running(rows, name, value, group, order, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+
+def with_running_max(rows: DataFrame, name: str, value: str, group: str, order: str) -> DataFrame:
+    """Add the greatest ``value`` through each row of its group; null until the group has had one."""
+    return _with_running(rows, name, value, group, order, F.max, F.greatest)
+
 
-    A window would sort a whole group in one task. Here rows are cut into evenly sized sorted blocks,
-    summed within each block, and a group that spans blocks carries its earlier total into the next.
-    """
+def _with_running(
+    rows: DataFrame,
+    name: str,
+    value: str,
+    group: str,
+    order: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     blocks = checkpoint(rows.repartitionByRange(group, order).withColumn("_block", F.spark_partition_id())).rows
     earlier_blocks = Window.partitionBy("_group").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a block can continue from an earlier one: at most one row per block.
     carried = (
         blocks.groupBy(F.col(group).alias("_group"), F.col("_block").alias("_into"))
-        .agg(F.sum(value).alias("_sum"))
-        .select("_group", "_into", F.sum("_sum").over(earlier_blocks).alias("_carried"))
+        .agg(aggregate(value).alias("_own"))
+        .select("_group", "_into", aggregate("_own").over(earlier_blocks).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     in_block = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return blocks.join(F.broadcast(carried), F.expr(f"_block = _into AND `{group}` <=> _group"), "left").select(
-        *rows.columns, (F.sum(value).over(in_block) + F.expr("coalesce(_carried, 0)")).alias(name)
+        *rows.columns, combine(aggregate(value).over(in_block), F.col("_carried")).alias(name)
     )

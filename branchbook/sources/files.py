@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Hadoop puts a hidden checksum file beside every file it writes to a ``file:`` path, which doubles
@@ -43,6 +45,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if one is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(getattr(spark._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, so that all its files appear in the new place together."""
     file_system, location = _locate(spark, source)
