@@ -29,6 +29,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to read thousands of digits. Eight of them are already beyond Unicode, and so mean the same.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _TEXT_BLOCKS = set("address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre".split())
@@ -117,7 +119,7 @@ def _strip_markup(page: str, gap: int) -> Iterator[_Line]:
     pieces, n_linked, in_article = [], 0, False
     for text, scope, tag, inner in _walk(page):
         if text and not scope.is_furniture:
-            pieces.append(text := html.unescape(text))
+            pieces.append(text := html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             n_linked += scope.in_link and len("".join(text.split()))
             in_article = scope.in_article
         if tag and tag not in _TEXT_BLOCKS and tag not in _LAYOUT and tag not in _FURNITURE:

@@ -39,8 +39,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     of the latest complete 200 response that is strictly earlier, and an ``outcome``:
 
     - ``validated``: the payload digests agree if both have one, else the entity tags, else the modification times.
-    - ``unvalidated``: the 304 carries no validator of a kind that the response has, so nothing speaks against it.
-    - ``validator_mismatch``: the page changed in between, and the archive lacks that version.
+    - ``unvalidated``: the 304 carries no validator, so nothing speaks against the response.
+    - ``validator_mismatch``: the 304 names a version of the page that the response cannot be shown to be.
     - ``no_earlier_response``: also where the date is null, or the URL null or not absolute.
 
     The first two get the merged ``http_headers`` and the whole ``payload``, which may be empty; the others get nulls.
@@ -86,6 +86,7 @@ def _judge(pairs: DataFrame) -> DataFrame:
         F.lower("revisit.payload_digest") == F.lower("response.payload_digest"),
         _tags_agree(_value(new, "etag"), _value(old, "etag")),
         _value(new, "last-modified") == _value(old, "last-modified"),
+        F.when(F.coalesce(_value(new, "etag"), _value(new, "last-modified")).isNotNull(), False),
     )
     outcome = (
         F.when(F.col("version").isNull(), "no_earlier_response")

@@ -85,7 +85,9 @@ def sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
 
 
 def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
+    """A text that is already a list of tokens is measured in tokens."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    return slices_within(sizes.fill_null(0).to_numpy(), slice_bytes)
 
 
 def count_slots(rows: DataFrame, slots_of: Callable[[pa.RecordBatch], np.ndarray], n_slots: int) -> np.ndarray:
