@@ -10,7 +10,6 @@ from __future__ import annotations
 from array import array
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +17,9 @@ from pyspark.sql import functions as F
 from branchbook.llm.arrays import Runs, offsets_of
 from branchbook.llm.frames import unused_name
 from branchbook.llm.pieces import SLICE_BYTES, PieceEncoder, share_tokenizer
-from branchbook.llm.transducer import Transducer
+from branchbook.llm.transducer import Transducer, chunks_of
 from branchbook.llm.workers import text_function
 
-_CHUNK = 4096
-
 
 def encode_texts(
     documents: DataFrame, tokenizer_path: str, text_column: str = "text", ids_column: str = "token_ids"
@@ -73,17 +70,13 @@ class _Codec:
         self.encode = PieceEncoder(self._encode_pieces)
 
     def decode(self, ids: Runs) -> pa.Array:
-        return pa.array(["".join(self._transducer.decode(_chunks(run))) for run in ids], pa.string())
+        return pa.array(["".join(self._transducer.decode(chunks_of(run))) for run in ids], pa.string())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [array("I", self._transducer.encode(_chunks(piece))).tobytes() for piece in pieces]
+        return [array("I", self._transducer.encode_piece(piece)).tobytes() for piece in pieces]
 
 
 @lru_cache(maxsize=1)
 def _codec(tokenizer_json: str) -> _Codec:
     """One for each Python worker, which keeps it from task to task."""
     return _Codec(tokenizer_json)
-
-
-def _chunks(sequence: str | np.ndarray) -> list:
-    return [sequence[start : start + _CHUNK] for start in range(0, len(sequence), _CHUNK)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Mapping
 from itertools import islice
 from pathlib import Path
@@ -21,8 +22,15 @@ _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED = 48
 _MAX_TOKENIZER_BYTES = 64 << 20
 
+# Byte-level vocabularies spell these bytes as themselves, and the others in order from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SPELLING = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(0x100 + number) for number, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))
+}
+
 # The split pattern of vocabularies with word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -44,13 +52,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 def works_word_by_word(spec: Mapping) -> bool:
     """Whether the tokenizer is of a byte-level kind that is known never to look across the start of a piece."""
-    normalizers = (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
     *splitters, last = (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"] or {}])
     by_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     specials = Runs.of_bytes(pa.array([token["content"] for token in spec["added_tokens"]], pa.string()))
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     return (
-        all(normalizer in _LOCAL_NORMALIZERS for normalizer in normalizers)
+        all(normalizer in _LOCAL_NORMALIZERS for normalizer in _normalizers(spec))
         and last.get("type") == "ByteLevel"
         and not last["add_prefix_space"]
         and splitters == ([] if last.get("use_regex", True) else [by_words])
@@ -59,6 +66,21 @@ def works_word_by_word(spec: Mapping) -> bool:
     )
 
 
+def plain_word(spec: Mapping) -> Callable[[str], str | None]:
+    """A function that gives what such a tokenizer would pass to its merges, for a piece that is one Latin word.
+
+    Most pieces are, and they need none of the costly normalising and splitting. Any other piece gives nothing.
+    """
+    drops_spaces = len(spec["pre_tokenizer"].get("pretokenizers", ())) > 1
+    match = re.compile(rf"[ \n]?({_LATIN_WORD})" if drops_spaces else rf"( ?{_LATIN_WORD})").fullmatch
+    normalize = str.lower if {"type": "Lowercase"} in _normalizers(spec) else str
+    return lambda piece: (word := match(piece)) and normalize(word[1])
+
+
+def _normalizers(spec: Mapping) -> list[Mapping]:
+    return (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
+
+
 class PieceEncoder:
     """Encodes texts through a function over lists of pieces, and remembers a bounded number of its answers.
 
@@ -93,7 +115,7 @@ class PieceEncoder:
 
 
 def _piece_offsets(texts: Runs) -> np.ndarray:
-    """A piece starts with a text, at a space or line feed after a visible character, and at ``.,`` after a to z."""
+    """A piece starts with a text, at a space or line feed after a visible character, and at punctuation after a letter."""
     content = texts.values
     starts = np.zeros(len(content) + 1, bool)
     before, after = content[:-1], content[1:]
@@ -101,6 +123,9 @@ def _piece_offsets(texts: Runs) -> np.ndarray:
     # White space beyond ASCII begins with one of these bytes in UTF-8, and must stay with the space that follows.
     starts[2:-1] &= content[:-2] != 0xC2
     starts[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
-    starts[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    ends_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    # The characters from À to ÿ are letters, except × and ÷.
+    ends_letter[1:] |= (content[:-2] == 0xC3) & ((before[1:] | 0x20) != 0xB7)
+    starts[1:-1] |= ends_letter & (after >= ord("!")) & (after <= ord("/"))
     starts[texts.offsets] = True
     return np.flatnonzero(starts)

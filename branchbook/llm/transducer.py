@@ -20,17 +20,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from branchbook.llm.arrays import Runs
-from branchbook.llm.pieces import works_word_by_word
+from branchbook.llm.pieces import SPELLING, plain_word, works_word_by_word
 
-# Byte-level vocabularies spell these bytes as themselves, and the others in order from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: chr(byte) for byte in _PRINTABLE} | {
-    byte: chr(0x100 + number) for number, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))
-}
-_BYTE_OF = {char: byte for byte, char in _SPELLING.items()}
+_BYTE_OF = {char: byte for byte, char in SPELLING.items()}
 
 # The split patterns decide where a word ends from fewer than this many characters.
 _SPLIT_LOOKAHEAD = 4
+_CHUNK = 4096
 
 
 class MergeList:
@@ -105,7 +101,7 @@ class Transducer:
         ids = model["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.merges = MergeList([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self._symbols = [ids[_SPELLING[byte]] for byte in range(0x100)]
+        self._symbols = [ids[SPELLING[byte]] for byte in range(0x100)]
         self._at_word_end = {ids[char]: ids[char + (model["end_of_word_suffix"] or "")] for char in _BYTE_OF}
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_length = sorted(self._specials, key=len, reverse=True)
@@ -115,6 +111,7 @@ class Transducer:
         library = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
+        self._plain_word = plain_word(spec)
 
         # Without a decoder, tokens keep their spelling and are joined by spaces.
         self._joint = b"" if spec["decoder"] else b" "
@@ -136,6 +133,12 @@ class Transducer:
                 raw = raw[special.end() :]
         yield from self._words(unsplit + self._normalize(raw), buffer)
 
+    def encode_piece(self, piece: str) -> Iterable[int]:
+        """The ids of a text that is at hand, by the shortest way."""
+        if len(piece) < _CHUNK and (word := self._plain_word(piece)):
+            return self._end_word(list(map(self._symbols.__getitem__, word.encode())))
+        return self.encode(chunks_of(piece))
+
     def decode(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """The text of ids that arrive in chunks. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
 
@@ -167,7 +170,15 @@ class Transducer:
                 return text[settled:]
             buffer += map(self._symbols.__getitem__, text[start:end].encode())
             yield from self.merges.drain(buffer)
-            buffer[-1] = self._at_word_end[buffer[-1]]
-            yield from self.merges.apply(buffer)
+            yield from self._end_word(buffer)
             buffer.clear()
         return ""
+
+    def _end_word(self, buffer: list[int]) -> list[int]:
+        buffer[-1] = self._at_word_end[buffer[-1]]
+        return self.merges.apply(buffer)
+
+
+def chunks_of(sequence: str | np.ndarray) -> Iterator:
+    """A text or an array of ids as a stream."""
+    return (sequence[start : start + _CHUNK] for start in range(0, len(sequence), _CHUNK))

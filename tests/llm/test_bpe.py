@@ -23,7 +23,7 @@ from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashi
 both_vocabularies = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 
 AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|", "'", "'re", "'ll", "s", "e", "\u0301", "\u0338", "\u1100", "\u1161"]
-AWKWARD += [" ", " ", "\n", "\xa0", "\u3000", "\x1c", "\x85", ".", ",", "!", "Σ", "İ", "the", "7", "😀", "語", "=", "\x00"]
+AWKWARD += [" ", " ", "\n", "\xa0", "\u3000", "\x1c", "\x85", ".", ",", "!", "Σ", "İ", "the", "ßÿ", "ÀÞ", "×", "÷", "7", "😀", "語", "=", "\x00"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=50).map("".join)
 
 
@@ -80,7 +80,7 @@ def test_any_text_cut_anywhere_gives_the_ids_and_text_of_the_library(name, text,
     ours, library = both(name)
     ids = library.encode(text, add_special_tokens=False).ids
     assert list(ours.encode(cut(text, size))) == ids
-    by_pieces = PieceEncoder(lambda pieces: [np.fromiter(ours.encode([piece]), "<u4").tobytes() for piece in pieces])
+    by_pieces = PieceEncoder(lambda pieces: [np.fromiter(ours.encode_piece(piece), "<u4").tobytes() for piece in pieces])
     assert [run.tolist() for run in by_pieces(pa.array([text, None, text]))] == [ids, [], ids]
     for some in (ids, ids[1::2]):
         assert "".join(ours.decode(cut(np.array(some), size))) == library.decode(some, skip_special_tokens=False)
