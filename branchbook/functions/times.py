@@ -37,13 +37,14 @@ def moment(value: date | datetime | None) -> Column:
     return F.expr(time_literal(value))
 
 
-def hour_of(column: str) -> Column:
-    """The start of the hour. Selecting it drops rows whose time is null.
+def in_utc(column: str) -> Column:
+    """A zoned timestamp as a zone-free time. A cast would show it in the session's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(`{column}`)")
+
 
-    A tumbling window is integer arithmetic, several times cheaper than ``date_trunc``, which also
-    detours through the session's time zone.
-    """
-    return F.expr(f"window(`{column}`, '1 hour').start")
+def hour_of(column: str) -> Column:
+    """The start of the hour; null for null. ``date_trunc`` would detour through the session's time zone."""
+    return F.expr(f"CAST(date(`{column}`) AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * hour(`{column}`)")
 
 
 def day_of(column: str) -> Column:

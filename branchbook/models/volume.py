@@ -11,13 +11,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchbook.functions.times import HOUR, hours_from, is_weekend, midnight, time_literal
+from branchbook.functions.times import HOUR, hours_from, is_weekend, midnight, time_literal, time_literals
 from branchbook.operators.lookup import merge_attached
 from branchbook.sources.checkpoints import Measured, checkpoint
 
 # An hour is unusual beyond this many Poisson standard deviations from the usual count.
 _TOLERATED_DEVIATIONS = 4
-_LEARNING_DAYS = 28
+# Percentiles take whole numbers as weights. This is that of the newest day; no day falls below 1.
+_FULL_WEIGHT = 1_000_000
 
 
 def hourly_volumes(facts: DataFrame, roots: Measured) -> DataFrame:
@@ -37,20 +38,29 @@ def judge_hours(facts: DataFrame, roots: Measured, end: datetime, n_hours: int)
     return hours.withColumn("usual_rows", F.median("n_rows").over(alike)).selectExpr("*", verdict)
 
 
-def forecast(facts: DataFrame, roots: Measured, first_day: date, n_hours: int) -> DataFrame:
+def forecast(facts: DataFrame, roots: Measured, first_day: date, n_hours: int, half_life_days: float = 14) -> DataFrame:
     """``forecast_rows`` and ``actual_rows`` from a midnight on, for each root with a fact before it.
 
-    The forecast is the mean of the quartiles and the median of like hours in the weeks before. Days on
-    which the whole feed was silent are left out, and a kind of day never seen borrows from the other.
+    The forecast is the mean of the quartiles and the median of like hours on all earlier days. A day counts half
+    as much for every ``half_life_days`` that it lies before the last, so a sparse backfill does not pull the forecast
+    down. Days on which the whole feed was silent are left out, and a kind of day never seen borrows from the other.
     """
     start = midnight(first_day)
     is_past = f"{HOUR} < {time_literal(start)}"
     volumes = checkpoint(hourly_volumes(facts, roots), feed_days=f"collect_set(IF({is_past}, date({HOUR}), NULL))")
     past = volumes.rows.where(is_past)
-    learning = _every_hour(past, volumes, start - timedelta(days=_LEARNING_DAYS), 24 * _LEARNING_DAYS)
-    quartiles = "percentile(n_rows, array(0.25, 0.5, 0.75))"
+    feed_days = volumes.figures["feed_days"] or [first_day]
+    learning = (
+        past.select("root_pk")
+        .distinct()
+        .withColumn("day", F.expr(f"explode(array({time_literals(feed_days)}))"))
+        .withColumn(HOUR, F.expr("explode(transform(sequence(0, 23), n -> timestampadd(HOUR, n, day)))"))
+        .join(volumes.for_join(), ["root_pk", HOUR], "left")
+    )
+    weight = f"1 + bigint({_FULL_WEIGHT} * pow(0.5, datediff('{max(feed_days)}', day) / {half_life_days}))"
+    quartiles = "percentile(coalesce(n_rows, 0), array(0.25, 0.5, 0.75), weight)"
     rhythms = (
-        learning.where(F.to_date(HOUR).isin(volumes.figures["feed_days"]))
+        learning.withColumn("weight", F.expr(weight))
         .withColumns({"hour_of_day": F.hour(HOUR), "is_weekend": is_weekend(HOUR)})
         .groupBy("root_pk", "hour_of_day")
         .agg(

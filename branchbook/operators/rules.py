@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from branchbook.functions.times import HOUR, DateRange, hour_of, moment
+from branchbook.functions.times import HOUR, DateRange, hour_of, in_utc, moment
 from branchbook.sources.schemas import Columns, has_column, to_struct
 
 
@@ -20,16 +22,21 @@ def require_values(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows
 
 
+def is_due(rows: DataFrame, columns: Columns, run_date: date) -> Column:
+    """Whether the declared times, zoned or not, are all at or before the run date's UTC midnight. Null is not."""
+    zoned = _zoned_columns(rows, columns)
+    times = [field.name for field in to_struct(columns) if isinstance(field.dataType, TimestampNTZType)]
+    tests = [(in_utc(name) if name in zoned else F.col(name)) <= moment(run_date) for name in times]
+    return reduce(and_, tests, F.lit(True))
+
+
 def drop_future(rows: DataFrame, columns: Columns, run_date: date) -> DataFrame:
-    """Keep rows whose declared times are all at or before the run date's midnight; a null time fails."""
-    for field in to_struct(columns):
-        if isinstance(field.dataType, TimestampNTZType):
-            rows = rows.where(F.col(field.name) <= moment(run_date))
-    return rows
+    """Keep the rows that are due."""
+    return rows.where(is_due(rows, columns, run_date))
 
 
 def add_hour(rows: DataFrame, hour_column: str = HOUR) -> DataFrame:
-    """Add the hour of ``event_time`` to the rows that have one."""
+    """Add the hour of ``event_time``, which is null where that is."""
     return rows.withColumn(hour_column, hour_of("event_time"))
 
 
@@ -41,8 +48,15 @@ def keep_period(rows: DataFrame, period: DateRange) -> DataFrame:
 def validate(
     rows: DataFrame, columns: Columns, run_date: date, period: DateRange, hour_column: str = HOUR
 ) -> DataFrame:
-    """Apply all rules. Only an input with ``event_time`` gets an hour and is cut to the range."""
+    """Apply all rules, with times in UTC. Only an input with ``event_time`` gets an hour and is cut to the range."""
+    if zoned := _zoned_columns(rows, columns):
+        rows = rows.withColumns({name: in_utc(name) for name in zoned})
     rows = drop_future(require_values(rows, columns), columns, run_date)
     if has_column(columns, "event_time"):
         rows = add_hour(keep_period(rows, period), hour_column)
     return rows
+
+
+def _zoned_columns(rows: DataFrame, columns: Columns) -> list[str]:
+    zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
+    return [name for name, _ in columns if name.lower() in zoned]

@@ -36,11 +36,11 @@ FILTER_NO_FUTURE_SQL = "SELECT * FROM facts WHERE event_time <= TIMESTAMP '2024-
 
 
 def bucket_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts that have an event time, each with its hour."""
+    """Every fact with its hour, which is null where the event time is."""
     return rules.add_hour(Dataset(spark, folder)["facts"])
 
 
-BUCKET_HOUR_SQL = "SELECT *, date_trunc('hour', event_time) AS partition_time FROM facts WHERE event_time IS NOT NULL"
+BUCKET_HOUR_SQL = "SELECT *, date_trunc('hour', event_time) AS partition_time FROM facts"
 
 
 def filter_time_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,12 @@ def test_forecast_covers_every_hour_and_ignores_the_future(spark, awkward, other
     assert predictions.forecast_hourly_volume(spark, no_past).isEmpty()
 
 
+def test_forecast_learns_from_history_however_old(spark, tmp_path):
+    facts = [(1, 1.0, at("2023-01-01") + timedelta(hours=n), at("2023-02-01")) for n in range(240)]
+    found = predictions.forecast_hourly_volume(spark, write_tables(tmp_path, facts=facts, nodes=[(1, None, "a")]))
+    assert_rows(found.select("forecast_rows"), [(1.0,)] * 48)
+
+
 def test_late_facts_get_the_higher_risk(spark, delivered):
     found = rows_of(predictions.predict_late_facts(spark, f"{delivered}/sf0.01").select("late", "risk"))
     late, punctual = (np.array([risk for is_late, risk in found if is_late == wanted]) for wanted in (True, False))
