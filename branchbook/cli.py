@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from branchbook.functions.times import DateRange
-from branchbook.plans.hourly import publish_files
+from pyspark.sql import SparkSession
+
+from branchbook.plans.hourly import publish
 from branchbook.plans.runner import check_tasks, run_tasks
 from branchbook.plans.tasks import Task
 from branchbook.queries.catalogue import QUERIES
@@ -26,15 +27,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    content = tomllib.loads(options.task_file.read_text(encoding="utf-8"))
-    tasks = [Task.from_mapping(task) for task in content["tasks"]]
-    check_tasks(tasks)
-    run_tasks(build_session(content.get("spark")), tasks, options.run_date, options.progress)
+    run_tasks(*_session_and_tasks(options.task_file), options.run_date, options.progress)
 
 
 def _publish(options: argparse.Namespace) -> None:
-    period = DateRange(options.from_date, options.to_date)
-    publish_files(build_session(), options.facts, options.tree, options.target, period, options.run_time)
+    publish(*_session_and_tasks(options.task_file), options.run_time)
+
+
+def _session_and_tasks(task_file: Path) -> tuple[SparkSession, list[Task]]:
+    content = tomllib.loads(task_file.read_text(encoding="utf-8"))
+    tasks = [Task.from_mapping(task) for task in content["tasks"]]
+    check_tasks(tasks)
+    return build_session(content.get("spark")), tasks
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -71,16 +75,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--progress", help="this run's own folder; start again with the same one to resume")
     run.set_defaults(command=_run)
 
-    publish = commands.add_parser("publish", help="validate and join the fact files that came since the last run")
-    publish.add_argument("facts", help="folder of CSV files with pk,notional,event_time")
-    publish.add_argument("tree", help="CSV file or folder with pk,fk,location")
-    publish.add_argument("target", help="folder in which successive runs keep their tables")
-    publish.add_argument("--from-date", type=date.fromisoformat, required=True, help="first event day to keep")
-    publish.add_argument(
-        "--to-date", type=date.fromisoformat, default=date.max, help="last midnight to keep (default: no end)"
+    hourly = commands.add_parser("publish", help="bring the hourly tasks of a task file up to date")
+    hourly.add_argument("task_file", type=Path, help="TOML file with a list of tasks and optional Spark settings")
+    hourly.add_argument(
+        "--run-time",
+        type=_utc_time,
+        default=now,
+        help="events after the midnight before this time are held back (default: now, UTC)",
     )
-    publish.add_argument("--run-time", type=_utc_time, default=now, help="later files are left (default: now, UTC)")
-    publish.set_defaults(command=_publish)
+    hourly.set_defaults(command=_publish)
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of delivered tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")

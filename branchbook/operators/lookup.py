@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ from branchbook.sources.checkpoints import Measured, checkpoint
 # The share of rows inspected to find hot keys. It shapes the plan and never the result.
 _PROFILE_SHARE = 0.01
 
-HotKeys = Callable[[], DataFrame]
-
 
 def attach(
     rows: DataFrame,
@@ -25,7 +22,7 @@ def attach(
     on: Sequence[str] = ("pk",),
     how: str = "inner",
     spread_by: Sequence[str] = ("event_time",),
-    hot_keys: HotKeys | None = None,
+    hot_keys: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join the rows (inner, left, semi or anti) to a lookup table that has few rows per key.
 
@@ -34,17 +31,12 @@ def attach(
 
     The salt comes from the ``spread_by`` columns, so that filters and column pruning still reach the scan. Rows
     equal in all of these share a salt, and are left to Spark's own splitting of skewed joins. Rows without such
-    columns are salted from all they have. A job that joins in several steps passes one ``profile_keys`` to all.
+    columns are salted from all they have. A job that joins in several steps finds its ``hot_keys`` once for all.
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     spread = F.xxhash64(*spread_by) if set(spread_by) <= set(map(str.lower, rows.columns)) else scatter(rows)
-    return _salted_join(rows, lookup, list(on), how, spread, (hot_keys or profile_keys(rows, on))())
-
-
-def profile_keys(rows: DataFrame, on: Sequence[str] = ("pk",)) -> HotKeys:
-    """The hot keys of the rows, looked for once and only if a join needs them."""
-    return cache(lambda: _hot_keys(rows, list(on), shuffle_width(rows.sparkSession)))
+    return _salted_join(rows, lookup, list(on), how, spread, hot_keys() if hot_keys else find_hot_keys(rows, on))
 
 
 def merge_attached(figures: DataFrame, lookup: Measured, group: Sequence[str], merges: Merges) -> DataFrame:
@@ -76,8 +68,9 @@ def _salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str], width: int) -> DataFrame:
-    """``_n_salts`` for each key with over half a shuffle partition's share: fewer than ``2 * width`` rows."""
-    counts = checkpoint(rows.select(on).sample(_PROFILE_SHARE, seed=0).groupBy(on).count(), total="sum(count)")
+def find_hot_keys(rows: DataFrame, on: Sequence[str] = ("pk",)) -> DataFrame:
+    """``_n_salts`` for each key with over half a shuffle partition's share: under two rows per partition."""
+    width = shuffle_width(rows.sparkSession)
+    counts = checkpoint(rows.select(*on).sample(_PROFILE_SHARE, seed=0).groupBy(*on).count(), total="sum(count)")
     n_salts = f"ceil(count * {2 * width} / {counts.figures['total'] or 1}) AS _n_salts"
     return counts.rows.selectExpr(*on, n_salts).where("_n_salts > 1")

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.hashes import scatter
-from branchbook.functions.times import HOUR, day_of, time_literal
+from branchbook.functions.times import day_of
 from branchbook.session import shuffle_width
 from branchbook.sources.checkpoints import checkpoint
-from branchbook.sources.tables import PartitionedTable, read_files
+from branchbook.sources.tables import PartitionedTable, list_files, no_rows
 
 TARGET_FILE_BYTES = 128 << 20
 _ROWS_PER_WRITER = 5_000_000
@@ -21,32 +20,34 @@ _ROWS_PER_WRITER = 5_000_000
 def append_loads(table: PartitionedTable, facts: DataFrame) -> None:
     """Add facts in one write without touching stored files, keeping each day's loads in files of their own."""
     facts = facts.withColumn("load_day", day_of("load_time"))
-    # Each day gets writer tasks to itself, as many as its size calls for.
-    n_writers, cases = 0, ["WHEN load_day IS NULL THEN 0"]
-    for day, n_rows in facts.groupBy("load_day").count().collect():
-        n_own = ceil(n_rows / _ROWS_PER_WRITER)
-        cases.append(f"WHEN load_day = date({time_literal(day)}) THEN {n_writers} + pmod(_scatter, {n_own})")
-        n_writers += n_own
-    writers = facts.withColumn("_scatter", scatter(facts)).selectExpr("*", f"int(CASE {' '.join(cases)} END) AS _task")
-    table.append(writers.repartitionById(max(n_writers, 1), "_task"))
+    # Each day gets writer tasks to itself, as many as its size calls for. The calendar bounds the days.
+    days = facts.groupBy(F.col("load_day").alias("_day")).agg(F.ceil(F.count("*") / _ROWS_PER_WRITER).alias("_n_own"))
+    days = checkpoint(days.selectExpr("*", "sum(_n_own) OVER (ORDER BY _day) AS _through"), n_writers="max(_through)")
+    task = (F.col("_through") - 1 - F.pmod(scatter(facts), "_n_own")).cast("int")
+    writers = facts.join(F.broadcast(days.rows), F.expr("load_day <=> _day")).withColumn("_task", task)
+    table.append(writers.repartitionById(days.figures["n_writers"] or 1, "_task"))
 
 
 def files_per_hour(table: PartitionedTable) -> DataFrame:
     """``n_files`` and ``n_bytes`` of each stored hour. The files are listed but not opened."""
-    listing = [("path", "STRING"), ("modificationTime", "TIMESTAMP_LTZ"), ("length", "BIGINT"), ("content", "BINARY")]
-    paths = [table.path] if table.folders() else []
-    files = read_files(table.spark, paths, [*listing, (HOUR, "TIMESTAMP")], "binaryFile")
-    return files.groupBy(HOUR).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS n_bytes"))
+    hour = [(table.partition_column, "TIMESTAMP")]
+    is_empty = not table.folders()
+    files = no_rows(table.spark, [*hour, ("length", "BIGINT")]) if is_empty else list_files(table.spark, table.path, hour)
+    return files.groupBy(table.partition_column).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS n_bytes"))
 
 
 def compact(table: PartitionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[datetime]:
     """Rewrite the hours that have more files than their size needs, and return them. No row changes."""
+    table.recover()
+    hour = table.partition_column
     sizes = files_per_hour(table).selectExpr("*", f"ceil(n_bytes / {file_bytes}) AS n_needed")
-    fragmented = checkpoint(sizes.where("n_files > n_needed"), hours=f"collect_set({HOUR})", n_bytes="sum(n_bytes)")
-    hours = sorted(fragmented.figures["hours"])
-    if hours:
-        rows = table.read_partitions(hours)
-        parts = rows.join(fragmented.for_join(), HOUR).withColumn("_part", F.pmod(scatter(rows), "n_needed"))
+    fragmented = checkpoint(sizes.where("n_files > n_needed"), hours=f"collect_set(`{hour}`)", n_bytes="sum(n_bytes)")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        parts = rows.join(fragmented.for_join(), hour).withColumn("_part", F.pmod(scatter(rows), "n_needed"))
         n_tasks = max(shuffle_width(table.spark), fragmented.figures["n_bytes"] // file_bytes)
-        table.overwrite(parts.repartition(n_tasks, HOUR, "_part"), balance=False)
+        return parts.repartition(n_tasks, hour, "_part")
+
+    hours = sorted(fragmented.figures["hours"])
+    table.rewrite(hours, merged, balance=False)
     return hours

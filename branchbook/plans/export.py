@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.lookup import attach
@@ -12,7 +14,11 @@ from branchbook.operators.ranges import covered_hours
 from branchbook.plans.tasks import Step, Task, require_columns
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import write_export
-from branchbook.sources.tables import PartitionedTable, hour_rows
+from branchbook.sources.files import list_names
+from branchbook.sources.snapshots import open_table
+from branchbook.sources.tables import PartitionedTable, Table, hour_rows
+
+_COPIES_PER_TASK = 8
 
 
 def check(task: Task) -> None:
@@ -21,21 +27,44 @@ def check(task: Task) -> None:
     require_columns(task.inputs[0], task.hour_column)
 
 
-def steps(spark: SparkSession, task: Task, run_date: date) -> list[Step]:
-    """One step, which reads only the requested hours and shuffles nothing."""
+def steps(spark: SparkSession, task: Task, run_date: date, finished: Collection[str] = ()) -> list[Step]:
+    """One step, which exports the requested hours as they stand now and shuffles nothing."""
+    if finished:
+        return []
     (source,) = task.inputs
-    table = PartitionedTable(spark, source.path, source.columns, task.hour_column)
-    return [lambda: write_export(table.read_range(task.period), task.target, task.hour_column, balance=False)]
+    table = open_table(spark, source.path, source.columns, task.hour_column).pinned()
+    hours = table.hours_in(task.period)
+
+    def export() -> None:
+        write_export(table.read_partitions(hours), task.target, task.hour_column, balance=False)
+        _drop_other_hours(table, task.target, hours, task.period)
+
+    return [Step(export)]
 
 
-def serve_requests(table: PartitionedTable, period: DateRange, requests: DataFrame, target: str) -> None:
+def serve_requests(table: Table, period: DateRange, requests: DataFrame, target: str) -> None:
     """Export every request's range to ``<target>/request_id=N`` in one pass over the requested hours.
 
-    An hour is read once however many requests want it. A request with a null end or a backward range
-    gets nothing.
+    An hour is read once however many requests want it. A request with a null end or a backward range gets nothing.
+    A request that was served before is left with exactly what it gets now.
     """
+    table = table.pinned()
+    served_before = set(list_names(table.spark, target))
     stored = hour_rows(table.spark, table.hours_in(period))
     covered = covered_hours(requests, stored, period).select("request_id", HOUR)
     wanted = checkpoint(covered, hours=f"collect_set({HOUR})")
     rows = attach(table.read_partitions(wanted.figures["hours"]), wanted, [HOUR])
-    write_export(rows, target, "request_id", HOUR, balance=not wanted.fits_broadcast)
+    # A task writes every copy of the rows it reads, unless there are so many that a shuffle must share them out.
+    is_light = wanted.fits_broadcast and wanted.max_rows <= _COPIES_PER_TASK * len(wanted.figures["hours"])
+    write_export(rows, target, "request_id", HOUR, balance=not is_light)
+    if served_before:
+        served = requests.select("request_id").join(wanted.for_join(), "request_id", "left")
+        for request_id, hours in served.groupBy("request_id").agg(F.collect_set(HOUR)).toLocalIterator():
+            if f"request_id={request_id}" in served_before:
+                _drop_other_hours(table, f"{target}/request_id={request_id}", hours, period)
+
+
+def _drop_other_hours(table: Table, export: str, hours: Collection[datetime], period: DateRange) -> None:
+    """An export made again must lose the hours of the period that it no longer gets."""
+    exported = PartitionedTable(table.spark, export, table.columns, table.partition_column)
+    exported.remove({hour for hour in exported.folders() if hour in period} - set(hours))

@@ -1,126 +1,151 @@
-"""The hourly run over a growing feed: publish everything up to the last midnight, late rows included.
+"""The hourly run: keep the tables of a task list equal to a fresh build from whatever lies in the landing folders.
 
-A run leaves the tables as validating and joining the whole feed would, but parses only the lines that arrived
-since the last finished run. Valid facts that are not yet due wait in a small table for a later day. Only the
-hours that gain a fact are written, unless the tree has changed.
+A run opens only the fact files that are new or changed, and writes only the hours that those files, newly due facts
+or a changed tree affect. Its hourly tables are snapshot tables. Each commits its rows together with the record of what
+they were made from, so a run that fails anywhere is made up for by the next, and exports can run at any time.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.functions.hashes import checksum
-from branchbook.functions.times import HOUR, DateRange, moment, time_literal
 from branchbook.operators.lookup import attach
-from branchbook.operators.rules import add_hour, keep_period, require_values
-from branchbook.plans.join import join_partners, join_stored_hours
-from branchbook.sources.checkpoints import Measured, checkpoint
-from branchbook.sources.files import is_complete, list_names, make_folder
-from branchbook.sources.lines import parse_lines, read_deliveries, read_lines
-from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, VALID_FACT
-from branchbook.sources.tables import PartitionedTable, WholeTable
-
-_RUN_NAME = "%Y%m%dT%H%M%S%f"
+from branchbook.operators.rules import is_due, validate
+from branchbook.plans.join import join_partners, joined_columns
+from branchbook.plans.refresh import hours_changed_by_tree
+from branchbook.plans.runner import check_tasks, run_tasks
+from branchbook.plans.tasks import Input, Task
+from branchbook.plans.validate import validated_columns
+from branchbook.sources.checkpoints import Measured, checkpoint, measure
+from branchbook.sources.files import exists, make_folder
+from branchbook.sources.lines import parse_lines, read_named_lines
+from branchbook.sources.schemas import has_column
+from branchbook.sources.snapshots import SnapshotTable, open_table
+from branchbook.sources.tables import WholeTable, list_files
+
+_FILE = "source_file"
+_LEDGER = ((_FILE, "STRING"), ("length", "BIGINT"), ("modified", "BIGINT"), ("hours", "ARRAY<TIMESTAMP>"))
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class HourlyPublisher:
-    """The tables that successive runs keep in one folder."""
-
-    spark: SparkSession
-    folder: str
-    period: DateRange
-
-    @property
-    def validated(self) -> PartitionedTable:
-        """Valid facts by hour, each with the run that published it."""
-        return PartitionedTable(self.spark, f"{self.folder}/validated", (*VALID_FACT, ("run_time", "TIMESTAMP")))
-
-    @property
-    def joined(self) -> PartitionedTable:
-        """Valid facts with their locations, by hour."""
-        return PartitionedTable(self.spark, f"{self.folder}/joined", JOINED_FACT)
-
-    def last_run(self) -> datetime | None:
-        """The time of the newest run that finished."""
-        for name in reversed(list_names(self.spark, f"{self.folder}/held")):
-            if is_complete(self.spark, f"{self.folder}/held/{name}"):
-                return datetime.strptime(name, _RUN_NAME)
-        return None
-
-    def run(self, lines: DataFrame, places: Measured, run_time: datetime) -> list[datetime]:
-        """Validate, then join, what the feed held at ``run_time``. Returns the hours that gained a fact.
-
-        ``lines`` has ``raw_line`` and ``load_time``. Repeating a finished run does nothing; after a run
-        that failed, the next one does the work of both.
-        """
-        previous = self.last_run()
-        if previous is not None and previous >= run_time:
-            return []
-        is_due = f"event_time <= {time_literal(run_time.date())}"
-        pending = checkpoint(self._pending(lines, previous, run_time), hours=f"collect_set(IF({is_due}, {HOUR}, NULL))")
-        hours = sorted(pending.figures["hours"])
-
-        published = self.validated.read_partitions(hours).where(f"run_time <= {time_literal(previous)}")
-        due = pending.rows.where(is_due).withColumn("run_time", moment(run_time))
-        self.validated.overwrite(published.unionByName(due))
-
-        self._note_tree(places, run_time)
-        if len(self._trees_since(previous)) == 1:
-            join_stored_hours(self.validated, hours, places, self.joined)
+def publish(spark: SparkSession, tasks: Sequence[Task], run_time: datetime) -> None:
+    """Check all tasks, then bring the hourly ones up to date, in order. The others run only if they never have."""
+    check_tasks(tasks)
+    for task in tasks:
+        if task.frequency is None:
+            if not exists(spark, marker := f"{task.target}/_ran/{task.digest()}"):
+                run_tasks(spark, [task], run_time.date())
+                make_folder(spark, marker)
+        elif task.job == "validate":
+            feeds = [source for source in task.inputs if has_column(source.columns, "event_time")]
+            for feed in feeds:
+                follow_files(spark, task, feed, run_time.date())
+            if whole := [source for source in task.inputs if source not in feeds]:
+                run_tasks(spark, [replace(task, inputs=whole)], run_time.date())
+        elif task.job == "join":
+            follow_tables(spark, task)
         else:
-            _log.info("the tree has changed: joining all hours again")
-            self.joined.rebuild(self.joined.folders(), attach(self.validated.read(), places))
-
-        # Written last: its completion is what marks the run as finished.
-        self._held(run_time).replace(pending.rows.where(f"NOT {is_due}"))
-        _log.info("run of %s: %d hours gained facts", run_time, len(hours))
-        return hours
-
-    def stored_counts(self) -> DataFrame:
-        """``n_validated`` and ``n_joined`` of each stored hour."""
-        validated = self.validated.read().selectExpr(HOUR, "false AS is_joined")
-        both = validated.union(self.joined.read().selectExpr(HOUR, "true AS is_joined"))
-        return both.groupBy(HOUR).agg(
-            F.expr("count_if(NOT is_joined) AS n_validated"), F.expr("count_if(is_joined) AS n_joined")
-        )
-
-    def _pending(self, lines: DataFrame, previous: datetime | None, run_time: datetime) -> DataFrame:
-        """The valid facts that have arrived and that no finished run has published."""
-        arrived = lines.where(f"load_time <= {time_literal(run_time)}")
-        if previous is not None:
-            arrived = arrived.where(f"load_time > {time_literal(previous)}")
-        facts = require_values(parse_lines(arrived.select("raw_line"), RAW_FACT), RAW_FACT)
-        facts = add_hour(keep_period(facts, self.period))
-        return facts if previous is None else facts.unionByName(self._held(previous).read())
-
-    def _held(self, run_time: datetime) -> WholeTable:
-        return WholeTable(self.spark, f"{self.folder}/held/{run_time.strftime(_RUN_NAME)}", VALID_FACT)
-
-    def _note_tree(self, places: Measured, run_time: datetime) -> None:
-        """Record which tree a run joins with before it does, so that a run that then fails counts too."""
-        ((tree,),) = places.rows.selectExpr(checksum(places.rows.columns)).collect()
-        make_folder(self.spark, f"{self.folder}/trees/{run_time.strftime(_RUN_NAME)}_{tree}")
-
-    def _trees_since(self, run_time: datetime | None) -> set[str]:
-        """The checksums of the trees that this run and all later ones joined with."""
-        noted = [name.split("_") for name in list_names(self.spark, f"{self.folder}/trees")]
-        return {tree for run, tree in noted if run_time is None or run >= run_time.strftime(_RUN_NAME)}
-
-
-def publish_files(
-    spark: SparkSession, fact_path: str, tree_path: str, target: str, period: DateRange, run_time: datetime
-) -> list[datetime]:
-    """Make one hourly run over raw CSV files. Returns the hours that gained a fact.
-
-    A fact file must not change once it is there, and its modification time must be when it appeared.
+            run_tasks(spark, [task], run_time.date())
+
+
+def follow_files(spark: SparkSession, task: Task, feed: Input, run_date: date) -> list[datetime]:
+    """Bring a feed's validated table in line with its folder, and return the hours rebuilt.
+
+    A ledger holds each file's length and modification time, so a file counts as changed whatever its age. Every row
+    names its file: a file delivered again replaces its own rows, and one taken away takes them along. Valid facts
+    that are not yet due wait beside the ledger. A changed declaration, an earlier run date or a write by another
+    job makes the run start afresh.
+    """
+    columns = (*validated_columns(feed.columns, task.hour_column), (_FILE, "STRING"))
+    table = SnapshotTable(spark, f"{task.target}/{feed.name}", columns, task.hour_column)
+    version, last = table.latest_version(), table.notes()
+    notes = {"task": task.digest(), "version": version + 1, "run_date": run_date.isoformat()}
+    continues = last.get("task") == notes["task"] and last["version"] == version and last["run_date"] <= notes["run_date"]
+    before = table.pinned(version if continues else 0)
+
+    ledger = before.side_table("ledger", _LEDGER)
+    changed = _changed_files(list_files(spark, feed.path), ledger)
+    if continues and not changed.max_rows and last["run_date"] == notes["run_date"]:
+        return []
+
+    def of_other_files(rows: DataFrame) -> DataFrame:
+        return attach(rows, changed.select(_FILE), [_FILE], "left_anti")
+
+    lines = read_named_lines(spark, feed.path, changed.figures["to_read"]).withColumnRenamed("file_name", _FILE)
+    arrived = validate(parse_lines(lines, feed.columns), feed.columns, date.max, task.period, task.hour_column)
+    pending = arrived.unionByName(of_other_files(before.side_table("held", columns)))
+    pending = checkpoint(
+        pending.withColumn("_is_due", is_due(pending, feed.columns, run_date)),
+        hours=f"collect_set(IF(_is_due, `{task.hour_column}`, NULL))",
+    )
+    hours = sorted({*pending.figures["hours"], *(changed.figures["old_hours"] if continues else table.folders())})
+    due = pending.rows.where("_is_due").drop("_is_due")
+    file_hours = pending.rows.groupBy(_FILE).agg(F.collect_set(task.hour_column).alias("hours"))
+    entries = changed.rows.where("length IS NOT NULL").drop("hours").join(file_hours, _FILE, "left")
+    table.commit(
+        hours,
+        of_other_files(before.read_partitions(hours)).unionByName(due),
+        notes=notes,
+        ledger=of_other_files(ledger).unionByName(entries),
+        held=pending.rows.where("NOT _is_due").drop("_is_due"),
+    )
+    _log.info("%s: %d files changed, %d hours rebuilt", feed.name, changed.max_rows, len(hours))
+    return hours
+
+
+def _changed_files(listing: DataFrame, ledger: DataFrame) -> Measured:
+    """Each new, changed or vanished file with its present ``length`` and ``modified``, and the ``hours`` it had."""
+    known = ledger.selectExpr(_FILE, "struct(length, modified) AS known", "hours")
+    both = listing.withColumnRenamed("file_name", _FILE).join(known, _FILE, "full")
+    return checkpoint(
+        both.where("NOT struct(length, modified) <=> known").drop("known"),
+        to_read=f"collect_list(IF(length IS NULL, NULL, {_FILE}))",
+        old_hours="array_distinct(flatten(collect_list(hours)))",
+    )
+
+
+def follow_tables(spark: SparkSession, task: Task) -> list[datetime]:
+    """Bring a join task's target in line with its inputs, and return the hours rebuilt.
+
+    These are the hours that the facts table has replaced since the last run, and those with a key that the tree now
+    places differently. An unchanged tree is not walked again. A plain facts table keeps no record of its changes, so
+    all its hours are joined.
     """
-    places = join_partners(require_values(parse_lines(read_lines(spark, tree_path), TREE), TREE))
-    return HourlyPublisher(spark, target, period).run(read_deliveries(spark, fact_path), places, run_time)
+    facts, tree = task.inputs
+    source = open_table(spark, facts.path, facts.columns, task.hour_column)
+    target = SnapshotTable(spark, task.target, joined_columns(task), task.hour_column)
+    nodes = WholeTable(spark, tree.path, tree.columns).read()
+    notes, last = {"task": task.digest(), "tree": str(nodes.selectExpr(checksum(nodes.columns)).first()[0])}, target.notes()
+    if isinstance(source, SnapshotTable):
+        source = source.pinned()
+        notes["facts"] = source.version
+    continues = last.get("task") == notes["task"] and "facts" in notes and "facts" in last
+    if continues and notes.items() <= last.items():
+        return []
+
+    stored = source.hours_in(task.period)
+    if not continues:
+        places, hours = join_partners(nodes), {*stored, *target.folders()}
+    else:
+        replaced = source.folders().items() ^ source.pinned(last["facts"]).folders().items()
+        hours = {hour for hour, _ in replaced if hour in task.period}
+        place_columns = [column for column in tree.columns if column[0].lower() != "fk"]
+        places = old_places = measure(target.side_table("places", place_columns))
+        if last["tree"] != notes["tree"]:
+            places = join_partners(nodes)
+            others = source.read_partitions(set(stored) - hours)
+            hours.update(hours_changed_by_tree(others, old_places, places, task.hour_column))
+
+    rows = attach(source.read_partitions(hours & set(stored)), places)
+    new_places = {} if continues and last["tree"] == notes["tree"] else {"places": places.rows}
+    target.commit(hours, rows, balance=not places.fits_broadcast, notes=notes, **new_places)
+    _log.info("%s: %d hours joined", task.target, len(hours))
+    return sorted(hours)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchbook.errors import InputError
 from branchbook.operators.levels import levels
-from branchbook.operators.lookup import attach
+from branchbook.operators.lookup import attach, find_hot_keys
 from branchbook.plans.tasks import Input, Step, Task, require_columns
 from branchbook.sources.checkpoints import Measured
 from branchbook.sources.schemas import Columns, has_column
-from branchbook.sources.tables import PartitionedTable, WholeTable
+from branchbook.sources.snapshots import open_table
+from branchbook.sources.tables import WholeTable
 
 
 def check(task: Task) -> None:
@@ -33,26 +34,35 @@ def check(task: Task) -> None:
         raise InputError(f"{facts.name} and {tree.name} both declare {', '.join(shared)}")
 
 
-def steps(spark: SparkSession, task: Task, run_date: date) -> list[Step]:
-    """One step per part of the stored hours in range. The tree is walked once, when first needed."""
+def steps(spark: SparkSession, task: Task, run_date: date, finished: Collection[str] = ()) -> list[Step]:
+    """Steps for the stored hours in range that are not ``finished``.
+
+    The tree is walked, and hot keys are looked for, once and only when needed. While the tree fits a broadcast, no
+    fact is shuffled.
+    """
     facts, tree = task.inputs
-    source = PartitionedTable(spark, facts.path, facts.columns, task.hour_column)
-    target = PartitionedTable(spark, task.target, (*facts.columns, *_attached_columns(tree)), task.hour_column)
+    source = open_table(spark, facts.path, facts.columns, task.hour_column)
+    target = open_table(spark, task.target, joined_columns(task), task.hour_column)
+    stored = source.hours_in(task.period)
+    hours = [hour for hour in stored if hour.isoformat() not in finished]
     places = cache(lambda: join_partners(WholeTable(spark, tree.path, tree.columns).read()))
+    hot_keys = cache(lambda: find_hot_keys(source.read_partitions(hours)))
 
-    def join_part(part: list[datetime]) -> None:
-        join_stored_hours(source, part, places(), target)
+    def join_hours(part: list[datetime]) -> None:
+        joined = attach(source.read_partitions(part), places(), hot_keys=hot_keys)
+        target.overwrite(joined, balance=not places().fits_broadcast)
 
-    hours = source.hours_in(task.period)
-    size = ceil(len(hours) / task.n_steps)
-    return [partial(join_part, hours[number * size : (number + 1) * size]) for number in range(task.n_steps)]
+    if not stored:
+        return [] if finished else [Step(partial(join_hours, []))]
+    size = ceil(len(stored) / task.n_steps)
+    parts = [hours[first : first + size] for first in range(0, len(hours), size)]
+    return [Step(partial(join_hours, part), [hour.isoformat() for hour in part]) for part in parts]
 
 
-def join_stored_hours(
-    source: PartitionedTable, hours: Collection[datetime], places: Measured, target: PartitionedTable
-) -> None:
-    """Join some hours of one hourly table into another. While the places fit a broadcast, no fact is shuffled."""
-    target.overwrite(attach(source.read_partitions(hours), places), balance=not places.fits_broadcast)
+def joined_columns(task: Task) -> Columns:
+    """The columns of the task's target."""
+    facts, tree = task.inputs
+    return (*facts.columns, *_attached_columns(tree))
 
 
 def join_partners(tree: DataFrame) -> Measured:

@@ -1,59 +1,56 @@
 """Bringing the stored joined table up to date by rebuilding only the hours that need it.
 
-An hour is replaced whole, so each rebuilt hour is joined again from all its clean facts, never from
-the new ones alone. That also makes every refresh safe to repeat.
+An hour is replaced whole, so each rebuilt hour is joined again from all its clean facts, never from the new ones
+alone. That also makes every refresh safe to repeat. The clean facts are a table by hour too, and only the folders of
+the rebuilt hours are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.merges import merge_by
-from branchbook.functions.times import HOUR, ONE_HOUR, DateRange, is_among, time_literal
+from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import keep_period
 from branchbook.sources.checkpoints import Measured, checkpoint
-from branchbook.sources.tables import PartitionedTable, distinct_values
+from branchbook.sources.tables import Table, distinct_values
 
 
-def refresh_arrivals(table: PartitionedTable, facts: DataFrame, arrived: DataFrame, places: Measured) -> list[datetime]:
+def refresh_arrivals(table: Table, facts: Table, arrived: DataFrame, places: Measured) -> list[datetime]:
     """Rebuild the hours in which a newly ``arrived`` fact has a place, and return them.
 
-    ``facts`` are all clean facts, the new ones included.
+    ``facts`` holds all clean facts, the new ones included.
     """
-    hours = _hours_with_keys(arrived, places)
-    table.overwrite(attach(_in_hours(facts, hours), places))
+    hours = _hours_with_keys(arrived, places, table.partition_column)
+    table.overwrite(attach(facts.read_partitions(hours), places))
     return hours
 
 
-def backfill(table: PartitionedTable, facts: DataFrame, places: Measured, period: DateRange) -> None:
+def backfill(table: Table, facts: DataFrame, places: Measured, period: DateRange) -> None:
     """Join one date range again. An hour for which that gives no row keeps what it had."""
     table.overwrite(attach(keep_period(facts, period), places))
 
 
-def follow_tree_change(table: PartitionedTable, facts: DataFrame, old: Measured, new: Measured) -> list[datetime]:
+def follow_tree_change(table: Table, facts: Table, old: Measured, new: Measured) -> list[datetime]:
     """Turn a table joined with the ``old`` places into one joined with the ``new``, and return the hours rebuilt.
 
-    Only keys that are renamed, or that just one tree reaches, matter. An hour left empty is removed.
+    An hour left empty is removed.
     """
-    both = old.rows.selectExpr("*", "-1 AS _change").unionByName(new.rows.selectExpr("*", "1 AS _change"))
-    changed = merge_by(both, new.rows.columns, {"_change": F.sum}).where("_change != 0")
-    hours = _hours_with_keys(facts, checkpoint(changed.select("pk")))
-    table.rebuild(hours, attach(_in_hours(facts, hours), new))
+    hours = hours_changed_by_tree(facts.read(), old, new, table.partition_column)
+    table.rebuild(hours, attach(facts.read_partitions(hours), new), balance=not new.fits_broadcast)
     return hours
 
 
-def _hours_with_keys(facts: DataFrame, keys: Measured) -> list[datetime]:
-    return distinct_values(attach(facts.select("pk", HOUR), keys.select("pk"), how="left_semi"), HOUR)
+def hours_changed_by_tree(facts: DataFrame, old: Measured, new: Measured, hour_column: str = HOUR) -> list[datetime]:
+    """The hours with a fact whose key is renamed, or is reached by just one tree. Only the facts' keys are read."""
+    both = old.rows.selectExpr("*", "-1 AS _change").unionByName(new.rows.selectExpr("*", "1 AS _change"))
+    changed = checkpoint(merge_by(both, new.rows.columns, {"_change": F.sum}).where("_change != 0").select("pk"))
+    return _hours_with_keys(facts, changed, hour_column) if changed.max_rows else []
 
 
-def _in_hours(facts: DataFrame, hours: Collection[datetime]) -> DataFrame:
-    if hours:
-        # The bounds repeat the list in a form that skips files of a source not stored by hour.
-        first, end = time_literal(min(hours)), time_literal(max(hours) + ONE_HOUR)
-        facts = facts.where(f"event_time >= {first} AND event_time < {end}")
-    return facts.where(is_among(HOUR, hours))
+def _hours_with_keys(facts: DataFrame, keys: Measured, hour_column: str) -> list[datetime]:
+    return distinct_values(attach(facts.select("pk", hour_column), keys.select("pk"), how="left_semi"), hour_column)

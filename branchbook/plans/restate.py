@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, time_literal
 from branchbook.sources.checkpoints import Measured, checkpoint
-from branchbook.sources.snapshots import SnapshotTable
-from branchbook.sources.tables import PartitionedTable, distinct_values
+from branchbook.sources.tables import Table, distinct_values
 
 
-def overwrite_deliveries(table: PartitionedTable | SnapshotTable, deliveries: DataFrame) -> None:
+def overwrite_deliveries(table: Table, deliveries: DataFrame) -> None:
     """Write the deliveries oldest first. Each replaces the hours in which it has a row."""
     for load_time in distinct_values(deliveries, "load_time"):
         table.overwrite(deliveries.where(f"load_time = {time_literal(load_time)}"))
@@ -28,7 +27,7 @@ def newest_deliveries(deliveries: DataFrame) -> Measured:
     return checkpoint(newest, hours=f"collect_set({HOUR})")
 
 
-def replace_claimed_hours(table: PartitionedTable, claims: DataFrame) -> list[datetime]:
+def replace_claimed_hours(table: Table, claims: DataFrame) -> list[datetime]:
     """Give each claimed hour exactly the keyed rows of its newest delivery, and return those hours.
 
     Any row claims its hour, also one without ``pk``. An hour whose newest delivery has no keyed row is
@@ -41,15 +40,20 @@ def replace_claimed_hours(table: PartitionedTable, claims: DataFrame) -> list[da
 
 
 def newest_versions(facts: DataFrame) -> DataFrame:
-    """One row per ``pk`` and ``event_time``: the last loaded, then the greatest amount (NaN highest, null lowest)."""
-    winners = facts.groupBy("pk", "event_time", HOUR).agg(F.expr("max(struct(load_time, notional)) AS winner"))
-    return winners.select("pk", "winner.notional", "event_time", HOUR, "winner.load_time")
+    """One row per ``pk`` and ``event_time``: the last loaded, then the greatest amount (NaN highest, null lowest).
+
+    One shuffle into even ranges of time serves both the choice and a write by hour, which needs no ``balance``.
+    """
+    fact = [HOUR, "event_time", "pk"]
+    newest_first = Window.partitionBy(fact).orderBy(F.desc("load_time"), F.desc("notional"))
+    ranked = facts.repartitionByRange(*fact).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
-def upsert(table: PartitionedTable, corrections: DataFrame) -> None:
+def upsert(table: Table, corrections: DataFrame) -> None:
     """Insert new facts and update known ones, rewriting only the hours that have a correction.
 
     The winner is a maximum, so corrections may be merged in any order and any number of times.
     """
-    stored = table.read_partitions(distinct_values(corrections, HOUR))
-    table.overwrite(newest_versions(stored.unionByName(corrections)))
+    hours = distinct_values(corrections, HOUR)
+    table.rewrite(hours, lambda stored: newest_versions(stored.unionByName(corrections)), balance=False)

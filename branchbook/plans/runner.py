@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 from branchbook.errors import UnknownJobError
 from branchbook.plans import export, join, validate
-from branchbook.plans.tasks import Task
-from branchbook.sources.files import exists, make_folder
+from branchbook.plans.tasks import Task, digest_of
+from branchbook.sources.files import list_names, read_bytes, write_bytes
 
 JOBS = {"validate": validate, "join": join, "export": export}
 
@@ -36,23 +36,29 @@ def run_tasks(
 ) -> bool:
     """Check all tasks, then run them in order. Returns whether the run finished.
 
-    With a ``progress`` folder, each finished step is recorded there, and the same run started again
-    skips it. A step that was cut short is simply repeated, since every step replaces what it writes.
-    A run stops early, to be resumed later, once it has made ``max_steps`` steps.
+    With a ``progress`` folder, what each step has finished is recorded there, and the same run started again does
+    the rest. If that includes work for a task that had seemed finished, the tasks after it start over. A step that
+    was cut short is simply repeated, since every step replaces what it writes. A run stops early, to be resumed
+    later, once it has made ``max_steps`` steps.
     """
     check_tasks(tasks)
-    run_name = sha256(repr((run_date, list(tasks))).encode()).hexdigest()[:16]
-    n_made = 0
-    for task_number, task in enumerate(tasks):
-        for step_number, step in enumerate(JOBS[task.job].steps(spark, task, run_date)):
-            marker = f"{progress}/{run_name}/{task_number}-{task.job}-{step_number}"
-            if progress and exists(spark, marker):
-                continue
+    n_made, history = 0, digest_of(run_date)
+    for number, task in enumerate(tasks):
+        record = f"{progress}/{number}-{task.job}-{digest_of(history, task.digest())}"
+        finished = _recorded_parts(spark, record) if progress else set()
+        for step in JOBS[task.job].steps(spark, task, run_date, finished):
             if n_made == max_steps:
                 return False
-            _log.info("task %d (%s), step %d: writing %s", task_number, task.job, step_number, task.target)
-            step()
+            _log.info("task %d (%s): writing %s", number, task.job, task.target)
+            step.run()
             n_made += 1
+            finished.update(step.parts)
             if progress:
-                make_folder(spark, marker)
+                write_bytes(spark, f"{record}/{digest_of(step.parts)}.json", json.dumps(step.parts).encode())
+        history = digest_of(history, task.digest(), sorted(finished))
     return True
+
+
+def _recorded_parts(spark: SparkSession, record: str) -> set[str]:
+    names = [name for name in list_names(spark, record) if name.endswith(".json")]
+    return {part for name in names for part in json.loads(read_bytes(spark, f"{record}/{name}"))}

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from hashlib import sha256
+from typing import Any, NamedTuple
 
 from branchbook.errors import InputError
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.sources.schemas import Columns, has_column
 
-# A piece of a task that is safe to repeat, and after which a run may stop.
-Step = Callable[[], None]
+
+class Step(NamedTuple):
+    """A piece of a task that is safe to repeat, and after which a run may stop. ``parts`` names what it finishes."""
+
+    run: Callable[[], object]
+    parts: Sequence[str] = ("all",)
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,7 @@ class Task:
     """One use of a job: ``validate``, ``join`` or ``export``.
 
     A join with ``n_steps`` above one writes its hours in that many parts, so that a restart repeats less.
+    ``frequency`` is ``hourly`` for a task that every hourly run repeats. Without it, only the first run makes it.
     """
 
     job: str
@@ -39,10 +45,13 @@ class Task:
     period: DateRange
     hour_column: str = HOUR
     n_steps: int = 1
+    frequency: str | None = None
 
     def __post_init__(self) -> None:
         if self.n_steps < 1:
             raise ValueError(f"a task has at least one step, not {self.n_steps}")
+        if self.frequency not in (None, "hourly"):
+            raise ValueError(f"a task can only be scheduled hourly, not {self.frequency!r}")
 
     @classmethod
     def from_mapping(cls, task: Mapping[str, Any]) -> Task:
@@ -52,9 +61,14 @@ class Task:
             for source in task["inputs"]
         ]
         period = DateRange(date.fromisoformat(str(task["from_date"])), date.fromisoformat(str(task["to_date"])))
-        optional = {key: task[key] for key in ("hour_column", "n_steps") if key in task}
+        optional = {key: task[key] for key in ("hour_column", "n_steps", "frequency") if key in task}
         return cls(task["job"], inputs, task["target"], period, **optional)
 
+    def digest(self) -> str:
+        """A short name for all that decides the task's result."""
+        inputs = [(source.name, source.path, list(map(tuple, source.columns))) for source in self.inputs]
+        return digest_of(self.job, inputs, self.target, self.period, self.hour_column)
+
     def require_inputs(self, file_format: str, kinds: Sequence[str] | None = None) -> None:
         """Refuse inputs of another format, or of another number or order of kinds if those are given."""
         given = [source.kind for source in self.inputs]
@@ -65,6 +79,11 @@ class Task:
                 raise InputError(f"{self.job} reads {file_format}, but {source.name} is {source.format}")
 
 
+def digest_of(*values: object) -> str:
+    """A short name that changes with the values."""
+    return sha256(repr(values).encode()).hexdigest()[:16]
+
+
 def require_columns(source: Input, *names: str) -> None:
     """Refuse an input that does not declare the given columns."""
     missing = [name for name in names if not has_column(source.columns, name)]

@@ -1,63 +1,84 @@
-"""Stored tables derived from the tree, kept current as new versions of it are delivered."""
+"""Stored tables derived from the tree. A new version of the tree writes only what it changes."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.functions import folds
-from branchbook.functions.times import time_literal
+from branchbook.functions.times import moment, time_literal
 from branchbook.operators.ancestry import pairs_on_paths
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import checkpoint
-from branchbook.sources.staging import staged
-from branchbook.sources.tables import WholeTable, no_rows
+from branchbook.sources.layers import LayeredTable
+from branchbook.sources.schemas import names_of
+from branchbook.sources.tables import PartitionedTable, no_rows
 
 CLOSURE = (("ancestor_pk", "BIGINT"), ("pk", "BIGINT"), ("distance", "INT"))
-HISTORY = (
-    ("pk", "BIGINT"),
-    ("version_no", "INT"),
-    ("fk", "BIGINT"),
-    ("location", "STRING"),
-    ("valid_from", "TIMESTAMP"),
-    ("valid_to", "TIMESTAMP"),
-)
 
+_RUN = (("pk", "BIGINT"), ("version_no", "INT"), ("fk", "BIGINT"), ("location", "STRING"), ("valid_from", "TIMESTAMP"))
+HISTORY = (*_RUN, ("valid_to", "TIMESTAMP"))
 
-def start_history(history: WholeTable, nodes: DataFrame) -> None:
-    """Store the first tree as version 1 of each node, valid since always."""
-    if _stage_of(history).exists():
-        _stage_of(history).replace(no_rows(history.spark, HISTORY))
-    never = time_literal(None)
-    history.replace(nodes.selectExpr("*", "1 AS version_no", f"{never} AS valid_from", f"{never} AS valid_to"))
 
+@dataclass(frozen=True)
+class TreeHistory:
+    """Every run of versions in which a node stayed the same.
 
-def merge_dump(history: WholeTable, dump: DataFrame, dump_time: datetime) -> None:
-    """Merge the newest whole tree into the history. Merging it again changes nothing.
-
-    A node's current row ends if the dump lacks or changes the node, and a new row starts for every
-    node that is new, changed or back after a removal.
+    Each node's last run is kept apart, and is all that a dump is compared with. A run that has ended is written once,
+    to the folder of the dump that ended it.
     """
 
-    def merged() -> DataFrame:
-        now = time_literal(dump_time)
-        stored = history.read().selectExpr("*", "version_no = max(version_no) OVER (PARTITION BY pk) AS is_last")
-        rows = stored.join(dump.selectExpr("pk", "struct(fk, location) AS node"), "pk", "full").selectExpr(
-            "*", "version_no IS NOT NULL AND valid_to IS NULL AND struct(fk, location) <=> node AS continues"
-        )
-        old = f"struct(version_no, fk, location, valid_from, IF(continues, NULL, nvl(valid_to, {now})) AS valid_to)"
-        new = f"struct(nvl(version_no, 0) + 1 AS version_no, node.*, {now} AS valid_from, NULL AS valid_to)"
-        starts = "node IS NOT NULL AND NOT continues AND is_last IS NOT FALSE"
-        return rows.selectExpr("pk", f"inline(array({old}, IF({starts}, {new}, NULL)))").where("version_no IS NOT NULL")
+    spark: SparkSession
+    path: str
+
+    @property
+    def last_runs(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.path}/last", (*_RUN, ("is_open", "BOOLEAN")), ["pk"])
+
+    @property
+    def ended_runs(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/ended", HISTORY, "valid_to")
+
+    def start(self, nodes: DataFrame) -> None:
+        """Store the first tree as version 1 of each node, valid since always."""
+        self.ended_runs.replace(no_rows(self.spark, HISTORY), balance=False)
+        first_runs = nodes.selectExpr("*", "1 AS version_no", f"{time_literal(None)} AS valid_from", "true AS is_open")
+        self.last_runs.replace(first_runs)
+
+    def merge(self, dump: DataFrame, dump_time: datetime) -> None:
+        """Merge the newest whole tree. Merging it again changes nothing.
+
+        A node's run ends if the dump lacks or changes the node, and a run starts for every node that is new, changed
+        or back after a removal.
+        """
+
+        def new_last_runs(last: DataFrame) -> DataFrame:
+            both = last.join(dump.selectExpr("pk", "struct(fk, location) AS node"), "pk", "full")
+            changed = checkpoint(both.where("NOT IF(is_open, struct(fk, location), NULL) <=> node")).rows
+            self.ended_runs.overwrite(changed.where("is_open").withColumn("valid_to", moment(dump_time)), balance=False)
+            return changed.selectExpr(
+                "pk",
+                "nvl(version_no, 0) + int(node IS NOT NULL) AS version_no",
+                "node.*",
+                f"{time_literal(dump_time)} AS valid_from",
+                "node IS NOT NULL AS is_open",
+                "false AS removed",
+            )
+
+        self.last_runs.update((dump_time - datetime.min) // timedelta.resolution, new_last_runs)
 
-    history.replace(staged(_stage_of(history), f"{dump_time:%Y%m%dT%H%M%S%f}", merged))
+    def read(self) -> DataFrame:
+        still_open = self.last_runs.read().where("is_open").withColumn("valid_to", moment(None))
+        return self.ended_runs.read().union(still_open.select(names_of(HISTORY)))
 
 
-def _stage_of(history: WholeTable) -> WholeTable:
-    return WholeTable(history.spark, f"{history.path}_staged", HISTORY)
+def closure_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The stored pairs of ancestor and descendant."""
+    return LayeredTable(spark, path, CLOSURE, ["ancestor_pk", "pk"])
 
 
 def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -66,14 +87,14 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     Only nodes with a changed link somewhere on their chain have their pairs listed and compared.
     """
     old_link = F.expr("struct(max(ancestor_pk) FILTER (WHERE distance = 1) AS fk) AS old_link")
-    old_links = pairs.where("distance <= 1").groupBy("pk").agg(old_link)
-    start = nodes.join(old_links, "pk", "left").selectExpr(
+    old_links = checkpoint(pairs.where("distance <= 1").groupBy("pk").agg(old_link))
+    start = nodes.join(old_links.for_join(), "pk", "left").selectExpr(
         "pk", "fk", "array(pk) AS pk_path", "NOT struct(fk) <=> old_link AS relinked"
     )
     reached = climb(start, folds={"pk_path": folds.from_the_top, "relinked": folds.any_true}).reached
     unmoved = reached.where("NOT relinked").select("pk").for_join()
-    moved_or_gone = checkpoint(pairs.where("distance = 0").select("pk").join(unmoved, "pk", "left_anti"))
-    old = attach(pairs, moved_or_gone, how="left_semi")
+    moved_or_gone = checkpoint(old_links.rows.select("pk").join(unmoved, "pk", "left_anti"))
+    old = attach(pairs, moved_or_gone, how="left_semi", spread_by=["ancestor_pk"])
     new = pairs_on_paths(reached.rows.where("relinked"))
     return (
         old.withColumnRenamed("distance", "old_distance")
@@ -82,10 +103,9 @@ def closure_changes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def update_closure(table: WholeTable, nodes: DataFrame) -> DataFrame:
+def update_closure(table: LayeredTable, nodes: DataFrame) -> DataFrame:
     """Bring the stored pairs in line with a new tree, and return the changes that were applied."""
-    changes = checkpoint(closure_changes(table.read(), nodes))
-    unchanged = attach(table.read(), changes.select("ancestor_pk", "pk"), ["ancestor_pk", "pk"], "left_anti")
-    written = changes.rows.where("new_distance IS NOT NULL").selectExpr("ancestor_pk", "pk", "new_distance AS distance")
-    table.replace(checkpoint(unchanged.unionByName(written)).rows)
-    return changes.rows
+    changes = checkpoint(closure_changes(table.read(), nodes)).rows
+    layer = changes.selectExpr("ancestor_pk", "pk", "new_distance AS distance", "new_distance IS NULL AS removed")
+    table.update(table.last_update() + 1, lambda _: layer)
+    return changes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,8 @@ from branchbook.plans.tasks import Input, Step, Task
 from branchbook.session import concurrently
 from branchbook.sources.lines import parse_lines, read_lines
 from branchbook.sources.schemas import Columns, has_column
-from branchbook.sources.tables import PartitionedTable, WholeTable
+from branchbook.sources.snapshots import open_table
+from branchbook.sources.tables import Table, WholeTable
 
 
 def check(task: Task) -> None:
@@ -21,27 +23,31 @@ def check(task: Task) -> None:
     task.require_inputs("csv")
 
 
-def steps(spark: SparkSession, task: Task, run_date: date) -> list[Step]:
+def steps(spark: SparkSession, task: Task, run_date: date, finished: Collection[str] = ()) -> list[Step]:
     """One step, which validates all inputs side by side."""
 
     def validate_input(source: Input) -> None:
         rows = parse_lines(read_lines(spark, source.path), source.columns)
         store_valid_rows(rows, source.columns, f"{task.target}/{source.name}", run_date, task.period, task.hour_column)
 
-    return [partial(concurrently, spark, *[partial(validate_input, source) for source in task.inputs])]
+    validate_all = partial(concurrently, spark, *[partial(validate_input, source) for source in task.inputs])
+    return [] if finished else [Step(validate_all)]
 
 
 def store_valid_rows(
     rows: DataFrame, columns: Columns, path: str, run_date: date, period: DateRange, hour_column: str = HOUR
-) -> PartitionedTable | WholeTable:
+) -> Table | WholeTable:
     """Store the rows that pass the declaration's rules: by hour if they have an event time, else whole."""
     valid = validate(rows, columns, run_date, period, hour_column)
     if not has_column(columns, "event_time"):
         whole = WholeTable(rows.sparkSession, path, columns)
         whole.replace(valid)
         return whole
-    if not has_column(columns, hour_column):
-        columns = (*columns, (hour_column, "TIMESTAMP NOT NULL"))
-    hourly = PartitionedTable(rows.sparkSession, path, columns, hour_column)
+    hourly = open_table(rows.sparkSession, path, validated_columns(columns, hour_column), hour_column)
     hourly.overwrite(valid)
     return hourly
+
+
+def validated_columns(columns: Columns, hour_column: str) -> Columns:
+    """The columns of the hourly table that a declaration leads to."""
+    return columns if has_column(columns, hour_column) else (*columns, (hour_column, "TIMESTAMP NOT NULL"))

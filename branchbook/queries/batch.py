@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchbook.functions.times import HOUR, DateRange, moment
 from branchbook.plans.export import serve_requests
-from branchbook.plans.hourly import HourlyPublisher
-from branchbook.plans.join import join_partners
+from branchbook.plans.hourly import publish
 from branchbook.plans.runner import run_tasks
 from branchbook.plans.tasks import Input, Task
 from branchbook.plans.validate import store_valid_rows
 from branchbook.queries import shared_sql as sql
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset
+from branchbook.queries.tasks import export_task, fact_feed, join_task, tree_feed, validate_task
 from branchbook.session import concurrently
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export
 from branchbook.sources.lines import write_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, VALID_FACT
+from branchbook.sources.snapshots import SnapshotTable
 
 EXPORT_RANGES = (
     DateRange(date(2010, 1, 7), date(2010, 1, 8)),
@@ -32,32 +34,23 @@ RUN_TIMES = (datetime(2024, 2, 8, 23), datetime(2024, 2, 9, 0), datetime(2024, 2
 
 
 def _fact_files(data: Dataset) -> Input:
-    return Input("facts", "facts", "csv", write_lines(data["fact_lines"], f"{data.work}/raw/facts"), RAW_FACT)
+    write_lines(data["fact_lines"], fact_feed(data).path)
+    return fact_feed(data)
 
 
 def _tree_files(data: Dataset) -> Input:
-    return Input("tree", "tree", "csv", write_lines(data["node_lines"], f"{data.work}/raw/tree"), TREE)
-
-
-def _validate_task(data: Dataset, *inputs: Input) -> Task:
-    return Task("validate", inputs, f"{data.work}/validated", HISTORY)
-
-
-def _join_task(data: Dataset) -> Task:
-    facts = Input("facts", "facts", "parquet", f"{data.work}/validated/facts", VALID_FACT)
-    tree = Input("tree", "tree", "parquet", f"{data.work}/validated/tree", TREE)
-    return Task("join", [facts, tree], f"{data.work}/joined", HISTORY)
+    write_lines(data["node_lines"], tree_feed(data).path)
+    return tree_feed(data)
 
 
 def _export_task(data: Dataset, run_id: int) -> Task:
-    joined = Input("joined", "facts", "parquet", f"{data.work}/joined", JOINED_FACT)
-    return Task("export", [joined], f"{data.work}/exports/run_id={run_id}", EXPORT_RANGES[run_id])
+    return export_task(data, f"exports/run_id={run_id}", EXPORT_RANGES[run_id])
 
 
 def validate_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the raw fact files and return the hourly table that this stores."""
     data = Dataset(spark, folder)
-    run_tasks(spark, [_validate_task(data, _fact_files(data))], RUN_DATE)
+    run_tasks(spark, [validate_task(data, _fact_files(data))], RUN_DATE)
     return data.hourly_table("validated/facts", VALID_FACT).read()
 
 
@@ -67,7 +60,7 @@ VALIDATE_FACTS_SQL = f"WITH {sql.FACT_LINES} SELECT pk, notional, event_time, pa
 def validate_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the raw tree file and return the table that this replaces whole."""
     data = Dataset(spark, folder)
-    run_tasks(spark, [_validate_task(data, _tree_files(data))], RUN_DATE)
+    run_tasks(spark, [validate_task(data, _tree_files(data))], RUN_DATE)
     return data.whole_table("validated/tree", TREE).read()
 
 
@@ -100,7 +93,7 @@ def attach_locations(spark: SparkSession, folder: str) -> DataFrame:
         partial(store_valid_rows, data["facts"], RAW_FACT, f"{data.work}/validated/facts", RUN_DATE, HISTORY),
         partial(store_valid_rows, data["nodes"], TREE, f"{data.work}/validated/tree", RUN_DATE, HISTORY),
     )
-    run_tasks(spark, [_join_task(data)], RUN_DATE)
+    run_tasks(spark, [join_task(data)], RUN_DATE)
     return data.hourly_table("joined", JOINED_FACT).read()
 
 
@@ -125,7 +118,7 @@ def raw_to_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole task list on the raw files and read its three exports back, told apart by ``run_id``."""
     data = Dataset(spark, folder)
     exports = [_export_task(data, run_id) for run_id in range(len(EXPORT_RANGES))]
-    run_tasks(spark, [_validate_task(data, _fact_files(data), _tree_files(data)), _join_task(data), *exports], RUN_DATE)
+    run_tasks(spark, [validate_task(data, _fact_files(data), _tree_files(data)), join_task(data), *exports], RUN_DATE)
     return read_export(spark, f"{data.work}/exports", [("run_id", "INT"), *JOINED_FACT])
 
 
@@ -140,7 +133,7 @@ JOIN (VALUES (0, '2010-01-07', '2010-01-08'), (1, '2010-03-10', '2010-03-11'), (
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run with half the joined hours written, start it again, and return the joined table."""
     data = Dataset(spark, folder)
-    tasks = [_validate_task(data, _fact_files(data), _tree_files(data)), replace(_join_task(data), n_steps=2)]
+    tasks = [validate_task(data, _fact_files(data), _tree_files(data)), join_task(data, n_steps=2)]
     run_tasks(spark, tasks, RUN_DATE, progress=f"{data.work}/progress", max_steps=2)
     run_tasks(spark, tasks, RUN_DATE, progress=f"{data.work}/progress")
     return data.hourly_table("joined", JOINED_FACT).read()
@@ -154,12 +147,19 @@ SELECT {sql.JOINED_COLUMNS} FROM valid_lines JOIN tree_levels USING (pk)"""
 def hourly_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Make three hourly runs across a midnight, counting each stored hour's rows after every run."""
     data = Dataset(spark, folder)
-    publisher = HourlyPublisher(spark, data.work, HISTORY)
-    places = join_partners(data.tree_rows())
+    feed, join = fact_feed(data), join_task(data, frequency="hourly")
+    tasks = [validate_task(data, feed, _tree_files(data), frequency="hourly"), join]
+    validated, joined = (SnapshotTable(spark, path, VALID_FACT) for path in (join.inputs[0].path, join.target))
     counts = []
-    for run_time in RUN_TIMES:
-        publisher.run(data["fact_lines"], places, run_time)
-        counts.append(checkpoint(publisher.stored_counts().select(moment(run_time).alias("run_time"), "*")).rows)
+    for previous, run_time in pairwise([datetime.min, *RUN_TIMES]):
+        is_new = (F.col("load_time") > moment(previous)) & (F.col("load_time") <= moment(run_time))
+        write_lines(data["fact_lines"].where(is_new), feed.path)
+        publish(spark, tasks, run_time)
+        both = validated.read().selectExpr(HOUR, "false AS is_joined").union(joined.read().selectExpr(HOUR, "true"))
+        per_hour = both.groupBy(moment(run_time).alias("run_time"), HOUR).agg(
+            F.expr("count_if(NOT is_joined) AS n_validated"), F.expr("count_if(is_joined) AS n_joined")
+        )
+        counts.append(checkpoint(per_hour).rows)
     return reduce(DataFrame.union, counts)
 
 

@@ -13,9 +13,9 @@ from branchbook.operators.ancestry import places_of, roots_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import require_values, validate
 from branchbook.operators.versions import TreeVersions
-from branchbook.sources.checkpoints import Measured
+from branchbook.sources.checkpoints import Measured, checkpoint
 from branchbook.sources.lines import parse_lines
-from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, Columns
+from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, TREE, VALID_FACT, Columns
 from branchbook.sources.scratch import new_folder
 from branchbook.sources.tables import PartitionedTable, WholeTable
 
@@ -55,8 +55,8 @@ class Dataset:
         return clean(self["facts"])
 
     def tree_rows(self) -> DataFrame:
-        """The valid rows of the raw tree feed, in which keys may repeat."""
-        return require_values(parse_lines(self["node_lines"].select("raw_line"), TREE), TREE)
+        """The valid rows of the raw tree feed, in which keys may repeat. They are parsed once, however often read."""
+        return checkpoint(require_values(parse_lines(self["node_lines"].select("raw_line"), TREE), TREE)).rows
 
     def tree_versions(self) -> TreeVersions:
         """The first tree and its later deliveries."""
@@ -91,6 +91,12 @@ class Dataset:
         """An unpartitioned table in the working folder."""
         return WholeTable(self.spark, f"{self.work}/{name}", columns)
 
+    def store_clean(self) -> PartitionedTable:
+        """Store all clean facts by hour."""
+        table = self.hourly_table("clean", VALID_FACT)
+        table.overwrite(self.clean_facts())
+        return table
+
     def store_joined(self, places: Measured) -> PartitionedTable:
         """Store all clean facts that have a place by hour, with their locations."""
         table = self.hourly_table("joined", JOINED_FACT)

@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.functions.amounts import rows_and_total
-from branchbook.functions.times import HOUR, DateRange, day_of, is_among, moment
-from branchbook.operators.lookup import attach
+from branchbook.functions.times import HOUR, ONE_HOUR, DateRange, day_of, is_among, midnight, moment
+from branchbook.operators.lookup import attach, find_hot_keys
 from branchbook.operators.rules import validate
-from branchbook.plans import compact, refresh, restate
+from branchbook.plans import compact, export, refresh, restate
+from branchbook.plans.archive import ArchivedTable
+from branchbook.plans.hourly import publish
 from branchbook.queries import shared_sql as sql
+from branchbook.queries import tasks
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
 from branchbook.reports.stored import audit_hours
 from branchbook.session import concurrently
-from branchbook.sources.checkpoints import checkpoint
-from branchbook.sources.exports import read_export, write_export
+from branchbook.sources.checkpoints import Measured, checkpoint
+from branchbook.sources.exports import read_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT, TREE, VALID_FACT
 from branchbook.sources.snapshots import SnapshotTable
+from branchbook.sources.tables import WholeTable
 
 BACKFILL_RANGE = DateRange(date(2024, 2, 5), date(2024, 2, 8))
+ARCHIVE_CUTOFF = datetime(2024, 2, 3)
 
 
 def refresh_late_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Build the joined table at the run date's midnight, then rebuild the hours that later loads touch."""
     data = Dataset(spark, folder)
-    table, facts, places = data.hourly_table("joined", JOINED_FACT), data.clean_facts(), data.places()
+    table, facts = data.hourly_table("joined", JOINED_FACT), data.clean_facts()
     is_new = F.col("load_time") > moment(RUN_DATE)
-    table.overwrite(attach(facts.where(~is_new), places))
-    rebuilt = refresh.refresh_arrivals(table, facts, facts.where(is_new), places)
+
+    def first_build() -> Measured:
+        table.overwrite(attach(facts.where(~is_new), places := data.places()))
+        return places
+
+    source, places = concurrently(spark, data.store_clean, first_build)
+    rebuilt = refresh.refresh_arrivals(table, source, facts.where(is_new), places)
     return table.read().withColumn("rebuilt", is_among(HOUR, rebuilt))
 
 
@@ -43,9 +53,10 @@ SELECT {sql.JOINED_COLUMNS}, max(load_time) OVER (PARTITION BY partition_time) >
 def audit_stored_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Build the joined table at the run date's midnight, then check each hour against the source as it is now."""
     data = Dataset(spark, folder)
-    table, joined = data.hourly_table("joined", JOINED_FACT), attach(data.clean_facts(), data.places())
-    table.overwrite(joined.where(F.col("load_time") <= moment(RUN_DATE)))
-    return audit_hours(table.read(), joined)
+    table, facts, places = data.hourly_table("joined", JOINED_FACT), data.clean_facts(), data.places()
+    hot_keys = cache(partial(find_hot_keys, facts))
+    table.overwrite(attach(facts.where(F.col("load_time") <= moment(RUN_DATE)), places, hot_keys=hot_keys))
+    return audit_hours(table.read(), attach(facts, places, hot_keys=hot_keys))
 
 
 AUDIT_STORED_HOURS_SQL = f"""
@@ -75,9 +86,9 @@ SELECT {sql.JOINED_COLUMNS} FROM joined ANTI JOIN again USING (partition_time)""
 def refresh_after_tree_change(spark: SparkSession, folder: str) -> DataFrame:
     """Move the stored joined table to the newest tree by rebuilding only the hours that it changes."""
     data = Dataset(spark, folder)
-    old, new = concurrently(spark, data.places, data.newest_places)
+    source, old, new = concurrently(spark, data.store_clean, data.places, data.newest_places)
     table = data.store_joined(old)
-    rebuilt = refresh.follow_tree_change(table, data.clean_facts(), old, new)
+    rebuilt = refresh.follow_tree_change(table, source, old, new)
     return table.read().withColumn("rebuilt", is_among(HOUR, rebuilt))
 
 
@@ -150,7 +161,7 @@ def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Store one version of each fact, then merge the restated facts in row by row."""
     data = Dataset(spark, folder)
     table = data.hourly_table("facts", LOADED_FACT)
-    table.overwrite(restate.newest_versions(data.clean_facts()))
+    table.overwrite(restate.newest_versions(data.clean_facts()), balance=False)
     restate.upsert(table, clean(data["restated_facts"]))
     return table.read()
 
@@ -188,21 +199,43 @@ SELECT partition_time, count(*) AS n_rows, {sql.TOTAL} AS total, min(event_time)
 FROM clean GROUP BY ALL"""
 
 
+def archive_old_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Move old hours of the joined table to a monthly archive, add the late facts, and retrieve from both."""
+    data = Dataset(spark, folder)
+    table = ArchivedTable(SnapshotTable(spark, f"{data.work}/joined", JOINED_FACT), f"{data.work}/archive")
+    joined, is_new = attach(data.clean_facts(), data.places()), F.col("load_time") > moment(RUN_DATE)
+    table.hourly.overwrite(joined.where(~is_new))
+    table.move(ARCHIVE_CUTOFF)
+    table.add(joined.where(is_new), "late")
+    return table.read_range(HISTORY)
+
+
+ARCHIVE_OLD_HOURS_SQL = f"""
+WITH RECURSIVE {sql.JOINED}
+SELECT {sql.JOINED_COLUMNS},
+    IF(partition_time < '2024-02-03', date_trunc('month', partition_time)::DATE, NULL) AS archive_month
+FROM joined"""
+
+
 def export_during_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the whole history while restatements replace some of its hours, and read the export back.
+    """Export the whole history while the hourly run replaces some of its hours, and read the export back.
 
     The export holds exactly the table as it stood when it was asked for.
     """
     data = Dataset(spark, folder)
-    table, places = SnapshotTable(spark, f"{data.work}/joined", JOINED_FACT), data.places()
-    table.overwrite(attach(data.clean_facts(), places))
-    version = table.latest_version()
-    concurrently(
-        spark,
-        partial(restate.overwrite_deliveries, table, attach(clean(data["restated_facts"]), places)),
-        lambda: write_export(table.read_range(HISTORY, version), f"{data.work}/export", HOUR, balance=False),
-    )
-    return read_export(spark, f"{data.work}/export", JOINED_FACT)
+    join, everything = tasks.join_task(data, frequency="hourly"), tasks.export_task(data, "export", HISTORY)
+    validated = SnapshotTable(spark, join.inputs[0].path, VALID_FACT)
+    validated.overwrite(data.clean_facts())
+    WholeTable(spark, join.inputs[1].path, TREE).replace(data["nodes"])
+    publish(spark, [join], midnight(RUN_DATE))
+
+    def next_hourly_run() -> None:
+        restate.overwrite_deliveries(validated, clean(data["restated_facts"]))
+        publish(spark, [join], midnight(RUN_DATE) + ONE_HOUR)
+
+    (asked_for,) = export.steps(spark, everything, RUN_DATE)
+    concurrently(spark, next_hourly_run, asked_for.run)
+    return read_export(spark, everything.target, JOINED_FACT)
 
 
 EXPORT_DURING_REFRESH_SQL = f"WITH RECURSIVE {sql.JOINED} SELECT {sql.EXPORTED_COLUMNS} FROM joined"

@@ -60,11 +60,7 @@ STREAM_REFRESH_HOURS_SQL = f"WITH RECURSIVE {sql.JOINED} SELECT {sql.JOINED_COLU
 def refresh_late_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the joined hourly table current and compact by rebuilding each hour that a batch touches."""
     data = Dataset(spark, folder)
-    replay = _replay(data, "facts")
-    job = HourRebuilder(spark, data.work, data.places(), lambda: clean(replay.delivered()))
-    for facts in _waves(replay):
-        run_available(spark, job.writer(clean(facts)))
-    return job.read()
+    return _run_on_facts(data, HourRebuilder(spark, data.work, data.places()))
 
 
 REFRESH_LATE_PARTITIONS_SQL = STREAM_REFRESH_HOURS_SQL

@@ -38,7 +38,7 @@ TREE_PATHS_SQL = f"WITH RECURSIVE {sql.REACHED} SELECT pk, root_pk, depth, pk_pa
 def tree_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Store all ancestor and descendant pairs, so that any subtree is one join away, and return them."""
     data = Dataset(spark, folder)
-    table = data.whole_table("closure", tree_tables.CLOSURE)
+    table = tree_tables.closure_table(spark, f"{data.work}/closure")
     table.replace(ancestry.closure(data["nodes"]))
     return table.read()
 
@@ -118,10 +118,10 @@ WHERE o.pk IS NULL OR n.pk IS NULL OR o.fk IS DISTINCT FROM n.fk OR o.location I
 def tree_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each delivery of the tree into a stored history of every node, and return it."""
     data = Dataset(spark, folder)
-    history, trees = data.whole_table("history", tree_tables.HISTORY), data.tree_versions()
-    tree_tables.start_history(history, trees.first)
+    history, trees = tree_tables.TreeHistory(spark, f"{data.work}/history"), data.tree_versions()
+    history.start(trees.first)
     for dump_time in trees.dump_times:
-        tree_tables.merge_dump(history, trees.dump(dump_time), dump_time)
+        history.merge(trees.dump(dump_time), dump_time)
     return history.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +47,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if one is already there."""
-    file_system, location = _locate(spark, path)
+    """Create a small file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    file_system, location = _locate(spark, draft := f"{folder}/.{name}.{uuid4().hex}")
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+    move(spark, draft, path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -60,7 +63,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, so that all its files appear in the new place together."""
+    """Rename a file, or a folder so that all its files appear in the new place together."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")

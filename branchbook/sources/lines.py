@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +17,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("raw_line")
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``raw_line`` of a folder with its ``file_name`` and, as ``load_time``, the file's modification time.
-
-    A filter on either of these skips whole files without opening them.
-    """
-    since_epoch = "INTERVAL 1 MILLISECOND * unix_millis(_metadata.file_modification_time)"
-    return spark.read.text(path).selectExpr(
-        "_metadata.file_name", f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS load_time", "value AS raw_line"
-    )
+def read_named_lines(spark: SparkSession, path: str, file_names: Collection[str]) -> DataFrame:
+    """Each ``raw_line`` of some files of a folder, with its ``file_name``. No other file is opened."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS raw_line")
+    # One SQL text, since handing thousands of names to the JVM one by one takes seconds.
+    listed = ", ".join(f"string(X'{name.encode().hex()}')" for name in file_names)
+    return lines.where(f"file_name IN ({listed})" if listed else "false")
 
 
 def write_lines(lines: DataFrame, path: str) -> str:
-    """Restore archived ``raw_line`` values as a new folder of plain files, and return its path."""
-    lines.select("raw_line").write.options(**WRITE_OPTIONS).text(path)
+    """Restore archived ``raw_line`` values as new plain files in a folder, and return its path."""
+    lines.select("raw_line").write.mode("append").options(**WRITE_OPTIONS).text(path)
     return path
 
 

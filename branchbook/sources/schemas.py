@@ -18,7 +18,7 @@ LOADED_FACT = (*VALID_FACT, ("load_time", "TIMESTAMP NOT NULL"))
 JOINED_FACT = (*VALID_FACT, ("location", "STRING"))
 TREE = (("pk", "BIGINT NOT NULL"), ("fk", "BIGINT"), ("location", "STRING"))
 
-_TIMESTAMP = re.compile(r"\bTIMESTAMP\b", re.IGNORECASE)
+_TIMESTAMP = re.compile(r"\bTIMESTAMP(_LTZ)?\b", re.IGNORECASE)
 _parse = cache(StructType.fromDDL)
 
 
@@ -33,5 +33,5 @@ def has_column(columns: Columns, wanted: str) -> bool:
 
 
 def to_struct(columns: Columns) -> StructType:
-    """The Spark schema of a declaration. ``TIMESTAMP`` becomes a zone-free time that means UTC."""
+    """The Spark schema of a declaration. Every kind of timestamp becomes a zone-free time that means UTC."""
     return _parse(", ".join(f"`{name}` {_TIMESTAMP.sub('TIMESTAMP_NTZ', type_text)}" for name, type_text in columns))

@@ -2,58 +2,135 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+import json
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchbook.errors import InputError
 from branchbook.functions.times import HOUR, DateRange
-from branchbook.sources.files import is_complete, list_names
+from branchbook.sources.files import WRITE_OPTIONS, exists, list_names, read_bytes, write_bytes
 from branchbook.sources.schemas import Columns, names_of
-from branchbook.sources.tables import PartitionedTable, partitioned_writer, read_files
+from branchbook.sources.tables import Partition, PartitionedTable, Table, read_files
+
+# Spark's readers skip a folder with this name, so none takes all the versions together for the table.
+_VERSIONS = "_versions"
+
+
+def open_table(spark: SparkSession, path: str, columns: Columns, partition_column: str = HOUR) -> Table:
+    """The table at a path, in whichever form it is kept. A new one is plain."""
+    kind = SnapshotTable if exists(spark, f"{path}/{_VERSIONS}") else PartitionedTable
+    return kind(spark, path, columns, partition_column)
 
 
 @dataclass(frozen=True)
-class SnapshotTable:
-    """Each write adds a folder ``version=N`` with the hours it replaces and changes no existing file.
+class SnapshotTable(Table):
+    """Each write adds a version with the hours it replaces, and changes no existing file.
 
-    A version counts once Spark has marked its folder complete. A reader takes each hour from the newest
-    complete version that has it, and so sees every write entirely or not at all. There is one writer at
-    a time.
+    A version counts once it has its manifest, a small file that names the one folder of every hour. So a reader sees
+    each write entirely or not at all, and reads one manifest however many versions there are. ``version`` pins what
+    is read; without it, that is the newest.
     """
 
-    spark: SparkSession
-    path: str
-    columns: Columns
+    version: int | None = None
 
     def latest_version(self) -> int:
         """The newest complete version; 0 before the first write."""
-        names = [name for name in list_names(self.spark, self.path) if name.startswith("version=")]
+        names = list_names(self.spark, f"{self.path}/{_VERSIONS}")
         newest = max((int(name.partition("=")[2]) for name in names), default=1)
-        return newest if is_complete(self.spark, self._version_path(newest)) else newest - 1
+        return newest if exists(self.spark, f"{self._folder(newest)}/_manifest") else newest - 1
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Publish a version that replaces the hours the rows fall in."""
-        with partitioned_writer(rows.select(names_of(self.columns)), HOUR) as writer:
-            # A static overwrite also discards what a failed attempt at this version left behind.
-            writer.option("partitionOverwriteMode", "static").parquet(self._version_path(self.latest_version() + 1))
+    def pinned(self, version: int | None = None) -> SnapshotTable:
+        """The table as it stood at a version, by default the one it reads now."""
+        if version is None:
+            version = self.latest_version() if self.version is None else self.version
+        return replace(self, version=version)
 
-    def read_range(self, period: DateRange, version: int) -> DataFrame:
-        """The rows of a date range as they stood at a version."""
-        folders = [folder for hour, folder in self._folders_at(version).items() if hour in period]
-        return read_files(self.spark, folders, self.columns, basePath=self.path)
+    def folders(self) -> dict[Partition, str]:
+        written_by = self._manifest()["folders"]
+        named = self._partitions_named(written_by)
+        return {partition: f"{self._folder(written_by[name])}/{name}" for partition, name in named.items()}
 
-    def superseded(self, oldest_version_in_use: int) -> list[str]:
-        """The hour folders that no reader of that or a later version needs, for a retention job."""
-        needed = set(self._folders_at(oldest_version_in_use).values())
-        older = [self._folders_of(version).values() for version in range(1, oldest_version_in_use)]
-        return sorted(folder for folders in older for folder in folders if folder not in needed)
+    def read(self) -> DataFrame:
+        return Table.read(self.pinned())
+
+    def read_range(self, period: DateRange) -> DataFrame:
+        return Table.read_range(self.pinned(), period)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        stored = self.folders()
+        present = [stored[partition] for partition in sorted(stored.keys() & set(partitions))]
+        return read_files(self.spark, present, self.columns, basePath=f"{self.path}/{_VERSIONS}")
+
+    def notes(self) -> dict[str, Any]:
+        """What writers have recorded about their work."""
+        return self._manifest()["notes"]
 
-    def _folders_at(self, version: int) -> dict[datetime, str]:
-        return {hour: folder for older in range(1, version + 1) for hour, folder in self._folders_of(older).items()}
+    def side_table(self, name: str, columns: Columns) -> DataFrame:
+        """The rows that were last committed under this name; none if there were none."""
+        version = self._manifest()["side_tables"].get(name)
+        return read_files(self.spark, [f"{self._folder(version)}/_side/{name}"] if version else [], columns)
+
+    def commit(
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        balance: bool = True,
+        notes: Mapping[str, Any] | None = None,
+        **side_tables: DataFrame,
+    ) -> None:
+        """Rebuild partitions, and in the same step record notes and tables that say how far the writer has come."""
+        previous = self.latest_version()
+        if not previous and self._partitions_named(list_names(self.spark, self.path)):
+            raise InputError(f"{self.path} holds a plain table, which cannot be given versions")
+        manifest, folder = self.pinned(previous)._manifest(), self._folder(previous + 1)
+        # This also discards what a failed attempt at the same version left behind.
+        PartitionedTable(self.spark, folder, self.columns, self.partition_column).replace(rows, balance)
+        for name, side_rows in side_tables.items():
+            side_rows.write.options(**WRITE_OPTIONS).parquet(f"{folder}/_side/{name}")
+
+        written = self._partitions_named(list_names(self.spark, folder))
+        stored = self._partitions_named(manifest["folders"])
+        for partition in stored.keys() & {*partitions, *written}:
+            del manifest["folders"][stored[partition]]
+        manifest["folders"] |= dict.fromkeys(written.values(), previous + 1)
+        manifest["side_tables"] |= dict.fromkeys(side_tables, previous + 1)
+        manifest["notes"] |= notes or {}
+        write_bytes(self.spark, f"{folder}/_manifest", json.dumps(manifest).encode())
+
+    def rebuild(self, partitions: Collection[Partition], rows: DataFrame, balance: bool = True) -> None:
+        self.commit(partitions, rows, balance)
+
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], balance: bool = True
+    ) -> None:
+        if partitions:
+            self.commit(partitions, change(self.read_partitions(partitions)), balance)
+
+    def append_once(self, rows: DataFrame, name: str | int) -> None:
+        """Each hour that gains rows is written again, so that it keeps a single folder."""
+        if self.notes().get("appended") != name:
+            touched = [partition for (partition,) in rows.select(self.partition_column).distinct().collect()]
+            both = self.read_partitions(touched).union(rows.select(names_of(self.columns)))
+            self.commit(touched, both, notes={"appended": name})
+
+    def superseded(self, oldest_version_in_use: int) -> list[str]:
+        """The folders that no reader of that or a later version needs, for a retention job."""
+        oldest = self.pinned(oldest_version_in_use)
+        side_tables = oldest._manifest()["side_tables"].items()
+        needed = {*oldest.folders().values(), *(f"{self._folder(version)}/_side/{name}" for name, version in side_tables)}
+        older = []
+        for folder in map(self._folder, range(1, oldest_version_in_use)):
+            older += [f"{folder}/{name}" for name in self._partitions_named(list_names(self.spark, folder)).values()]
+            older += [f"{folder}/_side/{name}" for name in list_names(self.spark, f"{folder}/_side")]
+        return sorted(set(older) - needed)
 
-    def _folders_of(self, version: int) -> dict[datetime, str]:
-        return PartitionedTable(self.spark, self._version_path(version), self.columns).folders()
+    def _manifest(self) -> dict[str, dict]:
+        if version := self.pinned().version:
+            return json.loads(read_bytes(self.spark, f"{self._folder(version)}/_manifest"))
+        return {"folders": {}, "side_tables": {}, "notes": {}}
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSIONS}/version={version}"

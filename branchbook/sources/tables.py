@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from branchbook.functions.times import HOUR, DateRange, is_among, time_literals
+from branchbook.functions.times import HOUR, DateRange, time_literals
 from branchbook.session import overriding
-from branchbook.sources.files import WRITE_OPTIONS, exists, list_names
+from branchbook.sources.files import WRITE_OPTIONS, exists, list_names, make_folder, move
 from branchbook.sources.schemas import Columns, names_of, to_struct
 
 Partition = datetime | date | int
 
 # How a folder name gives back its partition value, by column type.
 _FOLDER_VALUES = {"timestamp_ntz": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "bigint": int}
+_LISTING = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -44,6 +47,15 @@ def read_files(
     return rows.selectExpr(*[f"`{name}`" for name in names_of(columns)])
 
 
+def list_files(spark: SparkSession, path: str, folder_columns: Columns = ()) -> DataFrame:
+    """``file_name``, ``length``, ``modified`` and folder columns of each file that is not empty. None is opened."""
+    schema = StructType([*StructType.fromDDL(_LISTING), *(to_struct(folder_columns) if folder_columns else [])])
+    with _listing_per_core(spark):
+        files = spark.read.load(path, "binaryFile", schema)
+    modified = F.unix_micros("modificationTime").alias("modified")
+    return files.select("_metadata.file_name", "length", modified, *names_of(folder_columns))
+
+
 def _listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Left alone, Spark starts one listing task per folder however few cores there are."""
     n_tasks = str(spark.sparkContext.defaultParallelism)
@@ -96,8 +108,8 @@ class WholeTable:
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table with one folder per value of a column, by default the event hour.
+class Table(ABC):
+    """A table with one folder per value of a column, by default the event hour. It has one writer at a time.
 
     Reads of some partitions list only those folders, so their cost does not grow with the history.
     """
@@ -107,27 +119,38 @@ class PartitionedTable:
     columns: Columns
     partition_column: str = HOUR
 
+    @abstractmethod
     def folders(self) -> dict[Partition, str]:
         """The path of each stored partition."""
-        name = self.partition_column.lower()
-        (data_type,) = [field.dataType for field in to_struct(self.columns) if field.name.lower() == name]
-        parse = _FOLDER_VALUES[data_type.simpleString()]
-        return {
-            parse(unquote(folder.partition("=")[2])): f"{self.path}/{folder}"
-            for folder in list_names(self.spark, self.path)
-            if folder.lower().startswith(f"{name}=")
-        }
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return read_files(self.spark, [self.path], self.columns)
 
+    @abstractmethod
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given partitions, stored yet or not."""
-        stored = self.folders()
-        present = sorted(stored.keys() & set(partitions))
-        rows = read_files(self.spark, [stored[value] for value in present], self.columns, basePath=self.path)
-        return rows.where(self._is_in(present))
+
+    @abstractmethod
+    def rebuild(self, partitions: Collection[Partition], rows: DataFrame, balance: bool = True) -> None:
+        """Replace the partitions that the rows fall in. A given partition that gets no rows leaves the table."""
+
+    @abstractmethod
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], balance: bool = True
+    ) -> None:
+        """Rebuild partitions from their own rows, so that a stop at any point loses none."""
+
+    @abstractmethod
+    def append_once(self, rows: DataFrame, name: str | int) -> None:
+        """Add rows. Repeating the latest append under its name completes it and adds nothing twice."""
+
+    def recover(self) -> None:
+        """Complete a write that was cut short. Every write starts with this."""
+
+    def pinned(self) -> Table:
+        """The table as it stands now, whatever is written later, if it is of a kind that can promise this."""
+        return self
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_partitions(self.folders())
 
     def hours_in(self, period: DateRange) -> list[datetime]:
         """The stored hours of a date range. The table must exist."""
@@ -141,35 +164,119 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame, balance: bool = True) -> None:
         """Replace the partitions that the rows fall in, and leave the files of all others alone."""
+        self.rebuild((), rows, balance)
+
+    def remove(self, partitions: Collection[Partition]) -> None:
+        """Take partitions out of the table."""
+        self.rebuild(partitions, no_rows(self.spark, self.columns), balance=False)
+
+    def _partitions_named(self, names: Collection[str]) -> dict[Partition, str]:
+        column = self.partition_column.lower()
+        (data_type,) = [field.dataType for field in to_struct(self.columns) if field.name.lower() == column]
+        parse = _FOLDER_VALUES[data_type.simpleString()]
+        return {parse(unquote(name.partition("=")[2])): name for name in names if name.lower().startswith(f"{column}=")}
+
+
+@dataclass(frozen=True)
+class PartitionedTable(Table):
+    """Plain Parquet folders that any tool can read. Batch jobs, streams and compaction all keep this layout."""
+
+    def folders(self) -> dict[Partition, str]:
+        named = self._partitions_named(list_names(self.spark, self.path))
+        return {partition: f"{self.path}/{name}" for partition, name in named.items()}
+
+    def read(self) -> DataFrame:
+        return read_files(self.spark, [self.path], self.columns)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        stored = self.folders()
+        present = [stored[partition] for partition in sorted(stored.keys() & set(partitions))]
+        return read_files(self.spark, present, self.columns, basePath=self.path)
+
+    def replace(self, rows: DataFrame, balance: bool = True) -> None:
+        """Make the whole table hold these rows and no others."""
         with partitioned_writer(rows.select(names_of(self.columns)), self.partition_column, balance=balance) as writer:
-            writer.parquet(self.path)
+            writer.option("partitionOverwriteMode", "static").parquet(self.path)
+
+    def rebuild(self, partitions: Collection[Partition], rows: DataFrame, balance: bool = True) -> None:
+        self.recover()
+        if not partitions:
+            self._overwrite(rows, balance)
+            return
+        written = Observation()
+        rows = rows.select(names_of(self.columns))
+        # Observed after the shuffle: Spark discards a stage that turns out empty, observation and all.
+        rows = rows.hint("rebalance", self.partition_column) if balance else rows
+        self._overwrite(rows.observe(written, F.collect_set(self.partition_column).alias("partitions")), balance=False)
+        self._overwrite_with_nothing(set(partitions) - set(written.get["partitions"]))
+
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], balance: bool = True
+    ) -> None:
+        """Spark replaces a folder in two steps, so the new rows are first set aside where ``recover`` finds them."""
+        self.recover()
+        if partitions:
+            stage = self._stage("rewrite")
+            stage.replace(change(self.read_partitions(partitions)), balance)
+            make_folder(self.spark, f"{stage.path}/_pending")
+            self.recover()
+            self._overwrite_with_nothing(set(partitions) - stage.folders().keys())
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files, one for each task and partition."""
+        self.recover()
         writer = rows.select(names_of(self.columns)).write.partitionBy(self.partition_column)
         writer.mode("append").options(**WRITE_OPTIONS).parquet(self.path)
 
-    def rebuild(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make the given partitions hold exactly these rows; one that gets none leaves the table."""
-        written = Observation()
-        # Observed after the shuffle: Spark discards a stage that turns out empty, observation and all.
-        balanced = rows.select(names_of(self.columns)).hint("rebalance", self.partition_column)
-        observed = balanced.observe(written, F.collect_set(self.partition_column).alias("partitions"))
-        self.overwrite(observed, balance=False)
-        if emptied := (self.folders().keys() & set(partitions)) - set(written.get["partitions"]):
-            self._overwrite_with_nothing(sorted(emptied))
+    def append_once(self, rows: DataFrame, name: str | int) -> None:
+        """The new files are written aside and then renamed into their partitions. Stored rows are not even read."""
+        self.recover()
+        stage = self._stage("append")
+        if not exists(self.spark, f"{stage.path}/_applied/{name}"):
+            stage.replace(rows)
+            make_folder(self.spark, f"{stage.path}/_named/{name}")
+            move(self.spark, f"{stage.path}/_named", f"{stage.path}/_pending")
+            self.recover()
+
+    def remove(self, partitions: Collection[Partition]) -> None:
+        self.recover()
+        self._overwrite_with_nothing(partitions)
+
+    def recover(self) -> None:
+        for kind, apply in (("rewrite", self._copy_from), ("append", self._take_files_from)):
+            stage = self._stage(kind)
+            if exists(self.spark, f"{stage.path}/_pending"):
+                apply(stage)
+                move(self.spark, f"{stage.path}/_pending", f"{stage.path}/_applied")
+
+    def _stage(self, kind: str) -> PartitionedTable:
+        return replace(self, path=f"{self.path}/_staged/{kind}")
+
+    def _copy_from(self, stage: PartitionedTable) -> None:
+        self._overwrite(stage.read(), balance=False)
+
+    def _take_files_from(self, stage: PartitionedTable) -> None:
+        stored = self.folders()
+        for partition, folder in stage.folders().items():
+            if partition not in stored:
+                move(self.spark, folder, self.path + folder.removeprefix(stage.path))
+                continue
+            for name in list_names(self.spark, folder):
+                move(self.spark, f"{folder}/{name}", f"{stored[partition]}/{name}")
+
+    def _overwrite(self, rows: DataFrame, balance: bool) -> None:
+        with partitioned_writer(rows.select(names_of(self.columns)), self.partition_column, balance=balance) as writer:
+            writer.parquet(self.path)
 
-    def _overwrite_with_nothing(self, partitions: Sequence[Partition]) -> None:
+    def _overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
         """A dynamic overwrite cannot see a partition without rows; a static one can name it."""
+        if not (emptied := sorted(self.folders().keys() & set(partitions))):
+            return
+        # The statement takes its mode from the session, which other threads must not see changed.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         nothing = f"SELECT {', '.join(['NULL'] * (len(self.columns) - 1))} WHERE false"
-        static = overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
-        with static, _listing_per_core(self.spark):
-            table = self.spark.read.schema(to_struct(self.columns)).parquet(self.path)
-            for partition in partitions:
-                named = f"PARTITION (`{self.partition_column}` = '{partition}')"
-                self.spark.sql(f"INSERT OVERWRITE {{table}} {named} {nothing}", table=table)
-
-    def _is_in(self, partitions: Sequence[Partition]) -> Column:
-        if partitions and isinstance(partitions[0], datetime):
-            return is_among(self.partition_column, partitions)
-        return F.col(self.partition_column).isin(partitions)
+        with _listing_per_core(session):
+            session.read.schema(to_struct(self.columns)).parquet(self.path).createTempView("stored")
+            for partition in emptied:
+                session.sql(f"INSERT OVERWRITE stored PARTITION (`{self.partition_column}` = '{partition}') {nothing}")

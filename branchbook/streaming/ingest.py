@@ -1,8 +1,10 @@
-"""Streams that add facts to hourly tables. None has a watermark: a fact counts however late it comes."""
+"""Streams that add facts to hourly tables. None has a watermark: a fact counts however late it comes.
+
+The tables have the layout of the batch jobs, so they can be exported and compacted between batches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +20,7 @@ from branchbook.sources.checkpoints import Measured
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT, names_of
 from branchbook.sources.tables import PartitionedTable, distinct_values
-from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, append_files, read_so_far
+from branchbook.streaming.sinks import BATCH_ID, StreamJob, read_so_far
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class LineValidator(StreamJob):
         return self._table("validated", (("line_id", "BIGINT"), *VALID_FACT), HOUR)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return append_files(validate(parse_lines(lines, RAW_FACT), RAW_FACT, self.run_date, self.period), self.table)
+        valid = validate(parse_lines(lines, RAW_FACT), RAW_FACT, self.run_date, self.period)
+        return self._appending(valid, self.table)
 
     def read(self) -> DataFrame:
         return read_so_far(self.table)
@@ -47,38 +50,41 @@ class FactJoiner(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        return self._table("joined", (*JOINED_FACT, BATCH_ID), HOUR)
+        return self._table("joined", JOINED_FACT, HOUR)
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         return self._each_batch(facts, self.process)
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
-        add_batch(self.table, attach(facts, self.places), batch_id)
+        self.table.append_once(attach(facts, self.places), batch_id)
 
     def read(self) -> DataFrame:
-        return read_so_far(self.table).drop("batch_id")
+        return read_so_far(self.table)
 
 
 @dataclass(frozen=True)
 class HourRebuilder(StreamJob):
-    """Rebuilds from the source every hour that a batch of clean facts touches.
+    """Keeps the clean facts by hour, and rebuilds from them every joined hour that a batch touches.
 
-    It writes more than ``FactJoiner``, but its hours keep few files and batch jobs may rewrite them too.
-    ``source`` returns all clean facts that have arrived.
+    It writes more than ``FactJoiner``, but its joined hours need no compaction.
     """
 
     places: Measured
-    source: Callable[[], DataFrame]
+
+    @property
+    def facts(self) -> PartitionedTable:
+        return self._table("facts", VALID_FACT, HOUR)
 
     @property
     def table(self) -> PartitionedTable:
         return self._table("joined", JOINED_FACT, HOUR)
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
-        return self._each_batch(facts.select("pk", HOUR), self.process)
+        return self._each_batch(facts.select(names_of(VALID_FACT)), self.process)
 
     def process(self, arrived: DataFrame, batch_id: int) -> None:
-        refresh_arrivals(self.table, self.source(), arrived, self.places)
+        self.facts.append_once(arrived, batch_id)
+        refresh_arrivals(self.table, self.facts, arrived, self.places)
 
     def read(self) -> DataFrame:
         return read_so_far(self.table)
@@ -104,7 +110,7 @@ class RepeatFilter(StreamJob):
         earlier = self._possible_originals(facts, batch_id).selectExpr(*fact, "false AS is_new")
         both = earlier.union(facts.selectExpr(*fact, "true AS is_new"))
         new = both.groupBy(fact).agg(F.expr("bool_and(is_new) AS is_new")).where("is_new")
-        add_batch(self.table, new.withColumn("event_day", day_of("event_time")), batch_id)
+        self.table.append_once(new.withColumn("event_day", day_of("event_time")), batch_id)
 
     def _possible_originals(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """The facts of earlier batches that these may repeat."""

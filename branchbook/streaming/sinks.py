@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.sources.checkpoints import checkpoint
-from branchbook.sources.files import WRITE_OPTIONS, exists
-from branchbook.sources.schemas import Columns, names_of
+from branchbook.sources.files import exists
+from branchbook.sources.schemas import Columns
 from branchbook.sources.staging import staged
-from branchbook.sources.tables import Partition, PartitionedTable, WholeTable, no_rows, partitioned_writer
+from branchbook.sources.tables import PartitionedTable, WholeTable, no_rows
 
 BATCH_ID = ("batch_id", "BIGINT")
 BUCKET = ("bucket", "INT")
@@ -44,43 +44,28 @@ class StreamJob(ABC):
     def _each_batch(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{self.folder}/progress")
 
+    def _appending(self, stream: DataFrame, table: PartitionedTable) -> DataStreamWriter:
+        """A stream with progress of its own that adds each batch to a table."""
+        return stream.writeStream.foreachBatch(table.append_once).option("checkpointLocation", f"{table.path}_progress")
+
     def _merge_batch(
         self,
         table: PartitionedTable,
         changes: DataFrame,
         batch_id: int,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> list[Partition]:
-        """Replace the partitions that the changes touch by ``combine(stored, changes)``, and return them."""
+    ) -> None:
+        """Replace the partitions that the changes touch by ``combine(stored, changes)``."""
         saved = checkpoint(changes, touched=f"collect_set({table.partition_column})")
         touched = saved.figures["touched"]
         stage = WholeTable(self.spark, f"{self.folder}/progress/staged", table.columns)
         table.overwrite(staged(stage, batch_id, lambda: combine(table.read_partitions(touched), saved.rows)))
-        return touched
 
     def _upsert_batch(self, table: PartitionedTable, changes: DataFrame, batch_id: int, key: list[str]) -> None:
         """Insert the changed rows, in place of any stored rows with their keys."""
         self._merge_batch(table, changes, batch_id, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
 
-def append_files(stream: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Append through Spark's file sink, whose log shows readers of the whole table each batch exactly once."""
-    rows = stream.select(names_of(table.columns)).hint("rebalance", table.partition_column)
-    writer = rows.writeStream.format("parquet").partitionBy(table.partition_column)
-    return writer.options(path=table.path, checkpointLocation=f"{table.path}_progress", **WRITE_OPTIONS)
-
-
-def add_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add rows in a folder of the batch's own inside each partition, which only a replay replaces.
-
-    Stored rows are neither read nor rewritten, so a late fact costs no more than a punctual one.
-    """
-    folders = dict.fromkeys([table.partition_column, "batch_id"])
-    rows = rows.withColumn("batch_id", F.lit(batch_id)).select(names_of(table.columns))
-    with partitioned_writer(rows, *folders) as writer:
-        writer.parquet(table.path)
-
-
 def read_so_far(table: PartitionedTable) -> DataFrame:
     """The table's rows; none before its first batch."""
     return table.read() if exists(table.spark, table.path) else no_rows(table.spark, table.columns)

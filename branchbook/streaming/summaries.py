@@ -3,55 +3,43 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.functions.amounts import finite_notional, rows_and_total
-from branchbook.functions.merges import SUMS, Merges, merge_by
-from branchbook.functions.times import HOUR, day_of, days_late
+from branchbook.functions.merges import SUMS, merge_by
+from branchbook.functions.times import HOUR, day_of, days_late, moment
 from branchbook.operators.lookup import merge_attached
-from branchbook.sources.checkpoints import Measured
+from branchbook.sources.checkpoints import Measured, checkpoint
+from branchbook.sources.layers import LayeredTable
 from branchbook.sources.schemas import RAW_FACT
-from branchbook.sources.tables import Partition, PartitionedTable
-from branchbook.streaming.sinks import BUCKET, StreamJob, append_files, bucket_of, read_so_far
+from branchbook.sources.tables import PartitionedTable
+from branchbook.streaming.sinks import StreamJob, read_so_far
 
-_ROOT_HOUR = (("root_pk", "BIGINT"), (HOUR, "TIMESTAMP"))
+_ALWAYS, _FOREVER = datetime.min, datetime.max
 _TOTALS = (("n_rows", "BIGINT"), ("total", "DOUBLE"))
 _EVENT_DAY = ("event_day", "DATE")
 
 
 @dataclass(frozen=True)
-class _RootHourJob(StreamJob):
-    """Keeps figures per root and hour. ``roots`` gives each reached ``pk`` its ``root_pk``.
+class HourlyTotals(StreamJob):
+    """The number, total and greatest amount of the facts under each root in each hour.
 
-    A streaming aggregation would have to join every fact to the tree first, and could do nothing about hot
-    keys once the tree outgrows a broadcast. So each batch is summed up on its own, and the table is the state.
+    ``roots`` gives each reached ``pk`` its ``root_pk``. A streaming aggregation would have to join every fact to the
+    tree first, and could do nothing about hot keys once the tree outgrows a broadcast. So each batch is summed up on
+    its own, and the table is the state.
     """
 
     roots: Measured
 
-    def _add_figures(
-        self, table: PartitionedTable, figures: DataFrame, merges: Merges, partition: Column, batch_id: int
-    ) -> list[Partition]:
-        """Merge the figures of a batch's facts into the table, and return the partitions that changed."""
-        group = ["root_pk", HOUR]
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return merge_by(stored.unionByName(new), [*group, table.partition_column], merges)
-
-        changes = merge_attached(figures, self.roots, group, merges).select("*", partition)
-        return self._merge_batch(table, changes, batch_id, combine)
-
-
-@dataclass(frozen=True)
-class HourlyTotals(_RootHourJob):
-    """The number, total and greatest amount of the facts under each root in each hour."""
-
     @property
     def table(self) -> PartitionedTable:
-        return self._table("totals", (*_ROOT_HOUR, *_TOTALS, ("max_notional", "FLOAT"), _EVENT_DAY), "event_day")
+        columns = (("root_pk", "BIGINT"), (HOUR, "TIMESTAMP"), *_TOTALS, ("max_notional", "FLOAT"), _EVENT_DAY)
+        return self._table("totals", columns, "event_day")
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         return self._each_batch(facts.select("pk", "notional", HOUR), self.process)
@@ -60,56 +48,74 @@ class HourlyTotals(_RootHourJob):
         amounts = facts.select("pk", HOUR, finite_notional().alias("max_notional"))
         figures = amounts.selectExpr("*", "1L AS n_rows", "coalesce(double(max_notional), 0D) AS total")
         merges = {**SUMS, "max_notional": F.max}
-        self._add_figures(self.table, figures, merges, day_of(HOUR).alias("event_day"), batch_id)
+        changes = merge_attached(figures, self.roots, ["root_pk", HOUR], merges).withColumn("event_day", day_of(HOUR))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return merge_by(stored.unionByName(new), ["root_pk", HOUR, "event_day"], merges)
+
+        self._merge_batch(self.table, changes, batch_id, combine)
 
     def read(self) -> DataFrame:
         return read_so_far(self.table).drop("event_day")
 
 
 @dataclass(frozen=True)
-class FeedSilences(_RootHourJob):
+class FeedSilences(StreamJob):
     """The gaps of more than an hour between neighbouring events under each root.
 
-    No such gap fits inside one clock hour, so each hour's first and last event are all that is kept.
+    The silences are all the state, with an endless one before a root's first event and after its last: an event
+    changes only the silence it falls in. No such gap fits inside one clock hour, so of a batch only each hour's first
+    and last event matter. A batch writes just the silences that it splits, shortens or removes.
     """
 
-    n_buckets: int = 8
-
-    @property
-    def spans(self) -> PartitionedTable:
-        return self._table("spans", (*_ROOT_HOUR, ("first", "TIMESTAMP"), ("last", "TIMESTAMP"), BUCKET), "bucket")
+    roots: Measured
 
     @property
-    def table(self) -> PartitionedTable:
-        columns = (("root_pk", "BIGINT"), ("silent_from", "TIMESTAMP"), ("silent_to", "TIMESTAMP"), BUCKET)
-        return self._table("silences", columns, "bucket")
+    def table(self) -> LayeredTable:
+        columns = (("root_pk", "BIGINT"), ("silent_from", "TIMESTAMP"), ("silent_to", "TIMESTAMP"))
+        return LayeredTable(self.spark, f"{self.folder}/silences", columns, ["root_pk", "silent_from"])
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         return self._each_batch(facts.select("pk", "event_time", HOUR), self.process)
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
+        self.table.update(batch_id, partial(self._changes, facts))
+
+    def _changes(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
         figures = facts.selectExpr("pk", HOUR, "event_time AS first", "event_time AS last")
-        bucket = bucket_of("root_pk", self.n_buckets)
-        touched = self._add_figures(self.spans, figures, {"first": F.min, "last": F.max}, bucket, batch_id)
-        silent_to = "lead(first) OVER (PARTITION BY root_pk ORDER BY first) AS silent_to"
-        gaps = self.spans.read_partitions(touched).selectExpr("root_pk", "bucket", "last AS silent_from", silent_to)
-        self.table.rebuild(touched, gaps.where("silent_to > silent_from + INTERVAL 1 HOUR"))
+        spans = checkpoint(merge_attached(figures, self.roots, ["root_pk", HOUR], {"first": F.min, "last": F.max}))
+        reach = spans.narrow(lambda rows: merge_by(rows, ["root_pk"], {"first": F.min, "last": F.max}))
+        # A root that was never seen has been silent for ever.
+        nearby = stored.join(reach.rows, "root_pk", "right").withColumns(
+            {"silent_from": F.nvl("silent_from", moment(_ALWAYS)), "silent_to": F.nvl("silent_to", moment(_FOREVER))}
+        )
+        nearby = nearby.where("silent_from < last AND silent_to > first").select(stored.columns)
+        events = spans.rows.selectExpr("root_pk", "explode(array(first, last)) AS silent_from")
+        starts = merge_by(nearby.unionByName(events, allowMissingColumns=True), self.table.key, {"silent_to": F.max})
+
+        in_order = "OVER (PARTITION BY root_pk ORDER BY silent_from)"
+        cut = starts.selectExpr("*", f"least(max(silent_to) {in_order}, lead(silent_from) {in_order}) AS cut_at")
+        return (
+            cut.withColumn("in_silence", F.expr(f"silent_from < max(silent_to) {in_order}"))
+            .withColumn("removed", F.expr("cut_at <= silent_from + INTERVAL 1 HOUR"))
+            .where("in_silence AND IF(silent_to IS NULL, NOT removed, cut_at != silent_to)")
+            .withColumn("silent_to", F.col("cut_at"))
+        )
 
     def read(self) -> DataFrame:
-        return read_so_far(self.table).drop("bucket")
+        return self.table.read().where((F.col("silent_from") > moment(_ALWAYS)) & (F.col("silent_to") < moment(_FOREVER)))
 
 
 @dataclass(frozen=True)
 class LatestFacts(StreamJob):
-    """Each place's latest fact and number of facts. The stream state is one row per key."""
+    """Each place's latest fact and number of facts. The state is one row per key, and a batch writes its own keys."""
 
     places: Measured
-    n_buckets: int = 8
 
     @property
-    def table(self) -> PartitionedTable:
-        columns = (*RAW_FACT, ("load_time", "TIMESTAMP"), ("location", "STRING"), ("n_rows", "BIGINT"), BUCKET)
-        return self._table("latest", columns, "bucket")
+    def table(self) -> LayeredTable:
+        columns = (*RAW_FACT, ("load_time", "TIMESTAMP"), ("location", "STRING"), ("n_rows", "BIGINT"))
+        return LayeredTable(self.spark, f"{self.folder}/latest", columns, ["pk"])
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         per_key = facts.groupBy("pk").agg(
@@ -118,11 +124,12 @@ class LatestFacts(StreamJob):
         return self._each_batch(per_key.select("pk", "latest.*", "n_rows"), self.process).outputMode("update")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        located = changed.join(self.places.for_join(), "pk").select("*", bucket_of("pk", self.n_buckets))
-        self._upsert_batch(self.table, located, batch_id, ["pk"])
+        # Spark saves the state only if the whole batch is read, even when it is a replay that writes nothing.
+        located = checkpoint(changed).rows.join(self.places.for_join(), "pk").withColumn("removed", F.lit(False))
+        self.table.update(batch_id, lambda _: located)
 
     def read(self) -> DataFrame:
-        return read_so_far(self.table).drop("bucket")
+        return self.table.read()
 
 
 @dataclass(frozen=True)
@@ -147,7 +154,7 @@ class LateFacts(StreamJob):
 
     def side_writer(self, facts: DataFrame) -> DataStreamWriter:
         late = facts.withColumns({"days_late": days_late(), "load_day": day_of("load_time")}).where("days_late > 0")
-        return append_files(late, self.side_table)
+        return self._appending(late, self.side_table)
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         self._upsert_batch(self.table, changed, batch_id, ["event_day", "days_late"])

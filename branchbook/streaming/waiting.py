@@ -10,11 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from branchbook.operators.forest import climb
 from branchbook.operators.lookup import attach
-from branchbook.sources.checkpoints import Measured, checkpoint
+from branchbook.sources.checkpoints import Measured, checkpoint, measure
 from branchbook.sources.schemas import RAW_FACT, names_of
-from branchbook.sources.staging import staged
-from branchbook.sources.tables import PartitionedTable, WholeTable
-from branchbook.streaming.sinks import BATCH_ID, StreamJob, add_batch, read_so_far
+from branchbook.sources.tables import PartitionedTable, distinct_values
+from branchbook.streaming.sinks import BATCH_ID, BUCKET, StreamJob, bucket_of, read_so_far
 
 _FACT = names_of(RAW_FACT)
 _RELEASE = (("released_at", "TIMESTAMP"), ("location", "STRING"))
@@ -26,13 +25,15 @@ class WaitingFacts(StreamJob):
 
     A fact is released by the earliest dump that reaches its key, whichever of the two arrives first.
     Dumps must arrive whole and oldest first. Both streams feed one query, so one writer owns the tables.
+    Waiting facts lie in ``n_buckets`` folders by key, and one is rewritten only when some of its facts are released.
     """
 
     reached: Measured
+    n_buckets: int = 16
 
     @property
     def waiting(self) -> PartitionedTable:
-        return self._table("waiting", (*RAW_FACT, BATCH_ID), "batch_id")
+        return self._table("waiting", (*RAW_FACT, BUCKET), "bucket")
 
     @property
     def released(self) -> PartitionedTable:
@@ -48,19 +49,24 @@ class WaitingFacts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dumps = checkpoint(batch.where("dump_time IS NOT NULL").select("dump_time", "pk", "fk", "location"))
         if dumps.max_rows:
-            add_batch(self.released_keys, self._newly_reached(dumps, batch_id), batch_id)
-        # Facts that already wait are looked at again only in a batch that releases a key.
-        reopened = self.waiting.folders() if batch_id in self.released_keys.folders() else {}
-
-        def judge() -> DataFrame:
-            arrived = attach(batch.where("dump_time IS NULL").select(_FACT), self.reached, how="left_anti")
-            pending = arrived.unionByName(self.waiting.read_partitions(reopened).select(_FACT))
-            return attach(pending, checkpoint(read_so_far(self.released_keys).drop("batch_id")), how="left")
-
-        stage = WholeTable(self.spark, f"{self.folder}/progress/staged", (*RAW_FACT, *_RELEASE))
-        judged = staged(stage, batch_id, judge).withColumn("batch_id", F.lit(batch_id))
-        self.released.overwrite(judged.where("released_at IS NOT NULL"), balance=False)
-        self.waiting.rebuild(reopened, judged.where("released_at IS NULL"))
+            self.released_keys.overwrite(self._newly_reached(dumps, batch_id).withColumn("batch_id", F.lit(batch_id)))
+        keys = measure(read_so_far(self.released_keys), any_new=f"bool_or(batch_id = {batch_id})")
+        releases = keys.select("pk", *names_of(_RELEASE))
+
+        self.waiting.recover()
+        reopened = []
+        if keys.figures["any_new"]:
+            reopened = distinct_values(attach(read_so_far(self.waiting), keys.select("pk"), how="left_semi"), "bucket")
+        arrived = attach(batch.where("dump_time IS NULL").select(_FACT), self.reached, how="left_anti")
+        judged = checkpoint(attach(arrived, releases, how="left")).rows
+        freed = attach(self.waiting.read_partitions(reopened).select(_FACT), releases)
+
+        # Released facts are stored first, so a replay that no longer finds them waiting has nothing to add.
+        released = judged.where("released_at IS NOT NULL").unionByName(freed)
+        self.released.append_once(released.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self.waiting.rewrite(reopened, lambda rows: attach(rows, keys.select("pk"), how="left_anti"))
+        unreleased = judged.where("released_at IS NULL").select("*", bucket_of("pk", self.n_buckets))
+        self.waiting.append_once(unreleased, batch_id)
 
     def _newly_reached(self, dumps: Measured, batch_id: int) -> DataFrame:
         """The keys that these dumps are the first to reach, each with the earliest such dump."""
@@ -76,4 +82,4 @@ class WaitingFacts(StreamJob):
     def read(self) -> DataFrame:
         """All held facts; ``released_at`` and ``location`` are null for those that still wait."""
         both = read_so_far(self.released).unionByName(read_so_far(self.waiting), allowMissingColumns=True)
-        return both.drop("batch_id")
+        return both.drop("batch_id", "bucket")

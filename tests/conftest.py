@@ -37,7 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def delivered() -> str:
     """The folder that holds the delivered tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no folder of delivered tables")
+
+
+@pytest.fixture(scope="session")
+def odd(delivered: str, awkward: str) -> str:
+    """The delivered tables with nulls and repeats, or the awkward ones where those were not delivered."""
+    return f"{delivered}/odd" if os.path.isdir(f"{delivered}/odd") else awkward
 
 
 @pytest.fixture(scope="session")

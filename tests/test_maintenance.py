@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from math import nan
 
+import pyarrow.parquet as pq
 import pytest
 
 from branchbook.functions.times import DateRange
@@ -12,14 +14,15 @@ from branchbook.operators.ancestry import closure, places_of
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import add_hour
 from branchbook.plans import compact, refresh, restate, tree_tables
+from branchbook.plans.archive import ArchivedTable
 from branchbook.plans.export import serve_requests
-from branchbook.plans.hourly import HourlyPublisher
 from branchbook.plans.quarantine import quarantine
 from branchbook.queries.dataset import HISTORY, Dataset
 from branchbook.reports.stored import audit_hours
 from branchbook.sources.exports import read_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT
-from branchbook.sources.tables import PartitionedTable, WholeTable
+from branchbook.sources.snapshots import SnapshotTable
+from branchbook.sources.tables import PartitionedTable
 from tests.building import at, clean_facts, data_files, frame
 from tests.comparing import assert_rows, rows_of
 
@@ -51,15 +54,24 @@ def untouched(table, before):
     return sorted(hour for hour, files in data_files(table.path).items() if files == before.get(hour))
 
 
-def test_late_fact_joins_its_hour_and_an_unplaced_one_touches_none(spark, joined, places):
-    before, late = data_files(joined.path), [(3, 9.0, TWO), (404, 9.0, THREE)]
+def test_late_fact_joins_its_hour_and_an_unplaced_one_touches_none(spark, joined, loaded, places):
+    before, late = data_files(joined.path), clean_facts(spark, (3, 9.0, TWO), (404, 9.0, THREE))
+    loaded.append(late)
     for _ in range(2):
-        rebuilt = refresh.refresh_arrivals(joined, clean_facts(spark, *FACTS, *late), clean_facts(spark, *late), places)
-        assert rebuilt == [at(TWO)]
+        assert refresh.refresh_arrivals(joined, loaded, late, places) == [at(TWO)]
         assert_rows(joined.read().select("pk", "notional"), [(1, 1.0), (2, 2.0), (3, 3.0), (3, 9.0)])
     assert untouched(joined, before) == [ONE, THREE]
 
 
+def test_refresh_reads_only_touched_hours_however_far_apart(spark, joined, loaded, places, monkeypatch):
+    late, read = clean_facts(spark, (1, 9.0, "2010-01-01"), (1, 9.0, THREE)), []
+    loaded.append(late)
+    monkeypatch.setattr(PartitionedTable, "overwrite", lambda self, rows: read.extend(rows.inputFiles()))
+    refresh.refresh_arrivals(joined, loaded, late, places)
+    assert sorted(read) == sorted(loaded.read_partitions([at("2010-01-01"), at(THREE)]).inputFiles())
+    assert len(read) == 3
+
+
 def test_backfill_keeps_an_hour_for_which_it_has_no_row(spark, joined):
     before, new_places = data_files(joined.path), places_of(frame(spark, [(1, None, "new"), (2, 1, "new")], "nodes"))
     refresh.backfill(joined, clean_facts(spark, *FACTS), new_places, DateRange(date(2024, 2, 1), date(2024, 2, 2)))
@@ -67,10 +79,10 @@ def test_backfill_keeps_an_hour_for_which_it_has_no_row(spark, joined):
     assert untouched(joined, before) == [THREE]
 
 
-def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, joined, places):
+def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, joined, loaded, places):
     before, new = data_files(joined.path), [(7, None, "above"), (1, 7, "root"), (2, 1, None), (3, 404, "three")]
     trees = places, places_of(frame(spark, new, "nodes"))
-    assert refresh.follow_tree_change(joined, clean_facts(spark, *FACTS), *trees) == [at(TWO), at(THREE)]
+    assert refresh.follow_tree_change(joined, loaded, *trees) == [at(TWO), at(THREE)]
     assert_rows(joined.read().select("pk", "location"), [(1, "root"), (2, None)])
     assert (sorted(joined.folders()), untouched(joined, before)) == ([at(ONE), at(TWO)], [ONE])
 
@@ -119,7 +131,7 @@ def test_compaction_leaves_a_large_hour_several_files(spark, loaded):
     assert loaded.read().count() == 403
 
 
-def test_serving_requests_again_doubles_nothing(spark, joined, tmp_path):
+def test_serving_requests_again_doubles_nothing_and_drops_a_removed_hour(spark, joined, tmp_path):
     first, second = date(2024, 2, 1), date(2024, 2, 2)
     ranges = {1: (first, first), 2: (first, second), 3: (second, first), 4: (None, second)}
     requests = frame(spark, [(number, *ends, at(ONE)) for number, ends in ranges.items()], "export_requests")
@@ -128,6 +140,11 @@ def test_serving_requests_again_doubles_nothing(spark, joined, tmp_path):
     served = read_export(spark, str(tmp_path / "exports"), [("request_id", "BIGINT"), *JOINED_FACT])
     assert_rows(served.select("request_id", "pk"), [(1, 1), (2, 1), (2, 2), (2, 3)])
 
+    joined.remove([at(ONE)])
+    serve_requests(joined, HISTORY, requests, str(tmp_path / "exports"))
+    served = read_export(spark, str(tmp_path / "exports"), [("request_id", "BIGINT"), *JOINED_FACT])
+    assert_rows(served.select("request_id", "pk"), [(2, 2), (2, 3)])
+
 
 def test_quarantine_rerun_doubles_nothing_and_releases_what_became_valid(spark, tmp_path):
     # Made-up lines: one corrupted, one that lies in the future until 6 February.
@@ -138,44 +155,51 @@ def test_quarantine_rerun_doubles_nothing_and_releases_what_became_valid(spark,
         assert_rows(table.read().select("line_id", "reason"), expected)
 
 
-def hourly_feed(spark):
-    lines = {
-        "1,1.0,2024-02-01 00:10:00": "2024-02-01 01:00",
-        "2,2.0,2024-02-01 02:10:00": "2024-02-01 03:00",
-        "3,3.0,2024-02-02 03:10:00": "2024-02-02 04:00",
-        "2,4.0,2024-02-01 02:20:00": "2024-02-02 06:00",
-    }
-    return frame(spark, [(line, at(load)) for line, load in lines.items()], "raw_line STRING, load_time TIMESTAMP_NTZ")
+def stop_in_the_commit(table, monkeypatch):
+    """Spark drops a folder before it puts the new one in its place. This fails between the two."""
 
+    def half_commit(self, rows, balance):
+        shutil.rmtree(self.folders()[at(TWO)])
+        raise OSError("stopped for the test")
 
-def test_hourly_runs_write_only_the_hours_that_gain_a_fact(spark, places, tmp_path):
-    publisher = HourlyPublisher(spark, str(tmp_path), HISTORY)
-    run_times = ["2024-02-02 05:00", "2024-02-02 06:00", "2024-02-02 06:00", "2024-02-02 23:00", "2024-02-03"]
-    written = [publisher.run(hourly_feed(spark), places, at(run_time)) for run_time in run_times]
-    assert written == [[at(ONE), at(TWO)], [at(TWO)], [], [], [at("2024-02-02 03:00")]]
-    assert_rows(publisher.joined.read().select("notional"), [(1.0,), (2.0,), (3.0,), (4.0,)])
+    monkeypatch.setattr(type(table), "_overwrite", half_commit)
+    return pytest.raises(OSError, match="stopped")
 
 
-def test_hourly_run_makes_up_for_one_that_failed_between_its_tables(spark, places, tmp_path):
-    publisher = HourlyPublisher(spark, str(tmp_path), HISTORY)
-    publisher.run(hourly_feed(spark), places, at("2024-02-02 05:00"))
-    with pytest.raises(Exception, match="location"):
-        publisher.run(hourly_feed(spark), places.select("pk"), at("2024-02-02 06:00"))
-    publisher.run(hourly_feed(spark), places, at("2024-02-02 07:00"))
-    for table in (publisher.validated, publisher.joined):
-        assert_rows(table.read().select("notional"), [(1.0,), (2.0,), (4.0,)])
+def test_upsert_stopped_in_its_commit_loses_no_hour(spark, loaded, monkeypatch):
+    with stop_in_the_commit(loaded, monkeypatch):
+        restate.upsert(loaded, clean_facts(spark, (4, 4.0, TWO)))
+    monkeypatch.undo()
+    restate.upsert(loaded, clean_facts(spark, (5, 5.0, TWO)))
+    assert_rows(loaded.read().select("pk"), [(1,), (2,), (3,), (4,), (5,)])
 
 
-def test_hourly_run_with_a_changed_tree_joins_old_hours_again(spark, places, tmp_path):
-    publisher = HourlyPublisher(spark, str(tmp_path), HISTORY)
-    publisher.run(hourly_feed(spark), places, at("2024-02-02 04:00"))
-    before = data_files(publisher.joined.path)
-    publisher.run(hourly_feed(spark), places, at("2024-02-02 06:00"))
-    assert untouched(publisher.joined, before) == [ONE]
+def test_compaction_stopped_in_its_commit_loses_no_hour(spark, loaded, monkeypatch):
+    loaded.append(clean_facts(spark, (4, 4.0, TWO)))
+    with stop_in_the_commit(loaded, monkeypatch):
+        compact.compact(loaded)
+    monkeypatch.undo()
+    assert compact.compact(loaded) == []
+    assert_rows(loaded.read().select("pk"), [(1,), (2,), (3,), (4,)])
 
-    renamed = places.where("pk > 1").select("pk", "upper(location) AS location")
-    assert publisher.run(hourly_feed(spark), renamed, at("2024-02-02 07:00")) == []
-    assert_rows(publisher.joined.read().select("notional", "location"), [(2.0, "TWO"), (4.0, "TWO")])
+
+@pytest.mark.parametrize("kind", [PartitionedTable, SnapshotTable])
+def test_archive_survives_a_stopped_move_and_repeats(spark, tmp_path, monkeypatch, kind):
+    table = ArchivedTable(kind(spark, str(tmp_path / "hourly"), LOADED_FACT), str(tmp_path / "archive"))
+    table.hourly.overwrite(clean_facts(spark, *FACTS, (4, 4.0, "2010-01-31 23:59")))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(kind, "remove", None)
+        table.move(at(THREE))
+    assert table.read_range(HISTORY).count() == 4
+
+    kept = table.hourly.read_partitions([at(THREE)]).inputFiles()
+    assert (len(table.move(at(THREE))), table.move(at(THREE)), table.hourly.read().inputFiles()) == (3, [], kept)
+    for _ in range(2):
+        table.add(clean_facts(spark, (5, 5.0, TWO), (6, 6.0, THREE)), "late")
+    february = date(2024, 2, 1)
+    expected = [(1, february), (2, february), (3, None), (4, date(2010, 1, 1)), (5, february), (6, None)]
+    assert_rows(table.read_range(HISTORY).select("pk", "archive_month"), expected)
+    assert_rows(table.read_range(DateRange(february, february)).select("pk"), [(1,)])
 
 
 def test_audit_tells_a_changed_value_from_the_same_rows_in_another_order(spark):
@@ -186,20 +210,27 @@ def test_audit_tells_a_changed_value_from_the_same_rows_in_another_order(spark):
     assert_rows(audit_hours(stored, expected), [(at(hour), *rest) for hour, *rest in statuses])
 
 
-def test_merging_the_newest_dump_again_changes_nothing(spark, tmp_path):
-    history = WholeTable(spark, str(tmp_path / "history"), tree_tables.HISTORY)
+def test_merging_the_newest_dump_again_changes_nothing_and_a_new_one_writes_only_its_changes(spark, tmp_path):
+    history = tree_tables.TreeHistory(spark, str(tmp_path / "history"))
     for first_name in ("stale", "a"):
-        tree_tables.start_history(history, frame(spark, [(1, None, first_name), (2, 1, None), (3, 1, "gone")], "nodes"))
+        history.start(frame(spark, [(1, None, first_name), (2, 1, None), (3, 1, "gone")], "nodes"))
         for _ in range(2):
-            tree_tables.merge_dump(history, frame(spark, [(1, None, "b"), (2, 1, None)], "nodes"), at(ONE))
+            history.merge(frame(spark, [(1, None, "b"), (2, 1, None)], "nodes"), at(ONE))
     expected = [(1, 1, None, "a", None, at(ONE)), (1, 2, None, "b", at(ONE), None), (2, 1, 1, None, None, None)]
     assert_rows(history.read(), [*expected, (3, 1, 1, "gone", None, at(ONE))])
 
+    before = set(tmp_path.rglob("part-*"))
+    history.merge(frame(spark, [(1, None, "c"), (2, 1, None)], "nodes"), at(TWO))
+    after = set(tmp_path.rglob("part-*"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+
 
 def test_updated_closure_equals_a_fresh_one(spark, awkward, tmp_path):
     trees = Dataset(spark, awkward).tree_versions()
-    table = WholeTable(spark, str(tmp_path / "pairs"), tree_tables.CLOSURE)
+    table = tree_tables.closure_table(spark, str(tmp_path / "pairs"))
     table.replace(closure(trees.first))
-    tree_tables.update_closure(table, trees.newest_dump())
+    before = set(tmp_path.rglob("part-*"))
+    changes = tree_tables.update_closure(table, trees.newest_dump())
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("part-*")) - before) == changes.count()
     assert_rows(table.read(), rows_of(closure(trees.newest_dump())))
     assert tree_tables.closure_changes(table.read(), trees.newest_dump()).isEmpty()

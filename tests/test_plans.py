@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from branchbook.plans.restate import newest_versions
 from branchbook.queries import quality, steps, totals
+from branchbook.queries.dataset import Dataset
 from tests.comparing import physical_plan
 
 
@@ -33,3 +35,14 @@ def test_facts_meet_all_levels_of_a_small_tree_in_one_join_without_a_shuffle(spa
 
 def test_ranking_is_cut_inside_each_task_before_the_shuffle(spark, awkward):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(totals.top_locations_daily(spark, awkward)))
+
+
+def test_filters_and_pruning_reach_the_scan_on_the_salted_path(spark, awkward, no_broadcast):
+    plan = physical_plan(steps.enrich_by_tree(spark, awkward).where("notional > 7").select("location"))
+    assert "_salt" in plan
+    assert any("GreaterThan(notional" in pushed for pushed in re.findall(r"PushedFilters: (.*)", plan))
+    assert "notional" not in physical_plan(steps.enrich_by_tree(spark, awkward).select("location"))
+
+
+def test_newest_versions_take_one_shuffle(spark, awkward):
+    assert operators(newest_versions(Dataset(spark, awkward).clean_facts())).count("Exchange") == 1

@@ -7,26 +7,35 @@ import pytest
 from branchbook.queries.catalogue import QUERIES, STATEMENTS
 from tests.comparing import assert_matches_sql
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
+every_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
 def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
 
 
+@every_query
 def test_on_awkward_tables(spark, awkward, name):
     check(spark, name, awkward)
 
 
+@every_query
 def test_on_delivered_tables(spark, delivered, name):
     check(spark, name, f"{delivered}/sf0.001")
 
 
+@pytest.mark.parametrize("name", ["tree_levels", "enrich_by_tree", "attach_locations", "refresh_late_hours"])
+def test_core_joins_without_broadcasts_on_odd_tables(spark, odd, no_broadcast, name):
+    check(spark, name, odd)
+
+
 @pytest.mark.exhaustive
+@every_query
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
 
 
 @pytest.mark.exhaustive
+@every_query
 def test_without_broadcasts(spark, awkward, no_broadcast, name):
     check(spark, name, awkward)

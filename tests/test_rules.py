@@ -7,6 +7,7 @@ from math import nan
 
 from branchbook.functions.times import DateRange, days_late, load_delay
 from branchbook.operators.rules import add_hour, drop_future, keep_period, require_values, validate
+from branchbook.sources.lines import parse_lines
 from tests.building import at, frame
 from tests.comparing import assert_rows
 
@@ -33,9 +34,18 @@ def test_range_ends_with_the_whole_first_hour_of_its_last_day(spark):
     assert_rows(keep_period(rows, DateRange(date(2010, 1, 8), date(2010, 1, 7))), [])
 
 
-def test_hours_before_1970_and_in_a_summer_time_gap(spark):
-    hours = add_hour(events(spark, "1969-12-31 23:59:59.9", "2024-03-10 02:30"), "hour").select("hour")
-    assert_rows(hours, [(at("1969-12-31 23:00"),), (at("2024-03-10 02:00"),)])
+def test_hours_before_1970_in_a_summer_time_gap_and_of_null(spark):
+    hours = add_hour(events(spark, "1969-12-31 23:59:59.9", "2024-03-10 02:30", None), "hour").select("hour")
+    assert_rows(hours, [(at("1969-12-31 23:00"),), (at("2024-03-10 02:00"),), (None,)])
+
+
+def test_zoned_times_obey_the_future_rule_in_utc(spark):
+    texts = frame(spark, [(text,) for text in ("2024-02-10 00:00:00Z", "2024-02-10 00:00:00.000001Z", None)], "t STRING")
+    declared, today = [("event_time", "TIMESTAMP_LTZ")], date(2024, 2, 10)
+    typed = texts.selectExpr("CAST(t AS TIMESTAMP_LTZ) AS event_time")
+    assert drop_future(typed, declared, today).count() == 1
+    for rows in (typed, parse_lines(texts.toDF("raw_line"), declared)):
+        assert_rows(validate(rows, declared, today, DateRange(today, today)), [(at("2024-02-10"), at("2024-02-10"))])
 
 
 def test_input_without_event_time_gets_no_hour(spark):

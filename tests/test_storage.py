@@ -13,9 +13,11 @@ import pytest
 from branchbook.errors import SharedFolderError
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.session import concurrently, overriding
+from branchbook.sources import snapshots, tables
 from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export, write_export
-from branchbook.sources.files import list_names
+from branchbook.sources.files import list_names, move
+from branchbook.sources.layers import LayeredTable
 from branchbook.sources.schemas import JOINED_FACT, TREE, VALID_FACT
 from branchbook.sources.scratch import new_folder, shared_folder
 from branchbook.sources.snapshots import SnapshotTable
@@ -88,24 +90,24 @@ def test_export_round_trip_keeps_any_text_and_amount(spark, tmp_path):
 
 def test_snapshot_outlives_later_writes(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), VALID_FACT)
-    assert table.read_range(FEBRUARY, table.latest_version()).count() == 0
+    assert table.read().count() == 0
     table.overwrite(clean_facts(spark, (1, 1.0, ONE), (2, 1.0, TWO)))
-    pinned = table.read_range(FEBRUARY, table.latest_version())
+    pinned = table.read_range(FEBRUARY)
     table.overwrite(clean_facts(spark, (8, 1.0, TWO), (9, 1.0, THREE)))
     assert keys_of(pinned) == [1, 2]
-    assert keys_of(table.read_range(FEBRUARY, table.latest_version())) == [1, 8, 9]
+    assert keys_of(table.read_range(FEBRUARY)) == [1, 8, 9]
     assert table.superseded(1) == []
-    assert table.superseded(2) == [f"{tmp_path}/version=1/{HOUR}=2024-02-02 00%3A00%3A00"]
+    assert table.superseded(2) == [f"{tmp_path}/_versions/version=1/{HOUR}=2024-02-02 00%3A00%3A00"]
 
 
 def test_half_written_version_is_invisible_and_then_replaced(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), VALID_FACT)
     table.overwrite(clean_facts(spark, (1, 1.0, ONE)))
     table.overwrite(clean_facts(spark, (7, 1.0, ONE)))
-    (tmp_path / "version=2/_SUCCESS").unlink()
-    assert keys_of(table.read_range(FEBRUARY, table.latest_version())) == [1]
+    (tmp_path / "_versions/version=2/_manifest").unlink()
+    assert keys_of(table.read_range(FEBRUARY)) == [1]
     table.overwrite(clean_facts(spark, (2, 1.0, TWO)))
-    assert keys_of(table.read_range(FEBRUARY, table.latest_version())) == [1, 2]
+    assert keys_of(table.read_range(FEBRUARY)) == [1, 2]
 
 
 def test_readers_racing_a_writer_see_whole_versions(spark, tmp_path):
@@ -116,13 +118,57 @@ def test_readers_racing_a_writer_see_whole_versions(spark, tmp_path):
             table.overwrite(clean_facts(spark, *[(pk, 1.0, hour) for hour in (ONE, TWO, THREE)]))
 
     def read():
-        return [keys_of(table.read_range(FEBRUARY, table.latest_version())) for _ in range(12)]
+        return [keys_of(table.read_range(FEBRUARY)) for _ in range(12)]
 
     write(0)
     _, seen = concurrently(spark, lambda: write(1, 2, 3, 4), read)
     assert all(keys == keys[:1] * 3 for keys in seen)
 
 
+def test_a_version_can_remove_an_hour_and_reads_list_no_more_for_it(spark, tmp_path, monkeypatch):
+    table, listed = SnapshotTable(spark, str(tmp_path), VALID_FACT), []
+    table.overwrite(clean_facts(spark, (1, 1.0, ONE), (2, 1.0, TWO)))
+    monkeypatch.setattr(snapshots, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    for n_versions, keys in [(0, [1, 2]), (20, [2])]:
+        for _ in range(n_versions):
+            table.remove([at(ONE)])
+        listed.clear()
+        assert (keys_of(table.read_range(FEBRUARY)), len(listed)) == (keys, 1)
+
+
+def test_emptying_an_hour_never_sets_the_callers_overwrite_mode(spark, table, monkeypatch):
+    set_keys, set_value = [], spark.conf.set
+    monkeypatch.setattr(spark.conf, "set", lambda key, value: set_keys.append(key) or set_value(key, value))
+    table.rebuild([at(ONE)], clean_facts(spark))
+    assert keys_of(table.read()) == [2, 3]
+    assert set_keys and "spark.sql.sources.partitionOverwriteMode" not in set_keys
+
+
+def test_append_stopped_between_its_files_is_completed_once(spark, table, monkeypatch):
+    def fail_at_the_second_hour(spark, source, target):
+        if "2024-02-02" in source:
+            raise OSError("stopped for the test")
+        move(spark, source, target)
+
+    late = clean_facts(spark, (8, 1.0, ONE), (9, 1.0, TWO))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(tables, "move", fail_at_the_second_hour)
+        table.append_once(late, 7)
+    for _ in range(2):
+        table.append_once(late, 7)
+    assert keys_of(table.read()) == [1, 2, 3, 8, 9]
+
+
+def test_layers_are_laid_over_the_base_and_folded_into_it(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), [("id", "BIGINT"), ("n", "INT")], ["id"], max_layers=2)
+    table.replace(spark.range(3).selectExpr("id", "-1 AS n"))
+    for number, (key, removed) in enumerate([(0, False), (1, True), (0, False), (7, False)]):
+        for n in (number, 99):
+            table.update(number, lambda _: spark.sql(f"SELECT {key}L AS id, {n} AS n, {removed} AS removed"))
+    assert_rows(table.read(), [(0, 2), (2, -1), (7, 3)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"base=2", "changes=3"}
+
+
 def test_staged_update_is_computed_once(spark, tmp_path):
     stage = WholeTable(spark, str(tmp_path / "stage"), [("id", "BIGINT")])
     sizes = [staged(stage, update, lambda: spark.range(size)).count() for update, size in [(1, 2), (1, 3), (2, 4)]]

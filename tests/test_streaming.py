@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from branchbook.functions.times import HOUR
 from branchbook.operators.ancestry import places_of
+from branchbook.plans.compact import compact, files_per_hour
 from branchbook.queries import streams
 from branchbook.queries.dataset import HISTORY, RUN_DATE, Dataset, clean
+from branchbook.sources.exports import read_export, write_export
 from branchbook.streaming.arrivals import Replay, read_arrivals, run_available
 from branchbook.streaming.ingest import FactJoiner, LineValidator, RepeatFilter
 from branchbook.streaming.summaries import FeedSilences, HourlyTotals, LateFacts, LatestFacts
@@ -97,6 +101,64 @@ def test_batch_leaves_every_stored_file_in_place(spark, tmp_path):
     assert job.table.read_range(HISTORY).count() == 3
 
 
+@pytest.mark.parametrize("source", ["facts", "fact_lines"])
+def test_streamed_table_survives_compaction_and_a_replay_and_is_exported(spark, awkward, tmp_path, source):
+    data = Dataset(spark, awkward)
+    if source == "facts":
+        job, prepare, statement = FactJoiner(spark, f"{tmp_path}/job", data.places()), clean, streams.STREAM_REFRESH_HOURS_SQL
+    else:
+        job = LineValidator(spark, f"{tmp_path}/job", RUN_DATE, HISTORY)
+        prepare, statement = (lambda lines: lines), streams.STREAM_VALIDATE_FACTS_SQL
+    replay = Replay.prepare(data[source], "load_time", streams.WAVE_CUTOFFS, f"{tmp_path}/waves")
+    for wave in (0, 1):
+        run_available(spark, job.writer(prepare(replay.deliver(wave))))
+    assert compact(job.table)
+    assert {n_files for (n_files,) in rows_of(files_per_hour(job.table).select("n_files"))} == {1}
+
+    lost = [record.unlink() for record in tmp_path.glob("job/*progress/commits/*1*")]
+    run_available(spark, job.writer(prepare(replay.deliver(2))))
+    assert lost
+    assert_matches_sql(job.read(), awkward, statement)
+    write_export(job.table.read_range(HISTORY), f"{tmp_path}/export", HOUR)
+    assert read_export(spark, f"{tmp_path}/export", job.table.columns).count() == job.read().count()
+
+
+def rows_written(folder, write):
+    """How many rows a call adds in new files. It must leave all others in place."""
+    before = set(folder.rglob("part-*"))
+    write()
+    after = set(folder.rglob("part-*"))
+    assert before <= after
+    return sum(pq.read_metadata(file).num_rows for file in after - before)
+
+
+def test_small_batch_on_a_large_table_writes_only_its_changes(spark, tmp_path):
+    places = places_of(frame(spark, [(pk, None, "a") for pk in range(200)], "nodes"))
+    facts = clean_facts(spark, *[(pk, 1.0, f"2024-02-0{day}") for pk in range(200) for day in (1, 5)])
+    one = clean_facts(spark, (7, 1.0, "2024-02-03"))
+    silences = FeedSilences(spark, str(tmp_path), places.select("pk", "pk AS root_pk"))
+    silences.process(facts, 0)
+    assert rows_written(tmp_path, lambda: silences.process(one, 1)) == 2
+    latest = LatestFacts(spark, str(tmp_path), places)
+    latest.process(facts.dropDuplicates(["pk"]).selectExpr("*", "2L AS n_rows"), 0)
+    assert rows_written(tmp_path, lambda: latest.process(one.selectExpr("*", "3L AS n_rows"), 1)) == 1
+
+
+def test_release_rewrites_only_its_own_bucket_however_many_batches_came_before(spark, tmp_path):
+    job = WaitingFacts(spark, str(tmp_path), places_of(frame(spark, [], "nodes")).select("pk"))
+
+    def process(keys, dumps, batch_id):
+        facts = clean_facts(spark, *[(pk, 1.0, "2024-02-01") for pk in keys]).select("pk", "notional", "event_time")
+        job.process(facts.unionByName(frame(spark, dumps, "node_dumps"), allowMissingColumns=True), batch_id)
+
+    for batch_id in range(3):
+        process(range(100), [], batch_id)
+    before = set(job.waiting.read().inputFiles())
+    process([], [(7, None, "found", at("2024-02-02"))], 3)
+    assert len({file.rpartition("/")[0] for file in before - set(job.waiting.read().inputFiles())}) == 1
+    assert (job.waiting.read().count(), job.released.read().count()) == (297, 3)
+
+
 def test_late_facts_split_and_then_remove_a_silence(spark, tmp_path):
     roots = places_of(frame(spark, [(1, None, "a")], "nodes")).select("pk", "pk AS root_pk")
     job = FeedSilences(spark, str(tmp_path), roots)

@@ -1,8 +1,7 @@
-"""Task lists from raw files to exports. The sample rows, corrupted ones included, are made up."""
+"""Task lists from raw files to exports. The rows are a fixed sample with known exports; some are corrupt on purpose."""
 
 from __future__ import annotations
 
-import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,10 +11,13 @@ import pytest
 from branchbook.cli import main
 from branchbook.errors import InputError, TreeCycleError, UnknownJobError
 from branchbook.functions.times import DateRange
+from branchbook.operators.lookup import find_hot_keys
 from branchbook.plans.runner import check_tasks, run_tasks
 from branchbook.plans.tasks import Input, Task
 from branchbook.queries.catalogue import QUERIES, STATEMENTS
 from branchbook.session import overriding
+from branchbook.sources.schemas import JOINED_FACT
+from branchbook.sources.snapshots import SnapshotTable
 from tests.building import at, data_files
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -107,6 +109,24 @@ def test_run_stopped_after_every_step_ends_like_an_unbroken_one(spark, tmp_path)
     assert exported_lines(tmp_path / "exports/0") == list(EXPORTED.items())
 
 
+def test_resumed_join_misses_no_hour_that_the_source_gained_meanwhile(spark, tmp_path):
+    write_feeds(tmp_path, FACT_LINES[1:])
+    tasks = [replace(task, n_steps=2) for task in task_list(tmp_path, EVERYTHING)]
+    assert not run_tasks(spark, tasks, RUN_DATE, progress=f"{tmp_path}/progress", max_steps=2)
+    write_feeds(tmp_path)
+    run_tasks(spark, tasks[:1], RUN_DATE)
+    assert run_tasks(spark, tasks, RUN_DATE, progress=f"{tmp_path}/progress")
+    assert exported_lines(tmp_path / "exports/0") == list(EXPORTED.items())
+
+
+def test_join_in_steps_looks_for_hot_keys_once(spark, no_broadcast, tmp_path, monkeypatch):
+    write_feeds(tmp_path)
+    profiled = []
+    monkeypatch.setattr("branchbook.plans.join.find_hot_keys", lambda rows: profiled.append(rows) or find_hot_keys(rows))
+    run_tasks(spark, [replace(task, n_steps=3) for task in task_list(tmp_path, EVERYTHING)], RUN_DATE)
+    assert (len(profiled), exported_lines(tmp_path / "exports/0")) == (1, list(EXPORTED.items()))
+
+
 def test_progress_of_another_run_is_not_mistaken_for_this_one(spark, tmp_path):
     write_feeds(tmp_path)
     for run_date, n_hours in [(date(2024, 1, 1), 3), (RUN_DATE, 7)]:
@@ -180,13 +200,14 @@ def test_command_line_runs_the_example_task_file(command_line, tmp_path):
 
 def test_command_line_publishes_each_file_once_it_has_arrived(spark, command_line, tmp_path):
     write_feeds(tmp_path)
-    (tmp_path / "raw/facts/late.csv").write_text("7,1.0,2010-01-07T05:55:00Z")
-    for name, arrival in {"feed.csv": "2024-02-09 05:00Z", "late.csv": "2024-02-09 05:00:01Z"}.items():
-        os.utime(tmp_path / "raw/facts" / name, (at(arrival).timestamp(),) * 2)
-    folders = [tmp_path / "raw/facts", tmp_path / "raw/tree", tmp_path / "published"]
-    for run_time, keys in [("2024-02-09 06:00+01:00", "123456"), ("2024-02-10", "12345677")]:
-        command_line("publish", *folders, "--from-date", "2010-01-01", "--run-time", run_time)
-        assert_rows(spark.read.parquet(f"{tmp_path}/published/joined").select("pk"), [(int(key),) for key in keys])
+    example = (Path(__file__).parents[1] / "examples/tasks.toml").read_text()
+    (tmp_path / "tasks.toml").write_text(example.replace('"data/', f'"{tmp_path}/'))
+    joined = SnapshotTable(spark, f"{tmp_path}/joined", JOINED_FACT)
+    for run_time, keys in [("2024-02-10 00:30+01:00", "123456"), ("2024-02-10", "12345677")]:
+        command_line("publish", tmp_path / "tasks.toml", "--run-time", run_time)
+        assert_rows(joined.read().select("pk"), [(int(key),) for key in keys])
+        assert exported_lines(tmp_path / "exports/0") == list(EXPORTED.items())[1:2]
+        (tmp_path / "raw/facts/late.csv").write_text("7,1.0,2010-01-07T05:55:00Z")
 
 
 def test_command_line_lists_and_runs_queries(spark, command_line, awkward, tmp_path, capsys):
