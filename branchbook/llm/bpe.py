@@ -47,18 +47,29 @@ def decode_ids(
     return rows.withColumn(text_column, text_function(rows.sparkSession, decode, "STRING")(ids_column))
 
 
-def round_trip(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
-    """Add ``packed_ids``, as little-endian unsigned 32-bit integers, and the text ``decoded`` from them, in one pass."""
+def round_trip(
+    documents: DataFrame,
+    tokenizer_path: str,
+    packed: bool = False,
+    text_column: str = "text",
+    ids_column: str = "token_ids",
+    decoded_column: str = "decoded",
+) -> DataFrame:
+    """Add each text's ids and the text decoded from them, in one pass.
+
+    If ``packed``, the ids are one binary value of little-endian unsigned 32-bit integers instead of an array.
+    """
     spec = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         codec = _codec(spec.value)
         ids = codec.encode(texts)
-        return pa.StructArray.from_arrays([ids.to_bytes(), codec.decode(ids)], ["packed_ids", "decoded"])
+        columns = [ids.to_bytes() if packed else ids.to_lists(), codec.decode(ids)]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
-    both = unused_name(documents, "both")
-    run = text_function(documents.sparkSession, there_and_back, "packed_ids BINARY, decoded STRING", SLICE_BYTES)
-    columns = {name: F.col(both)[name] for name in ("packed_ids", "decoded")}
+    both, returns = unused_name(documents, "both"), f"ids {'BINARY' if packed else 'ARRAY<INT>'}, decoded STRING"
+    run = text_function(documents.sparkSession, there_and_back, returns, SLICE_BYTES)
+    columns = {ids_column: F.col(both)["ids"], decoded_column: F.col(both)["decoded"]}
     return documents.withColumn(both, run(text_column)).withColumns(columns).drop(both)
 
 

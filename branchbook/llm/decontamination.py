@@ -51,8 +51,8 @@ def mark_contamination(
             ),
         }
 
-    counted = documents.withColumn("n_words", F.regexp_count(F.ifnull(text_column, F.lit("")), F.lit(_WORD)).cast("long"))
-    return with_findings(counted, row_key(id_column, text_column), hits, columns)
+    n_words = F.regexp_count(F.ifnull(text_column, F.lit("")), F.lit(_WORD)).cast("long")
+    return with_findings(documents.withColumn("n_words", n_words), row_key(id_column, text_column), hits, columns)
 
 
 def drop_contaminated(

@@ -170,7 +170,8 @@ def _verify(method: CrossPolytopeHash, tiles: pa.RecordBatch, offsets: np.ndarra
             for own, other in (ends, ends[::-1]):
                 np.minimum.at(linked_to, own, linked_to[other])
     linked = np.flatnonzero(n_links)
-    yield {"key": tiles["key"].take(linked), "leader": leaders[linked], "n_links": n_links[linked], "linked_to": linked_to[linked]}
+    columns = {"key": tiles["key"], "leader": leaders, "n_links": n_links, "linked_to": linked_to}
+    yield {name: column.take(linked) for name, column in columns.items()}
 
 
 def _first_meetings(

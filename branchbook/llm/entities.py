@@ -32,7 +32,10 @@ _SECRET_PREFIX = r"AKIA|gh[pousr]_|sk-"
 
 # What each kind of entity looks like. The first that matches decides.
 _PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}][._%+-])[\p{L}\p{N}]++(?:[._%+-][\p{L}\p{N}]++)*+[._%+-]?@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "email": (
+        r"(?<![\p{L}\p{N}][._%+-])[\p{L}\p{N}]++(?:[._%+-][\p{L}\p{N}]++)*+[._%+-]?"
+        r"@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+    ),
     "secret": rf"(?:{_SECRET_LABEL}|{_SECRET_PREFIX})(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{12,}}+",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "ip_address": rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{_NUMBER_END}",
@@ -106,8 +109,8 @@ def mention_pattern(text: Column, given_names: Collection[str]) -> Column:
     opening = rf"(?:(?:{'|'.join(_TITLES)})\.? |({given}) (?!\1{_END}))"
     names = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{opening}(?:(?:{given}) )?{_CAPITALISED}{_END}"), 0)
     words = F.array_except(F.split(F.array_join(names, " "), r"\.? "), F.lit([*_TITLES, ""]))
-    fixed = "|".join(_PATTERNS.values())
-    return F.concat(F.lit(rf"{_START}(?:{fixed}|(?=\p{{Lu}})(?:"), F.concat_ws("|", F.lit("(?!)"), words), F.lit(f")){_END}"))
+    fixed, own_names = "|".join(_PATTERNS.values()), F.concat_ws("|", F.lit("(?!)"), words)
+    return F.concat(F.lit(rf"{_START}(?:{fixed}|(?=\p{{Lu}})(?:"), own_names, F.lit(f")){_END}"))
 
 
 def kind_of(mention: Column, given_names: Collection[str]) -> Column:
@@ -133,7 +136,7 @@ def canonical(value: Column, kind: Column) -> Column:
 
 
 def template(value: Column, kind: Column) -> Column:
-    """What a replacement looks like: a fixed ``lead``, a ``mask`` of symbols from ``ALPHABETS``, and a fixed ``tail``."""
+    """The form of a replacement: a fixed ``lead``, a ``mask`` of symbols from ``ALPHABETS`` and a fixed ``tail``."""
 
     def parts(mask: Column, lead: Column = F.lit(""), tail: Column = F.lit("")) -> Column:
         return F.struct(lead.alias("lead"), mask.alias("mask"), tail.alias("tail"))

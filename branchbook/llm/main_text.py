@@ -41,9 +41,10 @@ _NOT_TEXT = set("audio button canvas object select svg template video".split())
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
+    r"(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer"
+    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
+    r"|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -163,10 +164,13 @@ def _enter(outer: _Scope, tag: str, attributes: str) -> _Scope:
     is_header = not outer.in_article and (tag == "header" or _HEADER_NAME.search(names))
     is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
     # The classes of the whole page describe its layout, as in "left-sidebar", and not what it is.
-    is_marked = tag not in ("html", "body", "main") and (is_header or is_hidden or _FURNITURE_NAME.search(names))
+    is_marked = tag not in ("html", "body") and (is_header or is_hidden or _FURNITURE_NAME.search(names))
+    # The main element is content even inside a form or a wrapper that spans the page.
+    if tag == "main" or values.get("role") == "main":
+        return _Scope(tag, is_furniture=bool(is_hidden), in_article=True)
     return _Scope(
         tag,
         bool(outer.is_furniture or tag in _FURNITURE or tag in _NOT_TEXT or is_marked),
-        outer.in_article or tag in ("article", "main") or values.get("role") == "main",
+        outer.in_article or tag == "article",
         outer.in_link or (tag == "a" and "href" in values),
     )

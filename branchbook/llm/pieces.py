@@ -115,7 +115,7 @@ class PieceEncoder:
 
 
 def _piece_offsets(texts: Runs) -> np.ndarray:
-    """A piece starts with a text, at a space or line feed after a visible character, and at punctuation after a letter."""
+    """Pieces start with a text, at a space or line feed after a word, and at punctuation after a letter."""
     content = texts.values
     starts = np.zeros(len(content) + 1, bool)
     before, after = content[:-1], content[1:]

@@ -139,10 +139,11 @@ def _features(texts: pa.Array) -> Runs:
     """Two runs for each text: the distinct slots of its word n-grams, then those of its shape n-grams."""
     words = Words(texts, fold_case=False)
     hashes = words.hashes()
-    families = [(hashes, _WORD_ORDERS, _WORD_SLOTS, 0), (_shapes(words, hashes), _SHAPE_ORDERS, _SHAPE_SLOTS, _WORD_SLOTS)]
+    shapes = _shapes(words, hashes)
+    families = [(hashes, _WORD_ORDERS, _WORD_SLOTS, 0), (shapes, _SHAPE_ORDERS, _SHAPE_SLOTS, _WORD_SLOTS)]
     keys = []
     for family, (tokens, orders, n_slots, first_slot) in enumerate(families):
-        run_and_slot = (2 * np.arange(len(texts)) + family << 32) + first_slot
+        run_and_slot = ((2 * np.arange(len(texts)) + family) << 32) + first_slot
         for grams in map(tokens.ngrams, orders):
             keys.append(np.repeat(run_and_slot, grams.sizes) + (grams.values.view(np.int64) & (n_slots - 1)))
     keys = np.sort(np.concatenate(keys))

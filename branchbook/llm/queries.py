@@ -39,7 +39,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def learn_quality(documents: DataFrame, folder: str) -> QualityModel:
     """The model of the folder's labels, without the fifth of them that is held out to judge it."""
-    return fit_quality_model(documents, read_table(documents.sparkSession, folder, "labels").where(f"NOT {IS_HELD_OUT}"))
+    labels = read_table(documents.sparkSession, folder, "labels")
+    return fit_quality_model(documents, labels.where(f"NOT {IS_HELD_OUT}"))
 
 
 def _components_sql(nodes: str) -> str:
@@ -131,10 +132,10 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return round_trip(documents, tokenizer_file(VOCABULARY)).selectExpr(
+    return round_trip(documents, tokenizer_file(VOCABULARY), packed=True).selectExpr(
         "doc_id",
-        "octet_length(packed_ids) DIV 4 AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 

@@ -29,7 +29,9 @@ _HOP_HEADERS = (
 _BODY_HEADERS = "content-digest content-encoding content-length content-md5 content-range content-type".split()
 
 _IS_FULL_RESPONSE = "lower(warc_type) = 'response' AND http_status = 200 AND truncated IS NULL AND payload IS NOT NULL"
-_IS_NOT_MODIFIED = "lower(warc_type) = 'revisit' AND coalesce(contains(profile, 'server-not-modified'), http_status = 304)"
+_IS_NOT_MODIFIED = (
+    "lower(warc_type) = 'revisit' AND coalesce(contains(profile, 'server-not-modified'), http_status = 304)"
+)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def replace_with_surrogates(
     exchanged = _exchange_names(given_names, key)
     mentions = checkpoint_as_table(_describe_mentions(documents, key, exchanged, id_column, text_column)).rows
     surrogates = _assign(mentions.where("kind IS NOT NULL").select("entity", "kind", "template").distinct(), key)
-    replacement = F.struct("number", "n_kept", F.col("kind").isin(*entities.SPACED_KINDS).alias("is_spaced"), "surrogate")
+    is_spaced = F.col("kind").isin(*entities.SPACED_KINDS).alias("is_spaced")
+    replacement = F.struct("number", "n_kept", is_spaced, "surrogate")
     plans = checkpoint_as_table(
         attach(mentions, surrogates, ["entity"], "left", spread_by=["key", "number"])
         .groupBy("key")
@@ -116,7 +117,8 @@ def _draw(attempt: int) -> Column:
     if attempt >= _ATTEMPTS_IN_FORMAT:
         longer = F.concat(F.repeat(F.left(mask, F.lit(1)), attempt + 1 - _ATTEMPTS_IN_FORMAT), mask)
         mask = F.when(kind == "ip_address", "o.o.o.o").otherwise(longer)
-    alphabets = _constant({symbol: list(choices) for symbol, choices in entities.ALPHABETS.items()}, "MAP<STRING, ARRAY<STRING>>")
+    listed = {symbol: list(choices) for symbol, choices in entities.ALPHABETS.items()}
+    alphabets = _constant(listed, "MAP<STRING, ARRAY<STRING>>")
 
     def fill(symbol: Column, place: Column) -> Column:
         choices = F.try_element_at(alphabets, symbol)
@@ -132,7 +134,8 @@ def _render(mention: Column, replacement: Column) -> Column:
     surrogate, n_kept = replacement["surrogate"], replacement["n_kept"]
     value = F.substr(mention, n_kept + 1)
     spaced = _interleave(F.split(value, "[0-9A-Z]"), F.split(surrogate, ""))
-    body = F.when(replacement["is_spaced"], spaced).when(~value.rlike(r"\p{Ll}"), F.upper(surrogate)).otherwise(surrogate)
+    in_same_case = F.when(value.rlike(r"\p{Ll}"), surrogate).otherwise(F.upper(surrogate))
+    body = F.when(replacement["is_spaced"], spaced).otherwise(in_same_case)
     return F.when(surrogate.isNull(), mention).otherwise(F.concat(F.left(mention, n_kept), body))
 
 

@@ -27,6 +27,8 @@ _BYTE_OF = {char: byte for byte, char in SPELLING.items()}
 # The split patterns decide where a word ends from fewer than this many characters.
 _SPLIT_LOOKAHEAD = 4
 _CHUNK = 4096
+# Besides marks, only these vowels and final consonants compose with the character before them.
+_TRAILING_HANGUL = range(0x1160, 0x1200)
 
 
 class MergeList:
@@ -118,7 +120,8 @@ class Transducer:
         as_bytes = (lambda token: bytes(map(_BYTE_OF.get, token))) if spec["decoder"] else str.encode
         spelled = {id_: as_bytes(token) for token, id_ in ids.items() if token not in self._specials}
         spelled |= {id_: token.encode() for token, id_ in self._specials.items()}
-        self._spelled = pa.array([self._joint + spelled[id_] if id_ in spelled else b"" for id_ in range(max(spelled) + 1)])
+        every_id = range(max(spelled) + 1)
+        self._spelled = pa.array([self._joint + spelled[id_] if id_ in spelled else b"" for id_ in every_id])
 
     def encode(self, chunks: Iterable[str]) -> Iterator[int]:
         """The ids of a text that arrives in chunks, cut anywhere. Memory follows the chunk, not the text."""
@@ -156,7 +159,7 @@ class Transducer:
     def _ready_length(self, raw: str) -> int:
         """How much of the text can neither begin a special token nor be composed with what follows it."""
         for at in range(len(raw) - self._special_lookahead, 0, -1):
-            if not unicodedata.category(raw[at]).startswith("M") and not "ᅠ" <= raw[at] <= "ᇿ":
+            if not unicodedata.category(raw[at]).startswith("M") and ord(raw[at]) not in _TRAILING_HANGUL:
                 return at
         return 0
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme, host, port, path and query. User information and the fragment are matched and left out.
-_URL = r"(?s)\A\s*+<?([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#@]*+@)?(\[[^\]]*+\]|[^/?#:\s>]++)(?::0*([0-9]*+))?(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*?)?>?\s*+\z"
+_URL = (
+    r"(?s)\A\s*+<?([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#@]*+@)?(\[[^\]]*+\]|[^/?#:\s>]++)(?::0*([0-9]*+))?"
+    r"(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*?)?>?\s*+\z"
+)
 _DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that say where a visitor came from and never change the page.
 _TRACKING = r"(?i)\A(?:utm_[a-z_]++|gclid|fbclid|msclkid)(?:=|\z)"

@@ -136,9 +136,9 @@ class WaveletMatrix:
 
     def _path(self, token_id: int) -> list[tuple[BitPlane, int]] | None:
         """Each plane with the id's bit in it; nothing if the id does not occur."""
-        for symbol in np.flatnonzero(self.alphabet == token_id).tolist():
-            return [(plane, symbol >> shift & 1) for plane, shift in zip(self.planes, reversed(range(len(self.planes))))]
-        return None
+        if not len(places := np.flatnonzero(self.alphabet == token_id)):
+            return None
+        return list(zip(self.planes, map(int, np.binary_repr(places[0], len(self.planes)))))
 
     @staticmethod
     def _descend(path: list[tuple[BitPlane, int]], positions: np.ndarray) -> np.ndarray:

@@ -22,8 +22,9 @@ from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashi
 
 both_vocabularies = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 
-AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|", "'", "'re", "'ll", "s", "e", "\u0301", "\u0338", "\u1100", "\u1161"]
-AWKWARD += [" ", " ", "\n", "\xa0", "\u3000", "\x1c", "\x85", ".", ",", "!", "Σ", "İ", "the", "ßÿ", "ÀÞ", "×", "÷", "7", "😀", "語", "=", "\x00"]
+AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|", "'", "'re", "'ll", "s", "e", "\u0301", "\u0338"]
+AWKWARD += ["\u1100", "\u1161", " ", " ", "\n", "\xa0", "\u3000", "\x1c", "\x85", ".", ",", "!", "Σ", "İ"]
+AWKWARD += ["the", "ßÿ", "ÀÞ", "×", "÷", "7", "😀", "語", "=", "\x00"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=50).map("".join)
 
 
@@ -80,7 +81,9 @@ def test_any_text_cut_anywhere_gives_the_ids_and_text_of_the_library(name, text,
     ours, library = both(name)
     ids = library.encode(text, add_special_tokens=False).ids
     assert list(ours.encode(cut(text, size))) == ids
-    by_pieces = PieceEncoder(lambda pieces: [np.fromiter(ours.encode_piece(piece), "<u4").tobytes() for piece in pieces])
+    by_pieces = PieceEncoder(
+        lambda pieces: [np.fromiter(ours.encode_piece(piece), "<u4").tobytes() for piece in pieces]
+    )
     assert [run.tolist() for run in by_pieces(pa.array([text, None, text]))] == [ids, [], ids]
     for some in (ids, ids[1::2]):
         assert "".join(ours.decode(cut(np.array(some), size))) == library.decode(some, skip_special_tokens=False)
@@ -105,13 +108,14 @@ def test_an_endless_word_is_encoded_as_it_arrives():
 @both_vocabularies
 def test_odd_rows(spark, name):
     path, library = tokenizer_file(name), both(name)[1]
-    rows = [(1, None), (2, ""), (3, "Twice, twice."), (3, "Twice, twice."), (None, "".join(AWKWARD)), (4, "long wörd " * 40_000)]
+    rows = [(1, None), (2, ""), (3, "Twice, twice."), (3, "Twice, twice."), (None, "".join(AWKWARD))]
+    rows.append((4, "long wörd " * 40_000))
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     texts = [library.decode(own, skip_special_tokens=False) for own in ids]
     documents = with_clashing_columns(frame(spark, rows))
     assert_rows(decode_ids(encode_texts(documents, path), path).select("token_ids", "decoded"), zip(ids, texts))
     packed = [np.array(own, "<u4").tobytes() for own in ids]
-    assert_rows(round_trip(documents, path).select("packed_ids", "decoded"), zip(packed, texts))
+    assert_rows(round_trip(documents, path, packed=True).select("token_ids", "decoded"), zip(packed, texts))
     assert_clashing_columns_survive(round_trip(documents, path))
 
 

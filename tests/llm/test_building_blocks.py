@@ -44,10 +44,14 @@ def test_slots_are_counted_over_all_partitions(spark):
 def test_every_seeker_meets_every_host_once_in_small_tiles(spark, either_join):
     entries = [(0 if n % 3 == 0 else n % 40, n, n % 4 != 0, n % 5 != 0) for n in range(600)]
     tiles = defaultdict(list)
-    dealt = deal_tiles(frame(spark, entries, "bucket BIGINT, member BIGINT, seeks BOOLEAN, hosts BOOLEAN"), ["member"], 20)
+    dealt = deal_tiles(
+        frame(spark, entries, "bucket BIGINT, member BIGINT, seeks BOOLEAN, hosts BOOLEAN"), ["member"], 20
+    )
     for row in dealt.collect():
         tiles[row.bucket, row.tile].append(row)
-    met = Counter((a.member, b.member) for rows in tiles.values() for a, b in product(rows, rows) if a.seeks and b.hosts)
+    met = Counter(
+        (a.member, b.member) for rows in tiles.values() for a, b in product(rows, rows) if a.seeks and b.hosts
+    )
     assert met == Counter((a[1], b[1]) for a, b in product(entries, entries) if a[0] == b[0] and a[2] and b[3])
     assert max(map(len, tiles.values())) < 70
 

@@ -33,10 +33,14 @@ def test_hits_equal_those_of_a_plain_search(spark, either_join):
     passages = [prose(chance, n_words) for n_words in (1, 2, 3, 9, 10, 11, 25, 40)]
     items = [(n, ", ".join(words)) for n, words in enumerate(passages)]
     items += [(20, items[7][1]), (20, items[7][1]), (20, "Ünï code_7"), (21, None), (22, "?!"), (None, "no id")]
-    rows = [(1000, None), (1001, ""), (None, "ÜNÏ code 7 Ünï CODE-7"), (1002, "No, id!"), (1002, "No, id!"), (1002, "id")]
+    rows = [
+        (1000, None), (1001, ""), (None, "ÜNÏ code 7 Ünï CODE-7"), (1002, "No, id!"), (1002, "No, id!"), (1002, "id")
+    ]
     for doc_id in range(150):
         passage = chance.choice(passages)[chance.randint(0, 2) : chance.randint(8, 40)]
-        words = [*prose(chance, chance.randint(0, 9)), *passage * chance.randint(0, 2), *prose(chance, chance.randint(0, 2))]
+        words = [
+            *prose(chance, chance.randint(0, 9)), *passage * chance.randint(0, 2), *prose(chance, chance.randint(0, 2))
+        ]
         rows.append((doc_id, "".join(chance.choice([word, word.upper()]) + chance.choice(" \n.[`") for word in words)))
     documents, benchmark = with_clashing_columns(frame(spark, rows)), with_clashing_columns(frame(spark, items, ITEM))
 
@@ -60,4 +64,6 @@ def test_spans_are_cut_out_of_short_and_long_texts(spark):
 
 def test_empty_tables(spark):
     assert mark_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEM)).collect() == []
-    assert_rows(mark_contamination(frame(spark, [(1, "a")]), frame(spark, [], ITEM)).select(RESULT), [(1, 1, 0, [], False)])
+    assert_rows(
+        mark_contamination(frame(spark, [(1, "a")]), frame(spark, [], ITEM)).select(RESULT), [(1, 1, 0, [], False)]
+    )

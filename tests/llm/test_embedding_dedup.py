@@ -20,7 +20,9 @@ def test_rotation_is_a_product_of_signs_and_hadamard_matrices():
     chance = np.random.default_rng(0)
     columns, signs = chance.normal(size=(16, 5)), chance.choice([-1.0, 1.0], (3, 16, 1))
     hadamard = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]) / 4
-    assert np.allclose(rotate(columns, signs), hadamard @ (signs[2] * (hadamard @ (signs[1] * (hadamard @ (signs[0] * columns))))))
+    assert np.allclose(
+        rotate(columns, signs), hadamard @ (signs[2] * (hadamard @ (signs[1] * (hadamard @ (signs[0] * columns)))))
+    )
 
 
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
@@ -49,7 +51,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, either_join):
 
     rows = frame(spark, zip(ids, vectors.tolist(), labels.tolist()), VECTOR)
     marked = mark_similar_vectors(rows, CrossPolytopeHash(tile_side=20))
-    assert_rows(marked.select(RESULT), [(n, links, least[n], least[n] == n) for n, links in zip(ids, linked.sum(axis=1).tolist())])
+    n_links = dict(zip(ids, linked.sum(axis=1).tolist()))
+    assert_rows(marked.select(RESULT), [(n, n_links[n], least[n], least[n] == n) for n in ids])
 
 
 def test_odd_rows(spark):

@@ -8,7 +8,15 @@ import pytest
 
 from branchbook.llm.line_dedup import remove_similar_lines
 from tests.comparing import assert_rows
-from tests.llm.corpus import assert_clashing_columns_survive, edited, frame, prose, reaches, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    edited,
+    frame,
+    prose,
+    reaches,
+    with_clashing_columns,
+    words_of,
+)
 
 RESULT = ["doc_id", "text", "n_lines", "n_removed"]
 
@@ -38,10 +46,13 @@ def corpus(seed):
         words = chance.choice(originals)
         return " ".join(edited(chance, words, chance.randint(0, 1 + len(words) // 4)))
 
-    return [(doc_id, "\n".join(line() for _ in range(chance.randint(1, 9)))) for doc_id in chance.sample(range(-99, 999), 170)]
+    ids = chance.sample(range(-99, 999), 170)
+    return [(doc_id, "\n".join(line() for _ in range(chance.randint(1, 9)))) for doc_id in ids]
 
 
-@pytest.mark.parametrize(("threshold", "tile_side", "counter_bits"), [("0.8", 4096, 22), ("0.8", 8, 4), ("0.5", 16, 12)])
+@pytest.mark.parametrize(
+    ("threshold", "tile_side", "counter_bits"), [("0.8", 4096, 22), ("0.8", 8, 4), ("0.5", 16, 12)]
+)
 def test_removes_what_all_pairs_would(spark, threshold, tile_side, counter_bits):
     rows = corpus(tile_side)
     cleaned = remove_similar_lines(frame(spark, rows), float(threshold), tile_side=tile_side, counter_bits=counter_bits)

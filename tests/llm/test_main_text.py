@@ -31,9 +31,9 @@ def test_spans_run_from_the_foot_of_a_surge_to_the_dive():
             id="found by its density alone",
         ),
         pytest.param(
-            f"<body class='left-sidebar'><header>{OTHER}</header><div class='cookie-notice'>{OTHER}</div><div><p>{FIRST}"
-            f"<div class=ad>{OTHER}</div><p>{SECOND}</div><aside>{OTHER}</aside><section id=comments><div><p>{OTHER}</div>"
-            f"</section><form><label>{OTHER}</label></form><footer>{OTHER}",
+            f"<body class='left-sidebar'><header>{OTHER}</header><div class='cookie-notice'>{OTHER}</div>"
+            f"<div><p>{FIRST}<div class=ad>{OTHER}</div><p>{SECOND}</div><aside>{OTHER}</aside>"
+            f"<section id=comments><div><p>{OTHER}</div></section><form><label>{OTHER}</label></form><footer>{OTHER}",
             f"{FIRST}\n{SECOND}",
             id="long furniture",
         ),
@@ -49,6 +49,7 @@ def test_spans_run_from_the_foot_of_a_surge_to_the_dive():
             "1 < 2 &amp; <b> café! unsplit😀",
             id="markup and references",
         ),
+        pytest.param(f"<form><p>{OTHER}<main><p>Body</main></form>", "Body", id="page inside a form"),
         pytest.param(MENU, "", id="only a menu"),
         pytest.param("plain\ntext", "plain text", id="no markup"),
     ],

@@ -84,7 +84,9 @@ def test_no_rows(spark):
 
 
 def test_signatures_are_unbiased_and_vary_less_than_minima_alone():
-    texts = pa.array([" ".join(f"{pair}.{n}" for n in numbers) for pair in range(3000) for numbers in ((0, 1, 2), (1, 2, 3))])
+    texts = pa.array(
+        [" ".join(f"{pair}.{n}" for n in numbers) for pair in range(3000) for numbers in ((0, 1, 2), (1, 2, 3))]
+    )
     method = MinMaxHash(shingle_words=1, n_bands=8, permutations_per_band=2)
     values = method.signatures(method.shingles(texts)).T.copy().view(np.uint32)
     estimates = (values[0::2] == values[1::2]).mean(axis=1)

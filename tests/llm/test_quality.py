@@ -43,7 +43,8 @@ def test_dual_coordinate_descent_reaches_the_minimum():
 def test_held_out_rows_are_classified_from_a_bounded_sample(spark, either_join):
     rows = list(labelled_texts(900))
     documents = frame(spark, [row[:2] for row in rows])
-    model = fit_quality_model(documents, frame(spark, [(n, label) for n, _, label in rows[:600]], LABEL), max_sample_rows=300)
+    labels = frame(spark, [(n, label) for n, _, label in rows[:600]], LABEL)
+    model = fit_quality_model(documents, labels, max_sample_rows=300)
     scores = dict(rows_of(score_quality(documents, model).select("doc_id", "score")))
     assert np.mean([(scores[n] >= 0.3) == label for n, _, label in rows[600:]]) >= 0.98
 

@@ -48,7 +48,9 @@ def test_token_queries_equal_the_library(spark, folder):
         ids = library.encode(text, add_special_tokens=False).ids
         packed, decoded = np.array([*ids, 1], "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)
         stored.append((doc_id, start, len(ids) + 1, zlib.crc32(packed)))
-        digests.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed[:-4], decoded.encode()))))
+        digests.append(
+            (doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed[:-4], decoded.encode())))
+        )
         start += len(ids) + 1
     assert_rows(queries.wavelet_token_store(spark, folder), stored)
     assert_rows(queries.streaming_bpe(spark, folder), digests)
@@ -58,7 +60,8 @@ def test_quality_of_held_out_documents(spark, delivered):
     labels = dict(table(f"{delivered}/sf0.01", "labels", "doc_id", "quality"))
     rows = queries.quality_classifier(spark, f"{delivered}/sf0.01").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) >= 0.97
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) >= 0.97
 
 
 def test_main_text_is_the_whole_article(spark, folder):
@@ -98,7 +101,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
     kept = [*clean.items(), (0, clean[0]), (200, own[0]), (None, own[2])]
     expected = [(n, text, len(text), "mine", 7, library.encode(text, add_special_tokens=False).ids) for n, text in kept]
-    assert_rows(result.where("n_tokens > 0").select("doc_id", "text", "n_chars", "score", "n_lines", "token_ids"), expected)
+    assert_rows(
+        result.where("n_tokens > 0").select("doc_id", "text", "n_chars", "score", "n_lines", "token_ids"), expected
+    )
     assert_clashing_columns_survive(result)
 
 

@@ -53,13 +53,17 @@ def test_each_revisit_gets_the_latest_earlier_full_response(spark, either_join):
     for number in range(900):
         url, hour = f"http://example.org/{0 if number % 3 == 0 else chance.randrange(60)}", chance.randrange(200)
         status, truncated = chance.choice([(200, None), (200, None), (200, "length"), (404, None)])
-        is_response = chance.random() < (0.05 if number % 3 == 0 else 0.5)
-        records.append(response(f"r{number}", url, hour, "", status, truncated) if is_response else revisit(f"v{number}", url, hour))
+        if chance.random() < (0.05 if number % 3 == 0 else 0.5):
+            records.append(response(f"r{number}", url, hour, "", status, truncated))
+        else:
+            records.append(revisit(f"v{number}", url, hour))
     expected = []
     for name, _, url, date, *_ in (record for record in records if record[1] == "revisit"):
         earlier = [(r[3], r[0]) for r in records if r[2] == url and r[3] < date and r[7] == 200 and not r[5]]
         expected.append((name, max(earlier)[1], max(earlier)[1].encode()) if earlier else (name, None, None))
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
+    with overriding(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    ):
         assert_rows(resolve(spark, records).select("record_id", "response_id", "payload"), expected)
 
 
@@ -74,7 +78,8 @@ def test_validators(spark):
         ("Last-Modified: x", 'ETag: "a"', "validator_mismatch"),
         ('ETag: "a"', None, "unvalidated"),
     ]
-    records = [response("r", "http://a/", 1, 'ETag: "a"', digest="sha1:A"), revisit("digest", "http://a", 2, 'ETag: "a"', digest="sha1:B")]
+    records = [response("r", "http://a/", 1, 'ETag: "a"', digest="sha1:A")]
+    records.append(revisit("digest", "http://a", 2, 'ETag: "a"', digest="sha1:B"))
     for number, (old, new, _) in enumerate(cases):
         records += [response("r", f"http://a/{number}", 1, old), revisit(str(number), f"HTTP://A:80/{number}", 2, new)]
     expected = [(str(number), outcome, outcome != "validator_mismatch") for number, (*_, outcome) in enumerate(cases)]
@@ -98,7 +103,8 @@ def test_odd_records(spark):
         revisit("no date", "http://a", None),
         revisit("other profile", "http://a", 2, profile="identical-payload-digest"),
         *[response("r", None, 1), revisit("no url", None, 2)],
-        *[response(None, "http://b", 1, None, payload=b""), response("r", "http://b", None), revisit(None, "http://b", 2, None, None)],
+        *[response(None, "http://b", 1, None, payload=b""), response("r", "http://b", None)],
+        revisit(None, "http://b", 2, None, None),
         (None,) * 10,
     ]
     unresolved = [(name, "no_earlier_response", None) for name in ("same moment", "no date", "no url")]

@@ -64,7 +64,7 @@ def test_the_key_decides(spark):
 
 
 def test_odd_rows_and_clean_text(spark):
-    clean = "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, order 4111111111111112, token = none. Mary Mary. Public License"
+    clean = "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, order 4111111111111112, token = none. Mary Mary. Public Domain"
     long = "a.b-c " * 50_000 + "x." * 50_000 + " "
     rows = [(1, None), (2, ""), (3, clean), *[(4, "me@example.org")] * 2, (4, "other"), (None, "me@example.org")]
     rows.append((5, long + "me@example.org"))

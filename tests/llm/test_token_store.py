@@ -38,7 +38,9 @@ def test_the_files_answer_as_the_plain_ids_would(spark, tmp_path):
     rows += [(7 * n, " ".join(prose(chance, 40))) for n in range(200)]
     store, library = TokenStore(spark, str(tmp_path)), Tokenizer.from_file(path)
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store.write(with_clashing_columns(frame(spark, chance.sample(rows, len(rows)))), path, end_id=1, shard_tokens=3000)
+        store.write(
+            with_clashing_columns(frame(spark, chance.sample(rows, len(rows)))), path, end_id=1, shard_tokens=3000
+        )
     assert len(list(tmp_path.glob("shards/*.zstd.parquet"))) == spark.read.parquet(f"{tmp_path}/shards").count() > 6
 
     documents, tokens = [], []
@@ -60,7 +62,9 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     library.save(str(tmp_path / "tokenizer.json"))
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(frame(spark, [(1, "one, two.\nthree")]), str(tmp_path / "tokenizer.json"), end_id=0)
-    assert np.frombuffer(store.documents().first().packed_ids, "<u4").tolist() == [*library.encode("one, two.\nthree").ids, 0]
+    assert np.frombuffer(store.documents().first().packed_ids, "<u4").tolist() == [
+        *library.encode("one, two.\nthree").ids, 0
+    ]
 
 
 def test_no_rows_make_an_empty_store_that_is_not_overwritten(spark, tmp_path):
