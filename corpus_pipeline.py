@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchbook.llm.bpe import encode_texts
+from branchbook.llm.bpe import round_trip
 from branchbook.llm.decontamination import drop_contaminated
 from branchbook.llm.frames import unused_name
 from branchbook.llm.line_dedup import remove_similar_lines
@@ -52,9 +52,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, replacing columns of those names. A null text has no tokens."""
-    encoded = encode_texts(docs, tokenizer_file(VOCABULARY))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    """Add ``token_ids``, ``n_tokens`` and ``decoded_sha256``, by which a consumer can check its own decoding.
+
+    They replace columns of those names. A null text has no tokens.
+    """
+    decoded = unused_name(docs, "decoded")
+    encoded = round_trip(docs, tokenizer_file(VOCABULARY), decoded_column=decoded)
+    figures = {"n_tokens": F.array_size("token_ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
+    return encoded.withColumns(figures).drop(decoded)
 
 
 STAGES = [
