@@ -61,8 +61,9 @@ class ArchivedTable:
         hour, cutoff = self.hourly.partition_column, self.cutoff()
         if old := sorted(stored for stored in self.hourly.folders() if stored < cutoff):
             self.archive.recover()
-            copied = distinct_values(self.archive.read_partitions({*map(_month, old)}).where(is_among(hour, old)), MONTH)
-            self.archive.rewrite(copied, lambda rows: rows.where(~is_among(hour, old)), balance=False)
+            is_moving = is_among(hour, old)
+            earlier_copies = self.archive.read_partitions({*map(_month, old)}).where(is_moving)
+            self.archive.rewrite(distinct_values(earlier_copies, MONTH), lambda rows: rows.where(~is_moving))
             self.archive.append(self._with_month(self.hourly.read_partitions(old)))
             self.hourly.remove(old)
         return old

@@ -31,8 +31,8 @@ def append_loads(table: PartitionedTable, facts: DataFrame) -> None:
 def files_per_hour(table: PartitionedTable) -> DataFrame:
     """``n_files`` and ``n_bytes`` of each stored hour. The files are listed but not opened."""
     hour = [(table.partition_column, "TIMESTAMP")]
-    is_empty = not table.folders()
-    files = no_rows(table.spark, [*hour, ("length", "BIGINT")]) if is_empty else list_files(table.spark, table.path, hour)
+    no_files = no_rows(table.spark, [*hour, ("length", "BIGINT")])
+    files = list_files(table.spark, table.path, hour) if table.folders() else no_files
     return files.groupBy(table.partition_column).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS n_bytes"))
 
 

@@ -68,7 +68,8 @@ def follow_files(spark: SparkSession, task: Task, feed: Input, run_date: date) -
     table = SnapshotTable(spark, f"{task.target}/{feed.name}", columns, task.hour_column)
     version, last = table.latest_version(), table.notes()
     notes = {"task": task.digest(), "version": version + 1, "run_date": run_date.isoformat()}
-    continues = last.get("task") == notes["task"] and last["version"] == version and last["run_date"] <= notes["run_date"]
+    is_own_work = last.get("task") == notes["task"] and last["version"] == version
+    continues = is_own_work and last["run_date"] <= notes["run_date"]
     before = table.pinned(version if continues else 0)
 
     ledger = before.side_table("ledger", _LEDGER)
@@ -123,7 +124,8 @@ def follow_tables(spark: SparkSession, task: Task) -> list[datetime]:
     source = open_table(spark, facts.path, facts.columns, task.hour_column)
     target = SnapshotTable(spark, task.target, joined_columns(task), task.hour_column)
     nodes = WholeTable(spark, tree.path, tree.columns).read()
-    notes, last = {"task": task.digest(), "tree": str(nodes.selectExpr(checksum(nodes.columns)).first()[0])}, target.notes()
+    ((tree_checksum,),) = nodes.selectExpr(checksum(nodes.columns)).collect()
+    notes, last = {"task": task.digest(), "tree": str(tree_checksum)}, target.notes()
     if isinstance(source, SnapshotTable):
         source = source.pinned()
         notes["facts"] = source.version

@@ -120,7 +120,8 @@ class SnapshotTable(Table):
         """The folders that no reader of that or a later version needs, for a retention job."""
         oldest = self.pinned(oldest_version_in_use)
         side_tables = oldest._manifest()["side_tables"].items()
-        needed = {*oldest.folders().values(), *(f"{self._folder(version)}/_side/{name}" for name, version in side_tables)}
+        needed = {f"{self._folder(version)}/_side/{name}" for name, version in side_tables}
+        needed.update(oldest.folders().values())
         older = []
         for folder in map(self._folder, range(1, oldest_version_in_use)):
             older += [f"{folder}/{name}" for name in self._partitions_named(list_names(self.spark, folder)).values()]

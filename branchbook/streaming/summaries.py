@@ -103,7 +103,8 @@ class FeedSilences(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().where((F.col("silent_from") > moment(_ALWAYS)) & (F.col("silent_to") < moment(_FOREVER)))
+        has_both_ends = (F.col("silent_from") > moment(_ALWAYS)) & (F.col("silent_to") < moment(_FOREVER))
+        return self.table.read().where(has_both_ends)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -35,9 +36,10 @@ class Site:
 
         (joined,) = inputs("joined", "parquet", facts=[*valid, tree[-1]])
         self.spark, self.folder = spark, folder
+        hourly = partial(Task, period=EVERYTHING, hour_column="hour", frequency="hourly")
         self.tasks = [
-            Task("validate", inputs("raw", "csv", facts=raw, tree=tree), f"{folder}/valid", EVERYTHING, "hour", 1, "hourly"),
-            Task("join", inputs("valid", "parquet", facts=valid, tree=tree), joined.path, EVERYTHING, "hour", 1, "hourly"),
+            hourly("validate", inputs("raw", "csv", facts=raw, tree=tree), f"{folder}/valid"),
+            hourly("join", inputs("valid", "parquet", facts=valid, tree=tree), joined.path),
         ]
         self.export = Task("export", [joined], f"{folder}/export", EVERYTHING, "hour")
         self.joined = snapshots.SnapshotTable(spark, joined.path, joined.columns, "hour")

@@ -40,7 +40,9 @@ def test_hours_before_1970_in_a_summer_time_gap_and_of_null(spark):
 
 
 def test_zoned_times_obey_the_future_rule_in_utc(spark):
-    texts = frame(spark, [(text,) for text in ("2024-02-10 00:00:00Z", "2024-02-10 00:00:00.000001Z", None)], "t STRING")
+    texts = frame(
+        spark, [(text,) for text in ("2024-02-10 00:00:00Z", "2024-02-10 00:00:00.000001Z", None)], "t STRING"
+    )
     declared, today = [("event_time", "TIMESTAMP_LTZ")], date(2024, 2, 10)
     typed = texts.selectExpr("CAST(t AS TIMESTAMP_LTZ) AS event_time")
     assert drop_future(typed, declared, today).count() == 1

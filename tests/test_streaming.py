@@ -105,7 +105,8 @@ def test_batch_leaves_every_stored_file_in_place(spark, tmp_path):
 def test_streamed_table_survives_compaction_and_a_replay_and_is_exported(spark, awkward, tmp_path, source):
     data = Dataset(spark, awkward)
     if source == "facts":
-        job, prepare, statement = FactJoiner(spark, f"{tmp_path}/job", data.places()), clean, streams.STREAM_REFRESH_HOURS_SQL
+        job = FactJoiner(spark, f"{tmp_path}/job", data.places())
+        prepare, statement = clean, streams.STREAM_REFRESH_HOURS_SQL
     else:
         job = LineValidator(spark, f"{tmp_path}/job", RUN_DATE, HISTORY)
         prepare, statement = (lambda lines: lines), streams.STREAM_VALIDATE_FACTS_SQL

@@ -18,7 +18,7 @@ from branchbook.queries.catalogue import QUERIES, STATEMENTS
 from branchbook.session import overriding
 from branchbook.sources.schemas import JOINED_FACT
 from branchbook.sources.snapshots import SnapshotTable
-from tests.building import at, data_files
+from tests.building import data_files
 from tests.comparing import assert_matches_sql, assert_rows
 
 RUN_DATE = date(2024, 2, 10)
@@ -122,7 +122,9 @@ def test_resumed_join_misses_no_hour_that_the_source_gained_meanwhile(spark, tmp
 def test_join_in_steps_looks_for_hot_keys_once(spark, no_broadcast, tmp_path, monkeypatch):
     write_feeds(tmp_path)
     profiled = []
-    monkeypatch.setattr("branchbook.plans.join.find_hot_keys", lambda rows: profiled.append(rows) or find_hot_keys(rows))
+    monkeypatch.setattr(
+        "branchbook.plans.join.find_hot_keys", lambda rows: profiled.append(rows) or find_hot_keys(rows)
+    )
     run_tasks(spark, [replace(task, n_steps=3) for task in task_list(tmp_path, EVERYTHING)], RUN_DATE)
     assert (len(profiled), exported_lines(tmp_path / "exports/0")) == (1, list(EXPORTED.items()))
 
