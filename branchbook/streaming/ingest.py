@@ -20,7 +20,7 @@ from branchbook.sources.checkpoints import Measured
 from branchbook.sources.lines import parse_lines
 from branchbook.sources.schemas import JOINED_FACT, RAW_FACT, VALID_FACT, names_of
 from branchbook.sources.tables import PartitionedTable, distinct_values
-from branchbook.streaming.sinks import BATCH_ID, StreamJob, read_so_far
+from branchbook.streaming.sinks import StreamJob, read_so_far
 
 
 @dataclass(frozen=True)
@@ -100,23 +100,23 @@ class RepeatFilter(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        return self._table("distinct", (*VALID_FACT, ("event_day", "DATE"), BATCH_ID), "event_day")
+        return self._table("distinct", (*VALID_FACT, ("event_day", "DATE")), "event_day")
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         return self._each_batch(facts.select(names_of(VALID_FACT)), self.process)
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
         fact = names_of(VALID_FACT)
-        earlier = self._possible_originals(facts, batch_id).selectExpr(*fact, "false AS is_new")
+        earlier = self._possible_originals(facts).selectExpr(*fact, "false AS is_new")
         both = earlier.union(facts.selectExpr(*fact, "true AS is_new"))
         new = both.groupBy(fact).agg(F.expr("bool_and(is_new) AS is_new")).where("is_new")
         self.table.append_once(new.withColumn("event_day", day_of("event_time")), batch_id)
 
-    def _possible_originals(self, facts: DataFrame, batch_id: int) -> DataFrame:
+    def _possible_originals(self, facts: DataFrame) -> DataFrame:
         """The facts of earlier batches that these may repeat."""
         counts = dict(facts.groupBy(HOUR).count().collect())
         stored = self.table.read_partitions({hour.date() for hour in counts})
-        earlier = stored.where(f"batch_id < {batch_id}").where(is_among(HOUR, counts))
+        earlier = stored.where(is_among(HOUR, counts))
 
         # A few late facts should not send the whole hours that they reopen through the shuffle.
         reopened, key = distinct_values(earlier, HOUR), F.xxhash64("pk", "event_time")
