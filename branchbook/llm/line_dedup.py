@@ -13,6 +13,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchbook.functions.merges import merge_by
 from branchbook.llm.arrays import Runs, Words
-from branchbook.llm.frames import ascii_lower, computed_once, settle, unused_name, with_findings
+from branchbook.llm.frames import ascii_lower, computed_once, settle, unused_name
 from branchbook.llm.set_filters import closest_candidates, exact_threshold, parity_sketches
-from branchbook.llm.tiles import deal_tiles, map_tiles
+from branchbook.llm.tiles import deal_tiles, in_roles, map_tiles
 from branchbook.llm.workers import count_slots, map_texts
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint_as_table
@@ -31,6 +34,9 @@ from branchbook.sources.checkpoints import Measured, checkpoint_as_table
 _LINE = ["doc", "spot"]
 _NUMBER = "int(spot & 2147483647)"
 _MAX_SKETCH_WORDS = 32
+_CANDIDATE = (
+    "bucket BIGINT, doc BIGINT, spot BIGINT, earlier_doc BIGINT, earlier_spot BIGINT, slack BIGINT, has_more BOOLEAN"
+)
 
 # A word's rank has its frequency class in the top byte and its hash below. Its bucket is the rank's first six bytes.
 _CLASS_SHIFT = 56
@@ -68,16 +74,18 @@ def remove_similar_lines(
         .agg(F.expr(f"sort_array(collect_list({_NUMBER})) AS numbers"))
     )
 
-    key = F.struct(own_id.alias("doc"), F.hash(text_column).alias("text_hash"))
-    numbers, before, after = (unused_name(documents, name) for name in ("numbers", "before", "after"))
+    key, numbers, before, after = (unused_name(documents, name) for name in ("key", "numbers", "before", "after"))
     remaining = F.when(own_id.isNull(), F.col(before)).otherwise(_remaining(F.col(before), F.col(numbers)))
     n_before, n_after = (F.zeroifnull(F.array_size(name)).cast("long") for name in (before, after))
+    # Nearly every document has a row of kept lines, so that table is as unfit for a broadcast as the corpus.
     return (
-        with_findings(documents, key, kept, lambda found: {numbers: found["numbers"]})
+        documents.withColumn(key, F.struct(own_id.alias("doc"), F.hash(text_column).alias("text_hash")))
+        .join(kept.rows.toDF(key, numbers), key, "left")
         .select("*", computed_once(**{before: F.split(text_column, "\n")}))
         .select("*", computed_once(**{after: remaining}))
-        .withColumns({text_column: F.array_join(after, "\n"), **dict(zip(count_columns, (n_before, n_before - n_after)))})
-        .drop(numbers, before, after)
+        .withColumns(dict(zip(count_columns, (n_before, n_before - n_after))))
+        .withColumn(text_column, F.array_join(after, "\n"))
+        .drop(key, numbers, before, after)
     )
 
 
@@ -126,7 +134,7 @@ class _SimilarityJoin:
                 break
             postings = attach(_postings(unmatched), busy.select("bucket"), ["bucket"], "left_semi", spread_by=_LINE)
             tried, busy = tried.union(self._try_closest(postings, thinned)), thinned
-        return _matched(tried.union(self._try_all(lines, tried, crowded)))
+        return _matched(tried).union(self._try_all(lines, tried, crowded))
 
     def _crowded_buckets(self, lines: DataFrame) -> Measured:
         """``n_blocks`` for each word that is in more prefixes than a tile holds, as only a frequent word can be."""
@@ -136,39 +144,47 @@ class _SimilarityJoin:
         return checkpoint_as_table(blocks, n_blocks="sum(n_blocks)")
 
     def _try_closest(self, postings: DataFrame, crowded: Measured) -> Measured:
-        block = F.pmod(F.xxhash64("bucket", *_LINE), F.coalesce("n_blocks", F.lit(1)))
-        blocks = attach(postings, crowded, ["bucket"], "left", spread_by=_LINE).withColumn("tile", block)
-        candidates = self._candidates(blocks.drop("n_blocks"), limit=1)
-        closest = F.max(F.struct("slack", "earlier_doc", "earlier_spot")).alias("closest")
-        return self._verify(candidates.groupBy(_LINE).agg(closest).select(*_LINE, "closest.*").drop("slack"))
+        """Each line with a candidate, whether the closest ``matched``, and else the buckets with ``untried`` ones."""
+        block = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", *_LINE), "n_blocks"))
+        blocks = attach(postings, crowded, ["bucket"], "left", spread_by=_LINE)
+        blocks = blocks.withColumn("bucket", F.nvl2("n_blocks", block, F.col("bucket"))).drop("n_blocks")
+        candidates = map_tiles(blocks, partial(_propose, self.threshold), _CANDIDATE, keys=["bucket"])
+        earlier = F.struct("earlier_doc", "earlier_spot")
+        has_others = F.bool_or("has_more") | (F.min(earlier) != F.max(earlier))
+        closest = candidates.groupBy(_LINE).agg(
+            F.max_by(earlier, "slack").alias("closest"), F.when(has_others, F.collect_list("bucket")).alias("untried")
+        )
+        pairs = settle(closest.select(*_LINE, "closest.*", "untried")).rows
 
-    def _try_all(self, lines: DataFrame, tried: Measured, crowded: Measured) -> Measured:
-        outcomes = tried.narrow(lambda rows: rows.groupBy(_LINE).agg(F.bool_or("matched").alias("matched")))
-        postings = _postings(attach(lines, outcomes, _LINE, "left"))
-        # A line without any candidate has already met every line under its uncrowded words.
-        in_doubt = F.expr("coalesce(NOT matched, n_blocks IS NOT NULL)")
-        entries = attach(postings, crowded, ["bucket"], "left", spread_by=_LINE).withColumn("seeks", in_doubt)
-        sought = checkpoint_as_table(entries.where("seeks").select("bucket").distinct())
-        if not sought.max_rows:
-            return Measured(tried.rows.limit(0), 0, 0)
-        entries = attach(entries.drop("matched", "n_blocks"), sought, ["bucket"], "left_semi", spread_by=_LINE)
-        entries = checkpoint_as_table(entries.withColumn("hosts", F.lit(True))).rows
-        candidates = self._candidates(deal_tiles(entries, _LINE, self.tile_side), limit=None)
-        return self._verify(candidates.drop("slack").distinct())
-
-    def _candidates(self, tiles: DataFrame, limit: int | None) -> DataFrame:
-        schema = "doc BIGINT, spot BIGINT, earlier_doc BIGINT, earlier_spot BIGINT, slack BIGINT"
-        return map_tiles(tiles, partial(_propose, self.threshold, limit), schema, order=["size"])
-
-    def _verify(self, candidates: DataFrame) -> Measured:
-        """Each candidate pair's later line, and whether the words of the two lines ``matched``."""
-        pairs = settle(candidates).rows
         words = self._words_of(pairs.select(_LINE).union(pairs.select("earlier_doc", "earlier_spot")))
-        earlier = words.select("doc AS earlier_doc", "spot AS earlier_spot", "words AS others", "size AS n_others")
-        compared = attach(attach(pairs, words, _LINE), earlier, ["earlier_doc", "earlier_spot"])
+        others = words.select("doc AS earlier_doc", "spot AS earlier_spot", "words AS others", "size AS n_others")
+        compared = attach(pairs.join(words.for_join(), _LINE), others, ["earlier_doc", "earlier_spot"], spread_by=_LINE)
         part, whole = self.threshold.as_integer_ratio()
-        n_common = "array_size(array_intersect(split(words, ' '), split(others, ' ')))"
-        return settle(compared.selectExpr(*_LINE, f"{whole + part}L * {n_common} >= {part}L * (size + n_others) AS matched"))
+        n_common = F.array_size(F.array_intersect(F.split("words", " "), F.split("others", " "))).cast("long")
+        matched = (whole + part) * n_common >= part * (F.col("size") + F.col("n_others"))
+        return settle(compared.select(*_LINE, matched.alias("matched"), "untried"))
+
+    def _try_all(self, lines: DataFrame, tried: Measured, crowded: Measured) -> Measured:
+        """The lines in doubt that have a match. The words go to the tiles, so that pairs never become rows."""
+        merges = {"matched": F.bool_or, "untried": lambda name: F.flatten(F.collect_list(name))}
+        outcomes = checkpoint_as_table(merge_by(tried.rows, _LINE, merges))
+        unmatched = _postings(attach(lines, outcomes, _LINE, "left").where("matched IS NOT TRUE"))
+        seekers = checkpoint_as_table(
+            attach(unmatched, crowded, ["bucket"], "left", spread_by=_LINE)
+            .where("n_blocks IS NOT NULL OR array_contains(untried, bucket)")
+            .drop("matched", "untried", "n_blocks")
+        )
+        if not seekers.max_rows:
+            return seekers.select(*_LINE)
+
+        part, whole = self.threshold.as_integer_ratio()
+        sizes = [F.min("size").alias("least"), F.max("size").alias("most")]
+        sought = seekers.narrow(lambda rows: rows.groupBy("bucket").agg(*sizes))
+        hosts = attach(_postings(lines), sought, ["bucket"], spread_by=_LINE)
+        hosts = hosts.where(f"{whole} * size >= {part} * least AND {part} * size <= {whole} * most")
+        entries = checkpoint_as_table(in_roles(seekers.rows, hosts.drop("least", "most"))).rows
+        tiles = deal_tiles(entries, _LINE, self.tile_side).join(self._words_of(entries).rows.drop("size"), _LINE)
+        return settle(map_tiles(tiles, partial(_search, self.threshold), "doc BIGINT, spot BIGINT"))
 
     def _words_of(self, lines: DataFrame) -> Measured:
         """The distinct ``words`` of the given lines, joined by spaces, and their number as ``size``."""
@@ -178,7 +194,8 @@ class _SimilarityJoin:
         sets = picked.where(f"spot = first_spot + {_NUMBER}").select(
             *_LINE, F.array_distinct(F.regexp_extract_all(line, F.lit(r"\S+"), 0)).alias("words")
         )
-        return checkpoint_as_table(sets.selectExpr(*_LINE, "array_size(words) AS size", "array_join(words, ' ') AS words"))
+        joined = sets.selectExpr(*_LINE, "bigint(array_size(words)) AS size", "array_join(words, ' ') AS words")
+        return checkpoint_as_table(joined)
 
 
 def _split(texts: DataFrame) -> DataFrame:
@@ -219,17 +236,30 @@ def _profile(threshold: Fraction, classes: Broadcast, lines: pa.RecordBatch) ->
     }
 
 
-def _propose(threshold: Fraction, limit: int | None, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+def _earlier_candidates(
+    tiles: pa.RecordBatch, offsets: np.ndarray, threshold: Fraction, limit: int | None
+) -> Iterator[tuple[np.ndarray, ...]]:
     docs, spots = (tiles[name].to_numpy() for name in _LINE)
 
     def comes_after(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return np.where(docs[later] == docs[earlier], spots[later] > spots[earlier], docs[later] > docs[earlier])
 
-    for later, earlier, slack, _ in closest_candidates(tiles, offsets, threshold, comes_after, limit):
-        yield {
-            "doc": docs[later],
-            "spot": spots[later],
-            "earlier_doc": docs[earlier],
-            "earlier_spot": spots[earlier],
-            "slack": slack,
-        }
+    return closest_candidates(tiles, offsets, threshold, comes_after, limit)
+
+
+def _propose(threshold: Fraction, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+    for later, earlier, slack, has_more in _earlier_candidates(tiles, offsets, threshold, limit=1):
+        own = {name: tiles[name].take(later) for name in ("bucket", *_LINE)}
+        other = {f"earlier_{name}": tiles[name].take(earlier) for name in _LINE}
+        yield own | other | {"slack": slack, "has_more": has_more}
+
+
+def _search(threshold: Fraction, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+    texts, matched = tiles["words"].cast(pa.binary()).to_pylist(), set()
+    for later, earlier, _, _ in _earlier_candidates(tiles, offsets, threshold, limit=None):
+        for line, pairs in groupby(zip(later.tolist(), earlier.tolist()), itemgetter(0)):
+            words = set(texts[line].split())
+            candidates = (set(texts[other].split()) for _, other in pairs)
+            if any(len(words & others) >= threshold * len(words | others) for others in candidates):
+                matched.add(line)
+    yield {name: tiles[name].take(np.fromiter(matched, np.int64)) for name in _LINE}

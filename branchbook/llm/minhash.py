@@ -154,7 +154,7 @@ def _search_buckets(members: DataFrame, suspects: Measured, components: Measured
         tiles = deal_tiles(entries, ["node"], method.tile_side).join(suspects.rows.drop("text"), "node")
         schema = "bucket BIGINT, a BIGINT, b BIGINT, has_more BOOLEAN"
         proposed = settle(
-            map_tiles(tiles, partial(_propose, method, limit), schema, order=["size"]), has_more="bool_or(has_more)"
+            map_tiles(tiles, partial(_propose, method, limit), schema), has_more="bool_or(has_more)"
         )
         if proposed.max_rows:
             components = connect(_confirmed(proposed.rows.select("a", "b").distinct(), suspects, method), components)

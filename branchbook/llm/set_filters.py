@@ -76,9 +76,9 @@ def closest_candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each seeker, up to ``limit`` wanted hosts of its tile that pass all filters, the most promising first.
 
-    Entries are sorted by ``size`` within a tile, and have a ``sketch`` and the ``position`` in their set of the
-    element that their bucket stands for. Without columns for the roles, all seek and host. Yields the rows of seekers
-    and of hosts, how many more unshared elements each pair could bear, and whether the limit held back further hosts.
+    Entries have their set's ``size`` and ``sketch``, and the ``position`` in it of the element that their bucket
+    stands for. Without columns for the roles, all seek and host. Yields the rows of seekers and of hosts,
+    how many more unshared elements each pair could bear, and whether the limit held back further hosts.
     """
     sizes, positions = (tiles[name].to_numpy().astype(np.int64) for name in ("size", "position"))
     seekers, hosts = (
@@ -91,6 +91,7 @@ def closest_candidates(
     smallest_partner = -(-sizes * part // whole)
     largest_partner = np.clip((sizes - positions) * (whole + part) // part - sizes, 0, (1 << 32) - 1)
     tile = np.repeat(np.arange(len(offsets) - 1) << 32, np.diff(offsets))
+    hosts = hosts[np.argsort((tile + sizes)[hosts])]
     host_keys = (tile + sizes)[hosts]
     first = np.searchsorted(host_keys, (tile + smallest_partner)[seekers], "left")
     n_hosts = np.maximum(np.searchsorted(host_keys, (tile + largest_partner)[seekers], "right") - first, 0)

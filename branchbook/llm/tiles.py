@@ -21,6 +21,12 @@ from branchbook.sources.checkpoints import checkpoint_as_table
 TILE = ("bucket", "tile")
 
 
+def in_roles(seekers: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Entries that only seek together with entries that only host."""
+    seeking = seekers.selectExpr("*", "true AS seeks", "false AS hosts")
+    return seeking.unionByName(hosts.selectExpr("*", "false AS seeks", "true AS hosts"))
+
+
 def deal_tiles(entries: DataFrame, member: Sequence[str], side: int) -> DataFrame:
     """Copy each entry (``bucket``, ``seeks``, ``hosts``) into its tiles, with its roles in that ``tile``.
 
@@ -50,16 +56,15 @@ def map_tiles(
     entries: DataFrame,
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterator[dict]],
     schema: str,
-    order: Sequence[str] = (),
     keys: Sequence[str] = TILE,
 ) -> DataFrame:
-    """Give ``compute`` many whole tiles at a time, with the offsets between them. Each is sorted by ``order``."""
+    """Give ``compute`` many whole tiles at a time, with the offsets between them."""
 
     def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, offsets in _whole_groups(batches, keys):
             yield from map(pa.record_batch, compute(tiles, offsets))
 
-    return map_batches(entries.repartition(*keys).sortWithinPartitions(*keys, *order), over_tiles, schema)
+    return map_batches(entries.repartition(*keys).sortWithinPartitions(*keys), over_tiles, schema)
 
 
 def _whole_groups(
