@@ -56,11 +56,10 @@ def with_findings(
 
 
 def settle(rows: DataFrame, **figures: str) -> Measured:
-    """Store the result of a large shuffle in the shared folder, and let Spark free that shuffle's files.
+    """Store the result of a large shuffle in the shared folder, after letting Spark free those of earlier steps.
 
-    Spark frees them only when the JVM collects the plan that made them, which can take half an hour.
+    Spark frees a shuffle's files only when the JVM collects the plan that made them, which can take half an hour.
     """
-    stored = checkpoint_as_table(rows, **figures)
     gc.collect()
     rows.sparkSession._jvm.System.gc()
-    return stored
+    return checkpoint_as_table(rows, **figures)
