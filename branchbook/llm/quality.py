@@ -25,6 +25,8 @@ _WORD_ORDERS, _WORD_SLOTS = (1, 2), 1 << 20
 _SHAPE_ORDERS, _SHAPE_SLOTS = (1, 2, 3, 5), 1 << 18
 _N_SLOTS = _WORD_SLOTS + _SHAPE_SLOTS
 
+# A long text has nearly every shape somewhere, so one counts only if it starts at this share of the words.
+_MIN_SHAPE_SHARE = 0.03
 # An n-gram of fewer texts would only let the model recognise those texts.
 _MIN_TEXTS = 3
 _N_FOLDS = 3
@@ -136,7 +138,7 @@ def fit_hinge_loss(
 
 
 def _features(texts: pa.Array) -> Runs:
-    """Two runs for each text: the distinct slots of its word n-grams, then those of its shape n-grams."""
+    """Two runs for each text: the distinct slots of its word n-grams, then those of its typical shape n-grams."""
     words = Words(texts, fold_case=False)
     hashes = words.hashes()
     shapes = _shapes(words, hashes)
@@ -146,8 +148,9 @@ def _features(texts: pa.Array) -> Runs:
         run_and_slot = ((2 * np.arange(len(texts)) + family) << 32) + first_slot
         for grams in map(tokens.ngrams, orders):
             keys.append(np.repeat(run_and_slot, grams.sizes) + (grams.values.view(np.int64) & (n_slots - 1)))
-    keys = np.sort(np.concatenate(keys))
-    keys = keys.compress(np.diff(keys, prepend=-1) != 0)
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    is_typical = counts >= _MIN_SHAPE_SHARE * hashes.sizes.take(keys >> 33)
+    keys = keys.compress(is_typical | (keys.astype(np.int32) < _WORD_SLOTS))
     return Runs(keys.astype(np.int32), np.searchsorted(keys, np.arange(2 * len(texts) + 1) << 32))
 
 
