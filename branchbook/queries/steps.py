@@ -48,7 +48,7 @@ def filter_time_range(spark: SparkSession, folder: str) -> DataFrame:
     return rules.add_hour(rules.keep_period(Dataset(spark, folder)["facts"], FIRST_WEEK_OF_FEBRUARY))
 
 
-FILTER_TIME_RANGE_SQL = f"{BUCKET_HOUR_SQL} AND partition_time BETWEEN '2024-02-01' AND '2024-02-08'"
+FILTER_TIME_RANGE_SQL = f"{BUCKET_HOUR_SQL} WHERE partition_time BETWEEN '2024-02-01' AND '2024-02-08'"
 
 
 def tree_roots(spark: SparkSession, folder: str) -> DataFrame:
