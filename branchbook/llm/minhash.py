@@ -21,7 +21,7 @@ from branchbook.llm.arrays import Runs, Words, mix, random_bits
 from branchbook.llm.components import connect, with_component
 from branchbook.llm.frames import settle, with_findings
 from branchbook.llm.set_filters import closest_candidates, exact_threshold, parity_sketches
-from branchbook.llm.tiles import deal_tiles, map_tiles
+from branchbook.llm.tiles import deal_tiles, in_roles, map_tiles
 from branchbook.llm.workers import map_texts, text_function
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint_as_table
@@ -134,34 +134,30 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 def _search_buckets(members: DataFrame, suspects: Measured, components: Measured, method: MinMaxHash) -> Measured:
     """Find the links that join components within a bucket, however large it is.
 
-    Only members outside a bucket's largest component need to seek. Each tries its most promising partners first,
-    and more of them in every pass, until none is left with an untried partner in another component.
+    Only members outside a bucket's largest component, its ``anchor``, need to seek. Each tries its most promising
+    partners first, and more of them in every pass, until it has joined the anchor or has no untried partner left.
     """
-    limit = 2
-    while True:
-        placed = with_component(members, "node", components)
-        divided = checkpoint_as_table(
-            placed.groupBy("bucket", "component")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
-            .where("n_components > 1")
-        )
-        if not divided.max_rows:
-            return components
-        roles = ("component != largest AS seeks", "true AS hosts", "0 AS position")
-        entries = checkpoint_as_table(attach(placed, divided, ["bucket"]).selectExpr(*placed.columns, *roles)).rows
-        tiles = deal_tiles(entries, ["node"], method.tile_side).join(suspects.rows.drop("text"), "node")
-        schema = "bucket BIGINT, a BIGINT, b BIGINT, has_more BOOLEAN"
-        proposed = settle(
-            map_tiles(tiles, partial(_propose, method, limit), schema), has_more="bool_or(has_more)"
-        )
+    placed = with_component(members, "node", components)
+    sizes = placed.groupBy("bucket", "component").count()
+    anchors = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("anchor"), F.count("*").alias("n"))
+    divided = checkpoint_as_table(attach(placed, checkpoint_as_table(anchors.where("n > 1").drop("n")), ["bucket"]))
+    hosts, seekers, limit = divided.rows, divided.where("component != anchor"), 2
+    while seekers.max_rows:
+        tiles = deal_tiles(in_roles(seekers.rows, hosts), ["node"], method.tile_side)
+        sketched = tiles.join(suspects.rows.selectExpr("node", "size", "sketch", "0 AS position"), "node")
+        schema = "bucket BIGINT, anchor BIGINT, node BIGINT, partner BIGINT, has_more BOOLEAN"
+        proposals = map_tiles(sketched, partial(_propose, method, limit), schema)
+        proposed = settle(proposals, has_more="bool_or(has_more)")
         if proposed.max_rows:
-            components = connect(_confirmed(proposed.rows.select("a", "b").distinct(), suspects, method), components)
+            pairs = proposed.rows.selectExpr("greatest(node, partner) AS a", "least(node, partner) AS b")
+            components = connect(_confirmed(pairs.distinct(), suspects, method), components)
         if not proposed.figures["has_more"]:
-            return components
-        unfinished = proposed.where("has_more").select("bucket").distinct()
-        members, limit = attach(entries.select("bucket", "node"), unfinished, ["bucket"], "left_semi"), limit * 16
+            break
+        unfinished = proposed.rows.where("has_more").select("bucket", "anchor", "node").distinct()
+        unfinished = with_component(with_component(unfinished, "node", components), "anchor", components, "anchor")
+        seekers = checkpoint_as_table(unfinished.where("component != anchor"))
+        hosts, limit = with_component(divided.rows, "node", components), limit * 16
+    return components
 
 
 def _confirmed(pairs: DataFrame, suspects: Measured, method: MinMaxHash) -> DataFrame:
@@ -184,15 +180,15 @@ def _sketch(method: MinMaxHash, rows: pa.RecordBatch) -> dict:
 
 
 def _propose(method: MinMaxHash, limit: int, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
-    buckets, nodes, components = (tiles[name].to_numpy() for name in ("bucket", "node", "component"))
+    components = tiles["component"].to_numpy()
 
     def lie_apart(seekers: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         return components[seekers] != components[hosts]
 
     threshold = exact_threshold(method.threshold)
     for seekers, hosts, _, has_more in closest_candidates(tiles, offsets, threshold, lie_apart, limit):
-        ends = nodes[seekers], nodes[hosts]
-        yield {"bucket": buckets[seekers], "a": np.maximum(*ends), "b": np.minimum(*ends), "has_more": has_more}
+        own = {name: tiles[name].take(seekers) for name in ("bucket", "anchor", "node")}
+        yield own | {"partner": tiles["node"].take(hosts), "has_more": has_more}
 
 
 def _confirm(method: MinMaxHash, pairs: pa.RecordBatch) -> dict:
