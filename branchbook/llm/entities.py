@@ -23,6 +23,7 @@ GIVEN_NAMES = tuple(
 )
 _TITLES = "Dr Frau Herr Miss Mme Mr Mrs Ms Prof Sr Sra".split()
 
+_NOTHING = "(?!)"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", r"(?![.-]\d)"
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
@@ -105,12 +106,15 @@ def mention_pattern(text: Column, given_names: Collection[str]) -> Column:
     A name counts once the text has it after a title, or as a known given name with a surname. Each of its words
     then counts wherever it stands, so that a later "Smith" alone goes with "Anna Smith".
     """
-    given = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)"
+    given = "|".join(rf"\Q{name}\E" for name in given_names) or _NOTHING
     opening = rf"(?:(?:{'|'.join(_TITLES)})\.? |({given}) (?!\1{_END}))"
     names = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{opening}(?:(?:{given}) )?{_CAPITALISED}{_END}"), 0)
     words = F.array_except(F.split(F.array_join(names, " "), r"\.? "), F.lit([*_TITLES, ""]))
-    fixed, own_names = "|".join(_PATTERNS.values()), F.concat_ws("|", F.lit("(?!)"), words)
-    return F.concat(F.lit(rf"{_START}(?:{fixed}|(?=\p{{Lu}})(?:"), own_names, F.lit(f")){_END}"))
+    before, after = rf"{_START}(?:{'|'.join(_PATTERNS.values())}|(?=\p{{Lu}})(?:", f")){_END}"
+    pattern = F.concat(F.lit(before), F.concat_ws("|", F.lit(_NOTHING), words), F.lit(after))
+    # All but names have a digit or an at sign. Most texts have none of the three, and need no further scan.
+    needless = F.when(~text.rlike("[0123456789@]"), before + _NOTHING + after).otherwise("")
+    return F.replace(pattern, needless, F.lit(rf"\A{_NOTHING}"))
 
 
 def kind_of(mention: Column, given_names: Collection[str]) -> Column:
