@@ -28,6 +28,8 @@ _HOP_HEADERS = (
 ).split()
 _BODY_HEADERS = "content-digest content-encoding content-length content-md5 content-range content-type".split()
 
+_REVISITS_PER_COPY = 200
+
 _IS_FULL_RESPONSE = "lower(warc_type) = 'response' AND http_status = 200 AND truncated IS NULL AND payload IS NOT NULL"
 _IS_NOT_MODIFIED = (
     "lower(warc_type) = 'revisit' AND coalesce(contains(profile, 'server-not-modified'), http_status = 304)"
@@ -56,15 +58,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("version", F.struct("warc_date", "record_id", identity.alias("identity")))
     responses = keyed.where(_IS_FULL_RESPONSE).dropna(subset=["url", "warc_date"])
     revisits = checkpoint_as_table(_with_latest_response(keyed.where(_IS_NOT_MODIFIED), responses))
-
-    # Payloads stay out of the as-of join, and only those that a revisit needs are shuffled.
-    needed = checkpoint_as_table(revisits.rows.select("version").dropna().distinct())
-    stored = checkpoint_as_table(
-        attach(responses, needed, ["version"], "left_semi", spread_by=["record_id"])
-        .groupBy("version")
-        .agg(F.max(F.struct("payload_digest", "http_headers", "payload")).alias("response"))
-    )
-    return _judge(attach(revisits.rows, stored, ["version"], "left"))
+    return _judge(_with_content(revisits.rows, responses))
 
 
 def _with_latest_response(revisits: DataFrame, responses: DataFrame) -> DataFrame:
@@ -79,6 +73,28 @@ def _with_latest_response(revisits: DataFrame, responses: DataFrame) -> DataFram
     return latest.where("revisit IS NOT NULL").selectExpr("url", "revisit", "latest AS version")
 
 
+def _with_content(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each revisit's ``response``. Payloads stay out of the as-of join, and are shuffled only here, once.
+
+    A response with very many revisits is copied, so that they can be dealt over as many tasks.
+    """
+    n_copies = F.ceil(F.count("*") / _REVISITS_PER_COPY).alias("n_copies")
+    needed = checkpoint_as_table(revisits.groupBy("version").agg(n_copies))
+    popular = checkpoint_as_table(needed.rows.where("n_copies > 1"))
+    if needed.fits_broadcast:
+        responses = attach(responses, needed, ["version"], "left_semi")
+    copies = (
+        attach(responses, popular, ["version"], "left")
+        .withColumn("copy", F.expr("explode(sequence(0L, coalesce(n_copies, 1) - 1))"))
+        .groupBy("version", "copy")
+        .agg(F.max(F.struct("payload_digest", "http_headers", "payload")).alias("response"))
+    )
+    # Revisits without a response meet nobody, and may go to any task.
+    own_copy = F.expr("IF(version IS NULL, xxhash64(revisit), pmod(xxhash64(revisit), coalesce(n_copies, 1)))")
+    dealt = attach(revisits, popular, ["version"], "left").withColumn("copy", own_copy)
+    return dealt.join(copies, ["version", "copy"], "left")
+
+
 def _judge(pairs: DataFrame) -> DataFrame:
     parsed = pairs.select(
         "*", computed_once(new=_parse(F.col("revisit.http_headers")), old=_parse(F.col("response.http_headers")))

@@ -112,5 +112,13 @@ def test_odd_records(spark):
     assert_rows(resolve(spark, records).select("record_id", "outcome", "payload"), expected)
 
 
+def test_a_response_with_most_of_the_revisits_is_shared_by_several_tasks(spark, no_broadcast):
+    records = [response("r", "http://a", 0), *(revisit(f"v{hour}", "http://a", hour) for hour in range(1, 2001))]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = resolve(spark, records).select("payload", F.spark_partition_id().alias("task")).collect()
+    assert [row.payload for row in tasks] == [b"r"] * 2000
+    assert len({row.task for row in tasks}) > 1
+
+
 def test_no_records(spark):
     assert resolve(spark, []).collect() == []
