@@ -61,8 +61,8 @@ def fit_quality_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     cost: float = 1.0,
-    max_sample_rows: int = 10_000,
-    max_sample_bytes: int = 32 << 20,
+    max_sample_rows: int = 5_000,
+    max_sample_bytes: int = 16 << 20,
 ) -> QualityModel:
     """Learn from the documents whose id has the label 0 or 1 in ``labels``.
 
