@@ -28,6 +28,8 @@ from branchbook.sources.checkpoints import Measured, checkpoint_as_table
 
 _SKETCH_BITS_PER_SHINGLE = 3
 _MAX_SKETCH_WORDS = 128
+# A bucket with less of a component than this stays apart, or a long chain of copies would become one huge bucket.
+_MIN_MERGED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,7 @@ def mark_near_duplicates(
     share an id are one document, which has the links of all its texts. A row without an id links with nothing, has
     no component and is kept. Other columns pass through, unless a result column replaces them.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
-    components = _components(texts.where("node IS NOT NULL"), method).select("node AS key", "component")
+    components = _components(_texts(documents, id_column, text_column), method).select("node AS key", "component")
     n_shingles = text_function(documents.sparkSession, lambda texts: pa.array(method.shingles(texts).sizes), "BIGINT")
     own_id = F.col(id_column).cast("long")
 
@@ -94,12 +95,16 @@ def drop_near_duplicates(
     documents: DataFrame, method: MinMaxHash = MinMaxHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` marks as kept, with their columns unchanged."""
-    texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
-    later = _components(texts.where("node IS NOT NULL"), method).select("node")
+    later = _components(_texts(documents, id_column, text_column), method).select("node")
     ids = F.broadcast(later.rows) if later.fits_broadcast else later.rows
     return documents.join(ids, documents[id_column] == ids["node"], "left_anti")
 
 
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
+    return texts.where("node IS NOT NULL")
+
+
 def _components(texts: DataFrame, method: MinMaxHash) -> Measured:
     """Join equal sets, then each set with the leaders of its buckets, then whatever the buckets still hold apart."""
     schema = "node BIGINT, size BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>"
@@ -137,11 +142,8 @@ def _search_buckets(members: DataFrame, suspects: Measured, components: Measured
     Only members outside a bucket's largest component, its ``anchor``, need to seek. Each tries its most promising
     partners first, and more of them in every pass, until it has joined the anchor or has no untried partner left.
     """
-    placed = with_component(members, "node", components)
-    sizes = placed.groupBy("bucket", "component").count()
-    anchors = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("anchor"), F.count("*").alias("n"))
-    divided = checkpoint_as_table(attach(placed, checkpoint_as_table(anchors.where("n > 1").drop("n")), ["bucket"]))
-    hosts, seekers, limit = divided.rows, divided.where("component != anchor"), 2
+    divided = _divided_buckets(members, components)
+    hosts, seekers, limit = divided.rows, divided.where("component != anchor"), 4
     while seekers.max_rows:
         tiles = deal_tiles(in_roles(seekers.rows, hosts), ["node"], method.tile_side)
         sketched = tiles.join(suspects.rows.selectExpr("node", "size", "sketch", "0 AS position"), "node")
@@ -156,10 +158,33 @@ def _search_buckets(members: DataFrame, suspects: Measured, components: Measured
         unfinished = proposed.rows.where("has_more").select("bucket", "anchor", "node").distinct()
         unfinished = with_component(with_component(unfinished, "node", components), "anchor", components, "anchor")
         seekers = checkpoint_as_table(unfinished.where("component != anchor"))
-        hosts, limit = with_component(divided.rows, "node", components), limit * 16
+        hosts, limit = with_component(divided.rows, "node", components), limit * 32
     return components
 
 
+def _divided_buckets(members: DataFrame, components: Measured) -> Measured:
+    """The members of buckets that hold several components, each with its ``component`` and its bucket's ``anchor``.
+
+    A group of copies fills a bucket in nearly every band. Such buckets are merged, so that it is searched only once.
+    """
+    placed = with_component(members, "node", components)
+    anchors = (
+        placed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(count AS n_inside, component AS anchor)) AS largest"), F.sum("count").alias("size"))
+        .select("bucket", "size", "largest.*")
+        .where("n_inside < size")
+    )
+    sizes = components.narrow(lambda rows: rows.groupBy(F.col("component").alias("anchor")).count())
+    is_the_group = f"2 * n_inside >= size AND n_inside >= {_MIN_MERGED_SHARE} * coalesce(count, 0)"
+    anchors = attach(anchors, sizes, ["anchor"], "left", spread_by=["bucket"]).selectExpr(
+        "bucket", "anchor", f"IF({is_the_group}, xxhash64(anchor), bucket) AS merged"
+    )
+    divided = attach(placed, checkpoint_as_table(anchors), ["bucket"])
+    return checkpoint_as_table(divided.selectExpr("merged AS bucket", "anchor", "node", "component").distinct())
+
+
 def _confirmed(pairs: DataFrame, suspects: Measured, method: MinMaxHash) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     with_first = attach(pairs, suspects.select("node AS a", "text"), ["a"])
