@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date
 from decimal import Decimal
 from math import inf, nan
 
-from branchbook.sources.lines import diagnose_lines, parse_lines, read_deliveries, read_lines
+from branchbook.sources.lines import diagnose_lines, parse_lines, read_lines, read_named_lines
 from branchbook.sources.schemas import RAW_FACT, TREE
+from branchbook.sources.tables import list_files
 from tests.building import at, frame
 from tests.comparing import assert_rows, rows_of
 
@@ -95,10 +95,9 @@ def test_unreadable_parent_never_makes_a_root(spark):
     assert_rows(parse_lines(lines(spark, ["1,,a", "2,none,b", "3, ,c"]), TREE), [(1, None, "a")])
 
 
-def test_filter_on_the_time_of_delivery_opens_no_other_file(spark, tmp_path):
+def test_reading_named_files_opens_no_other(spark, tmp_path):
     # The older file only claims to be compressed, so opening it would fail.
-    for name, arrival in {"old.csv.gz": "2024-03-10 05:00Z", "new.csv": "2024-03-10 06:30:00.250Z"}.items():
+    for name in ("old.csv.gz", "new.csv"):
         (tmp_path / name).write_text("1,1.0,2011")
-        os.utime(tmp_path / name, (at(arrival).timestamp(),) * 2)
-    arrived = read_deliveries(spark, str(tmp_path)).where("load_time > TIMESTAMP_NTZ '2024-03-10 05:00'")
-    assert_rows(arrived, [("new.csv", at("2024-03-10 06:30:00.250"), "1,1.0,2011")])
+    assert_rows(list_files(spark, str(tmp_path)).select("file_name", "length"), [("old.csv.gz", 10), ("new.csv", 10)])
+    assert_rows(read_named_lines(spark, str(tmp_path), ["new.csv"]), [("new.csv", "1,1.0,2011")])
