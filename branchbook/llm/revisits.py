@@ -83,16 +83,18 @@ def _with_content(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     popular = checkpoint_as_table(needed.rows.where("n_copies > 1"))
     if needed.fits_broadcast:
         responses = attach(responses, needed, ["version"], "left_semi")
+    # Joined on plain columns, since with a struct as its key the join shuffles the grouped payloads again.
+    plain_key = [F.col("version.identity").alias("identity"), F.col("version.warc_date").alias("stored_at")]
     copies = (
         attach(responses, popular, ["version"], "left")
         .withColumn("copy", F.expr("explode(sequence(0L, coalesce(n_copies, 1) - 1))"))
-        .groupBy("version", "copy")
+        .groupBy(*plain_key, "copy")
         .agg(F.max(F.struct("payload_digest", "http_headers", "payload")).alias("response"))
     )
     # Revisits without a response meet nobody, and may go to any task.
     own_copy = F.expr("IF(version IS NULL, xxhash64(revisit), pmod(xxhash64(revisit), coalesce(n_copies, 1)))")
-    dealt = attach(revisits, popular, ["version"], "left").withColumn("copy", own_copy)
-    return dealt.join(copies, ["version", "copy"], "left")
+    dealt = attach(revisits, popular, ["version"], "left").select("*", *plain_key, own_copy.alias("copy"))
+    return dealt.join(copies, ["identity", "stored_at", "copy"], "left")
 
 
 def _judge(pairs: DataFrame) -> DataFrame:

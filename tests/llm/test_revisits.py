@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from branchbook.llm.revisits import RECORD, resolve_revisits
 from branchbook.llm.urls import canonical_url
 from branchbook.session import overriding
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import frame, with_clashing_columns
 
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -115,7 +116,10 @@ def test_odd_records(spark):
 def test_a_response_with_most_of_the_revisits_is_shared_by_several_tasks(spark, no_broadcast):
     records = [response("r", "http://a", 0), *(revisit(f"v{hour}", "http://a", hour) for hour in range(1, 2001))]
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = resolve(spark, records).select("payload", F.spark_partition_id().alias("task")).collect()
+        resolved = resolve(spark, records)
+        # One shuffle for the revisits and one for the payloads.
+        assert len(re.findall(r"Exchange hashpartitioning.*copy#", physical_plan(resolved, "simple"))) == 2
+        tasks = resolved.select("payload", F.spark_partition_id().alias("task")).collect()
     assert [row.payload for row in tasks] == [b"r"] * 2000
     assert len({row.task for row in tasks}) > 1
 
