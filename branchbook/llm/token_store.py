@@ -11,6 +11,7 @@ without a second index. The layout under the store's path:
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -18,12 +19,12 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from branchbook.llm.arrays import Runs, offsets_of, slices_within
-from branchbook.llm.pieces import SLICE_BYTES, PieceEncoder, share_tokenizer, works_word_by_word
+from branchbook.llm.pieces import SLICE_BYTES, SPELLING, PieceEncoder, plain_word, share_tokenizer, works_word_by_word
 from branchbook.llm.wavelet import WaveletMatrix
 from branchbook.llm.workers import map_batches, sliced
 from branchbook.sources.files import WRITE_OPTIONS
@@ -32,7 +33,6 @@ _SHARD = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, alphabet ARRAY<INT>, "
     "planes BINARY"
 )
-_PIECES_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class _Shard:
     def place(self, positions: np.ndarray) -> dict:
         """The columns that say where positions of this shard lie."""
         docs = np.searchsorted(self.offsets, positions, "right") - 1
-        return {"position": self.start + positions, "doc_id": self.doc_ids.take(docs), "offset": positions - self.offsets[docs]}
+        offsets = positions - self.offsets[docs]
+        return {"position": self.start + positions, "doc_id": self.doc_ids.take(docs), "offset": offsets}
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ class TokenStore:
 
         # One row for each task of the write above, so one task can put them in order.
         sizes = self._shard_rows().groupBy("part").agg(F.sum("n_tokens").alias("size"))
-        part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-        sizes.select("part", part_start.alias("part_start")).write.options(**WRITE_OPTIONS).parquet(f"{self.path}/parts")
+        starts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS part_start")
+        starts.write.options(**WRITE_OPTIONS).parquet(f"{self.path}/parts")
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``packed_ids`` (little-endian, 32 bits each)."""
@@ -165,20 +166,22 @@ def _encoder(tokenizer_json: str) -> Callable[[pa.Array], Runs]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = Runs(np.array(encoded.ids, "<u4"), np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)))
-            packed += ids.to_bytes().to_numpy(zero_copy_only=False).tolist()
-        return packed
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_whole(texts: pa.Array) -> Runs:
-        encoded = (tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist())
-        return Runs.of_bytes(pa.array([np.array(ids, "<u4").tobytes() for ids in encoded]), "<u4")
+        return Runs.of_bytes(pa.array([array("I", encode(text or "")).tobytes() for text in texts.to_pylist()]), "<u4")
 
-    return PieceEncoder(encode_pieces) if works_word_by_word(json.loads(tokenizer_json)) else encode_whole
+    if not works_word_by_word(spec := json.loads(tokenizer_json)):
+        return encode_whole
+    is_plain, merge = plain_word(spec), tokenizer.model.tokenize
+
+    def encode_piece(piece: str) -> list[int]:
+        if word := is_plain(piece):
+            return [token.id for token in merge(word.encode().decode("latin-1").translate(SPELLING))]
+        return encode(piece)
+
+    return PieceEncoder(lambda pieces: [array("I", encode_piece(piece)).tobytes() for piece in pieces])
 
 
 def _over_shards(
@@ -188,7 +191,8 @@ def _over_shards(
         for row in batch.to_struct_array():
             offsets = offsets_of(row["lengths"].values.to_numpy())
             matrix = WaveletMatrix.load(row["alphabet"].values.to_numpy(), row["planes"].as_py(), int(offsets[-1]))
-            yield from map(pa.record_batch, answer(_Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix)))
+            shard = _Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix)
+            yield from map(pa.record_batch, answer(shard))
 
 
 def _unpack_documents(shard: _Shard) -> Iterator[dict]:
