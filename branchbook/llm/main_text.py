@@ -8,6 +8,7 @@ threshold, and ends at the *dive*, where it falls to nothing.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -63,8 +64,10 @@ class LineBlocks:
     def main_text(self, page: str) -> str:
         """The page's main blocks in order, joined by line feeds."""
         lines = list(_strip_markup(page, gap=self.window))
-        if any(line.text and line.in_article for line in lines):
-            lines = [line if line.in_article else _BLANK for line in lines]
+        if not any(line.article or line.is_headline for line in lines) and (n_wrappers := _count_wrappers(page)):
+            lines = list(_strip_markup(page, gap=self.window, n_wrappers=n_wrappers))
+        articles = _main_articles(lines)
+        lines = [line if line.article in articles else _BLANK for line in lines]
         kept = (line.text for span in self.spans([line.weight for line in lines]) for line in lines[span])
         return "\n".join(filter(None, kept))
 
@@ -98,40 +101,64 @@ def extract_main_text(
 class _Line(NamedTuple):
     """``weight`` is the characters outside links, which is what tells prose from menus."""
 
-    text: str
-    weight: int
-    in_article: bool
+    text: str = ""
+    weight: int = 0
+    article: int = 0
+    is_headline: bool = False
 
 
 class _Scope(NamedTuple):
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it.
+
+    ``n_marks`` counts the elements around the text that look like furniture, and is infinite within one that surely
+    is. ``article`` is where the content of the nearest article or main element starts, and 0 outside of them.
+    """
 
     tag: str = ""
-    is_furniture: bool = False
-    in_article: bool = False
+    n_marks: float = 0
+    article: int = 0
+    in_headline: bool = False
     in_link: bool = False
 
 
-_BLANK = _Line("", 0, False)
+_BLANK = _Line()
+
+
+def _count_wrappers(page: str) -> float:
+    """The marks around an article with a headline. On a page without another, they only describe the layout."""
+    marks = (inner.n_marks for _, _, tag, inner in _walk(page) if tag == "h1" and inner.article)
+    return min(filter(math.isfinite, marks), default=0)
 
 
-def _strip_markup(page: str, gap: int) -> Iterator[_Line]:
+def _main_articles(lines: list[_Line]) -> set[int]:
+    """Where to look for the main text. Beside a longer text under a headline, articles are teasers or comments."""
+    weights = Counter()
+    for line in lines:
+        weights[line.article] += line.weight
+    articles, headed = set(weights) - {0}, {line.article for line in lines if line.is_headline}
+    longest = max(articles, key=weights.get, default=0)
+    if headed == {0} and len(articles) > 1 and weights[0] > weights[longest]:
+        return {0}
+    return (headed & articles if longest in headed else articles) or {0}
+
+
+def _strip_markup(page: str, gap: int, n_wrappers: float = 0) -> Iterator[_Line]:
     """The page's lines. Outside an article, layout leaves one blank line and furniture ``gap`` of them."""
-    pieces, n_linked, in_article = [], 0, False
+    pieces, n_linked, last = [], 0, _Scope()
     for text, scope, tag, inner in _walk(page):
-        if text and not scope.is_furniture:
+        if text and scope.n_marks <= n_wrappers:
             pieces.append(text := html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             n_linked += scope.in_link and len("".join(text.split()))
-            in_article = scope.in_article
+            last = scope
         if tag and tag not in _TEXT_BLOCKS and tag not in _LAYOUT and tag not in _FURNITURE:
             continue
         if words := "".join(pieces).split():
             n_plain = sum(map(len, words)) - n_linked
-            is_menu = n_plain < n_linked / 4 and not in_article
-            yield _BLANK if is_menu else _Line(" ".join(words), max(n_plain, 1), in_article)
+            is_menu = n_plain < n_linked / 4 and not last.article
+            yield _BLANK if is_menu else _Line(" ".join(words), max(n_plain, 1), last.article, last.in_headline)
         pieces, n_linked = [], 0
-        if not (scope.in_article or inner.in_article):
-            yield from [_BLANK] * (gap if inner.is_furniture and not scope.is_furniture else tag in _LAYOUT)
+        if not (scope.article or inner.article):
+            yield from [_BLANK] * (gap if scope.n_marks <= n_wrappers < inner.n_marks else tag in _LAYOUT)
 
 
 def _walk(page: str) -> Iterator[tuple[str, _Scope, str, _Scope]]:
@@ -151,26 +178,27 @@ def _walk(page: str) -> Iterator[tuple[str, _Scope, str, _Scope]]:
             if tag == scope.tag and tag in ("p", "li", "td", "dd", "a"):
                 n_open[scopes.pop().tag] -= 1
             if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-                scopes.append(_enter(scopes[-1], tag, attributes.lower()))
+                scopes.append(_enter(scopes[-1], tag, attributes.lower(), markup.end()))
                 n_open[tag] += 1
         yield page[done : markup.start()], scope, tag, scopes[-1]
         done = markup.end()
     yield page[done:], scopes[-1], "", scopes[-1]
 
 
-def _enter(outer: _Scope, tag: str, attributes: str) -> _Scope:
+def _enter(outer: _Scope, tag: str, attributes: str, start: int) -> _Scope:
     values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_header = not outer.in_article and (tag == "header" or _HEADER_NAME.search(names))
     is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-    # The classes of the whole page describe its layout, as in "left-sidebar", and not what it is.
-    is_marked = tag not in ("html", "body") and (is_header or is_hidden or _FURNITURE_NAME.search(names))
     # The main element is content even inside a form or a wrapper that spans the page.
     if tag == "main" or values.get("role") == "main":
-        return _Scope(tag, is_furniture=bool(is_hidden), in_article=True)
-    return _Scope(
-        tag,
-        bool(outer.is_furniture or tag in _FURNITURE or tag in _NOT_TEXT or is_marked),
-        outer.in_article or tag == "article",
-        outer.in_link or (tag == "a" and "href" in values),
-    )
+        return _Scope(tag, math.inf if is_hidden else 0, start)
+    n_marks = outer.n_marks
+    if is_hidden or tag in _NOT_TEXT or (tag == "header" and not outer.article):
+        n_marks = math.inf
+    elif tag in _FURNITURE:
+        n_marks += 1 if tag == "form" else math.inf
+    # The classes of the whole page describe its layout, as in "left-sidebar", and not what it is.
+    elif tag not in ("html", "body"):
+        n_marks += bool(_FURNITURE_NAME.search(names) or (not outer.article and _HEADER_NAME.search(names)))
+    in_link = outer.in_link or (tag == "a" and "href" in values)
+    return _Scope(tag, n_marks, start if tag == "article" else outer.article, outer.in_headline or tag == "h1", in_link)

@@ -50,6 +50,38 @@ def test_spans_run_from_the_foot_of_a_surge_to_the_dive():
             id="markup and references",
         ),
         pytest.param(f"<form><p>{OTHER}<main><p>Body</main></form>", "Body", id="page inside a form"),
+        pytest.param(
+            f"<form><div class='layout sidebar-right'><article class='post tag-social'><h1>Title</h1><p>{FIRST}</p>"
+            f"<div class=share>Share</div></article><div class=sidebar>{OTHER}</div></div></form><div>Imprint</div>",
+            f"Title\n{FIRST}",
+            id="article in wrappers that are named like furniture",
+        ),
+        pytest.param(
+            f"<div><h1>Title</h1><p>{FIRST}</div><div class=sidebar><article><h1>Teaser</h1><p>{OTHER}</article></div>",
+            f"Title\n{FIRST}",
+            id="teaser with a headline in the sidebar",
+        ),
+        pytest.param(
+            f"<main><article><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>{MENU}<div>{OTHER}</div></main>",
+            f"Title\n{FIRST}\n{SECOND}",
+            id="unnamed furniture beside the article",
+        ),
+        pytest.param(
+            f"<article><h1>Title</h1><p>{FIRST}<p>{SECOND}</p>{f'<article><p>{OTHER}</article>' * 3}</article>",
+            f"Title\n{FIRST}\n{SECOND}",
+            id="comments as nested articles",
+        ),
+        pytest.param(
+            f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>{f'<article><h2>Teaser</h2><p>{OTHER}</article>' * 3}",
+            f"Title\n{FIRST}\n{SECOND}",
+            id="only the teasers are articles",
+        ),
+        pytest.param(
+            f"<main><h1>Title</h1><article>{FIRST}</article><article>{SECOND}</article></main>",
+            f"Title\n{FIRST}\n{SECOND}",
+            id="headline above the articles",
+        ),
+        pytest.param(f"<aside><article><h1>Teaser</h1><p>{OTHER}</article></aside>", "", id="only a sidebar"),
         pytest.param(MENU, "", id="only a menu"),
         pytest.param("plain\ntext", "plain text", id="no markup"),
     ],
