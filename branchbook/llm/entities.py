@@ -22,12 +22,16 @@ GIVEN_NAMES = tuple(
     )
 )
 _TITLES = "Dr Frau Herr Miss Mme Mr Mrs Ms Prof Sr Sra".split()
+_NAME_PARTICLES = "al bin da de del den der di dos du la le van von".split()
+_STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace".split()
 
 _NOTHING = "(?!)"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", r"(?![.-]\d)"
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
+_HAS_DIGIT = r"(?=[A-Fa-f:-]{0,38}+\d)"
 _SECRET_LABEL = r"""(?i:(?:api|access|private)[_-]?key|secret|token|passw(?:or)?d)["']? ?[:=] ?["']?"""
 _SECRET_PREFIX = r"AKIA|gh[pousr]_|sk-"
 
@@ -40,6 +44,12 @@ _PATTERNS = {
     "secret": rf"(?:{_SECRET_LABEL}|{_SECRET_PREFIX})(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{12,}}+",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "ip_address": rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{_NUMBER_END}",
+    "ipv6_address": (
+        rf"(?=[23Ff]\p{{XDigit}}{{3}}:){_HAS_DIGIT}"
+        rf"(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}|(?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP}){{1,6}})"
+    ),
+    "mac_address": rf"(?={_HEX_PAIR}[:-]){_HAS_DIGIT}{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})",
+    "street_address": rf"{_NUMBER_START}\d{{1,5}}+[A-Z]?(?: {_CAPITALISED}){{1,3}} (?:{'|'.join(_STREET_TYPES)})",
     "card": rf"{_NUMBER_START}(?:\d{{13,19}}+|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
     "national_id": rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
     "phone": (
@@ -56,6 +66,7 @@ _HEADS = {
 
 # Kinds whose spaces and punctuation are format, so that "4111 1111" and "4111-1111" are one entity.
 SPACED_KINDS = ("iban", "card", "national_id", "phone")
+_HEX_KINDS = ("ipv6_address", "mac_address")
 
 # The characters that a mask stands in for, each class by one of its members.
 _MASK_SYMBOLS = {
@@ -95,6 +106,7 @@ ALPHABETS: dict[str, Sequence[str]] = {
     "Ω": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     "中": [chr(code) for code in range(0x4E00, 0x4E80)],
     "s": _syllables("bdfghklmnprstv", "aeiou"),
+    "S": _syllables("BDFGHKLMNPRSTV", "aeiou"),
     "ж": _syllables("бвгдзклмнпрстф", "аеиоу"),
     "ξ": _syllables("βγδζκλμνπρστφχ", "αειο"),
 }
@@ -103,13 +115,15 @@ ALPHABETS: dict[str, Sequence[str]] = {
 def mention_pattern(text: Column, given_names: Collection[str]) -> Column:
     """A pattern for all mentions in this text.
 
-    A name counts once the text has it after a title, or as a known given name with a surname. Each of its words
-    then counts wherever it stands, so that a later "Smith" alone goes with "Anna Smith".
+    A name is a title or a known given name, followed by up to three capitalised words. Each of its words then counts
+    wherever it stands, so that a later "Smith" alone goes with "Anna Smith". Titles, initials and particles stay.
     """
     given = "|".join(rf"\Q{name}\E" for name in given_names) or _NOTHING
-    opening = rf"(?:(?:{'|'.join(_TITLES)})\.? |({given}) (?!\1{_END}))"
-    names = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{opening}(?:(?:{given}) )?{_CAPITALISED}{_END}"), 0)
-    words = F.array_except(F.split(F.array_join(names, " "), r"\.? "), F.lit([*_TITLES, ""]))
+    title = f"(?:{'|'.join(_TITLES)})"
+    opening = rf"(?:{title}\.?|({given})(?! \1{_END}))"
+    further = rf"(?: \p{{Lu}}\.| (?:{'|'.join(_NAME_PARTICLES)})){{0,2}} (?!{title}{_END}){_CAPITALISED}{_END}"
+    names = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{opening}(?:{further}){{1,3}}"), 0)
+    words = F.array_except(F.regexp_extract_all(F.array_join(names, " "), F.lit(_CAPITALISED), 0), F.lit(_TITLES))
     before, after = rf"{_START}(?:{'|'.join(_PATTERNS.values())}|(?=\p{{Lu}})(?:", f")){_END}"
     pattern = F.concat(F.lit(before), F.concat_ws("|", F.lit(_NOTHING), words), F.lit(after))
     # All but names have a digit or an at sign. Most texts have none of the three, and need no further scan.
@@ -136,7 +150,8 @@ def head_length(mention: Column, kind: Column) -> Column:
 def canonical(value: Column, kind: Column) -> Column:
     """One spelling for all mentions of an entity."""
     compact = F.regexp_replace(value, "[^0-9A-Z]", "")
-    return F.when(kind.isin(*SPACED_KINDS), compact).when(kind == "email", F.lower(value)).otherwise(value)
+    ignores_case = kind.isin("email", *_HEX_KINDS)
+    return F.when(kind.isin(*SPACED_KINDS), compact).when(ignores_case, F.lower(value)).otherwise(value)
 
 
 def template(value: Column, kind: Column) -> Column:
@@ -153,9 +168,12 @@ def template(value: Column, kind: Column) -> Column:
         mask = F.regexp_replace(mask, characters, symbol)
     top_domain = F.substring_index(value, ".", -1)
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda octet: F.length(octet).cast("string")), ".")
+    is_hex = kind.isin(*_HEX_KINDS) | (kind == "secret") & value.rlike(r"\A\p{XDigit}++\z")
+    street = F.regexp_replace(F.regexp_replace(F.overlay(mask, F.lit("1"), 1), r"\S++\z", ""), r" \S++", " Sss")
     return (
         F.when(kind == "email", parts(F.left(mask, F.length(value) - F.length(top_domain)), tail=top_domain))
-        .when((kind == "secret") & value.rlike(r"\A\p{XDigit}++\z"), parts(F.translate(mask, "aA", "fF")))
+        .when(is_hex, parts(F.translate(mask, "aA", "fF")))
+        .when(kind == "street_address", parts(street, tail=F.substring_index(value, " ", -1)))
         .when(kind == "ip_address", parts(octets))
         .when(kind == "card", parts(F.substr(mask, F.lit(3)), lead=F.left(value, F.lit(1))))
         .when(kind == "iban", parts(F.substr(mask, F.lit(5)), lead=F.concat(F.left(value, F.lit(2)), F.lit("00"))))

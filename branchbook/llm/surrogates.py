@@ -31,7 +31,7 @@ def replace_with_surrogates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace names, e-mail and IP addresses, secrets, and phone, card, account and national id numbers.
+    """Replace names, secrets, e-mail, street and network addresses, and phone, card, account and national id numbers.
 
     A surrogate keeps the kind, script, letter case and punctuation of its original, valid check digits, and a name's
     gender. ``given_names`` lists known names in groups of one script and gender, within which they are exchanged.

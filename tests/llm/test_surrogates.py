@@ -50,6 +50,37 @@ def test_each_kind_keeps_its_format_and_its_identity(spark, either_join):
     assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
 
 
+def test_no_word_of_a_longer_name_is_left(spark):
+    women, men = ("|".join(group) for group in GIVEN_NAMES[:2])
+    formats = {
+        "Prof. Dr. Quint said so": r"Prof\. Dr\. \w+ said so",
+        "Mrs. Zelda Quint, or Quint": r"Mrs\. \w+ (\w+), or \1",
+        "Mary Zelda Quint": rf"({women}) \w+ \w+",
+        "John F. Quint": rf"({men}) F\. \w+",
+        "Hans von der Quint": rf"({men}) von der \w+",
+        "Mr. Zelda Mrs. Quint": r"Mr\. \w+ Mrs\. \w+",
+    }
+    for (text, pattern), surrogate in zip(formats.items(), replaced(spark, formats)):
+        assert re.fullmatch(pattern, surrogate), (text, surrogate)
+        assert not re.search("Quint|Zelda", surrogate), surrogate
+
+
+def test_network_and_street_addresses_keep_their_format(spark):
+    formats = {
+        "[2001:db8::8a2e:7334]:80": r"\[\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4}\]:80",
+        "2001:DB8::8A2E:7334": r"[\dA-F:]{19}",
+        "2001:db8:0:0:0:0:2:1.": r"\d{4}:[a-f]{2}\d(:\d){6}\.",
+        "mac 00:00:5e:00:53:af": r"mac \d\d:\d\d:\d[a-f]:\d\d:\d\d:[a-f]{2}",
+        "at 221 Old Quint Street, upstairs": r"at [1-9]\d\d [A-Z][a-z]+ [A-Z][a-z]+ Street, upstairs",
+    }
+    clean = "items[1::2] at 12:30:45, face::add, 3 Big Roads"
+    *found, unchanged = replaced(spark, [*formats, clean])
+    for (text, pattern), surrogate in zip(formats.items(), found):
+        assert re.fullmatch(pattern, surrogate) and surrogate != text, (text, surrogate)
+    assert found[1].lower() in found[0] and "Quint" not in found[4]
+    assert unchanged == clean
+
+
 def test_a_crowded_format_gives_distinct_surrogates_that_are_nobodys(spark):
     addresses = [f"{a}@{b}.de" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnop"]
     first, again = (text.split() for text in replaced(spark, [" ".join(addresses), " ".join(reversed(addresses))]))
