@@ -7,6 +7,9 @@ headers are that response's, freshened by those of the 304 as a cache would do i
 
 from __future__ import annotations
 
+import hashlib
+from base64 import b16encode, b32encode
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,13 @@ _HOP_HEADERS = (
 ).split()
 _BODY_HEADERS = "content-digest content-encoding content-length content-md5 content-range content-type".split()
 
+# Some crawlers record the digest of the 304's own empty body, which says nothing about the page.
+_DIGESTS_OF_NOTHING = [
+    f"{algorithm}:{spell(hashlib.new(algorithm).digest()).decode().rstrip('=').lower()}"
+    for algorithm in ("md5", "sha1", "sha256", "sha512")
+    for spell in (b16encode, b32encode)
+]
+
 _REVISITS_PER_COPY = 200
 
 _IS_FULL_RESPONSE = "lower(warc_type) = 'response' AND http_status = 200 AND truncated IS NULL AND payload IS NOT NULL"
@@ -42,7 +52,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     It has the revisit's ``record_id``, ``canonical_url`` and ``warc_date``, the ``response_id`` and ``response_date``
     of the latest complete 200 response that is strictly earlier, and an ``outcome``:
 
-    - ``validated``: the payload digests agree if both have one, else the entity tags, else the modification times.
+    - ``validated``: the payload digests agree if they can be compared, else the entity tags, else the modification
+      times. Digests in different algorithms or encodings cannot be, nor a revisit's digest of an empty body.
     - ``unvalidated``: the 304 carries no validator, so nothing speaks against the response.
     - ``validator_mismatch``: the 304 names a version of the page that the response cannot be shown to be.
     - ``no_earlier_response``: also where the date is null, or the URL null or not absolute.
@@ -103,7 +114,7 @@ def _judge(pairs: DataFrame) -> DataFrame:
     )
     new, old = F.col("new"), F.col("old")
     agrees = F.coalesce(
-        F.lower("revisit.payload_digest") == F.lower("response.payload_digest"),
+        _digests_agree(F.col("revisit.payload_digest"), F.col("response.payload_digest")),
         _tags_agree(_value(new, "etag"), _value(old, "etag")),
         _value(new, "last-modified") == _value(old, "last-modified"),
         F.when(F.coalesce(_value(new, "etag"), _value(new, "last-modified")).isNotNull(), False),
@@ -145,6 +156,14 @@ def _value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: (header["name"] == name) & (header["value"] != "")), 0)["value"]
 
 
+def _digests_agree(new: Column, old: Column) -> Column:
+    """Null where they cannot be compared. Under one algorithm, the length tells the encoding."""
+    new, old = (F.translate(F.lower(digest), "-= ", "") for digest in (new, old))
+    new_algorithm, old_algorithm = (F.regexp_extract(digest, r"\A(\w++):", 1) for digest in (new, old))
+    are_alike = (new_algorithm == old_algorithm) & (F.length(new) == F.length(old))
+    return F.when(are_alike & ~new.isin(_DIGESTS_OF_NOTHING), new == old)
+
+
 def _tags_agree(new: Column, old: Column) -> Column:
     """A strong tag validates only the same strong tag. A weak one validates either kind."""
     return (new == old) | (new == F.concat(F.lit("W/"), old))

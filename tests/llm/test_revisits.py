@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 import re
 from datetime import datetime, timedelta
@@ -88,6 +90,23 @@ def test_validators(spark):
     assert_rows(found, [*expected, ("digest", "validator_mismatch", False)])
 
 
+def test_digests_that_cannot_be_compared_leave_the_decision_to_the_entity_tags(spark):
+    of_nothing = base64.b32encode(hashlib.sha1().digest()).decode()
+    cases = [
+        (f"sha1:{of_nothing}", "a", "validated"),
+        (f"sha1:{of_nothing}", "b", "validator_mismatch"),
+        (f"md5:{'B' * 32}", "a", "validated"),
+        (f"sha1:{'0' * 40}", "a", "validated"),
+        (f"SHA-1:{'a' * 32}", "b", "validated"),
+        (f"SHA-1:{'b' * 32}", "a", "validator_mismatch"),
+    ]
+    records = [response("r", "http://a", 1, 'ETag: "a"', digest=f"sha1:{'A' * 32}")]
+    for number, (digest, tag, _) in enumerate(cases):
+        records.append(revisit(str(number), "http://a", 2, f'ETag: "{tag}"', digest=digest))
+    expected = [(str(number), outcome) for number, (*_, outcome) in enumerate(cases)]
+    assert_rows(resolve(spark, records).select("record_id", "outcome"), expected)
+
+
 def test_only_permitted_headers_are_merged(spark):
     old = "HTTP/1.1 200 OK\r\nContent-Length: 5\r\nLink: <a>\r\nLink: <b>\r\nServer: x\r\nDate: then"
     new = "Content-Length: 0\nConnection: close, X-Hop\nx-hop: 1\nLINK: <c>,\n\t<d>\nDate: now\nAge: 1\nAge: 2"
