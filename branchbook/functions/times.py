@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 HOUR = "partition_time"
 ONE_HOUR = timedelta(hours=1)
 
+# A row is tested against each range in turn, but against any number of single hours at once.
+_MAX_RANGES = 16
+
 
 def midnight(day: date) -> datetime:
     """The moment that starts the day."""
@@ -57,9 +61,14 @@ def is_weekend(column: str) -> Column:
     return F.expr(f"weekday(`{column}`) >= 5")
 
 
-def is_among(column: str, times: Collection[datetime]) -> Column:
-    """Whether the column holds one of the given times."""
-    return F.expr(f"`{column}` IN ({time_literals(times)})" if times else "false")
+def is_among(column: str, hours: Collection[datetime]) -> Column:
+    """Whether a column of whole hours holds one of these. The longest runs become ranges, to keep the plan small."""
+    by_run = groupby(enumerate(sorted(set(hours))), lambda pair: pair[1] - datetime.min - pair[0] * ONE_HOUR)
+    runs = sorted(([hour for _, hour in run] for _, run in by_run), key=len, reverse=True)
+    tests = [f"BETWEEN {time_literal(run[0])} AND {time_literal(run[-1])}" for run in runs[:_MAX_RANGES]]
+    if others := [hour for run in runs[_MAX_RANGES:] for hour in run]:
+        tests.append(f"IN ({time_literals(others)})")
+    return F.expr(" OR ".join(f"`{column}` {test}" for test in tests) or "false")
 
 
 def hours_from(first: datetime, n_hours: int) -> Column:

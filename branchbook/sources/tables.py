@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from branchbook.functions.times import HOUR, DateRange, time_literals
+from branchbook.functions.times import HOUR, DateRange
 from branchbook.session import overriding
 from branchbook.sources.files import WRITE_OPTIONS, exists, list_names, make_folder, move
 from branchbook.sources.schemas import Columns, names_of, to_struct
@@ -32,8 +32,11 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def hour_rows(spark: SparkSession, hours: Collection[datetime]) -> DataFrame:
-    """One row for each of the given hours."""
-    return spark.sql(f"SELECT explode(CAST(array({time_literals(hours)}) AS ARRAY<TIMESTAMP_NTZ>)) AS {HOUR}")
+    """One row for each of the given hours. They enter the plan as a single text, however many years they span."""
+    if not hours:
+        return no_rows(spark, [(HOUR, "TIMESTAMP")])
+    listed = F.split(F.lit(",".join(hour.isoformat() for hour in hours)), ",")
+    return spark.sql("SELECT 1").select(F.explode(listed.cast("ARRAY<TIMESTAMP_NTZ>")).alias(HOUR))
 
 
 def read_files(

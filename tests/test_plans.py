@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
+from branchbook.functions.times import HOUR, ONE_HOUR, is_among
 from branchbook.plans.restate import newest_versions
 from branchbook.queries import quality, steps, totals
 from branchbook.queries.dataset import Dataset
-from tests.comparing import physical_plan
+from branchbook.sources.tables import hour_rows
+from tests.comparing import physical_plan, rows_of
 
 
 def operators(rows):
@@ -44,5 +47,14 @@ def test_filters_and_pruning_reach_the_scan_on_the_salted_path(spark, awkward, n
     assert "notional" not in physical_plan(steps.enrich_by_tree(spark, awkward).select("location"))
 
 
+def test_years_of_hours_make_a_small_condition(spark):
+    hours = [datetime(2010, 1, 1) + n * ONE_HOUR for n in range(124_000)]
+    wanted = hours[:90:3] + hours[100:60_000] + hours[60_001:-1]
+    condition = is_among(HOUR, wanted)
+    assert len(str(condition)) < 5_000
+    assert rows_of(hour_rows(spark, hours).where(condition).sort(HOUR)) == [(hour,) for hour in wanted]
+    assert hour_rows(spark, []).union(hour_rows(spark, hours[:1]).where(is_among(HOUR, []))).isEmpty()
+
+
 def test_newest_versions_take_one_shuffle(spark, awkward):
     assert operators(newest_versions(Dataset(spark, awkward).clean_facts())).count("Exchange") == 1
