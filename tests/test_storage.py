@@ -129,7 +129,7 @@ def test_a_version_can_remove_an_hour_and_reads_list_no_more_for_it(spark, tmp_p
     table, listed = SnapshotTable(spark, str(tmp_path), VALID_FACT), []
     table.overwrite(clean_facts(spark, (1, 1.0, ONE), (2, 1.0, TWO)))
     monkeypatch.setattr(snapshots, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
-    for n_versions, keys in [(0, [1, 2]), (20, [2])]:
+    for n_versions, keys in [(0, [1, 2]), (100, [2])]:
         for _ in range(n_versions):
             table.remove([at(ONE)])
         listed.clear()

@@ -160,6 +160,25 @@ def test_release_rewrites_only_its_own_bucket_however_many_batches_came_before(s
     assert (job.waiting.read().count(), job.released.read().count()) == (297, 3)
 
 
+@pytest.mark.parametrize("kind", [LatestFacts, FeedSilences, WaitingFacts])
+def test_jobs_of_a_batch_do_not_grow_with_the_batches_before_it(spark, tmp_path, kind):
+    places = places_of(frame(spark, [(1, None, "a")], "nodes"))
+    lookups = {FeedSilences: places.select("pk", "pk AS root_pk"), WaitingFacts: places.select("pk")}
+    job, context, n_jobs = kind(spark, str(tmp_path), lookups.get(kind, places)), spark.sparkContext, []
+    for batch_id in range(7):
+        batch = clean_facts(spark, *[(pk, 1.0, f"2024-02-0{batch_id + 1}") for pk in (1, 2)])
+        if kind is LatestFacts:
+            batch = batch.selectExpr("*", "1L AS n_rows")
+        elif kind is WaitingFacts:
+            batch = batch.unionByName(frame(spark, [], "node_dumps"), allowMissingColumns=True)
+        context.setLocalProperty("spark.jobGroup.id", group := f"{tmp_path}/{batch_id}")
+        job.process(batch, batch_id)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < min(n_jobs[5:]) <= max(n_jobs[:3]), n_jobs
+
+
 def test_late_facts_split_and_then_remove_a_silence(spark, tmp_path):
     roots = places_of(frame(spark, [(1, None, "a")], "nodes")).select("pk", "pk AS root_pk")
     job = FeedSilences(spark, str(tmp_path), roots)
