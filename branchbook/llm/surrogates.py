@@ -42,7 +42,9 @@ def replace_with_surrogates(
     text, so null and repeated ids do no harm. Other columns pass through, unless ``n_replaced`` replaces one.
     """
     exchanged = _exchange_names(given_names, key)
-    mentions = checkpoint_as_table(_describe_mentions(documents, key, exchanged, id_column, text_column)).rows
+    described = _describe_mentions(documents, key, exchanged, id_column, text_column)
+    # Mentions are sparse, and would otherwise be stored as one tiny file for each split of the corpus.
+    mentions = checkpoint_as_table(described.hint("rebalance", "key", "number")).rows
     surrogates = _assign(mentions.where("kind IS NOT NULL").select("entity", "kind", "template").distinct(), key)
     is_spaced = F.col("kind").isin(*entities.SPACED_KINDS).alias("is_spaced")
     replacement = F.struct("number", "n_kept", is_spaced, "surrogate")
