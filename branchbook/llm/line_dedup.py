@@ -18,13 +18,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchbook.functions.merges import merge_by
-from branchbook.llm.arrays import Runs, Words
-from branchbook.llm.frames import ascii_lower, computed_once, settle, unused_name
+from branchbook.llm.arrays import Runs, Words, ranges
+from branchbook.llm.frames import computed_once, settle, unused_name
 from branchbook.llm.set_filters import closest_candidates, exact_threshold, parity_sketches
 from branchbook.llm.tiles import deal_tiles, in_roles, map_tiles
 from branchbook.llm.workers import count_slots, map_texts
@@ -32,6 +33,7 @@ from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint_as_table
 
 _LINE = ["doc", "spot"]
+_FIRST_SPOT = "shiftleft(bigint(hash(text)), 32)"
 _NUMBER = "int(spot & 2147483647)"
 _MAX_SKETCH_WORDS = 32
 _CANDIDATE = (
@@ -107,13 +109,9 @@ class _SimilarityJoin:
         """The first line with each set of words, with the set's ``size``, ``sketch`` and ``prefix``."""
         counts = count_slots(self.texts.select("text"), partial(_counters, counter_bits), 1 << counter_bits)
         classes = self.texts.sparkSession.sparkContext.broadcast(_frequency_class(counts))
-        lines = _split(self.texts).selectExpr("doc", "first_spot", "posexplode(lines) AS (number, text)")
+        texts = self.texts.withColumn("first_spot", F.expr(_FIRST_SPOT))
         schema = "fingerprint BINARY, doc BIGINT, spot BIGINT, size BIGINT, sketch BINARY, prefix ARRAY<BIGINT>"
-        profiles = map_texts(
-            lines.selectExpr("doc", "first_spot + number AS spot", "text"),
-            partial(_profile, self.threshold, classes),
-            schema,
-        )
+        profiles = map_texts(texts, partial(_profile, self.threshold, classes), schema)
         first = F.min(F.struct(*_LINE, "size", "sketch", "prefix")).alias("first")
         return settle(profiles.where("size > 0").groupBy("fingerprint").agg(first).select("first.*")).rows
 
@@ -156,13 +154,11 @@ class _SimilarityJoin:
         )
         pairs = settle(closest.select(*_LINE, "closest.*", "untried")).rows
 
-        words = self._words_of(pairs.select(_LINE).union(pairs.select("earlier_doc", "earlier_spot")))
-        others = words.select("doc AS earlier_doc", "spot AS earlier_spot", "words AS others", "size AS n_others")
-        compared = attach(pairs.join(words.for_join(), _LINE), others, ["earlier_doc", "earlier_spot"], spread_by=_LINE)
-        part, whole = self.threshold.as_integer_ratio()
-        n_common = F.array_size(F.array_intersect(F.split("words", " "), F.split("others", " "))).cast("long")
-        matched = (whole + part) * n_common >= part * (F.col("size") + F.col("n_others"))
-        return settle(compared.select(*_LINE, matched.alias("matched"), "untried"))
+        texts = self._texts_of(pairs.select(_LINE).union(pairs.select("earlier_doc", "earlier_spot")))
+        others = texts.select("doc AS earlier_doc", "spot AS earlier_spot", "text AS earlier_text")
+        both = attach(pairs.join(texts.for_join(), _LINE), others, ["earlier_doc", "earlier_spot"], spread_by=_LINE)
+        schema = "doc BIGINT, spot BIGINT, untried ARRAY<BIGINT>, matched BOOLEAN"
+        return settle(map_texts(both, partial(_verify, self.threshold), schema))
 
     def _try_all(self, lines: DataFrame, tried: Measured, crowded: Measured) -> Measured:
         """The lines in doubt that have a match. The words go to the tiles, so that pairs never become rows."""
@@ -183,24 +179,20 @@ class _SimilarityJoin:
         hosts = attach(_postings(lines), sought, ["bucket"], spread_by=_LINE)
         hosts = hosts.where(f"{whole} * size >= {part} * least AND {part} * size <= {whole} * most")
         entries = checkpoint_as_table(in_roles(seekers.rows, hosts.drop("least", "most"))).rows
-        tiles = deal_tiles(entries, _LINE, self.tile_side).join(self._words_of(entries).rows.drop("size"), _LINE)
+        tiles = deal_tiles(entries, _LINE, self.tile_side).join(self._texts_of(entries).rows, _LINE)
         return settle(map_tiles(tiles, partial(_search, self.threshold), "doc BIGINT, spot BIGINT"))
 
-    def _words_of(self, lines: DataFrame) -> Measured:
-        """The distinct ``words`` of the given lines, joined by spaces, and their number as ``size``."""
+    def _texts_of(self, lines: DataFrame) -> Measured:
+        """The ``text`` of each of the given lines."""
         wanted = checkpoint_as_table(lines.groupBy("doc").agg(F.collect_set("spot").alias("spots")))
-        picked = _split(attach(self.texts, wanted, ["doc"])).select("*", F.explode("spots").alias("spot"))
-        line = ascii_lower(F.expr(f"get(lines, {_NUMBER})"))
-        sets = picked.where(f"spot = first_spot + {_NUMBER}").select(
-            *_LINE, F.array_distinct(F.regexp_extract_all(line, F.lit(r"\S+"), 0)).alias("words")
+        split = computed_once(first_spot=F.expr(_FIRST_SPOT), lines=F.split("text", "\n"))
+        return checkpoint_as_table(
+            attach(self.texts, wanted, ["doc"])
+            .select("doc", "spots", split)
+            .withColumn("spot", F.explode("spots"))
+            .where(f"spot = first_spot + {_NUMBER}")
+            .selectExpr(*_LINE, f"get(lines, {_NUMBER}) AS text")
         )
-        joined = sets.selectExpr(*_LINE, "bigint(array_size(words)) AS size", "array_join(words, ' ') AS words")
-        return checkpoint_as_table(joined)
-
-
-def _split(texts: DataFrame) -> DataFrame:
-    first_spot = F.shiftleft(F.hash("text").cast("long"), 32)
-    return texts.select("*", computed_once(first_spot=first_spot, lines=F.split("text", "\n"))).drop("text")
 
 
 def _postings(lines: DataFrame) -> DataFrame:
@@ -220,16 +212,17 @@ def _counters(counter_bits: int, rows: pa.RecordBatch) -> np.ndarray:
     return Words(rows["text"]).hashes().values.view(np.int64) & ((1 << counter_bits) - 1)
 
 
-def _profile(threshold: Fraction, classes: Broadcast, lines: pa.RecordBatch) -> dict:
-    words = Words(lines["text"]).hashes()
+def _profile(threshold: Fraction, classes: Broadcast, texts: pa.RecordBatch) -> dict:
+    lines = pc.split_pattern(texts["text"], "\n")
+    words = Words(lines.flatten()).hashes()
     frequencies = classes.value[words.values.view(np.int64) & (len(classes.value) - 1)].astype(np.uint64)
     sets = Runs(frequencies << _CLASS_SHIFT | words.values >> (64 - _CLASS_SHIFT), words.offsets).sorted_sets()
     least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
     prefixes = sets.heads(np.minimum(sets.sizes - least_overlap + 1, sets.sizes))
     return {
         "fingerprint": sets.fingerprints(),
-        "doc": lines["doc"],
-        "spot": lines["spot"],
+        "doc": texts["doc"].take(lines.value_parent_indices()),
+        "spot": ranges(texts["first_spot"].to_numpy(), lines.value_lengths().to_numpy()),
         "size": sets.sizes,
         "sketch": parity_sketches(sets, 4 * float(1 - threshold), _MAX_SKETCH_WORDS),
         "prefix": Runs(prefixes.values >> _BUCKET_SHIFT, prefixes.offsets).to_lists(),
@@ -254,12 +247,26 @@ def _propose(threshold: Fraction, tiles: pa.RecordBatch, offsets: np.ndarray) ->
         yield own | other | {"slack": slack, "has_more": has_more}
 
 
+def _verify(threshold: Fraction, pairs: pa.RecordBatch) -> dict:
+    later, earlier = (map(_word_set, pairs[name].cast(pa.binary()).to_pylist()) for name in ("text", "earlier_text"))
+    matched = [_are_similar(words, others, threshold) for words, others in zip(later, earlier)]
+    return {name: pairs[name] for name in (*_LINE, "untried")} | {"matched": matched}
+
+
 def _search(threshold: Fraction, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
-    texts, matched = tiles["words"].cast(pa.binary()).to_pylist(), set()
+    texts, matched = tiles["text"].cast(pa.binary()).to_pylist(), set()
     for later, earlier, _, _ in _earlier_candidates(tiles, offsets, threshold, limit=None):
         for line, pairs in groupby(zip(later.tolist(), earlier.tolist()), itemgetter(0)):
-            words = set(texts[line].split())
-            candidates = (set(texts[other].split()) for _, other in pairs)
-            if any(len(words & others) >= threshold * len(words | others) for others in candidates):
+            words = _word_set(texts[line])
+            if any(_are_similar(words, _word_set(texts[other]), threshold) for _, other in pairs):
                 matched.add(line)
     yield {name: tiles[name].take(np.fromiter(matched, np.int64)) for name in _LINE}
+
+
+def _word_set(line: bytes) -> set[bytes]:
+    return set(line.lower().split())
+
+
+def _are_similar(words: set[bytes], others: set[bytes], threshold: Fraction) -> bool:
+    n_common = len(words & others)
+    return threshold.denominator * n_common >= threshold.numerator * (len(words) + len(others) - n_common)
