@@ -62,26 +62,31 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Of responses at the same moment, the greatest ``record_id`` counts. A repeated response counts once, and a
     repeated revisit is returned each time. No task holds all the records of a URL, however often it was fetched.
     """
-    keyed = records.select(
-        *[field.split()[0] for field in RECORD.split(", ")], computed_once(url=canonical_url(F.col("target_uri")))
-    )
     identity = F.xxhash64("record_id", "target_uri", "warc_date", "payload_digest", "http_headers")
-    keyed = keyed.withColumn("version", F.struct("warc_date", "record_id", identity.alias("identity")))
-    responses = keyed.where(_IS_FULL_RESPONSE).dropna(subset=["url", "warc_date"])
-    revisits = checkpoint_as_table(_with_latest_response(keyed.where(_IS_NOT_MODIFIED), responses))
-    return _judge(_with_content(revisits.rows, responses))
+    version = F.struct("warc_date", "record_id", identity.alias("identity"))
+    versioned = records.select(*[field.split()[0] for field in RECORD.split(", ")], version.alias("version"))
+    revisits = checkpoint_as_table(_with_latest_response(_timeline(versioned)))
+    return _judge(_with_content(revisits.rows, versioned.where(_IS_FULL_RESPONSE)))
 
 
-def _with_latest_response(revisits: DataFrame, responses: DataFrame) -> DataFrame:
-    """The as-of join: each ``revisit`` with its ``url`` and the ``version`` of the response before it."""
-    own = F.struct("record_id", "warc_date", "payload_digest", "http_headers").alias("revisit")
-    timeline = revisits.select("url", "version", own).unionByName(
-        responses.select("url", "version", F.col("version").alias("offered")), allowMissingColumns=True
+def _timeline(records: DataFrame) -> DataFrame:
+    """The ``url`` and ``version`` of each full response and each ``revisit``, from a single scan of the archive."""
+    own = F.when(F.expr(_IS_NOT_MODIFIED), F.struct("record_id", "warc_date", "payload_digest", "http_headers"))
+    visits = records.where(f"({_IS_FULL_RESPONSE}) OR ({_IS_NOT_MODIFIED})").select(
+        "version", own.alias("revisit"), computed_once(url=canonical_url(F.col("target_uri")))
     )
+    can_be_found = F.col("url").isNotNull() & F.col("version.warc_date").isNotNull()
+    return checkpoint_as_table(visits.where(F.col("revisit").isNotNull() | can_be_found)).rows
+
+
+def _with_latest_response(timeline: DataFrame) -> DataFrame:
+    """The as-of join: each ``revisit`` with its ``url`` and the ``version`` of the response before it."""
+    is_response = F.col("revisit").isNull()
     # At the same moment revisits come first, so that they see only earlier responses.
-    order = F.struct("version.warc_date", F.col("offered").isNotNull(), "version.identity")
-    latest = with_running_max(timeline.withColumn("order", order), "latest", "offered", group="url", order="order")
-    return latest.where("revisit IS NOT NULL").selectExpr("url", "revisit", "latest AS version")
+    order = F.struct("version.warc_date", is_response, "version.identity")
+    ordered = timeline.withColumns({"order": order, "offered": F.when(is_response, F.col("version"))})
+    latest = with_running_max(ordered, "latest", "offered", group="url", order="order")
+    return latest.where(~is_response).selectExpr("url", "revisit", "latest AS version")
 
 
 def _with_content(revisits: DataFrame, responses: DataFrame) -> DataFrame:
