@@ -80,6 +80,8 @@ def test_odd_rows(spark):
         ((7, "no id\nÉ\né"), ("no id\nÉ\né", 3, 0)),
         ((8, f"{long}\n{long} more"), (long, 2, 1)),
         ((9, f"{many}\nline0"), (many, 30_001, 1)),
+        ((10, "k l m n\nK\vL\fM\tN o o\r"), ("k l m n", 2, 1)),
+        ((11, "p q r s\np q r\xa0s"), ("p q r s\np q r\xa0s", 2, 0)),
     ]
     cleaned = remove_similar_lines(with_clashing_columns(frame(spark, [row for row, _ in cases])), counter_bits=12)
     assert_rows(cleaned.select(RESULT), [(row[0], *result) for row, result in cases])
