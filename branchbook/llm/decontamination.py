@@ -21,9 +21,10 @@ from branchbook.llm.frames import ascii_lower, computed_once, row_key, unused_na
 from branchbook.operators.lookup import attach
 from branchbook.sources.checkpoints import Measured, checkpoint_as_table
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]++"
-_GAP = f"[{_SEPARATORS}]*+"
+# Listed one by one, the JVM looks these up in a table. As ranges it tries them in turn, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+_GAP = f"[{_SEPARATORS}]*"
 
 
 def mark_contamination(

@@ -62,6 +62,21 @@ def test_spans_are_cut_out_of_short_and_long_texts(spark):
     assert_rows(marked.select("doc_id", "n_hit", "clean_text"), expected)
 
 
+def test_every_separator_is_found_without_slow_character_ranges(spark):
+    rows = [(code, f"one{chr(code)}two") for code in (*range(258), 0x2028, 0x1F600)]
+    items = [(7, "one two")]
+    marked = mark_contamination(frame(spark, rows), frame(spark, items, ITEM))
+    assert_rows(marked.select(RESULT), [brute_force(*row, items) for row in rows])
+    classes = re.findall(r"\[\^?\\x00[^]]*]", physical_plan(marked))
+    assert classes and not any("-" in characters for characters in classes)
+
+
+def test_a_very_long_word_or_gap_is_one_piece(spark):
+    word, gap = "aé\U0001f600" * 100_000, " ." * 100_000
+    marked = mark_contamination(frame(spark, [(1, f"{gap}{word} one{gap}end")]), frame(spark, [(7, "one")], ITEM))
+    assert_rows(marked.select("n_words", "n_hit", "clean_text"), [(3, 1, f"{gap}{word} end")])
+
+
 def test_empty_tables(spark):
     assert mark_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEM)).collect() == []
     assert_rows(
