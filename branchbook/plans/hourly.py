@@ -19,7 +19,7 @@ from branchbook.functions.hashes import checksum
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import is_due, validate
 from branchbook.plans.join import join_partners, joined_columns
-from branchbook.plans.refresh import hours_changed_by_tree
+from branchbook.plans.refresh import changed_keys, hours_changed_by_tree, rejoin_hours
 from branchbook.plans.runner import check_tasks, run_tasks
 from branchbook.plans.tasks import Input, Task
 from branchbook.plans.validate import validated_columns
@@ -133,7 +133,7 @@ def follow_tables(spark: SparkSession, task: Task) -> list[datetime]:
     if continues and notes.items() <= last.items():
         return []
 
-    stored = source.hours_in(task.period)
+    stored, changed = source.hours_in(task.period), None
     if not continues:
         places, hours = join_partners(nodes), {*stored, *target.folders()}
     else:
@@ -143,11 +143,12 @@ def follow_tables(spark: SparkSession, task: Task) -> list[datetime]:
         places = old_places = measure(target.side_table("places", place_columns))
         if last["tree"] != notes["tree"]:
             places = join_partners(nodes)
+            changed = changed_keys(old_places, places)
             others = source.read_partitions(set(stored) - hours)
-            hours.update(hours_changed_by_tree(others, old_places, places, task.hour_column))
+            hours.update(hours_changed_by_tree(others, changed, task.hour_column))
 
-    rows = attach(source.read_partitions(hours & set(stored)), places)
+    rows = rejoin_hours(target, source, hours & set(stored), places, changed)
     new_places = {} if continues and last["tree"] == notes["tree"] else {"places": places.rows}
-    target.commit(hours, rows, balance=not places.fits_broadcast, notes=notes, **new_places)
+    target.commit(hours, rows, balance=False, notes=notes, **new_places)
     _log.info("%s: %d hours joined", task.target, len(hours))
     return sorted(hours)

@@ -1,22 +1,25 @@
 """Bringing the stored joined table up to date by rebuilding only the hours that need it.
 
-An hour is replaced whole, so each rebuilt hour is joined again from all its clean facts, never from the new ones
+An hour is replaced whole, so each rebuilt hour accounts for all its clean facts, never for the new ones
 alone. That also makes every refresh safe to repeat. The clean facts are a table by hour too, and only the folders of
 the rebuilt hours are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from branchbook.functions.hashes import checksum
 from branchbook.functions.merges import merge_by
 from branchbook.functions.times import HOUR, DateRange
 from branchbook.operators.lookup import attach
 from branchbook.operators.rules import keep_period
 from branchbook.sources.checkpoints import Measured, checkpoint
+from branchbook.sources.schemas import has_column, names_of
 from branchbook.sources.tables import Table, distinct_values
 
 
@@ -40,17 +43,67 @@ def follow_tree_change(table: Table, facts: Table, old: Measured, new: Measured)
 
     An hour left empty is removed.
     """
-    hours = hours_changed_by_tree(facts.read(), old, new, table.partition_column)
-    table.rebuild(hours, attach(facts.read_partitions(hours), new), balance=not new.fits_broadcast)
+    changed = changed_keys(old, new)
+    hours = hours_changed_by_tree(facts.read(), changed, table.partition_column)
+    table.rebuild(hours, rejoin_hours(table, facts, hours, new, changed), balance=False)
     return hours
 
 
-def hours_changed_by_tree(facts: DataFrame, old: Measured, new: Measured, hour_column: str = HOUR) -> list[datetime]:
-    """The hours with a fact whose key is renamed, or is reached by just one tree. Only the facts' keys are read."""
+def changed_keys(old: Measured, new: Measured) -> Measured:
+    """The keys that are renamed, or are reached by just one tree. A key may be listed more than once."""
     both = old.rows.selectExpr("*", "-1 AS _change").unionByName(new.rows.selectExpr("*", "1 AS _change"))
-    changed = checkpoint(merge_by(both, new.rows.columns, {"_change": F.sum}).where("_change != 0").select("pk"))
+    return checkpoint(merge_by(both, new.rows.columns, {"_change": F.sum}).where("_change != 0").select("pk"))
+
+
+def hours_changed_by_tree(facts: DataFrame, changed: Measured, hour_column: str = HOUR) -> list[datetime]:
+    """The hours with a fact whose key has changed. Only the facts' keys are read."""
     return _hours_with_keys(facts, changed, hour_column) if changed.max_rows else []
 
 
+def rejoin_hours(
+    table: Table, facts: Table, hours: Collection[datetime], places: Measured, changed: Measured | None = None
+) -> DataFrame:
+    """All facts of the hours joined with the places, laid out by hour, so that a write needs no ``balance``.
+
+    Places too large to broadcast cost a fact two shuffles: to its key, and back to its hour. If they differ from
+    those of the ``table`` in a few ``changed`` keys, the other keys keep their stored rows and nothing moves. An hour
+    whose stored rows do not match its facts, as after late facts or a stopped write, is still joined whole.
+    """
+    if places.fits_broadcast:
+        return attach(facts.read_partitions(hours), places)
+
+    def joined_whole(some: Collection[datetime]) -> DataFrame:
+        rows = attach(facts.read_partitions(some), places).select(names_of(table.columns))
+        return rows.hint("rebalance", table.partition_column)
+
+    if not hours or changed is None or not changed.fits_broadcast:
+        return joined_whole(hours)
+    changed_places = checkpoint(attach(places.rows, changed, how="left_semi"))
+    current = _current_hours(table, facts, hours, places, changed) if changed_places.fits_broadcast else set()
+    if not current:
+        return joined_whole(hours)
+    kept = attach(table.read_partitions(current), changed, how="left_anti")
+    rows = kept.unionByName(attach(facts.read_partitions(current), changed_places).select(kept.columns))
+    return rows.unionByName(joined_whole(stale)) if (stale := set(hours) - current) else rows
+
+
+def _current_hours(
+    table: Table, facts: Table, hours: Collection[datetime], places: Measured, changed: Measured
+) -> set[datetime]:
+    """The hours that store exactly the placed facts of unchanged keys; none if finding out would shuffle the facts."""
+    table.recover()
+    clean = facts.read_partitions(hours)
+    unplaced = checkpoint(clean.select("pk").distinct().join(places.rows, "pk", "left_anti"))
+    if not unplaced.fits_broadcast:
+        return set()
+    total = F.expr(checksum([name for name in names_of(table.columns) if has_column(facts.columns, name)]))
+
+    def checksums(rows: DataFrame) -> set[Row]:
+        return set(attach(rows, changed, how="left_anti").groupBy(table.partition_column).agg(total).collect())
+
+    differing = checksums(table.read_partitions(hours)) ^ checksums(attach(clean, unplaced, how="left_anti"))
+    return set(hours) - {hour for hour, _ in differing}
+
+
 def _hours_with_keys(facts: DataFrame, keys: Measured, hour_column: str) -> list[datetime]:
     return distinct_values(attach(facts.select("pk", hour_column), keys.select("pk"), how="left_semi"), hour_column)

@@ -19,12 +19,14 @@ from branchbook.plans.export import serve_requests
 from branchbook.plans.quarantine import quarantine
 from branchbook.queries.dataset import HISTORY, Dataset
 from branchbook.reports.stored import audit_hours
+from branchbook.session import BROADCAST_LIMIT_SETTING, overriding
+from branchbook.sources.checkpoints import checkpoint
 from branchbook.sources.exports import read_export
 from branchbook.sources.schemas import JOINED_FACT, LOADED_FACT
 from branchbook.sources.snapshots import SnapshotTable
 from branchbook.sources.tables import PartitionedTable
 from tests.building import at, clean_facts, data_files, frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of
 
 NODES = [(1, None, "root"), (2, 1, "two"), (3, 1, "three")]
 ONE, TWO, THREE = "2024-02-01 00:00:00", "2024-02-01 02:00:00", "2024-02-01 03:00:00"
@@ -87,6 +89,43 @@ def test_tree_change_rebuilds_renamed_hours_and_removes_emptied_ones(spark, join
     assert (sorted(joined.folders()), untouched(joined, before)) == ([at(ONE), at(TWO)], [ONE])
 
 
+@pytest.fixture
+def large_trees(spark):
+    """Two trees too large to broadcast. The second renames key 2, loses key 3 and gains key 4."""
+    others = [(pk, "other") for pk in range(1000, 1200)]
+    trees = [(1, "root"), (2, "two"), (3, "three")], [(1, "root"), (2, None), (4, "four")]
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "2k"}):
+        yield [checkpoint(spark.createDataFrame(tree + others, "pk BIGINT, location STRING")) for tree in trees]
+
+
+@pytest.mark.parametrize("kind", [PartitionedTable, SnapshotTable])
+def test_small_change_of_a_large_tree_shuffles_no_fact(spark, loaded, places, large_trees, kind, tmp_path, monkeypatch):
+    loaded.append(clean_facts(spark, (1, nan, TWO), (1, nan, TWO), (1, None, TWO), (4, 4.0, TWO), (404, 5.0, TWO)))
+    table, rebuild, shuffled = kind(spark, str(tmp_path / "joined"), JOINED_FACT), kind.rebuild, []
+    table.overwrite(attach(loaded.read(), places))
+
+    def watched(self, hours, rows, balance=True):
+        shuffled.append(balance or "hashpartitioning" in physical_plan(rows))
+        rebuild(self, hours, rows, balance)
+
+    monkeypatch.setattr(kind, "rebuild", watched)
+    expected = [*[(1, amount, "root") for amount in (1.0, nan, nan, None)], (2, 2.0, None), (4, 4.0, "four")]
+    for _ in range(2):
+        assert refresh.follow_tree_change(table, loaded, *large_trees) == [at(TWO), at(THREE)]
+        assert_rows(table.read().select("pk", "notional", "location"), expected)
+    assert sorted(table.folders()) == [at(ONE), at(TWO)]
+    assert shuffled == [False, False]
+
+
+def test_change_of_a_large_tree_restores_facts_that_touched_hours_lack(spark, joined, loaded, large_trees):
+    before, lost = data_files(joined.path), "2024-02-01 05:00:00"
+    loaded.append(clean_facts(spark, (1, 7.0, TWO), (1, 8.0, lost), (2, 9.0, lost)))
+    assert refresh.follow_tree_change(joined, loaded, *large_trees) == [at(TWO), at(THREE), at(lost)]
+    expected = [(1, 1.0, "root"), (1, 7.0, "root"), (1, 8.0, "root"), (2, 2.0, None), (2, 9.0, None)]
+    assert_rows(joined.read().select("pk", "notional", "location"), expected)
+    assert (sorted(joined.folders()), untouched(joined, before)) == ([at(ONE), at(TWO), at(lost)], [ONE])
+
+
 def test_claim_without_a_keyed_row_removes_the_hour(spark, loaded):
     before = data_files(loaded.path)
     claims = [
