@@ -24,7 +24,7 @@ from branchbook.llm.set_filters import closest_candidates, exact_threshold, pari
 from branchbook.llm.tiles import deal_tiles, in_roles, map_tiles
 from branchbook.llm.workers import map_texts, text_function
 from branchbook.operators.lookup import attach
-from branchbook.sources.checkpoints import Measured, checkpoint_as_table
+from branchbook.sources.checkpoints import Measured, checkpoint_as_table, measure
 
 _SKETCH_BITS_PER_SHINGLE = 3
 _MAX_SKETCH_WORDS = 128
@@ -151,8 +151,9 @@ def _search_buckets(members: DataFrame, suspects: Measured, components: Measured
         proposals = map_tiles(sketched, partial(_propose, method, limit), schema)
         proposed = settle(proposals, has_more="bool_or(has_more)")
         if proposed.max_rows:
-            pairs = proposed.rows.selectExpr("greatest(node, partner) AS a", "least(node, partner) AS b")
-            components = connect(_confirmed(pairs.distinct(), suspects, method), components)
+            either_way = proposed.rows.groupBy(F.greatest("node", "partner"), F.least("node", "partner"))
+            pairs = either_way.agg(F.max("node").alias("a"), F.min("partner").alias("b")).select("a", "b")
+            components = connect(_confirmed(pairs, suspects, method), components)
         if not proposed.figures["has_more"]:
             break
         unfinished = proposed.rows.where("has_more").select("bucket", "anchor", "node").distinct()
@@ -186,9 +187,16 @@ def _divided_buckets(members: DataFrame, components: Measured) -> Measured:
 
 
 def _confirmed(pairs: DataFrame, suspects: Measured, method: MinMaxHash) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    with_first = attach(pairs, suspects.select("node AS a", "text"), ["a"])
-    with_both = attach(with_first, suspects.select("node AS b", "text AS other_text"), ["b"])
+    """The pairs whose full sets reach the threshold. Each ``a`` has chosen its ``b``, which may be a hub.
+
+    The pairs go to the texts of ``a``. While they fit a broadcast, no text moves unless a pair names it.
+    """
+    listed = measure(pairs)
+    partners = suspects.select("node AS b", "text AS other_text")
+    if listed.fits_broadcast:
+        partners = measure(attach(partners.rows, listed.select("b"), ["b"], "left_semi"))
+    with_first = attach(suspects.rows.selectExpr("node AS a", "text"), listed, ["a"])
+    with_both = attach(with_first, partners, ["b"], spread_by=["a"])
     return map_texts(with_both, partial(_confirm, method), "a BIGINT, b BIGINT")
 
 

@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from branchbook.llm.minhash import MinMaxHash, drop_near_duplicates, mark_near_duplicates
-from tests.comparing import assert_rows
+from branchbook.llm.minhash import MinMaxHash, _confirmed, drop_near_duplicates, mark_near_duplicates
+from branchbook.session import BROADCAST_LIMIT_SETTING, overriding
+from branchbook.sources.checkpoints import checkpoint_as_table
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     components_of,
@@ -60,6 +62,24 @@ def test_dropping_keeps_the_first_of_each_group_of_five_word_shingles(spark):
     assert_clashing_columns_survive(left)
 
 
+def test_components_are_the_same_where_pairs_fit_a_broadcast_and_texts_do_not(spark):
+    rows = families(3)
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "20k"}):
+        marked = mark_near_duplicates(frame(spark, rows), MinMaxHash(shingle_words=2))
+        assert_rows(marked.select(RESULT), brute_force(rows, 2))
+
+
+def test_confirming_a_few_pairs_shuffles_no_text(spark):
+    texts = spark.range(2000).selectExpr("id AS node", "repeat(concat('w', id DIV 2, ' '), 50) AS text")
+    pairs = frame(spark, [(1, 0), (2, 0), (6, 7)], "a BIGINT, b BIGINT")
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "20k"}):
+        suspects = checkpoint_as_table(texts)
+        links = _confirmed(pairs, suspects, MinMaxHash())
+        assert not suspects.fits_broadcast
+        assert "hashpartitioning" not in physical_plan(links)
+        assert_rows(links, [(1, 0), (6, 7)])
+
+
 def test_odd_rows(spark):
     long = [f"w{n}" for n in range(300_000)]
     rows = [
